@@ -1,0 +1,31 @@
+"""Which items occur near each other in their owners' sequences."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rostervault.operators.skew import hot_keys
+from rostervault.operators.timeline import Timeline
+
+
+def nearby_items(rows: DataFrame, owner: str, item: str, time: str, reach: int) -> DataFrame:
+    """Edges ``src``, ``dst`` and ``weight``, both ways, between items at most ``reach`` apart.
+
+    Each owner's distinct items are put in time order, and an edge's weight is its number of
+    owners. As with word windows in text, the work is linear in the rows even if one owner has
+    every item. ``rows`` is read twice.
+    """
+    earlier = [f"_earlier_{distance}" for distance in range(1, reach + 1)]
+
+    def look_back(items: DataFrame, timeline: Timeline) -> DataFrame:
+        for nearer, name in zip([item, *earlier], earlier):
+            items = timeline.previous(items, name, F.col(nearer))
+        return items
+
+    rows = rows.select(owner, item, time)
+    ordered = Timeline([owner], time, [item]).run(rows, hot_keys(rows, [owner]), look_back)
+    pairs = ordered.select(item, F.explode(F.array(*earlier)).alias("_other")).dropna()
+    both_ways = F.array(
+        F.struct(F.col(item).alias("src"), F.col("_other").alias("dst")),
+        F.struct(F.col("_other").alias("src"), F.col(item).alias("dst")),
+    )
+    return pairs.select(F.inline(both_ways)).groupBy("src", "dst").agg(F.count("*").alias("weight"))

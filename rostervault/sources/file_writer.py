@@ -1,0 +1,74 @@
+"""Writing whole files under names of our choice, from the executors."""
+
+import posixpath
+import shutil
+from collections.abc import Iterator
+from contextlib import suppress
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rostervault.sources.filesystem import Location
+
+# Spark skips names that start with a dot or an underscore, and Hadoop paths cannot hold a colon.
+_FILE_NAME = r"[^._@/:\\\p{Cntrl}][^/:\\\p{Cntrl}]*+"
+_FOLDER_NAME = r"[^._@/:\\\p{Cntrl}][^./:\\\p{Cntrl}]*+"
+_MAX_NAME_BYTES = 255
+_COPY_BUFFER_BYTES = 8 << 20
+
+
+def safe_path(name: Column, nested: bool = False) -> Column:
+    """The name itself if it is harmless as a relative path, else ``@renamed/<md5 of name>``.
+
+    Names come from senders, so one could climb out of the folder or hide a file. With
+    ``nested``, folders are kept if only the last part has a dot: no file can clash with a folder.
+    """
+    pattern = rf"(?:{_FOLDER_NAME}/)*+(?=.*\.){_FILE_NAME}" if nested else _FILE_NAME
+    harmless = name.rlike(rf"\A{pattern}\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    return F.when(harmless, name).otherwise(F.concat(F.lit("@renamed/"), F.md5(name)))
+
+
+def write_files(files: DataFrame, folder: str, copy_from: str | None = None) -> DataFrame:
+    """Write each row to its relative ``path`` under a folder, when the result is computed.
+
+    The bytes are the row's ``content`` or, with ``copy_from``, those of the file ``object_key``
+    in that folder. A file is written aside and moved into place, so a stopped or repeated task
+    never leaves a partial or second copy. Returns the rows without their content.
+    """
+    spark = files.sparkSession
+    target_uri = Location(spark, folder).arrow_uri()
+    source_uri = Location(spark, copy_from).arrow_uri() if copy_from else None
+    result_schema = files.drop("content").schema
+    kept = result_schema.names
+
+    # These functions are nested so that they travel by value: executors need only pyarrow.
+    def openers(batch: pa.RecordBatch) -> Iterator[pa.NativeFile]:
+        if source_uri is None:
+            return (pa.BufferReader(content.as_buffer()) for content in batch["content"])
+        source, root = FileSystem.from_uri(source_uri)
+        keys = batch["object_key"].to_pylist()
+        return (source.open_input_stream(f"{root}/{key}", compression=None) for key in keys)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, root = FileSystem.from_uri(target_uri)
+        target.create_dir(f"{root}/_partial")
+        for batch in batches:
+            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+            for parent in set(map(posixpath.dirname, paths)):
+                target.create_dir(parent)
+            for path, data in zip(paths, openers(batch)):
+                partial = f"{root}/_partial/{uuid4().hex}"
+                try:
+                    with data, target.open_output_stream(partial, compression=None) as output:
+                        shutil.copyfileobj(data, output, _COPY_BUFFER_BYTES)
+                    target.move(partial, path)
+                except OSError:
+                    with suppress(OSError):
+                        target.delete_file(partial)
+                    raise
+            yield batch.select(kept)
+
+    return files.mapInArrow(write, result_schema)

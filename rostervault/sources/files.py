@@ -1,0 +1,282 @@
+"""Delivered text files, in any of three encodings, as DataFrames.
+
+Files lie either in a folder or, as suits millions of small ones, packed one to a row in a Parquet
+table. Both kinds give the same answers, so the jobs do not care which they read.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rostervault.functions import encoding
+from rostervault.model import LOG_FILES
+from rostervault.sources.file_writer import write_files
+from rostervault.sources.filesystem import Location
+from rostervault.sources.scratch import store
+
+HeaderReader = Callable[[Column], Column]
+
+LINES_PER_BLOCK = 2_000
+
+
+class DeliveredFiles(ABC):
+    """A set of files, each named by its ``object_key``.
+
+    A file has one encoding, judged on all its bytes. Text has no leading byte-order mark.
+    """
+
+    @abstractmethod
+    def only(self, keys: DataFrame) -> "DeliveredFiles":
+        """The files whose ``object_key`` occurs in ``keys``."""
+
+    @abstractmethod
+    def names(self) -> DataFrame:
+        """The ``object_key`` of every file, found without reading any."""
+
+    @abstractmethod
+    def contents(self) -> DataFrame:
+        """``object_key``, ``arrived_at`` and ``content``. Spark holds at most 2 GB in a value."""
+
+    @abstractmethod
+    def describe(self, head_lines: int = 1) -> DataFrame:
+        """``object_key``, ``size``, ``encoding`` and ``head``, the first lines up to each LF."""
+
+    @abstractmethod
+    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
+        """``object_key``, ``line_no`` and ``line`` for every non-empty line, without LF or CRLF.
+
+        The lines of a large file are spread over many tasks. ``read_header`` is applied once to
+        each file's first line, and its value accompanies every line as ``header``.
+        """
+
+    @abstractmethod
+    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
+        """Copy each target's ``object_key`` to its ``path``; the result holds those that exist."""
+
+
+@dataclass(frozen=True)
+class PackedFiles(DeliveredFiles):
+    """Files held as the rows of a DataFrame."""
+
+    rows: DataFrame
+
+    def only(self, keys: DataFrame) -> "PackedFiles":
+        wanted = keys.select("object_key").distinct()
+        return PackedFiles(self.rows.join(wanted, "object_key", "left_semi"))
+
+    def names(self) -> DataFrame:
+        return self.rows.select("object_key")
+
+    def contents(self) -> DataFrame:
+        return self.rows
+
+    def describe(self, head_lines: int = 1) -> DataFrame:
+        pieces = F.col("pieces")
+        line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
+        return (
+            with_text(self.rows)
+            .withColumn("pieces", F.split("text", "\n", head_lines + 1))
+            .select(
+                "object_key",
+                F.octet_length("content").cast("bigint").alias("size"),
+                "encoding",
+                F.slice(pieces, 1, F.least(line_count, F.lit(head_lines))).alias("head"),
+            )
+        )
+
+    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
+        files = with_text(self.rows).select("object_key", F.split("text", "\r?\n").alias("lines"))
+        if read_header:
+            files = files.withColumn("header", read_header(F.col("lines")[0]))
+        carried = files.drop("lines").columns
+        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
+        blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+        line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("place") + 1
+        return (
+            files.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
+            .repartition("object_key", "block_no")
+            .select(*carried, "block_no", F.posexplode("block").alias("place", "line"))
+            .where(F.col("line") != "")
+            .select(*carried, line_no.alias("line_no"), "line")
+        )
+
+    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
+        contents = self.rows.select("object_key", "content")
+        return write_files(contents.join(targets, "object_key"), folder)
+
+
+@dataclass(frozen=True)
+class FolderFiles(DeliveredFiles):
+    """The files under a folder. Lines are read in splits, so a file may have any size."""
+
+    spark: SparkSession
+    folder: str
+    wanted: DataFrame | None = None
+
+    def only(self, keys: DataFrame) -> "FolderFiles":
+        return replace(self, wanted=self._restrict(keys.select("object_key").distinct()))
+
+    def names(self) -> DataFrame:
+        return self._listing().select("object_key")
+
+    def contents(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        filled = reader.load(self.folder).select(key_within(self.spark, self.folder), "content")
+        no_bytes = F.lit(b"")
+        # A union rather than an outer join, so that the contents are never the side to broadcast.
+        listing = self._listing()
+        empty = listing.where(F.col("size") == 0).withColumn("content", no_bytes)
+        return filled.join(listing, "object_key").unionByName(empty).select(LOG_FILES.columns)
+
+    def describe(self, head_lines: int = 1) -> DataFrame:
+        scan = self._scan()
+        in_order = Window.partitionBy("object_key").orderBy("split_start", "position")
+        heads = (
+            scan.withColumn("line_no", F.row_number().over(in_order))
+            .where(F.col("line_no") <= head_lines)
+            .groupBy("object_key")
+            .agg(F.sort_array(F.collect_list(F.struct("line_no", "data"))).alias("head"))
+        )
+        files = _describe_splits(scan).where(F.col("lines_before") == 0).join(heads, "object_key")
+        head = F.transform("head", lambda line: _decode_line(line["data"], line["line_no"]))
+        decoded = files.select("object_key", "encoding", head.alias("head"))
+        return (
+            self._listing()
+            .join(decoded, "object_key", "left")
+            .select(
+                "object_key",
+                "size",
+                F.coalesce("encoding", F.lit(encoding.UTF8)).alias("encoding"),
+                F.coalesce("head", F.array()).alias("head"),
+            )
+        )
+
+    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
+        # Spark cuts splits to suit the executors alive at the time, so two scans need not agree.
+        # Line numbers are therefore worked out from one stored scan.
+        scan = store(self._scan(), "lines").rows
+        splits = store(_describe_splits(scan), "splits")
+        line_no = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
+        text = F.col("text")
+        ends_in_crlf = text.endswith("\r") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
+        line = F.when(ends_in_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
+        lines = (
+            scan.join(splits.lookup(), ["object_key", "split_start"])
+            .withColumn("line_no", line_no)
+            .withColumn("text", _decode_line(F.col("data"), F.col("line_no")))
+            .select("object_key", "line_no", line.alias("line"))
+        )
+        if read_header:
+            headers = lines.where(F.col("line_no") == 1).select(
+                "object_key", read_header(F.col("line")).alias("header")
+            )
+            lines = lines.join(headers, "object_key")
+        return lines.where(F.col("line") != "")
+
+    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
+        present = targets.join(self._listing(), "object_key", "left_semi")
+        spread = present.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return write_files(spread, folder, copy_from=self.folder)
+
+    def _restrict(self, rows: DataFrame) -> DataFrame:
+        return rows if self.wanted is None else rows.join(self.wanted, "object_key", "left_semi")
+
+    def _listing(self) -> DataFrame:
+        """Names, times and sizes. Spark's file sources leave out empty files, which we report."""
+        filesystem, root = FileSystem.from_uri(Location(self.spark, self.folder).arrow_uri())
+        found = filesystem.get_file_info(FileSelector(root, recursive=True))
+        files = [info for info in found if info.is_file]
+        keys = [info.path[len(root) :].lstrip("/") for info in files]
+        listing = pa.table(
+            {
+                "object_key": pa.array(keys, pa.string()),
+                "arrived_at": pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us")),
+                "size": pa.array([info.size for info in files], pa.int64()),
+            }
+        )
+        visible = ~F.col("object_key").rlike(r"(\A|/)[._]")
+        return self._restrict(self.spark.createDataFrame(listing).where(visible))
+
+    def _scan(self) -> DataFrame:
+        """The undecoded lines. Within a split, ``position`` grows by one from line to line."""
+        text = self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
+        return self._restrict(
+            text.select(
+                key_within(self.spark, self.folder),
+                F.col("_metadata.file_size").alias("size"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").cast("binary").alias("data"),
+            )
+        )
+
+
+def open_files(spark: SparkSession, location: str) -> DeliveredFiles:
+    """The files at a location: a table of packed files if it ends in .parquet, else a folder."""
+    location = str(location).rstrip("/")
+    if location.endswith(".parquet"):
+        return PackedFiles(spark.read.schema(LOG_FILES.ddl).parquet(location))
+    return FolderFiles(spark, location)
+
+
+def read_log_files(spark: SparkSession, data_dir: str) -> DeliveredFiles:
+    """The files of a data folder: ``log_files.parquet``, or else the folder ``log_files``."""
+    location = f"{data_dir}/{LOG_FILES.name}"
+    packed = Location(spark, f"{location}.parquet")
+    return open_files(spark, packed.uri if packed.exists() else location)
+
+
+def key_within(spark: SparkSession, folder: str) -> Column:
+    """The ``object_key`` of the rows of a file scan: their file's path within a folder."""
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
+    root = Location(spark, folder).absolute_path().rstrip("/")
+    return F.substr(path, F.lit(len(root) + 2)).alias("object_key")
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Add the ``encoding`` and the decoded ``text`` of each ``content``."""
+    content = F.col("content")
+    return (
+        files.withColumn("encoding", encoding.detect_encoding(content))
+        .withColumn("text", encoding.decode(content, F.col("encoding")))
+        .withColumn("text", encoding.drop_byte_order_mark(F.col("text")))
+    )
+
+
+def _describe_splits(scan: DataFrame) -> DataFrame:
+    """One row per split, with what its lines need to know about the rest of their file."""
+    data = F.col("data")
+    splits = scan.groupBy("object_key", "size", "split_start").agg(
+        F.min("position").alias("first_position"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length(data) + 1).alias("bytes"),
+        F.bool_and(encoding.is_utf8(data)).alias("utf8"),
+        F.bool_and(encoding.is_cp1251(data)).alias("cp1251"),
+    )
+    file = Window.partitionBy("object_key")
+    # The reader hides line feeds and a leading byte-order mark. The file's size gives both away:
+    # a mark is three bytes more than the lines explain, and no final line feed is one fewer.
+    surplus = F.col("size") - F.sum("bytes").over(file)
+    fits = (F.bool_and(name).over(file) for name in ("utf8", "cp1251"))
+    return splits.select(
+        "object_key",
+        "split_start",
+        "first_position",
+        (F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")).alias("lines_before"),
+        encoding.first_encoding(*fits).alias("encoding"),
+        surplus.isin(2, 3).alias("had_mark"),
+        F.when(surplus.isin(-1, 2), F.sum("lines").over(file)).alias("unended_line"),
+    )
+
+
+def _decode_line(data: Column, line_no: Column) -> Column:
+    # In a single-byte encoding, the bytes of a byte-order mark are ordinary text.
+    restore = (line_no == 1) & F.col("had_mark") & (F.col("encoding") != encoding.UTF8)
+    mark = F.lit(encoding.BYTE_ORDER_MARK.encode())
+    return encoding.decode(F.when(restore, F.concat(mark, data)).otherwise(data), F.col("encoding"))
