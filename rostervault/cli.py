@@ -1,0 +1,252 @@
+"""Command line for the warehouse's jobs. Locations are local paths or Hadoop URIs."""
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rostervault import model, plans
+from rostervault.errors import LoadError
+from rostervault.lineage import Load
+from rostervault.plans.landing.fetch import fetch_and_verify
+from rostervault.plans.layout.partitions import compact_by_age, describe_buckets
+from rostervault.plans.quality.profile import report_staging
+from rostervault.plans.reports.publishing import publish_reports
+from rostervault.plans.staging import bulk, file_load
+from rostervault.plans.vault import loads
+from rostervault.plans.vault.backfill import backfill
+from rostervault.plans.vault.end_to_end import files_to_report
+from rostervault.plans.vault.increments import Hubs
+from rostervault.session import build_session
+from rostervault.sources.files import open_files
+from rostervault.sources.tables import has_table
+from rostervault.sources.warehouse import Warehouse
+from rostervault.streaming import feeds, live_tables
+from rostervault.streaming import loads as stream_loads
+from rostervault.streaming.runner import StreamRunner
+
+logger = logging.getLogger(__name__)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_STORED_TABLES = {spec.name: spec for spec in (model.TRACED_GROUP_LOG, *model.VAULT_TABLES)}
+_VAULT_STREAMS = {
+    "link": stream_loads.keep_link_current,
+    "history": stream_loads.keep_history_current,
+}
+_LOG_STREAMS = {
+    "daily-events": live_tables.daily_event_counts,
+    "membership": live_tables.current_membership,
+    "invite-bursts": live_tables.invite_bursts,
+}
+_LOG_AND_MESSAGE_STREAMS = {
+    "conversion": live_tables.group_conversion,
+    "first-day-messages": live_tables.first_day_messages,
+}
+_LOCATIONS = {
+    "manifest": "Parquet list of files: object_key, filename, expected_size",
+    "source": "folder of delivered files, or a .parquet table of packed files",
+    "landing": "folder that receives the fetched files",
+    "staging": "warehouse folder of the staging and reject tables",
+    "vault": "warehouse folder of the hubs, links, satellite and reports",
+    "warehouse": "warehouse folder",
+    "data": "warehouse folder, or a folder of <table>.parquet",
+    "output": "folder to write to",
+    "feed": "folder in which the input keeps arriving",
+    "checkpoint": "shared folder in which the stream keeps its progress",
+}
+
+
+def available_queries() -> dict[str, Query]:
+    """The public functions of every ``queries`` module, by name."""
+    packages = [f"{plans.__name__}.{found.name}" for found in iter_modules(plans.__path__)]
+    modules = [import_module(f"{name}.queries") for name in (*packages, "rostervault.streaming")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _init(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse from the tables of a data folder, without copying them."""
+    for spec in (model.GROUP_LOG, model.DIALOGS, *model.VAULT_TABLES):
+        if has_table(spark, args.data, spec):
+            Warehouse(spark, args.warehouse).table(spec).adopt(args.data)
+
+
+def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land and verify the files that a manifest lists."""
+    source, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
+    return fetch_and_verify(_manifest(spark, args), source, args.landing, staging, _load(args))
+
+
+def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the staging table with delivered CSV files, and reconcile each file."""
+    files, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
+    skip_first = not args.no_header
+    result = file_load.stage_files(files, staging, _load(args), args.max_rejects, skip_first)
+    report_staging(result.staged)
+    return file_load.reconcile(files, result, skip_first)
+
+
+def _bulk_load(spark: SparkSession, args: Namespace) -> None:
+    """Replace the staging table with headerless, backslash-escaped CSV."""
+    staging = Warehouse(spark, args.staging)
+    report_staging(bulk.bulk_load(args.source, staging, _load(args), args.max_rejects))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export the staging table as headerless CSV."""
+    logger.info("exported to %s", bulk.export_log(_log(spark, args), args.output))
+
+
+def _load_hubs(spark: SparkSession, args: Namespace) -> None:
+    """Load the hubs and the message links from the staged log and message feed."""
+    dialogs = Warehouse(spark, args.staging).read(model.DIALOGS)
+    vault, load = Warehouse(spark, args.vault), _load(args)
+    loads.load_hubs(_log(spark, args), dialogs, vault, load)
+    loads.load_message_links(dialogs, Hubs.read(spark, args.vault), vault, load)
+
+
+def _load_vault(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the staged log to the link and the satellite."""
+    hubs, vault = Hubs.read(spark, args.vault), Warehouse(spark, args.vault)
+    return loads.load_increment(_log(spark, args), hubs, vault, _load(args))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay the staged deliveries into the link and the satellite, quarter by quarter."""
+    return backfill(_log(spark, args), Hubs.read(spark, args.vault), Warehouse(spark, args.vault))
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recreate the link and the satellite from staging, and publish the reports."""
+    vault, load = Warehouse(spark, args.vault), _load(args)
+    loads.rebuild(_log(spark, args), Hubs.read(spark, args.vault), vault, load)
+    return publish_reports(vault, load)
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the three group reports."""
+    return publish_reports(Warehouse(spark, args.vault), _load(args))
+
+
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a manifest's files through staging and the vault to the conversion report."""
+    warehouses = Warehouse(spark, args.staging), Warehouse(spark, args.vault)
+    manifest, source = _manifest(spark, args), open_files(spark, args.source)
+    return files_to_report(manifest, source, *warehouses, _load(args), args.max_rejects)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a table's old daily partitions into months and years."""
+    table = Warehouse(spark, args.warehouse).table(_STORED_TABLES[args.table])
+    compact_by_age(table, _load(args))
+    logger.info("folders that are no longer read: %s", table.unused_folders())
+    return describe_buckets(table)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on arriving CSV files (staging) or Parquet files of the log."""
+    target = Warehouse(spark, args.warehouse), StreamRunner(args.checkpoint, args.interval)
+    if args.job == "staging":
+        files = feeds.file_feed(spark, args.feed, args.files_per_batch)
+        stream_loads.stage_arriving_files(files, *target).awaitTermination()
+        return
+    log = feeds.table_feed(spark, args.feed, model.GROUP_LOG, args.files_per_batch)
+    if args.job in _VAULT_STREAMS:
+        query = _VAULT_STREAMS[args.job](log, Hubs.read(spark, args.warehouse), *target)
+    elif args.job in _LOG_STREAMS:
+        query = _LOG_STREAMS[args.job](log, *target).query
+    else:
+        dialogs = feeds.table_feed(spark, args.messages, model.DIALOGS, args.files_per_batch)
+        query = _LOG_AND_MESSAGE_STREAMS[args.job](log, dialogs, *target).query
+    query.awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a named query on a data folder, and show its result or write it as Parquet."""
+    result = available_queries()[args.name](spark, args.data)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
+def _load(args: Namespace) -> Load:
+    return Load(args.load_name) if args.load_name else Load()
+
+
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    return Warehouse(spark, args.staging).read(model.GROUP_LOG)
+
+
+def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(model.FILE_MANIFEST.ddl).parquet(args.manifest)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("rostervault", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, job: Callable, *locations: str, resumable: bool = True) -> ArgumentParser:
+        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        sub.set_defaults(run=job)
+        for location in locations:
+            sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if resumable:
+            sub.add_argument("--load-name", help="give the same name again to resume a stopped run")
+        return sub
+
+    command("init", _init, "data", "warehouse", resumable=False)
+    command("fetch", _fetch, "manifest", "source", "landing", "staging")
+    stage = command("stage", _stage, "source", "staging")
+    stage.add_argument("--no-header", action="store_true", help="load line 1 as data")
+    bulk_load = command("bulk-load", _bulk_load, "source", "staging")
+    command("export", _export, "staging", "output", resumable=False)
+    command("load-hubs", _load_hubs, "staging", "vault")
+    command("load-vault", _load_vault, "staging", "vault")
+    command("backfill", _backfill, "staging", "vault", resumable=False)
+    command("rebuild", _rebuild, "staging", "vault")
+    command("report", _report, "vault")
+    run = command("run", _run, "manifest", "source", "staging", "vault")
+    for sub in (stage, bulk_load, run):
+        sub.add_argument("--max-rejects", type=int, default=file_load.MAX_REJECTS)
+    command("compact", _compact, "warehouse").add_argument("table", choices=_STORED_TABLES)
+
+    stream = command("stream", _stream, "feed", "warehouse", "checkpoint", resumable=False)
+    jobs = ["staging", *_VAULT_STREAMS, *_LOG_STREAMS, *_LOG_AND_MESSAGE_STREAMS]
+    stream.add_argument("job", choices=jobs)
+    stream.add_argument("--messages", help="folder in which Parquet files of messages arrive")
+    stream.add_argument("--interval", help='such as "1 minute"; by default, stop once up to date')
+    stream.add_argument("--files-per-batch", type=int)
+
+    query = command("query", _query, "data", resumable=False)
+    query.add_argument("name", choices=available_queries(), metavar="NAME", help="%(choices)s")
+    query.add_argument("--output", help="new folder for the result")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.run is _stream and args.job in _LOG_AND_MESSAGE_STREAMS and not args.messages:
+        parser.error(f"the {args.job} stream needs --messages")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rostervault").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    try:
+        result = args.run(spark, args)
+    except (LoadError, FileNotFoundError) as failure:
+        logger.error("%s", failure)
+        return 1
+    if result is not None:
+        result.show(truncate=60)
+    return 0

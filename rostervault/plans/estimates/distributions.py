@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.events import is_leave
@@ -50,17 +50,17 @@ def busiest_groups(log: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     error = share * _COUNT_TOLERANCE / 2
     counters = ceil(_SKETCH_ERROR_FACTOR / error)
     most = ceil(1 / (share - 2 * error))
-    partial = log.groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("lane")).agg(
-        F.call_function("approx_top_k_accumulate", F.col("group_id"), F.lit(counters)).alias("part"),
-        F.count("*").alias("rows"),
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("part"), F.lit(counters)).alias("sketch"),
-        F.sum("rows").alias("total_rows"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+
+    def sketch(step: str, column: str, size: int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(size))
+
     return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(top).alias("group_id", "approx_rows"), "total_rows")
+        log.groupBy(F.spark_partition_id() % _MERGE_TASKS)
+        .agg(sketch("accumulate", "group_id", counters).alias("part"), F.count("*").alias("rows"))
+        # With a constant key an empty log gives no row; Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
+        .agg(sketch("combine", "part", counters).alias("whole"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(sketch("estimate", "whole", most)), "total_rows")
+        .toDF("group_id", "approx_rows", "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * (share - error))
     )

@@ -200,7 +200,8 @@ class FolderFiles(DeliveredFiles):
             }
         )
         visible = ~F.col("object_key").rlike(r"(\A|/)[._]")
-        return self._restrict(self.spark.createDataFrame(listing).where(visible))
+        schema = "object_key string, arrived_at timestamp_ntz, size bigint"
+        return self._restrict(self.spark.createDataFrame(listing, schema).where(visible))
 
     def _scan(self) -> DataFrame:
         """The undecoded lines. Within a split, ``position`` grows by one from line to line."""

@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return table.read()
 
 
+def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    location = f"{folder}/{spec.name}"
+    return Location(spark, f"{location}.parquet").exists() or Table(spark, location, spec).exists()
+
+
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, folder, spec) for spec in specs]
 
