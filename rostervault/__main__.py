@@ -1,3 +1,3 @@
-from rostervault.cli import main
+from rostervault.cli.main import main
 
 raise SystemExit(main())

@@ -9,6 +9,10 @@ class CountMismatch(LoadError):
     """Rows were lost or doubled between a source and the table written from it."""
 
 
+class BrokenConstraints(LoadError):
+    """Stored rows break a declared key."""
+
+
 class TooManyRejects(LoadError):
     """A load rejected more rows than it was allowed to."""
 

@@ -4,20 +4,23 @@
 loader that accounts for every line has to see both faults, so lines are split by pattern.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, delimiter: str = ",") -> Column:
     """The fields of a line, still quoted; null if a quote is never closed."""
-    terminated = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
+    end = re.escape(delimiter)
+    field = rf'"{_QUOTED_TEXT}"[^{end}]*+|(?!")[^{end}]*+'
+    terminated = F.concat(line, F.lit(delimiter))
+    return F.when(~line.contains('"'), F.split(line, end)).when(
+        terminated.rlike(rf"\A(?:(?:{field}){end})*+\z"),
+        F.regexp_extract_all(terminated, F.lit(f"({field}){end}")),
     )
 
 

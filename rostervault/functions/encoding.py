@@ -27,9 +27,15 @@ def first_encoding(fits_utf8: Column, fits_cp1251: Column) -> Column:
     return F.when(fits_utf8, UTF8).when(fits_cp1251, CP1251).otherwise(LATIN1)
 
 
-def detect_encoding(data: Column) -> Column:
-    """The encoding of some bytes, judged on all of them."""
-    return first_encoding(is_utf8(data), is_cp1251(data))
+def detect_encoding(data: Column, legacy_encoding: str | None = None) -> Column:
+    """The encoding of some bytes, judged on all of them.
+
+    Most Latin-1 text is also valid cp1251, so a sender's known ``legacy_encoding`` can be given
+    for whatever is not UTF-8.
+    """
+    if legacy_encoding not in (None, CP1251, LATIN1):
+        raise ValueError(f"{legacy_encoding} is neither {CP1251} nor {LATIN1}")
+    return first_encoding(is_utf8(data), is_cp1251(data) & F.lit(legacy_encoding != LATIN1))
 
 
 def decode(data: Column, encoding: Column) -> Column:

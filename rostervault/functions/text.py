@@ -20,6 +20,7 @@ _WHITE_SPACE_POINTS = (
     0x3000,
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
+_VISIBLE_ASCII = (ord("!"), ord("~"))
 # What exporters write in place of a missing value.
 NULL_WORDS = ("", "NA", "NULL", "NaN")
 PREVIEW_LENGTH = 200
@@ -27,7 +28,11 @@ PREVIEW_LENGTH = 200
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a set of characters is slow, and nearly all values have nothing to trim.
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    bare = first.between(*_VISIBLE_ASCII) & last.between(*_VISIBLE_ASCII)
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize(text: Column | str) -> Column:

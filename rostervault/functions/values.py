@@ -1,14 +1,17 @@
 """Strict parsers from text to typed values. Text that does not parse gives null."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rostervault.functions.text import strip
+from rostervault.functions.times import wall_clock
 
 # Casts alone are too lenient: they accept padding, bare dates and zone offsets.
 _INTEGER = r"\A([+-]?[0-9]++)\z"
 _WHOLE_NUMBER = r"\A([+-]?[0-9]++)(?:\.0)?\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?\z"
+_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?\z"
 _FOREIGN_TO_TIMESTAMPS = r"[^0-9\-:.\p{IsWhite_Space}]"
 
 
@@ -23,6 +26,14 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def parse_timestamp_as(text: Column, pattern: str) -> Column:
+    """A time written in a Spark datetime pattern, such as ``dd.MM.yyyy HH:mm``."""
+    # Only the parser for instants gives null on bad text. Reading in UTC keeps the session's
+    # zone, and the hours that it skips, out of the result.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(date(1970, 1, 1)))
+
+
 def scrub_timestamp(text: Column) -> Column:
     """Keep only the characters that a timestamp is made of; null gives the empty string."""
     return F.regexp_replace(F.coalesce(strip(text), F.lit("")), _FOREIGN_TO_TIMESTAMPS, "")

@@ -22,7 +22,8 @@ class TableSpec:
     """A table.
 
     Files are sorted by ``sort_by`` and lie in folders by ``partition_by``. A partition column
-    that is not among the fields is a helper holding the date of ``sort_by``.
+    that is not among the fields is a helper holding the date of ``sort_by``. With ``upserts``,
+    a write replaces the rows of each ``key`` that it holds.
     """
 
     name: str
@@ -31,6 +32,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     sort_by: str | None = None
     partition_by: str | None = None
+    upserts: bool = False
 
     @classmethod
     def of(cls, name: str, rows: DataFrame, **layout) -> "TableSpec":
@@ -50,6 +52,11 @@ class TableSpec:
         """The helper partition column, if the table has one."""
         return None if self.partition_by in self.columns else self.partition_by
 
+    @property
+    def partitioned_by_load(self) -> bool:
+        """Whether all rows of one load fall into one partition."""
+        return self.partition_by in ("load_date", "batch_id")
+
 
 CREATE, ADD, LEAVE = "create", "add", "leave"
 # The known events, in the order in which those at one instant take effect.
@@ -80,6 +87,7 @@ _LINEAGE = (
     Field("load_dt", "timestamp_ntz", "When the row was loaded"),
     Field("load_src", "string", "System that the row was loaded from", max_length=20),
 )
+LINEAGE_COLUMNS = [field.name for field in _LINEAGE]
 _BY_LOAD_DATE = {"sort_by": "load_dt", "partition_by": "load_date"}
 
 # The fields of a log line, in the order in which files deliver them.
@@ -195,7 +203,8 @@ MESSAGE_GROUPS = TableSpec(
     **_BY_LOAD_DATE,
 )
 
-VAULT_TABLES = (USER_HUB, GROUP_HUB, ACTIVITY_LINK, AUTH_HISTORY, MESSAGE_AUTHORS, MESSAGE_GROUPS)
+LINKS_AND_SATELLITES = (ACTIVITY_LINK, AUTH_HISTORY, MESSAGE_AUTHORS, MESSAGE_GROUPS)
+VAULT_TABLES = (USER_HUB, GROUP_HUB, *LINKS_AND_SATELLITES)
 INPUT_TABLES = (LOG_FILES, FILE_MANIFEST, RAW_GROUP_LOG, GROUP_LOG, DIALOGS, *VAULT_TABLES)
 
 

@@ -20,7 +20,9 @@ BITS_PER_KEY = 12
 _WORDS = [f"word_{number}" for number in range(8)]
 
 
-def build_filter(rows: DataFrame, keys: Sequence[str], bits_per_key: int = BITS_PER_KEY) -> DataFrame:
+def build_filter(
+    rows: DataFrame, keys: Sequence[str], bits_per_key: int = BITS_PER_KEY
+) -> DataFrame:
     """The occupied blocks of a filter over the rows' keys, each with the ``block_count``."""
     block_count = rows.count() * bits_per_key // (64 * len(_WORDS)) + 1
     words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits(keys))]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.operators.skew import broadcast_if_small, with_group_totals
-from rostervault.sources.scratch import Stored, store
+from rostervault.sources.scratch import Stored, held, store
 
 MAX_PASSES = 20
 # Propagation ends once no more than this share of the nodes want to move.
@@ -13,6 +13,33 @@ SETTLED_SHARE = 0.05
 _RESTING_ONE_IN = 4
 
 
+def item_communities(holdings: Stored, resolution: float = 1.0) -> Stored:
+    """Divide items into communities by the owners that they share.
+
+    ``holdings`` has distinct pairs of ``owner`` and ``item``. Returns each ``item`` with its
+    ``community_id``, the community's least item, and ``volume``, the community's holdings.
+
+    Each owner is first merged into their rarest item, so that each of their other holdings ties
+    two items. Every holding counts, and yet no owner's items are ever paired with each other.
+    """
+    sizes = store(holdings.rows.groupBy("item").count(), "item-sizes")
+    sized = holdings.rows.select("owner", "item").join(sizes.lookup(), "item")
+    rarest = F.min_by("item", F.struct("count", "item")).alias("anchor")
+    with held(sized.groupBy("owner").agg(rarest), "anchors") as anchors:
+        ties = holdings.rows.join(anchors.lookup(), "owner").where("item <> anchor")
+        ways = (("item", "anchor"), ("anchor", "item"))
+        ends = [F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src, dst in ways]
+        edges = ties.select(F.inline(F.array(*ends))).groupBy("src", "dst")
+        labels = propagate_labels(edges.agg(F.count("*").alias("weight")), resolution)
+
+    # An item whose owners hold nothing else has no ties and is a community of its own.
+    labelled = sizes.rows.join(labels.lookup().withColumnRenamed("node", "item"), "item", "left")
+    labelled = labelled.select("item", "count", F.coalesce("label", "item").alias("label"))
+    totals = {"community_id": (F.min, "item"), "volume": (F.sum, "count")}
+    items = with_group_totals(labelled, ["label"], ["item"], sizes.count, **totals)
+    return store(items.select("item", *totals), "item-communities")
+
+
 def propagate_labels(edges: DataFrame, resolution: float = 1.0) -> Stored:
     """The ``label`` of each ``node`` of a graph given as ``src``, ``dst``, ``weight`` both ways.
 
@@ -22,7 +49,7 @@ def propagate_labels(edges: DataFrame, resolution: float = 1.0) -> Stored:
     """
     graph = store(edges, "graph", weight=F.sum("weight"))
     penalty = resolution / (graph.totals["weight"] or 1)
-    strengths = graph.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    strengths = graph.rows.groupBy("src").sum("weight").toDF("node", "strength")
     labels = store(strengths.withColumn("label", F.col("node")), "labels")
     for seed in range(MAX_PASSES):
         restless = F.count_if(F.col("best") != F.col("previous"))

@@ -6,17 +6,20 @@ so no task ever holds all the edges of a hub.
 """
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import BROADCAST_ROWS, broadcast_if_small, with_group_totals
-from rostervault.sources.scratch import Stored, store
+from rostervault.operators.skew import broadcast_if_small, with_group_totals
+from rostervault.sources.scratch import Stored, held, store
 
+_MERGE_HOPS = 3
 _STEPS_PER_STORE = 5
-_PEELS_PER_REWRITE = 8
+# Edges are rewritten after this many peels, or after one that takes a node per so many edges.
+_PEELS_PER_REWRITE = 4
+_EDGES_PER_PEELED_NODE = 100
 
 
 def forest_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -32,18 +35,21 @@ def forest_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     state = store(nodes.withColumns({**start, "settled": is_root}), "forest", unsettled=unsettled)
     node_count, settled = state.count, []
     while remaining := state.totals["unsettled"]:
-        above = stack([*settled, state.rows]).select(
-            *scope, F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("up")
+        above = (
+            stack([*settled, state.rows])
+            .select(*scope, "node", "root", "depth", "settled")
+            .toDF(*scope, "root", "up_root", "up_depth", "up_settled")
         )
         jump = {
-            "root": F.col("up.root"),
-            "depth": F.col("depth") + F.col("up.depth"),
-            "settled": F.col("up.settled"),
+            "root": F.col("up_root"),
+            "depth": F.col("depth") + F.col("up_depth"),
+            "settled": F.col("up_settled"),
         }
         climbing = state.rows.where(~F.col("settled"))
         jumped = climbing.join(broadcast_if_small(above, node_count), [*scope, "root"])
+        jumped = jumped.withColumns(jump).select(state.rows.columns)
         settled.append(state.rows.where("settled"))
-        state = store(jumped.withColumns(jump).drop("up"), "forest", unsettled=unsettled)
+        state = store(jumped, "forest", unsettled=unsettled)
         if state.totals["unsettled"] == remaining:
             raise ValueError(f"{remaining} nodes lie on or below a cycle of parents")
     placed = stack([*settled, state.rows]).drop("settled")
@@ -55,17 +61,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node and the size of its component, ignoring direction.
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges
-    into the neighbour that comes first in a hashed order, and the graph shrinks by a constant
+    into a nearby one that comes early in a hashed order, and the graph shrinks by a constant
     factor with each pass whatever its shape. Self-loops are ignored.
     """
     graph = store(_undirected(edges), "contracted")
     merges: list[Stored] = []
     for seed in count():
-        ends = graph.rows.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        src_order, dst_order = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
-        first_end = F.when(src_order < dst_order, F.col("src")).otherwise(F.col("dst"))
-        into = F.min_by(first_end, F.least(src_order, dst_order)).alias("into")
-        merge = store(ends.groupBy("node").agg(into), "merges")
+        merge = _merge_targets(graph.rows, seed)
         merges.append(merge)
         contracted = (
             graph.rows.join(merge.lookup().toDF("src", "new_src"), "src")
@@ -137,36 +139,48 @@ def degree_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
     """The largest part of a multipartite graph in which every node has its side's least degree.
 
     ``min_degrees`` names the column of each side. Returns ``side``, ``node`` and ``degree``.
-    Weak nodes are peeled off until none is left. They are filtered out as the edges are read,
-    and the edges are rewritten only when the peeled nodes have become many.
+    The sides take turns to lose their weak nodes until none is left. Peeled nodes are filtered
+    out as the edges are read, and the edges are rewritten only now and then.
     """
     sides = list(min_degrees)
-    side = F.col("side")
-    is_weak = F.col("degree") < F.lit(list(min_degrees.values()))[side]
     graph = store(edges.select(sides).distinct(), "core")
-    remaining, peeled = graph.rows, []
-    while True:
-        ends = remaining.select(F.posexplode(F.array(*sides)).alias("side", "node"))
-        counts = ends.groupBy("side", "node").agg(F.count("*").alias("degree"))
-        degrees = store(counts, "degrees", weak=F.count_if(is_weak))
-        if not degrees.totals["weak"]:
-            return degrees.rows.withColumn("side", F.lit(sides)[side])
-
-        peeled.append(degrees)
-        weak_count = sum(table.totals["weak"] for table in peeled)
-        weak = stack(table.rows for table in peeled).where(is_weak)
-        remaining = graph.rows
-        for number, name in enumerate(sides):
-            weak_nodes = weak.where(side == number).select(F.col("node").alias(name))
-            remaining = remaining.join(broadcast_if_small(weak_nodes, weak_count), name, "anti")
-        if weak_count > BROADCAST_ROWS or len(peeled) == _PEELS_PER_REWRITE:
+    remaining, peeled, unchecked = graph.rows, [], set(sides)
+    turns = cycle(sides)
+    while unchecked:
+        side = next(turns)
+        degrees = remaining.groupBy(side).count()
+        weak = store(degrees.where(F.col("count") < min_degrees[side]).select(side), "weak")
+        if weak.count:
+            remaining = remaining.join(weak.lookup(), side, "left_anti")
+            peeled.append(weak)
+            unchecked = set(sides)
+        unchecked.discard(side)
+
+        large = not weak.is_small or weak.count * _EDGES_PER_PEELED_NODE > graph.count
+        if large or len(peeled) == _PEELS_PER_REWRITE:
             superseded = [graph, *peeled]
             graph = store(remaining, "core")
             remaining, peeled = graph.rows, []
             for table in superseded:
                 table.discard()
+    ends = remaining.unpivot([], sides, "side", "node")
+    return ends.groupBy("side", "node").agg(F.count("*").alias("degree"))
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> Stored:
+    """Where each ``node`` merges ``into``: a few hops on, each to the first-ordered neighbour."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
+    src_order, dst_order = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
+    first_end = F.when(src_order < dst_order, F.col("src")).otherwise(F.col("dst"))
+    first_neighbour = F.min_by(first_end, F.least(src_order, dst_order))
+    with held(ends.groupBy("node").agg(first_neighbour.alias("into")), "hops") as hop:
+        targets = hop.rows
+        for _ in range(_MERGE_HOPS - 1):
+            onward = hop.lookup().toDF("via", "into")
+            targets = targets.toDF("node", "via").join(onward, "via").select("node", "into")
+        return store(targets, "merges")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
     return ordered.where(F.col("src") != F.col("dst")).distinct()

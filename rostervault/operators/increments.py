@@ -9,7 +9,9 @@ from rostervault.functions.keys import hash_key
 from rostervault.operators.frames import stack
 
 
-def with_hub_key(rows: DataFrame, hub: DataFrame, business_id: str, how: str = "inner") -> DataFrame:
+def with_hub_key(
+    rows: DataFrame, hub: DataFrame, business_id: str, how: str = "inner"
+) -> DataFrame:
     """Add the hub's ``hk_<business_id>``. An inner join drops the rows whose id is unknown.
 
     Hubs grow with the data, so the join strategy is left to Spark, which also splits hot ids.

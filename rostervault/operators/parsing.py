@@ -1,15 +1,17 @@
 """From CSV lines and text fields to typed rows, with a reason for each row that cannot load."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostervault.functions import values
 from rostervault.functions.csv import split_fields, unquote
-from rostervault.functions.text import normalize, null_if_in, null_unless_in, strip
-from rostervault.functions.values import parse_id, parse_timestamp
+from rostervault.functions.text import NULL_WORDS, normalize, null_if_in, null_unless_in, strip
 from rostervault.model import Field
 from rostervault.operators.frames import evaluated_once
 
@@ -18,25 +20,42 @@ REASON = "rejected_reason"
 MALFORMED = "_malformed"
 
 
-def parse_fields(rows: DataFrame, fields: Sequence[Field], clean: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a sender writes lines and values. The defaults are those of the regular deliveries."""
+
+    # Line 1 is dropped unread ("skip"), gives the order of the columns ("names"), or is data.
+    header: Literal["skip", "names", "none"] = "skip"
+    # A line is split at the first of these characters that gives the expected number of fields.
+    delimiters: str = ","
+    null_words: Sequence[str] = NULL_WORDS
+    # Cleaning strips values, accepts ids such as 7.0, and lower-cases a field that has a domain,
+    # nulling it if it is still outside. Without it, values must be exact.
+    clean: bool = True
+    # Spark datetime patterns for times that are not written yyyy-MM-dd HH:mm:ss.
+    time_patterns: Sequence[str] = ()
+    # Whether a time that is still unreadable is tried once more without its stray characters.
+    scrub_times: bool = False
+
+
+REGULAR = CsvFormat()
+EXACT = CsvFormat(header="none", null_words=("",), clean=False)
+LENIENT = CsvFormat(delimiters=",;\t|", scrub_times=True)
+
+
+def parse_fields(rows: DataFrame, fields: Sequence[Field], csv: CsvFormat = REGULAR) -> DataFrame:
     """Type the text columns named by ``fields`` and add ``rejected_reason``, null if none.
 
     The reason is the first of ``field_count``, ``bad_integer``, ``missing_key``,
     ``bad_timestamp`` and ``too_long`` that applies. Invalid values become null.
-
-    Cleaning strips values, reads words such as ``NA`` as null, accepts ids such as ``7.0``, and
-    lower-cases a field that has a domain, nulling it if it is still outside. Without cleaning,
-    values must be exact.
     """
     text = {field.name: F.col(f"_text_{field.name}") for field in fields}
-    kept = rows.drop(MALFORMED).columns
+    kept = [name for name in rows.columns if name != MALFORMED]
     malformed = F.col(MALFORMED) if MALFORMED in rows.columns else F.lit(False)
-    if clean:
+    if csv.clean:
         rows = rows.withColumns({name: strip(name) for name in text})
-        rows = rows.withColumns({f"_text_{name}": null_if_in(F.col(name)) for name in text})
-    else:
-        rows = rows.withColumns({f"_text_{name}": null_if_in(F.col(name), [""]) for name in text})
-    rows = rows.withColumns({f.name: _typed(text[f.name], f, clean) for f in fields})
+    rows = rows.withColumns({f"_text_{n}": null_if_in(F.col(n), csv.null_words) for n in text})
+    rows = rows.withColumns({f.name: _typed(text[f.name], f, csv) for f in fields})
 
     def invalid(data_type: str) -> list[Column]:
         names = [field.name for field in fields if field.type == data_type]
@@ -53,34 +72,40 @@ def parse_fields(rows: DataFrame, fields: Sequence[Field], clean: bool = True) -
     return rows.select(*kept, evaluated_once(F.coalesce(*reasons)).alias(REASON))
 
 
-def parse_by_position(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def parse_by_position(
+    lines: DataFrame, fields: Sequence[Field], csv: CsvFormat = REGULAR
+) -> DataFrame:
     """Parse each ``line`` as exactly the given fields, in their order."""
     places = [F.lit(place) for place in range(len(fields))]
-    return _parse_lines(lines, fields, places, F.lit(len(fields)))
+    return _parse_lines(lines, fields, csv, places, F.lit(len(fields)))
 
 
-def header_layout(first_line: Column, fields: Sequence[Field]) -> Column:
+def header_layout(first_line: Column, fields: Sequence[Field], csv: CsvFormat = REGULAR) -> Column:
     """A header's width and the place of each field; null unless it names each exactly once."""
+    wanted = [field.name for field in fields]
 
     def layout(names: Column) -> Column:
-        wanted = [field.name for field in fields]
         places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in wanted))
         mentions = F.size(F.filter(names, lambda name: name.isin(wanted)))
         complete = (mentions == len(wanted)) & (F.array_min(places) >= 0)
         return F.when(complete, F.struct(F.size(names).alias("width"), places.alias("places")))
 
-    names = F.transform(split_fields(first_line), lambda field: normalize(unquote(field)))
-    # Passing the names through a lambda splits the line once rather than once for each use.
-    return F.transform(F.array(names), layout)[0]
+    readings = [
+        F.transform(F.transform(split_fields(first_line, delimiter), unquote), normalize)
+        for delimiter in csv.delimiters
+    ]
+    return F.get(F.array_compact(F.transform(F.array(*readings), layout)), 0)
 
 
-def parse_by_header(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def parse_by_header(
+    lines: DataFrame, fields: Sequence[Field], csv: CsvFormat = REGULAR
+) -> DataFrame:
     """Parse each ``line`` by the `header_layout` of its file, given in ``header``.
 
     Lines of a file without a usable header are rejected for their ``field_count``.
     """
     places = [F.col("header.places")[place] for place in range(len(fields))]
-    return _parse_lines(lines, fields, places, F.col("header.width")).drop("header")
+    return _parse_lines(lines, fields, csv, places, F.col("header.width")).drop("header")
 
 
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,19 +115,29 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _parse_lines(
-    lines: DataFrame, fields: Sequence[Field], places: Sequence[Column], width: Column
+    lines: DataFrame,
+    fields: Sequence[Field],
+    csv: CsvFormat,
+    places: Sequence[Column],
+    width: Column,
 ) -> DataFrame:
-    split = lines.withColumn("_fields", split_fields(F.col("line")))
-    values = {f.name: unquote(F.get("_fields", place)) for f, place in zip(fields, places)}
+    *tries, last_try = (split_fields(F.col("line"), delimiter) for delimiter in csv.delimiters)
+    fitting = [F.when(F.array_size(pieces) == width, pieces) for pieces in tries]
+    split = lines.withColumn("_fields", F.coalesce(*fitting, last_try))
+    texts = {f.name: unquote(F.get("_fields", place)) for f, place in zip(fields, places)}
     malformed = ~F.coalesce(F.array_size("_fields") == width, F.lit(False))
-    return parse_fields(split.withColumns({**values, MALFORMED: malformed}).drop("_fields"), fields)
+    picked = split.withColumns({**texts, MALFORMED: malformed}).drop("_fields")
+    return parse_fields(picked, fields, csv)
 
 
-def _typed(text: Column, field: Field, clean: bool) -> Column:
+def _typed(text: Column, field: Field, csv: CsvFormat) -> Column:
     if field.type == "bigint":
-        return parse_id(text, allow_point_zero=clean)
+        return values.parse_id(text, allow_point_zero=csv.clean)
     if field.type == "timestamp_ntz":
-        return parse_timestamp(text)
+        fallbacks = [values.parse_timestamp_as(text, pattern) for pattern in csv.time_patterns]
+        if csv.scrub_times:
+            fallbacks.append(values.parse_timestamp(strip(values.scrub_timestamp(text))))
+        return F.coalesce(values.parse_timestamp(text), *fallbacks)
     if field.type == "string":
-        return null_unless_in(F.lower(text), field.allowed) if clean and field.allowed else text
+        return null_unless_in(F.lower(text), field.allowed) if csv.clean and field.allowed else text
     raise ValueError(f"there is no parser for {field.name} of type {field.type}")

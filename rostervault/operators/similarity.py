@@ -81,23 +81,30 @@ def _with_rarity(items: DataFrame, row_count: int) -> DataFrame:
 
 
 def _candidates(items: DataFrame, threshold: float) -> DataFrame:
-    """The pairs, smaller set first, whose prefixes overlap enough for them to be similar."""
+    """The pairs, smaller set first, whose prefixes overlap enough for them to be similar.
+
+    The smaller set must share more of its items, so its prefix is shorter. Common items get into
+    it only if they alone would make it similar to the other sets of its size that hold them.
+    """
     low = threshold - _MARGIN
-    size = F.col("size")
+    least_share = {"a": 2 * low / (1 + low), "b": low}
+    size, rarity = F.col("size"), F.col("rarity")
     # A prefix is made of whole classes, so no set's items are ever sorted in one task.
-    so_far = F.sum("count").over(Window.partitionBy("set_id").orderBy("rarity"))
-    cuts = (
-        items.groupBy("set_id", "size", "rarity")
-        .count()
-        .withColumn("rest", size - so_far)
-        .where(F.col("rest") < size * low)
-        .groupBy("set_id")
-        .agg(F.min("rarity").alias("cut"), F.max("rest").alias("rest"))
-    )
-    in_prefix = items.join(store(cuts, "cuts").lookup(), "set_id").where("rarity <= cut")
+    so_far = F.sum("count").over(Window.partitionBy("set_id").orderBy(rarity))
+    classes = items.groupBy("set_id", size, rarity).count().withColumn("rest", size - so_far)
+    ends = []
+    for side, share in least_share.items():
+        suffices = F.col("rest") < size * share
+        ends.append(F.min(F.when(suffices, rarity)).alias(f"cut_{side}"))
+        ends.append(F.max(F.when(suffices, F.col("rest"))).alias(f"rest_{side}"))
+    cut = items.join(store(classes.groupBy("set_id").agg(*ends), "cuts").lookup(), "set_id")
     columns = ["set", "size", "cut", "rest"]
-    prefixes = in_prefix.select("item", "set_id", *columns[1:])
-    left, right = (prefixes.toDF("item", *(f"{c}_{side}" for c in columns)) for side in "ab")
+    left, right = (
+        cut.where(rarity <= F.col(f"cut_{side}"))
+        .select("item", "set_id", size, f"cut_{side}", f"rest_{side}")
+        .toDF("item", *(f"{name}_{side}" for name in columns))
+        for side in "ab"
+    )
     a, b = ({name: F.col(f"{name}_{side}") for name in columns} for side in "ab")
 
     smaller_first = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["set"] < b["set"]))

@@ -10,9 +10,11 @@ from rostervault.functions.keys import hash_bucket
 # Fewer rows than this never trouble a task, whatever their share.
 HOT_KEY_ROWS = 50_000
 SALTS = 1_024
-# For narrow rows such as keys and counts, this is some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
+# What a field, and a row besides its fields, take up in a broadcast hash table.
+_FIELD_BYTES = 8
+_ROW_BYTES = 40
 _KEY_BUCKETS = 4_096
 _HOT_FACTOR = 4
 _COPIES_PER_CHUNK = 100_000
@@ -47,9 +49,15 @@ def salted_lookup(
     return repeated.join(spread, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast of narrow rows whose counted number allows it; otherwise they shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+def fits_broadcast(rows: DataFrame, row_count: int, text_bytes: int = 0) -> bool:
+    """Whether at most so many rows, with so many bytes of strings in all, may be broadcast."""
+    fixed_bytes = row_count * (_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
+    return fixed_bytes + text_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
+    """Hint a broadcast of rows whose measured size allows it; otherwise they are shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_count, text_bytes) else rows
 
 
 def with_group_totals(
@@ -67,8 +75,9 @@ def with_group_totals(
     twice.
     """
     aggregates = [function(value).alias(name) for name, (function, value) in totals.items()]
-    if row_count is not None and row_count <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(rows.groupBy(*keys).agg(*aggregates)), list(keys))
+    per_group = rows.groupBy(*keys).agg(*aggregates)
+    if row_count is not None and fits_broadcast(per_group, row_count):
+        return rows.join(F.broadcast(per_group), list(keys))
     salted = rows.withColumn("_salt", hash_bucket(spread_by, SALTS))
     group = Window.partitionBy(*keys)
     merged = {name: function(name).over(group) for name, (function, _) in totals.items()}
@@ -84,14 +93,16 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Repeat each row ``copies`` times, at least once, numbering the copies from 1.
 
-    A row with very many copies is expanded in chunks, by many tasks.
+    A row with very many copies is expanded in chunks, by many tasks. Their number is fixed, as
+    Spark would judge the work by the few bytes shuffled and leave it all to one.
     """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     columns = rows.drop("copies").columns
     first, copies = F.col("_first"), F.col("copies")
     chunk = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies))
     return (
         rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(*columns, first)
+        .repartition(tasks, *columns, first)
         .select(*columns, F.explode(chunk).alias(name))
     )
 

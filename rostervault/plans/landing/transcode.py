@@ -10,7 +10,11 @@ from rostervault.sources.warehouse import Warehouse
 
 
 def transcode_files(
-    files: DeliveredFiles, folder: str, warehouse: Warehouse, load: Load
+    files: DeliveredFiles,
+    folder: str,
+    warehouse: Warehouse,
+    load: Load,
+    legacy_encoding: str | None = None,
 ) -> DataFrame:
     """Write each file under its key in ``folder`` as UTF-8 without a byte-order mark.
 
@@ -18,7 +22,7 @@ def transcode_files(
     file's source encoding, sizes, checksum and ``path``.
     """
     utf8 = F.col("text").cast("binary")
-    converted = with_text(files.contents()).select(
+    converted = with_text(files.contents(), legacy_encoding).select(
         "object_key",
         F.col("encoding").alias("source_encoding"),
         F.octet_length("content").cast("bigint").alias("source_size"),

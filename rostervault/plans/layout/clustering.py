@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.events import is_event
-from rostervault.model import ADD, LINK_KEY, TableSpec
+from rostervault.model import ACTIVITY_LINK, ADD, AUTH_HISTORY, LINK_KEY, TableSpec
 from rostervault.operators.skew import hot_keys
+from rostervault.session import concurrently
 from rostervault.sources import catalog
 from rostervault.sources.filesystem import FreshFolder, Location
 from rostervault.sources.writers import write_clustered
@@ -19,7 +20,28 @@ def segments_for(rows: DataFrame) -> int:
     return max(cores, rows.count() // ROWS_PER_SEGMENT + 1)
 
 
-def store_clustered(
+def cluster_vault(
+    link: DataFrame, history: DataFrame, namespace: str, root: str, segments: int | None = None
+) -> list[DataFrame]:
+    """Store the link and the satellite in the catalog, in matching segments; return both."""
+    spark, tables = link.sparkSession, {ACTIVITY_LINK: link, AUTH_HISTORY: history}
+    target = (namespace, root, segments or segments_for(history))
+    catalog.create_namespace(spark, namespace, root)
+    return concurrently(spark, lambda spec: _store_clustered(tables[spec], spec, *target), tables)
+
+
+def history_totals(link: DataFrame, history: DataFrame) -> DataFrame:
+    """For each link key, its link rows, satellite rows, adds and first add."""
+    links = link.groupBy(LINK_KEY).agg(F.count("*").alias("link_rows"))
+    totals = history.groupBy(LINK_KEY).agg(
+        F.count("*").alias("history_rows"),
+        F.count_if(is_event(ADD)).alias("add_rows"),
+        F.min(F.when(is_event(ADD), F.col("event_dt"))).alias("first_add_dt"),
+    )
+    return links.join(totals, LINK_KEY, "left").fillna(0, ["history_rows", "add_rows"])
+
+
+def _store_clustered(
     rows: DataFrame, spec: TableSpec, namespace: str, root: str, segments: int
 ) -> DataFrame:
     """Store a vault table in the catalog, segmented by link key, and return it as stored.
@@ -28,20 +50,8 @@ def store_clustered(
     that has one is therefore read as plain files, whose rows combine before they shuffle.
     """
     spark = rows.sparkSession
-    catalog.create_namespace(spark, namespace, root)
     table = catalog.drop_table(spark, namespace, spec.name)
     folder = FreshFolder(Location(spark, f"{root}/{namespace}"), spec.name)
     write_clustered(rows, table, folder.uri, LINK_KEY, spec.sort_by, segments)
     files = spark.read.schema(spec.ddl).parquet(folder.uri)
     return spark.table(table) if hot_keys(files, [LINK_KEY]) is None else files
-
-
-def history_totals(link: DataFrame, history: DataFrame) -> DataFrame:
-    """For each link key, its link rows, satellite rows, adds and first add."""
-    links = link.groupBy(LINK_KEY).agg(F.count("*").alias("link_rows"))
-    totals = history.groupBy(LINK_KEY).agg(
-        F.count("*").alias("history_rows"),
-        F.count_if(is_event(ADD)).alias("add_rows"),
-        F.min(F.when(is_event(ADD), F.col("event_dt"))).alias("first_add_dt"),
-    )
-    return links.join(totals, LINK_KEY, "left").fillna(0, ["history_rows", "add_rows"])

@@ -1,29 +1,23 @@
 """The catalog and layout jobs, run on copies of a data folder's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rostervault.lineage import Load
 from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, GROUP_LOG
 from rostervault.operators.frames import stack
 from rostervault.plans.layout import clustering, partitions
-from rostervault.sources import catalog
+from rostervault.plans.layout.definitions import LAYERS, recreate_in_catalog
+from rostervault.session import concurrently
 from rostervault.sources.scratch import scratch_folder
-from rostervault.sources.tables import read_table, read_tables
+from rostervault.sources.tables import Table, read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
 
-LAYERS = {GROUP_LOG: "staging", ACTIVITY_LINK: "dwh", AUTH_HISTORY: "dwh"}
-
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate staging, link and satellite as documented catalog tables; list their columns."""
-    root, described = scratch_folder(spark, "catalog").uri, []
-    for spec, layer in LAYERS.items():
-        table = catalog.recreate_table(spark, f"rostervault_{layer}", spec, root)
-        catalog.insert_rows(read_table(spark, data_dir, spec), table, spec)
-        columns = catalog.describe_columns(spark, table)
-        described.append(columns.select(F.lit(layer).alias("layer"), "*"))
-    return stack(described)
+    tables = {spec: read_table(spark, data_dir, spec) for spec in LAYERS}
+    namespaces = {layer: f"rostervault_{layer}" for layer in LAYERS.values()}
+    return recreate_in_catalog(spark, tables, namespaces, scratch_folder(spark, "catalog").uri)
 
 
 def write_log_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +31,16 @@ def write_vault_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store link and satellite in matching segments, then total each link's history from them."""
     link, history = read_tables(spark, data_dir, ACTIVITY_LINK, AUTH_HISTORY)
     root = scratch_folder(spark, "catalog").uri
-    target = ("rostervault_clustered", root, clustering.segments_for(history))
-    return clustering.history_totals(
-        clustering.store_clustered(link, ACTIVITY_LINK, *target),
-        clustering.store_clustered(history, AUTH_HISTORY, *target),
-    )
+    stored = clustering.cluster_vault(link, history, "rostervault_clustered", root)
+    return clustering.history_totals(*stored)
 
 
 def compact_tables_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the old days of staging, link and satellite into months and years."""
     warehouse, load = Warehouse.branch(spark, data_dir, list(LAYERS)), Load()
-    tables = [warehouse.table(spec) for spec in LAYERS]
-    for table in tables:
+
+    def compact(table: Table) -> DataFrame:
         partitions.compact_by_age(table, load)
-    return stack(map(partitions.describe_buckets, tables))
+        return partitions.describe_buckets(table)
+
+    return stack(concurrently(spark, compact, map(warehouse.table, LAYERS)))

@@ -38,7 +38,9 @@ def first_joins(log: DataFrame) -> DataFrame:
 
 def with_inviter_membership(joins: DataFrame) -> DataFrame:
     """Add to `first_joins` whether the inviter had joined the same group strictly earlier."""
-    inviters = joins.select(*PAIR, "joined_at").toDF("group_id", "inviter", "inviter_joined_at")
-    earlier = F.coalesce(F.col("inviter_joined_at") < F.col("joined_at"), F.lit(False))
-    matched = joins.join(inviters, ["group_id", "inviter"], "left")
+    members = joins.select(*PAIR, "joined_at").toDF("group_id", "member", "member_since")
+    # The uninvited look up themselves, which is never earlier, so null is no hot key.
+    asking = joins.withColumn("member", F.coalesce("inviter", "user_id"))
+    earlier = F.coalesce(F.col("member_since") < F.col("joined_at"), F.lit(False))
+    matched = asking.join(members, ["group_id", "member"], "left")
     return matched.select(*joins.columns, earlier.alias("inviter_was_member"))

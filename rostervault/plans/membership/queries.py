@@ -39,8 +39,8 @@ def join_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each link's latest event as of fixed dates, partitioned by date."""
     snapshots = state.point_in_time(read_table(spark, data_dir, AUTH_HISTORY))
-    warehouse = Warehouse.branch(spark)
-    return warehouse.publish("membership_snapshots", snapshots, Load(), partition_by="snapshot_date")
+    warehouse, load = Warehouse.branch(spark), Load()
+    return warehouse.publish("membership_snapshots", snapshots, load, partition_by="snapshot_date")
 
 
 def upsert_current_membership(spark: SparkSession, data_dir: str) -> DataFrame:

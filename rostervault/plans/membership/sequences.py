@@ -20,17 +20,18 @@ _LEAVE_RANK = EVENTS.index(LEAVE) + 1
 
 
 def anomalies(log: DataFrame) -> DataFrame:
-    """The events that cannot follow their predecessor: a second join, or a leave by a non-member."""
+    """The events that cannot follow their predecessor: a second join, or a non-member's leave."""
 
     def compute(events: DataFrame, timeline: Timeline) -> DataFrame:
         this = F.struct(is_join().alias("joined"), "datetime")
         return timeline.previous(events, "before", this)
 
     before = F.col("before")
+    joined_earlier = before["joined"] & (before["datetime"] < F.col("datetime"))
     anomaly = (
         F.when(is_leave() & before.isNull(), "leave_without_join")
         .when(is_leave() & ~before["joined"], "repeated_leave")
-        .when(is_join() & before["joined"] & (before["datetime"] < F.col("datetime")), "repeated_join")
+        .when(is_join() & joined_earlier, "repeated_join")
     )
     judged = _in_order(log, compute).select(*PAIR, "event", "datetime", anomaly.alias("anomaly"))
     return judged.where(F.col("anomaly").isNotNull())

@@ -30,6 +30,7 @@ CURRENT_MEMBERSHIP = TableSpec(
     ),
     "Each user's latest state in each group",
     key=tuple(HUB_PAIR),
+    upserts=True,
 )
 
 
@@ -66,7 +67,7 @@ def seed_current_membership(
     by_key = _last_events(history, [LINK_KEY], "event_dt").toDF(LINK_KEY, "event", "event_dt")
     traced = by_key.join(link.select(LINK_KEY, *HUB_PAIR).distinct(), LINK_KEY)
     states = _last_events(traced, HUB_PAIR, "event_dt").withColumn("merge_action", F.lit("seeded"))
-    warehouse.keyed_table(CURRENT_MEMBERSHIP).replace(states, load)
+    warehouse.table(CURRENT_MEMBERSHIP).replace(states, load)
 
 
 def merge_current_membership(
@@ -76,7 +77,7 @@ def merge_current_membership(
 
     Only changed pairs are written. Returns the merged table, with what this load did to each.
     """
-    table = warehouse.keyed_table(CURRENT_MEMBERSHIP)
+    table = warehouse.table(CURRENT_MEMBERSHIP)
     recency = F.struct("last_event_dt", event_rank("last_event").alias("rank"))
     stored = table.read().select(*HUB_PAIR, recency.alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").when(recency > F.col("stored"), "updated")

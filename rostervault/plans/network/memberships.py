@@ -1,15 +1,10 @@
 """The graph of which user belongs to which group."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostervault.functions.keys import hash_bucket
-from rostervault.functions.times import SECONDS_PER_DAY, wall_clock
 from rostervault.model import HUB_PAIR
-from rostervault.operators.communities import propagate_labels
-from rostervault.operators.cooccurrence import nearby_items
+from rostervault.operators.communities import item_communities
 from rostervault.operators.frames import stack
 from rostervault.operators.graphs import degree_core
 from rostervault.operators.skew import with_group_totals
@@ -17,9 +12,6 @@ from rostervault.sources.scratch import store
 
 CORE_MIN_GROUPS = 3
 CORE_MIN_USERS = 10
-# Each of a user's groups is tied to this many others on either side of it.
-_TIE_REACH = 4
-_SHUFFLE_SECONDS = 100 * SECONDS_PER_DAY
 
 
 def core(
@@ -38,34 +30,21 @@ def communities(link: DataFrame, resolution: float = 1.0) -> DataFrame:
     goes where they have the most groups beyond what the community's size would explain, so that
     belonging to a huge group says little. A community is named by its least group key.
     """
-    memberships = store(link.select(HUB_PAIR).toDF("user", "node").distinct(), "memberships")
-    # Memberships have no order, so a hashed time shuffles each user's groups.
-    shuffled = F.make_dt_interval(secs=hash_bucket(["user", "node"], _SHUFFLE_SECONDS))
-    ordered = memberships.rows.withColumn("place", wall_clock(date(2000, 1, 1)) + shuffled)
-    labels = propagate_labels(nearby_items(ordered, "user", "node", "place", _TIE_REACH), resolution)
-
-    # A group whose members belong nowhere else has no ties and is a community of its own.
-    labelled = (
-        memberships.rows.groupBy("node")
-        .count()
-        .join(labels.lookup().select("node", "label"), "node", "left")
-        .withColumn("label", F.coalesce("label", "node"))
-    )
-    totals = {"community_id": (F.min, "node"), "volume": (F.sum, "count")}
-    groups = with_group_totals(labelled, ["label"], ["node"], memberships.count, **totals)
-    groups = store(groups.select("node", "community_id", "volume"), "group-communities")
+    memberships = store(link.select(HUB_PAIR).toDF("owner", "item").distinct(), "memberships")
+    groups = item_communities(memberships, resolution)
 
-    votes = memberships.rows.join(groups.lookup(), "node").groupBy("user", "community_id", "volume")
+    placed = memberships.rows.join(groups.lookup(), "item")
+    votes = placed.groupBy("owner", "community_id", "volume").count()
     votes = with_group_totals(
-        votes.count(), ["user"], ["community_id"], memberships.count, degree=(F.sum, "count")
+        votes, ["owner"], ["community_id"], memberships.count, degree=(F.sum, "count")
     )
     expected = resolution / max(memberships.count, 1) * F.col("degree") * F.col("volume")
     best = F.max_by("community_id", F.struct(F.col("count") - expected, "community_id"))
-    users = votes.groupBy(F.col("user").alias("node")).agg(best.alias("community_id"))
+    users = votes.groupBy("owner").agg(best.alias("community_id"))
 
     nodes = stack(
-        rows.select(F.lit(kind).alias("node_type"), F.col("node").alias("hub_key"), "community_id")
-        for kind, rows in (("user", users), ("group", groups.rows))
+        rows.select(F.lit(kind).alias("node_type"), F.col(key).alias("hub_key"), "community_id")
+        for kind, rows, key in (("user", users, "owner"), ("group", groups.rows, "item"))
     )
     nodes = store(nodes, "communities")
     sizes = {

@@ -28,8 +28,10 @@ def rank_inviters(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     ordinary invitees scores low, and so does one unlucky invitation.
     """
     counts = [F.count_if(sign).alias(sign) for sign in SIGNS]
-    inviters = judge_invitations(log, dialogs).groupBy(F.col("inviter").alias("user_id_from")).agg(
-        F.count("*").alias("invitations"), F.max("burst_rows").alias("largest_burst"), *counts
+    inviters = (
+        judge_invitations(log, dialogs)
+        .groupBy(F.col("inviter").alias("user_id_from"))
+        .agg(F.count("*").alias("invitations"), F.max("burst_rows").alias("largest_burst"), *counts)
     )
     invitations = F.col("invitations")
     rates = {sign: F.sum(sign) / F.sum(invitations) for sign in SIGNS}
@@ -58,7 +60,8 @@ def judge_invitations(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     invitations = with_outcome(invitations, log.where(is_leave()), LEAVE_HORIZON, "left")
     invitations = with_outcome(invitations, messages, WRITE_HORIZON, "wrote")
     invitations = store(invitations, "invitations").rows
-    met = _first_meetings(invitations, store(first_joins(log).select(*PAIR, "joined_at"), "joins").rows)
+    joins = store(first_joins(log).select(*PAIR, "joined_at"), "joins").rows
+    met = _first_meetings(invitations, joins)
     return (
         with_bursts(invitations, "inviter", "joined_at", BURST_GAP_SECONDS)
         .join(met, ["inviter", "user_id"], "left")

@@ -33,7 +33,8 @@ def forecast_joins(
     in_launch = age - days_ago < _LAUNCH_DAYS
     steady_days = F.greatest(F.lit(0), F.least(age - _LAUNCH_DAYS, F.lit(_MEMORY_DAYS)))
     records = (
-        joins.groupBy("group_id", F.date_diff(F.lit(start), F.to_date("joined_at")).alias("days_ago"))
+        joins.withColumn("days_ago", F.date_diff(F.lit(start), F.to_date("joined_at")))
+        .groupBy("group_id", days_ago)
         .count()
         .withColumn("age", F.max(days_ago).over(Window.partitionBy("group_id")))
         .groupBy("group_id", steady_days.alias("steady_days"))

@@ -27,7 +27,8 @@ def recommend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster groups into five kinds by size, invitations, departures and writing."""
-    return segments.segment(segments.group_traits(*read_tables(spark, data_dir, GROUP_LOG, DIALOGS)))
+    traits = segments.group_traits(*read_tables(spark, data_dir, GROUP_LOG, DIALOGS))
+    return segments.segment(traits)
 
 
 def forecast_group_joins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Recommending groups from who joined what.
 
-This is item-based nearest neighbours. Two groups are related if the same users joined them close
-together in their own sequence of joins. A group's score for a user is its share of all recent
-joins, plus its affinity to each of the user's groups that counts it among its nearest neighbours.
+Groups are divided into communities by the members that they share. A group's score for a user is
+its share of all recent joins, plus its share of its community's joins once for every group that
+the user has there.
+
+So all users rank the groups of one community alike, and each community can be laid out as a shelf
+in that order, with one more shelf that holds every group. A user with n groups on a shelf has
+their best k others among its first n + k. That gives the exact top k of all groups from work
+that is linear in the joins.
 """
 
 from datetime import date
@@ -11,72 +16,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.times import wall_clock
-from rostervault.model import PAIR
-from rostervault.operators.cooccurrence import nearby_items
+from rostervault.operators.communities import item_communities
 from rostervault.operators.frames import stack, top_per_key
 from rostervault.operators.ranking import with_global_rank
-from rostervault.operators.skew import broadcast_if_small, number_copies
+from rostervault.operators.skew import number_copies, with_group_totals
 from rostervault.plans.membership.joins import first_joins
-from rostervault.sources.scratch import store
+from rostervault.sources.scratch import Stored, store
 
 RECOMMENDATIONS = 5
 LEARN_BEFORE = date(2024, 3, 1)
-
-_CONTEXT_JOINS = 8
-_NEIGHBOURS = 10
-_HALF_LIFE_DAYS = 180
-# A group with few members says little, so its affinities are damped as if it had this many more.
-_PRIOR_MEMBERS = 40
+# A join counts half as much with every so many days of age.
+HALF_LIFE_DAYS = 180
+# A tiny community says little, so its shares are damped as if it had this many more joins.
+PRIOR_JOINS = 40
 
 
 def recommend(
     log: DataFrame, before: date = LEARN_BEFORE, count: int = RECOMMENDATIONS
 ) -> DataFrame:
     """Each user's best-scoring groups among all those that they have not joined."""
+    weight = F.pow(0.5, F.date_diff(F.lit(before), F.to_date("joined_at")) / HALF_LIFE_DAYS)
     joins = first_joins(log.where(F.col("datetime") < wall_clock(before)))
-    freshness = F.pow(0.5, F.date_diff(F.lit(before), F.to_date("joined_at")) / _HALF_LIFE_DAYS)
-    joins = store(joins.select(*PAIR, "joined_at"), "joins", freshness=F.sum(freshness))
+    joins = joins.select("user_id", "group_id", weight).toDF("owner", "item", "weight")
+    joins = store(joins, "joins", weight=F.sum("weight"))
+    best = best_items(joins, item_communities(joins), count)
+    return best.toDF("user_id", "recommendation_rank", "group_id", "score")
 
-    groups = joins.rows.groupBy("group_id").agg(
-        F.count("*").alias("members"),
-        F.avg(freshness).alias("freshness"),
-        (F.sum(freshness) / F.lit(joins.totals["freshness"])).alias("popularity"),
-    )
-    groups = with_global_rank(groups, [F.desc("popularity"), "group_id"], "place")
-    groups = broadcast_if_small(groups, groups.count())
 
-    # Whatever a user has joined, their best groups by popularity alone are among these.
-    wanted = joins.rows.groupBy("user_id").agg((F.count("*") + count).alias("copies"))
-    popular = number_copies(wanted, "place").join(groups, "place")
-    related = joins.rows.select("user_id", F.col("group_id").alias("src")).join(
-        store(_neighbours(joins.rows, groups), "neighbours").lookup(), "src"
+def best_items(joins: Stored, communities: Stored, count: int) -> DataFrame:
+    """For each ``owner``, the ``rank``, ``item`` and ``score`` of their best further items."""
+    shelves = _shelves(joins, communities)
+    joined, first_place = F.col("count"), F.col("first_place")
+    browsed = (
+        joins.rows.join(shelves.lookup(), "item")
+        .groupBy("owner", first_place, "shelf_length")
+        .count()
+        .withColumn("copies", F.least(joined + count, "shelf_length"))
     )
-    candidates = stack(
-        [
-            related.select(*PAIR, "popularity", "affinity"),
-            popular.select(*PAIR, "popularity"),
-            joins.rows,
-        ]
+    offers = (
+        number_copies(browsed, "position")
+        .withColumn("place", first_place + F.col("position") - 1)
+        .join(shelves.lookup(), "place")
+        .select("owner", "item", (F.col("popularity") + joined * F.col("affinity")).alias("score"))
     )
-    score = F.max("popularity") + F.coalesce(F.sum("affinity"), F.lit(0.0))
     scored = (
-        candidates.groupBy(PAIR)
-        .agg(score.alias("score"), F.max("joined_at").alias("joined_at"))
-        .where(F.col("joined_at").isNull())
+        stack([offers, joins.rows])
+        .groupBy("owner", "item")
+        .agg(F.max("score").alias("score"), F.count("weight").alias("joined"))
+        .where(F.col("joined") == 0)
     )
-    best = top_per_key(scored, ["user_id"], [F.desc("score"), "group_id"], count)
-    return best.select("user_id", F.col("rank").alias("recommendation_rank"), "group_id", "score")
+    best = top_per_key(scored, ["owner"], [F.desc("score"), "item"], count)
+    return best.select("owner", "rank", "item", "score")
 
 
-def _neighbours(joins: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group's nearest neighbours, favouring those that still attract members."""
-    sources = groups.select(F.col("group_id").alias("src"), "members")
-    affinity = F.col("weight") * F.col("freshness") / (F.col("members") + _PRIOR_MEMBERS)
-    ties = (
-        nearby_items(joins, "user_id", "group_id", "joined_at", _CONTEXT_JOINS)
-        .withColumnRenamed("dst", "group_id")
-        .join(sources, "src")
-        .join(groups.select("group_id", "freshness", "popularity"), "group_id")
-        .select("src", "group_id", "popularity", affinity.alias("affinity"))
+def _shelves(joins: Stored, communities: Stored) -> Stored:
+    """Every item twice: on its community's shelf and on the general one, each in a ``place``."""
+    weight = F.col("weight")
+    items = (
+        joins.rows.groupBy("item")
+        .agg(F.sum(weight).alias("weight"))
+        .join(communities.lookup(), "item")
+        .withColumn("general", F.explode(F.lit([False, True])))
+        .select(
+            "item",
+            "general",
+            F.when(F.col("general"), 0).otherwise(F.col("community_id")).alias("shelf"),
+            (weight / F.lit(joins.totals["weight"] or 1.0)).alias("popularity"),
+            F.when(F.col("general"), 0.0)
+            .otherwise(weight / (F.col("volume") + PRIOR_JOINS))
+            .alias("affinity"),
+        )
     )
-    return top_per_key(ties, ["src"], [F.desc("affinity"), "group_id"], _NEIGHBOURS).drop("rank")
+    shelf = ["general", "shelf"]
+    placed = with_global_rank(items, [*shelf, F.desc("popularity"), "item"], "place")
+    extent = {"first_place": (F.min, "place"), "shelf_length": (F.sum, F.lit(1))}
+    shelves = with_group_totals(placed, shelf, ["item"], communities.count + 1, **extent)
+    return store(shelves.drop(*shelf), "shelves")

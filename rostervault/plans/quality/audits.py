@@ -13,6 +13,7 @@ from rostervault.sources.scratch import store
 
 # A row is late if it was loaded more than this many calendar days after its event.
 LATE_AFTER_DAYS = 7
+LOAD_INTERVAL_DAYS = 7
 # What a satellite load can do with a staged row, in the order in which it finds out.
 OUTCOMES = ("unknown_group", "unknown_user", "no_link", "already_stored", "new")
 
@@ -132,3 +133,21 @@ def late_arrivals(log: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Dat
             sum_if(F.col("resent"), "copies").alias("resent_rows"),
         )
     )
+
+
+def load_calendar(rows: DataFrame, interval_days: int = LOAD_INTERVAL_DAYS) -> DataFrame:
+    """Per ``table_name`` and day with a load: its rows, and the loads missed since the last one.
+
+    A load counts as missed once the pause before the next is half an interval too long.
+    """
+    in_order = Window.partitionBy("table_name").orderBy("load_date")
+    pause = F.col("days_since_previous")
+    missed = F.greatest(F.floor(pause / interval_days - 0.5), F.lit(0))
+    return (
+        rows.groupBy("table_name", F.to_date("load_dt").alias("load_date"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("previous", F.lag("load_date").over(in_order))
+        .withColumn("days_since_previous", F.date_diff("load_date", "previous"))
+        .withColumn("missed_loads", missed)
+        .drop("previous")
+    )

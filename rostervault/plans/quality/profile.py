@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.model import EVENTS
+from rostervault.session import concurrently
 from rostervault.sources.scratch import store
 
 logger = logging.getLogger(__name__)
@@ -38,10 +39,14 @@ def audit_nulls(log: DataFrame) -> DataFrame:
 
 def report_staging(staged: DataFrame) -> None:
     """Log the profile, null counts and event distribution of a freshly cleaned load."""
-    totals = staged.agg(*_profile(), *_null_counts()).first().asDict()
-    logger.info("staged log: %s", totals)
-    _warn_about_nulls(totals)
-    for event, rows, users in distribute_events(staged).take(len(EVENTS) + 1):
+    reports = (staged.agg(*_profile(), *_null_counts()), distribute_events(staged))
+    # Cleaning leaves only the known events and null, so both results have a few rows.
+    (totals,), events = concurrently(
+        staged.sparkSession, lambda report: report.take(len(EVENTS) + 1), reports
+    )
+    logger.info("staged log: %s", totals.asDict())
+    _warn_about_nulls(totals.asDict())
+    for event, rows, users in events:
         logger.info("event %s: %d rows, %d users", event, rows, users)
 
 

@@ -11,6 +11,7 @@ from rostervault.model import (
     GROUP_HUB,
     GROUP_LOG,
     HUB_PAIR,
+    LINKS_AND_SATELLITES,
     LOG_FIELDS,
     RAW_GROUP_LOG,
     USER_HUB,
@@ -117,3 +118,12 @@ def reconcile_log_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each delivery came late or again."""
     return audits.late_arrivals(read_table(spark, data_dir, GROUP_LOG))
+
+
+def audit_load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the loads of staging, links and satellite by day, and flag the weeks without one."""
+    loaded = stack(
+        read_table(spark, data_dir, spec).select(F.lit(spec.name).alias("table_name"), "load_dt")
+        for spec in (GROUP_LOG, *LINKS_AND_SATELLITES)
+    )
+    return audits.load_calendar(loaded)

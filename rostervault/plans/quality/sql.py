@@ -149,3 +149,23 @@ FROM (SELECT *, load_dt::DATE - datetime::DATE AS lag, min(load_dt)
       FROM group_log)
 GROUP BY load_dt
 """
+
+_LOAD_DAYS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, load_dt::DATE AS load_date, count(*) AS row_count
+    FROM {table} GROUP BY load_date
+    """
+    for table in (
+        "group_log",
+        "l_user_group_activity",
+        "s_auth_history",
+        "l_user_message",
+        "l_groups_dialogs",
+    )
+)
+LOAD_CALENDAR = f"""
+SELECT *, greatest((days_since_previous + 3) // 7 - 1, 0)::BIGINT AS missed_loads
+FROM (SELECT *, (load_date - lag(load_date) OVER (PARTITION BY table_name
+                 ORDER BY load_date NULLS FIRST))::INT AS days_since_previous
+      FROM ({_LOAD_DAYS}))
+"""

@@ -61,10 +61,15 @@ def oldest_groups(groups: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
     return oldest.select(GROUP)
 
 
+def ranked(report: DataFrame, measure: str, size: int = REPORT_SIZE) -> DataFrame:
+    """A report's first groups by a measure, highest first; ties go to the lower key."""
+    return report.orderBy(F.desc(measure), GROUP).limit(size)
+
+
 def top_by_writers(writers: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
     """The groups with the most distinct writers, most first."""
     counts = writers.groupBy(GROUP).agg(F.count_distinct("hk_user_id").alias(WRITERS))
-    return counts.orderBy(F.desc(WRITERS), GROUP).limit(size)
+    return ranked(counts, WRITERS, size)
 
 
 def oldest_group_members(groups: DataFrame, link: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
@@ -75,7 +80,7 @@ def oldest_group_members(groups: DataFrame, link: DataFrame, size: int = REPORT_
         .groupBy(GROUP)
         .agg(F.count_distinct("hk_user_id").alias(MEMBERS))
     )
-    return _ranked(_zero_filled(oldest, broadcast_if_small(counts, size)), MEMBERS, size)
+    return ranked(_zero_filled(oldest, broadcast_if_small(counts, size)), MEMBERS, size)
 
 
 def oldest_group_conversion(
@@ -95,7 +100,7 @@ def oldest_group_conversion(
     counts = _participation(replace(activity, link=link, message_groups=messages))
     report = _zero_filled(oldest, broadcast_if_small(counts.select(GROUP, MEMBERS, WRITERS), size))
     report = report.withColumn("group_conversion", percent(WRITERS, MEMBERS))
-    return _ranked(report, "group_conversion", size)
+    return ranked(report, "group_conversion", size)
 
 
 def with_history_rows(
@@ -166,8 +171,3 @@ def _within(rows: DataFrame, groups: DataFrame, size: int) -> DataFrame:
 
 def _zero_filled(groups: DataFrame, counts: DataFrame) -> DataFrame:
     return groups.join(counts, GROUP, "left").fillna(0, counts.drop(GROUP).columns)
-
-
-def _ranked(report: DataFrame, measure: str, size: int) -> DataFrame:
-    # The limit removes nothing, but lets Spark order the few rows without another shuffle.
-    return report.orderBy(F.desc(measure), GROUP).limit(size)

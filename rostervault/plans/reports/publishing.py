@@ -6,21 +6,30 @@ from rostervault.lineage import Load
 from rostervault.model import AUTH_HISTORY
 from rostervault.plans.reports import conversion
 from rostervault.plans.reports.conversion import GroupActivity
+from rostervault.session import concurrently
 from rostervault.sources.warehouse import Warehouse
 
+CONVERSION_REPORT = "report_group_conversion"
+
 
 def publish_conversion(vault: Warehouse, load: Load) -> DataFrame:
     """Publish and return the oldest groups' conversion, with the history behind each."""
-    activity = GroupActivity.read(vault.spark, vault.root)
-    report = conversion.oldest_group_conversion(activity)
-    report = conversion.with_history_rows(report, activity, vault.read(AUTH_HISTORY))
-    return vault.publish("report_group_conversion", report, load)
+    report = _conversion(vault, GroupActivity.read(vault.spark, vault.root))
+    return conversion.ranked(vault.publish(CONVERSION_REPORT, report, load), "group_conversion")
 
 
 def publish_reports(vault: Warehouse, load: Load) -> DataFrame:
-    """Publish the top-writers, oldest-groups and conversion reports, and return the last."""
+    """Publish the conversion, top-writers and oldest-groups reports, and return the first."""
     activity = GroupActivity.read(vault.spark, vault.root)
-    vault.publish("report_top_groups", conversion.top_by_writers(activity.writers()), load)
-    members = conversion.oldest_group_members(activity.groups, activity.link)
-    vault.publish("report_oldest_groups", members, load)
-    return publish_conversion(vault, load)
+    reports = {
+        CONVERSION_REPORT: _conversion(vault, activity),
+        "report_top_groups": conversion.top_by_writers(activity.writers()),
+        "report_oldest_groups": conversion.oldest_group_members(activity.groups, activity.link),
+    }
+    stored = concurrently(vault.spark, lambda report: vault.publish(*report, load), reports.items())
+    return conversion.ranked(stored[0], "group_conversion")
+
+
+def _conversion(vault: Warehouse, activity: GroupActivity) -> DataFrame:
+    report = conversion.oldest_group_conversion(activity)
+    return conversion.with_history_rows(report, activity, vault.read(AUTH_HISTORY))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostervault.functions.text import normalize, null_unless_in
 from rostervault.lineage import Load
 from rostervault.model import EVENTS, GROUP_LOG, LOG_COLUMNS
-from rostervault.operators.parsing import MALFORMED
+from rostervault.operators.parsing import EXACT, MALFORMED
 from rostervault.plans.staging.file_load import MAX_REJECTS
 from rostervault.plans.staging.raw_export import parse_keeping_rejects, refresh_staging
 from rostervault.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def read_bulk_files(spark: SparkSession, folder: str, multiline: bool = False) -
     traced = raw.withColumns(
         {"object_key": F.col("_metadata.file_name"), MALFORMED: F.col("_unsplit").isNotNull()}
     )
-    parsed = parse_keeping_rejects(traced, clean=False)
+    parsed = parse_keeping_rejects(traced, EXACT)
     raw_text = F.coalesce("_unsplit", "rejected_data")
     return parsed.withColumn("rejected_data", raw_text).drop("_unsplit")
 

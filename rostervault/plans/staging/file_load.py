@@ -1,11 +1,8 @@
 """Loading delivered CSV files into the staging table."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +13,10 @@ from rostervault.lineage import Load
 from rostervault.model import LOG_COLUMNS, LOG_FIELDS, REJECTS, TRACED_GROUP_LOG
 from rostervault.operators import parsing
 from rostervault.operators.frames import stack
-from rostervault.operators.parsing import REASON
+from rostervault.operators.parsing import LENIENT, REASON, REGULAR, CsvFormat
 from rostervault.operators.skew import broadcast_if_small
 from rostervault.sources.files import DeliveredFiles
-from rostervault.sources.scratch import store
+from rostervault.sources.scratch import Stored, cached, store
 from rostervault.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,30 +32,41 @@ class FileLoad:
 
     staged: DataFrame
     rejects: DataFrame
-    tally: DataFrame
+    tally: Stored
 
 
-def data_lines(files: DeliveredFiles, skip_first: bool = True) -> DataFrame:
-    """The lines to load. Line 1 is dropped unread, even if it turns out to hold data."""
-    lines = files.lines()
-    return lines.where(F.col("line_no") > 1) if skip_first else lines
+def data_lines(lines: DataFrame, csv: CsvFormat = REGULAR) -> DataFrame:
+    """The lines to load. Where a header is expected, line 1 is dropped even if it holds data."""
+    return lines if csv.header == "none" else lines.where(F.col("line_no") > 1)
 
 
-def parse_files(files: DeliveredFiles, skip_first: bool = True) -> DataFrame:
-    """Every data line, read by position. Rejected ones have a reason and their raw text."""
-    parsed = parsing.parse_by_position(data_lines(files, skip_first), LOG_FIELDS)
+def parse_files(files: DeliveredFiles, csv: CsvFormat = REGULAR) -> DataFrame:
+    """Every data line as a typed row. Rejected ones have a reason and their raw text."""
+    if csv.header == "names":
+        lines = files.lines(lambda first_line: parsing.header_layout(first_line, LOG_FIELDS, csv))
+        parsed = parsing.parse_by_header(data_lines(lines, csv), LOG_FIELDS, csv)
+    else:
+        parsed = parsing.parse_by_position(data_lines(files.lines(), csv), LOG_FIELDS, csv)
     raw_text = F.when(F.col(REASON).isNotNull(), F.col("line"))
     return parsed.select(*TRACED_COLUMNS, raw_text.alias("rejected_data"), REASON)
 
 
 def read_by_header(files: DeliveredFiles) -> DataFrame:
     """The acceptable rows of the files whose header names all log fields, in whatever order."""
-    lines = files.lines(lambda first_line: parsing.header_layout(first_line, LOG_FIELDS))
-    parsed = parsing.parse_by_header(lines.where(F.col("line_no") > 1), LOG_FIELDS)
-    accepted, _ = parsing.split_rejects(parsed)
+    accepted, _ = parsing.split_rejects(parse_files(files, CsvFormat(header="names")))
     return accepted.select(TRACED_COLUMNS)
 
 
+def recover_rejects(rejects: DataFrame, csv: CsvFormat = LENIENT) -> DataFrame:
+    """The quarantined lines that load under laxer rules, with the reason they were rejected for.
+
+    By default these are the lines with another delimiter or with junk around their time.
+    """
+    lines = rejects.withColumnsRenamed({"rejected_data": "line", REASON: "rejected_for"})
+    recovered, _ = parsing.split_rejects(parsing.parse_by_position(lines, LOG_FIELDS, csv))
+    return recovered.select(*TRACED_COLUMNS, "rejected_for")
+
+
 def show_rejects(rejects: DataFrame, count: int = 5) -> DataFrame:
     """A few rejects, shortened for display."""
     shown = shorten(F.col("rejected_data"), ellipsis="")
@@ -74,22 +82,12 @@ def quarantine(parsed: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame
     return table.read_load(load)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand within a block. Blocks lost with an executor are computed again."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def stage_files(
     files: DeliveredFiles,
     warehouse: Warehouse,
     load: Load,
     max_rejects: int = MAX_REJECTS,
-    skip_first: bool = True,
+    csv: CsvFormat = REGULAR,
     append: bool = False,
 ) -> FileLoad:
     """Quarantine the files' bad lines and replace the staging table with the good ones.
@@ -97,7 +95,7 @@ def stage_files(
     The new rows are published only if the written files hold as many as were accepted; until
     then, and after any failure, the table is as it was. ``append`` adds to the table instead.
     """
-    with cached(parse_files(files, skip_first)) as parsed:
+    with cached(parse_files(files, csv)) as parsed:
         counts = parsed.groupBy("object_key").agg(
             F.count_if(F.col(REASON).isNull()).alias("accepted_rows"),
             (F.count(REASON) > max_rejects).alias("refused"),
@@ -106,6 +104,7 @@ def stage_files(
             counts,
             "tally",
             refused_files=F.count_if("refused"),
+            longest_key=F.max(F.octet_length("object_key")),
             loadable_rows=sum_if(~F.col("refused"), "accepted_rows"),
         )
         rejects = quarantine(parsed, warehouse, load)
@@ -114,16 +113,16 @@ def stage_files(
         if refused_files := tally.totals["refused_files"]:
             logger.error("%d files have over %d rejects; not loaded", refused_files, max_rejects)
             refused = tally.rows.where("refused").select("object_key")
-            accepted = accepted.join(
-                broadcast_if_small(refused, refused_files), "object_key", "left_anti"
-            )
+            key_bytes = refused_files * tally.totals["longest_key"]
+            refused = broadcast_if_small(refused, refused_files, key_bytes)
+            accepted = accepted.join(refused, "object_key", "left_anti")
         table = warehouse.table(TRACED_GROUP_LOG)
         write = table.append if append else table.replace
         write(load.stamp(accepted), load, expected_rows=tally.totals["loadable_rows"] or 0)
-    return FileLoad(table.read_load(load), rejects, tally.rows)
+    return FileLoad(table.read_load(load), rejects, tally)
 
 
-def reconcile(files: DeliveredFiles, result: FileLoad, skip_first: bool = True) -> DataFrame:
+def reconcile(files: DeliveredFiles, result: FileLoad, csv: CsvFormat = REGULAR) -> DataFrame:
     """Show for every file that each data line was loaded, rejected or withheld.
 
     The lines are counted afresh from the files, and the rows from the written tables. Raises
@@ -131,11 +130,11 @@ def reconcile(files: DeliveredFiles, result: FileLoad, skip_first: bool = True)
     """
     one = F.lit(1)
     counts = ["source_rows", "loaded_rows", "rejected_rows", "withheld_rows"]
-    refused = result.tally.where("refused")
+    refused = result.tally.rows.where("refused")
     entries = stack(
         [
             files.names(),
-            data_lines(files, skip_first).select("object_key", one.alias("source_rows")),
+            data_lines(files.lines(), csv).select("object_key", one.alias("source_rows")),
             result.staged.select("object_key", one.alias("loaded_rows")),
             result.rejects.select("object_key", one.alias("rejected_rows")),
             refused.select("object_key", "refused", F.col("accepted_rows").alias("withheld_rows")),
@@ -154,6 +153,6 @@ def reconcile(files: DeliveredFiles, result: FileLoad, skip_first: bool = True)
         unbalanced=F.count_if(unbalanced),
         example=F.min(F.when(unbalanced, F.col("object_key"))),
     )
-    if report.totals["unbalanced"]:
-        raise CountMismatch("{unbalanced} files do not add up, e.g. {example}".format(**report.totals))
+    if faulty := report.totals["unbalanced"]:
+        raise CountMismatch(f"{faulty} files do not add up, such as {report.totals['example']}")
     return report.rows

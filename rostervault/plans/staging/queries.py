@@ -8,7 +8,7 @@ from rostervault.lineage import Load
 from rostervault.model import FILE_MANIFEST, GROUP_LOG, LOG_FIELDS, RAW_GROUP_LOG
 from rostervault.operators.frames import stack
 from rostervault.operators.parsing import parse_fields, split_rejects
-from rostervault.plans.landing.fetch import copy_listed_files
+from rostervault.plans.landing.fetch import land_files
 from rostervault.plans.quality.profile import report_staging
 from rostervault.plans.staging import bulk, file_load, raw_export
 from rostervault.sources.files import FolderFiles, read_log_files
@@ -27,12 +27,12 @@ def stage_group_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the listed files as plain files, then stage that folder, reading files in splits."""
-    warehouse = Warehouse.branch(spark)
+    warehouse, load = Warehouse.branch(spark), Load()
     landing = f"{warehouse.root}/landing"
     manifest = read_table(spark, data_dir, FILE_MANIFEST)
     once_each = manifest.groupBy("object_key").agg(F.min("filename").alias("filename"))
-    landed = copy_listed_files(once_each, read_log_files(spark, data_dir), landing)
-    staged = file_load.stage_files(FolderFiles(spark, landing), warehouse, Load()).staged
+    landed = land_files(once_each, read_log_files(spark, data_dir), landing, warehouse, load)
+    staged = file_load.stage_files(FolderFiles(spark, landing), warehouse, load).staged
     traced = staged.withColumnRenamed("object_key", "path").join(landed, "path")
     return traced.select(file_load.TRACED_COLUMNS)
 
@@ -60,6 +60,11 @@ def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_load.show_rejects(rejects)
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the quarantined lines a second try with other delimiters and scrubbed times."""
+    return file_load.recover_rejects(quarantine_rejected_lines(spark, data_dir))
+
+
 def clean_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and normalize the raw export, and say why a row cannot be staged."""
     return parse_fields(read_table(spark, data_dir, RAW_GROUP_LOG), LOG_FIELDS)

@@ -8,15 +8,16 @@ from rostervault.functions.text import normalize, shorten, strip
 from rostervault.functions.values import parse_timestamp, scrub_timestamp
 from rostervault.lineage import Load
 from rostervault.model import EVENTS, GROUP_LOG, LOG_COLUMNS, LOG_FIELDS
-from rostervault.operators.parsing import REASON, parse_fields, split_rejects
-from rostervault.plans.staging.file_load import MAX_REJECTS, cached, quarantine
+from rostervault.operators.parsing import REASON, REGULAR, CsvFormat, parse_fields, split_rejects
+from rostervault.plans.staging.file_load import MAX_REJECTS, quarantine
+from rostervault.sources.scratch import cached
 from rostervault.sources.warehouse import Warehouse
 from rostervault.sources.writers import BULK_CSV_DIALECT
 
 
-def parse_keeping_rejects(raw: DataFrame, clean: bool = True) -> DataFrame:
+def parse_keeping_rejects(raw: DataFrame, csv: CsvFormat = REGULAR) -> DataFrame:
     """Type the log's text fields; a rejected row also keeps them as a line in ``rejected_data``."""
-    parsed = parse_fields(raw.withColumn("_raw", F.struct(*LOG_COLUMNS)), LOG_FIELDS, clean)
+    parsed = parse_fields(raw.withColumn("_raw", F.struct(*LOG_COLUMNS)), LOG_FIELDS, csv)
     line = F.when(F.col(REASON).isNotNull(), F.to_csv("_raw", BULK_CSV_DIALECT))
     return parsed.withColumn("rejected_data", line).drop("_raw")
 

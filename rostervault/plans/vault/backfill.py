@@ -1,4 +1,9 @@
-"""Building the link and the satellite by replaying past deliveries in order."""
+"""Building the link and the satellite by replaying past deliveries, a calendar quarter at a time.
+
+Comparing every batch with all that came before would read the growing vault once per batch.
+Instead one pass over the log finds the first batch that can store each row, and a batch then
+only appends its share.
+"""
 
 from datetime import date
 
@@ -6,67 +11,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.events import is_join
+from rostervault.functions.keys import hash_key
 from rostervault.lineage import Load
-from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, HISTORY_KEY, HUB_PAIR, PAIR
+from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, HISTORY_KEY, HUB_PAIR, LINK_KEY, PAIR
 from rostervault.operators.frames import stack
-from rostervault.operators.increments import distinct_absent_from
-from rostervault.plans.vault.increments import Hubs, linked_events, with_link_key
-from rostervault.sources.scratch import scratch_folder, store
+from rostervault.operators.increments import absent_from, distinct_absent_from
+from rostervault.plans.vault.increments import Hubs
+from rostervault.sources.scratch import store
 from rostervault.sources.warehouse import Warehouse
-from rostervault.sources.writers import write_partitioned
+
+_BATCH = "batch_start"
+_LOAD_PREFIX = "backfill-"
 
 
-def backfill(log: DataFrame, hubs: Hubs, vault: Warehouse) -> DataFrame:
-    """Replay the log one calendar quarter of deliveries at a time; return each batch's counts.
+def backfill(log: DataFrame, hubs: Hubs, vault: Warehouse, max_steps: int | None = None) -> int:
+    """Replay the deliveries that the vault has not taken yet; return the number of steps left.
 
-    A batch is recorded in each table as it is published there, so calling this again resumes
-    with the first unfinished step.
+    A batch has two steps, first the link and then the satellite. Each is recorded as it is
+    published, so after a crash, or a stop at ``max_steps``, the next call carries on from there.
     """
-    log = log.withColumn("batch_start", F.trunc(F.to_date("load_dt"), "quarter"))
-    sizes = store(
-        log.groupBy("batch_start").agg(F.count("*").alias("staged_rows")),
-        "batch-sizes",
-        quarters=F.collect_list("batch_start"),
-    )
-    quarters = sorted(sizes.totals["quarters"])
+    log = _with_batch(log)
     link, history = vault.table(ACTIVITY_LINK), vault.table(AUTH_HISTORY)
-    if pending := [quarter for quarter in quarters if not history.has(_load_of(quarter))]:
-        _replay(log, hubs, vault, pending)
-
-    added = [
-        table.read_load(_load_of(quarter)).select(
-            F.lit(quarter).alias("batch_start"), F.lit(1).alias(name)
-        )
-        for quarter in quarters
-        for table, name in ((link, "links_added"), (history, "history_added"))
-    ]
-    counts = ("staged_rows", "links_added", "history_added")
-    nothing_added = sizes.rows.withColumns({"links_added": F.lit(0), "history_added": F.lit(0)})
-    entries = stack([nothing_added, *added])
-    return entries.groupBy("batch_start").agg(*(F.sum(name).alias(name) for name in counts))
-
-
-def _replay(log: DataFrame, hubs: Hubs, vault: Warehouse, quarters: list[date]) -> None:
-    # The log is read and looked up in the hubs once; each batch then reads only its partition.
-    events = (
-        log.where(F.col("batch_start").isin(quarters))
-        .groupBy("batch_start", *PAIR, "event", F.col("datetime").alias("event_dt"))
-        .agg(F.min("user_id_from").alias("user_id_from"))
-    )
-    resolved = hubs.resolve(events).drop(*PAIR)
-    folder = scratch_folder(vault.spark, "backfill")
-    write_partitioned(resolved, folder.uri, ["batch_start"])
-    resolved = vault.spark.read.schema(resolved.schema).parquet(folder.uri)
+    (quarters,) = log.agg(F.sort_array(F.collect_set(_BATCH))).first()
+    pending = [(q, table) for q in quarters for table in (link, history) if not table.has(_load(q))]
+    steps = pending[:max_steps]
+    if steps:
+        due = log.where(F.col(_BATCH).isin({quarter for quarter, _ in steps}))
+        links = store(_new_links(due, hubs, link.read()), "backfill", [_BATCH])
+        events = _new_events(due, hubs, stack([link.read(), links.rows]), history.read())
+        shares = {link: links, history: store(events, "backfill", [_BATCH])}
+        for quarter, table in steps:
+            load = _load(quarter)
+            table.append(load.stamp(shares[table].rows.where(F.col(_BATCH) == quarter)), load)
+        for share in shares.values():
+            share.discard()
+    return len(pending) - len(steps)
 
-    link, history = vault.table(ACTIVITY_LINK), vault.table(AUTH_HISTORY)
-    for quarter in quarters:
-        load, batch = _load_of(quarter), resolved.where(F.col("batch_start") == quarter)
-        pairs = distinct_absent_from(batch.where(is_join()).select(HUB_PAIR), link.read(), HUB_PAIR)
-        link.append(load.stamp(with_link_key(pairs)), load)
-        linked = linked_events(batch, link.read())
-        history.append(load.stamp(distinct_absent_from(linked, history.read(), HISTORY_KEY)), load)
-    folder.discard()
+
+def backfill_progress(log: DataFrame, vault: Warehouse) -> DataFrame:
+    """For each batch, its log rows and the link and satellite rows that it has stored."""
+    batch = F.replace("load_name", F.lit(_LOAD_PREFIX)).try_cast("date").alias(_BATCH)
+    counted = {"staged_rows": _with_batch(log)}
+    for name, spec in (("links_added", ACTIVITY_LINK), ("history_added", AUTH_HISTORY)):
+        stored = vault.table(spec).read_with_load_names()
+        counted[name] = stored.where(F.col("load_name").startswith(_LOAD_PREFIX)).select(batch)
+    entries = stack(rows.select(_BATCH, F.lit(1).alias(name)) for name, rows in counted.items())
+    return entries.groupBy(_BATCH).agg(*(F.count(name).alias(name) for name in counted))
+
+
+def _with_batch(log: DataFrame) -> DataFrame:
+    return log.withColumn(_BATCH, F.trunc(F.to_date("load_dt"), "quarter"))
 
 
-def _load_of(quarter: date) -> Load:
-    return Load(f"backfill-{quarter}")
+def _load(quarter: date) -> Load:
+    return Load(f"{_LOAD_PREFIX}{quarter}")
+
+
+def _new_links(log: DataFrame, hubs: Hubs, link: DataFrame) -> DataFrame:
+    """The unlinked pairs, each under the first batch in which it joins."""
+    first_joins = log.where(is_join()).groupBy(PAIR).agg(F.min(_BATCH).alias(_BATCH))
+    pairs = absent_from(hubs.resolve(first_joins), link, HUB_PAIR)
+    return pairs.select(hash_key(*HUB_PAIR).alias(LINK_KEY), *HUB_PAIR, _BATCH)
+
+
+def _new_events(log: DataFrame, hubs: Hubs, links: DataFrame, history: DataFrame) -> DataFrame:
+    """The unstored events, each under the first batch that delivers it once its pair is linked.
+
+    A link that is stored already has no batch, and serves them all.
+    """
+    linked_in = F.col("linked_in")
+    links = links.select(LINK_KEY, *HUB_PAIR, F.col(_BATCH).alias("linked_in")).distinct()
+    storable = (
+        hubs.resolve(log.withColumnRenamed("datetime", "event_dt"))
+        .join(links, HUB_PAIR)
+        .where(linked_in.isNull() | (linked_in <= F.col(_BATCH)))
+        .select(*HISTORY_KEY, "user_id_from", _BATCH)
+    )
+    return distinct_absent_from(storable, history, HISTORY_KEY)

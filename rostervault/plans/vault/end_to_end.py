@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rostervault.lineage import Load
 from rostervault.model import GROUP_LOG
-from rostervault.plans.landing.fetch import VERIFIED, verify_in_place
+from rostervault.operators.parsing import REGULAR, CsvFormat
+from rostervault.plans.landing.fetch import VERIFIED, verify_delivery
 from rostervault.plans.quality.profile import report_staging
 from rostervault.plans.reports.publishing import publish_conversion
 from rostervault.plans.staging.file_load import MAX_REJECTS, stage_files
@@ -22,6 +23,7 @@ def files_to_report(
     vault: Warehouse,
     load: Load,
     max_rejects: int = MAX_REJECTS,
+    csv: CsvFormat = REGULAR,
 ) -> DataFrame:
     """Verify the listed files, stage them, load the vault and publish the conversion report.
 
@@ -29,9 +31,9 @@ def files_to_report(
     stop at any stage, a call with a load of the same name finishes the rest.
     """
     if not staging.table(GROUP_LOG).has(load):
-        report = verify_in_place(manifest, source, staging, load)
+        report = verify_delivery(manifest, source, staging, load)
         verified = source.only(report.where(F.col("status") == VERIFIED))
-        report_staging(stage_files(verified, staging, load, max_rejects).staged)
+        report_staging(stage_files(verified, staging, load, max_rejects, csv).staged)
     log = staging.table(GROUP_LOG).read_load(load)
     hubs = Hubs.read(vault.spark, vault.root)
     load_link(log, hubs, vault, load)

@@ -23,7 +23,9 @@ from rostervault.operators.increments import new_hub_rows
 from rostervault.operators.skew import repeat_rows
 from rostervault.plans.vault import increments
 from rostervault.plans.vault.increments import Hubs
-from rostervault.sources.scratch import store
+from rostervault.session import concurrently
+from rostervault.sources.scratch import held
+from rostervault.sources.tables import Table
 from rostervault.sources.warehouse import Warehouse
 
 LOAD_ACCOUNTS = TableSpec(
@@ -39,33 +41,42 @@ LOAD_ACCOUNTS = TableSpec(
 )
 
 
+def append_new_rows(table: Table, rows: DataFrame, load: Load) -> None:
+    """Append, with lineage, the rows that a comparison with the table left over.
+
+    They lie thinly in the comparison's many tasks, so they are gathered into files of a good size.
+    """
+    table.append(load.stamp(rows.hint("rebalance")), load)
+
+
 def load_hubs(log: DataFrame, dialogs: DataFrame, vault: Warehouse, load: Load) -> None:
     """Add the users, inviters, authors and groups that the hubs do not know yet."""
     users, groups = vault.table(USER_HUB), vault.table(GROUP_HUB)
     both_users = F.explode(F.array("user_id", "user_id_from")).alias("user_id")
     user_ids = stack([log.select(both_users), dialogs.select("user_id")])
-    users.append(load.stamp(new_hub_rows(user_ids, users.read(), "user_id")), load)
-
     group_ids = stack([log.select("group_id"), dialogs.select("group_id")])
     new_groups = new_hub_rows(group_ids, groups.read(), "group_id")
-    groups.append(load.stamp(new_groups.withColumn("registration_dt", F.lit(None))), load)
+    new_rows = {
+        users: new_hub_rows(user_ids, users.read(), "user_id"),
+        groups: new_groups.withColumn("registration_dt", F.lit(None)),
+    }
+    concurrently(vault.spark, lambda hub: append_new_rows(hub, new_rows[hub], load), new_rows)
 
 
 def load_message_links(dialogs: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) -> None:
     """Link new messages to their authors and, independently, to their groups."""
-    for spec, hub, business_id in (
-        (MESSAGE_AUTHORS, hubs.users, "user_id"),
-        (MESSAGE_GROUPS, hubs.groups, "group_id"),
-    ):
-        link = vault.table(spec)
-        new_rows = increments.new_message_links(dialogs, hub, business_id, link.read())
-        link.append(load.stamp(new_rows), load)
+    authors, groups = vault.table(MESSAGE_AUTHORS), vault.table(MESSAGE_GROUPS)
+    new_rows = {
+        authors: increments.new_message_links(dialogs, hubs.users, "user_id", authors.read()),
+        groups: increments.new_message_links(dialogs, hubs.groups, "group_id", groups.read()),
+    }
+    concurrently(vault.spark, lambda link: append_new_rows(link, new_rows[link], load), new_rows)
 
 
 def load_link(log: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) -> None:
     """Append the log's new user-group pairs to the link."""
     link = vault.table(ACTIVITY_LINK)
-    link.append(load.stamp(increments.new_links(log, hubs, link.read())), load)
+    append_new_rows(link, increments.new_links(log, hubs, link.read()), load)
 
 
 def load_history(
@@ -79,10 +90,9 @@ def load_history(
     link, history = vault.table(ACTIVITY_LINK).read(), vault.table(AUTH_HISTORY)
     if idempotent:
         new_rows = increments.new_distinct_history(log, hubs, link, history.read())
+        append_new_rows(history, new_rows, load)
     else:
-        counted = increments.new_history(log, hubs, link, history.read())
-        new_rows = repeat_rows(counted.drop("hk_group_id"))
-    history.append(load.stamp(new_rows), load)
+        _append_copies(history, increments.new_history(log, hubs, link, history.read()), load)
 
 
 def load_increment(log: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) -> DataFrame:
@@ -91,13 +101,12 @@ def load_increment(log: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) ->
     load_link(log, hubs, vault, load)
     if not history.has(load):
         counted = increments.new_history(log, hubs, link.read(), history.read())
-        added = store(counted, "new-history")
-        # A stored satellite row no longer says which group it was added for, as pairs can share
-        # a key. So the account is written first, from the same rows.
-        account = _account(hubs, link.read_before(load), link.read_load(load), added.rows)
-        accounts.append(load.stamp(account), load)
-        history.append(load.stamp(repeat_rows(added.rows.drop("hk_group_id"))), load)
-        added.discard()
+        with held(counted, "new-history") as added:
+            # A stored satellite row no longer says which group it was added for, as pairs can
+            # share a key. So the account is written first, from the same rows.
+            account = _account(hubs, link.read_before(load), link.read_load(load), added.rows)
+            accounts.append(load.stamp(account), load)
+            _append_copies(history, added.rows, load)
     return accounts.read_load(load).drop("load_dt")
 
 
@@ -110,6 +119,10 @@ def rebuild(log: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) -> None:
     vault.table(AUTH_HISTORY).replace(load.stamp(history), load)
 
 
+def _append_copies(history: Table, counted: DataFrame, load: Load) -> None:
+    history.append(load.stamp(repeat_rows(counted.drop("hk_group_id"))), load)
+
+
 def _account(hubs: Hubs, old_links: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:
     counts = ["links_before", "links_added", "history_added"]
     entries = stack(

@@ -11,6 +11,7 @@ from rostervault.model import (
     FILE_MANIFEST,
     GROUP_HUB,
     GROUP_LOG,
+    LINKS_AND_SATELLITES,
     MESSAGE_AUTHORS,
     MESSAGE_GROUPS,
     USER_HUB,
@@ -19,9 +20,10 @@ from rostervault.model import (
 from rostervault.operators.frames import stack
 from rostervault.plans.reports.publishing import publish_reports
 from rostervault.plans.vault import loads
-from rostervault.plans.vault.backfill import backfill
+from rostervault.plans.vault.backfill import backfill, backfill_progress
 from rostervault.plans.vault.end_to_end import files_to_report
 from rostervault.plans.vault.increments import Hubs
+from rostervault.plans.vault.repair import remove_repeats
 from rostervault.sources.files import read_log_files
 from rostervault.sources.tables import read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
@@ -79,8 +81,11 @@ def load_vault_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_vault_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the link and the satellite from nothing in resumable quarterly batches."""
-    return backfill(*_log_and_hubs(spark, data_dir), Warehouse.branch(spark))
+    """Build link and satellite from nothing in quarterly batches, stopping once and resuming."""
+    (log, hubs), vault = _log_and_hubs(spark, data_dir), Warehouse.branch(spark)
+    backfill(log, hubs, vault, max_steps=1)
+    backfill(log, hubs, vault)
+    return backfill_progress(log, vault)
 
 
 def rebuild_vault_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +102,11 @@ def files_to_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_to_report(manifest, read_log_files(spark, data_dir), warehouse, warehouse, Load())
 
 
+def deduplicate_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the links and the satellite without repeats, and count what each load had doubled."""
+    return remove_repeats(Warehouse.branch(spark, data_dir, LINKS_AND_SATELLITES), Load())
+
+
 def _log_and_hubs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Hubs]:
     return read_table(spark, data_dir, GROUP_LOG), Hubs.read(spark, data_dir)
 

@@ -117,3 +117,19 @@ WITH {LOADED_LINES}, listed AS (
 SELECT *, (SELECT count(*) FROM history WHERE hk_group_id = oldest.hk_group_id) AS history_rows
 FROM oldest
 """
+
+REMOVED_REPEATS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, load_dt::DATE AS load_date,
+           count(*) FILTER (copy = 1) AS rows_kept, count(*) FILTER (copy > 1) AS rows_removed
+    FROM (SELECT load_dt, row_number() OVER (PARTITION BY {content} ORDER BY load_dt) AS copy
+          FROM {table})
+    GROUP BY load_date
+    """
+    for table, content in (
+        ("l_user_group_activity", "hk_l_user_group_activity, hk_user_id, hk_group_id"),
+        ("s_auth_history", "hk_l_user_group_activity, user_id_from, event, event_dt"),
+        ("l_user_message", "hk_user_id, hk_message_id"),
+        ("l_groups_dialogs", "hk_group_id, hk_message_id"),
+    )
+)

@@ -30,7 +30,6 @@ def recreate_table(spark: SparkSession, namespace: str, spec: TableSpec, root: s
 
     The table is external and gets a new folder, so the files of its predecessor are kept.
     """
-    create_namespace(spark, namespace, root)
     table = drop_table(spark, namespace, spec.name)
     folder = FreshFolder(Location(spark, f"{root}/{namespace}"), spec.name)
     columns = [f"{_identifier(f.name)} {f.type} COMMENT {_literal(f.comment)}" for f in spec.fields]

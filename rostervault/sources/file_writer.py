@@ -35,8 +35,9 @@ def write_files(files: DataFrame, folder: str, copy_from: str | None = None) ->
     """Write each row to its relative ``path`` under a folder, when the result is computed.
 
     The bytes are the row's ``content`` or, with ``copy_from``, those of the file ``object_key``
-    in that folder. A file is written aside and moved into place, so a stopped or repeated task
-    never leaves a partial or second copy. Returns the rows without their content.
+    in that folder. A file is written aside and moved into place once its size is right, so a
+    stopped or repeated task never leaves a partial or second copy. Returns the rows without their
+    content.
     """
     spark = files.sparkSession
     target_uri = Location(spark, folder).arrow_uri()
@@ -49,8 +50,20 @@ def write_files(files: DataFrame, folder: str, copy_from: str | None = None) ->
         if source_uri is None:
             return (pa.BufferReader(content.as_buffer()) for content in batch["content"])
         source, root = FileSystem.from_uri(source_uri)
-        keys = batch["object_key"].to_pylist()
-        return (source.open_input_stream(f"{root}/{key}", compression=None) for key in keys)
+        return (source.open_input_file(f"{root}/{key}") for key in batch["object_key"].to_pylist())
+
+    def put(data: pa.NativeFile, target: FileSystem, partial: str, path: str) -> None:
+        size = data.size()
+        try:
+            with data, target.open_output_stream(partial, compression=None) as output:
+                shutil.copyfileobj(data, output, _COPY_BUFFER_BYTES)
+            if target.get_file_info(partial).size != size:
+                raise OSError(f"the copy of {path} is incomplete")
+            target.move(partial, path)
+        except OSError:
+            with suppress(OSError):
+                target.delete_file(partial)
+            raise
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = FileSystem.from_uri(target_uri)
@@ -60,15 +73,7 @@ def write_files(files: DataFrame, folder: str, copy_from: str | None = None) ->
             for parent in set(map(posixpath.dirname, paths)):
                 target.create_dir(parent)
             for path, data in zip(paths, openers(batch)):
-                partial = f"{root}/_partial/{uuid4().hex}"
-                try:
-                    with data, target.open_output_stream(partial, compression=None) as output:
-                        shutil.copyfileobj(data, output, _COPY_BUFFER_BYTES)
-                    target.move(partial, path)
-                except OSError:
-                    with suppress(OSError):
-                        target.delete_file(partial)
-                    raise
+                put(data, target, f"{root}/_partial/{uuid4().hex}", path)
             yield batch.select(kept)
 
     return files.mapInArrow(write, result_schema)

@@ -4,6 +4,7 @@ Files lie either in a folder or, as suits millions of small ones, packed one to
 table. Both kinds give the same answers, so the jobs do not care which they read.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -64,21 +65,22 @@ class PackedFiles(DeliveredFiles):
     """Files held as the rows of a DataFrame."""
 
     rows: DataFrame
+    wanted: DataFrame | None = None
 
     def only(self, keys: DataFrame) -> "PackedFiles":
-        wanted = keys.select("object_key").distinct()
-        return PackedFiles(self.rows.join(wanted, "object_key", "left_semi"))
+        return replace(self, wanted=self._restrict(keys.select("object_key").distinct()))
 
     def names(self) -> DataFrame:
-        return self.rows.select("object_key")
+        return self._restrict(self.rows.select("object_key"))
 
     def contents(self) -> DataFrame:
-        return self.rows
+        return self._restrict(self.rows)
 
     def describe(self, head_lines: int = 1) -> DataFrame:
         pieces = F.col("pieces")
         line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
-        return (
+        # Restricting the descriptions rather than the files keeps the bytes out of any shuffle.
+        return self._restrict(
             with_text(self.rows)
             .withColumn("pieces", F.split("text", "\n", head_lines + 1))
             .select(
@@ -90,7 +92,8 @@ class PackedFiles(DeliveredFiles):
         )
 
     def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
-        files = with_text(self.rows).select("object_key", F.split("text", "\r?\n").alias("lines"))
+        lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
+        files = with_text(self.contents()).select("object_key", lines.alias("lines"))
         if read_header:
             files = files.withColumn("header", read_header(F.col("lines")[0]))
         carried = files.drop("lines").columns
@@ -107,7 +110,11 @@ class PackedFiles(DeliveredFiles):
 
     def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
         contents = self.rows.select("object_key", "content")
-        return write_files(contents.join(targets, "object_key"), folder)
+        return write_files(contents.join(self._restrict(targets), "object_key"), folder)
+
+    def _restrict(self, rows: DataFrame) -> DataFrame:
+        # An inner join, which Spark leaves where it is; a semi-join would move down to the scan.
+        return rows if self.wanted is None else rows.join(self.wanted, "object_key")
 
 
 @dataclass(frozen=True)
@@ -116,17 +123,20 @@ class FolderFiles(DeliveredFiles):
 
     spark: SparkSession
     folder: str
-    wanted: DataFrame | None = None
+    chosen: pa.Table | None = None
 
     def only(self, keys: DataFrame) -> "FolderFiles":
-        return replace(self, wanted=self._restrict(keys.select("object_key").distinct()))
+        # Spark plans every file scan from a list of paths. Giving it just these leaves the rest
+        # of a large bucket unread.
+        wanted = keys.select("object_key").distinct()
+        return replace(self, chosen=self._listing().join(wanted, "object_key", "semi").toArrow())
 
     def names(self) -> DataFrame:
         return self._listing().select("object_key")
 
     def contents(self) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        filled = reader.load(self.folder).select(key_within(self.spark, self.folder), "content")
+        filled = reader.load(self._paths()).select(key_within(self.spark, self.folder), "content")
         no_bytes = F.lit(b"")
         # A union rather than an outer join, so that the contents are never the side to broadcast.
         listing = self._listing()
@@ -135,14 +145,14 @@ class FolderFiles(DeliveredFiles):
 
     def describe(self, head_lines: int = 1) -> DataFrame:
         scan = self._scan()
-        in_order = Window.partitionBy("object_key").orderBy("split_start", "position")
+        in_order = Window.partitionBy("uri").orderBy("split_start", "position")
         heads = (
             scan.withColumn("line_no", F.row_number().over(in_order))
             .where(F.col("line_no") <= head_lines)
-            .groupBy("object_key")
+            .groupBy("uri")
             .agg(F.sort_array(F.collect_list(F.struct("line_no", "data"))).alias("head"))
         )
-        files = _describe_splits(scan).where(F.col("lines_before") == 0).join(heads, "object_key")
+        files = self._splits(scan).where(F.col("lines_before") == 0).join(heads, "uri")
         head = F.transform("head", lambda line: _decode_line(line["data"], line["line_no"]))
         decoded = files.select("object_key", "encoding", head.alias("head"))
         return (
@@ -160,13 +170,13 @@ class FolderFiles(DeliveredFiles):
         # Spark cuts splits to suit the executors alive at the time, so two scans need not agree.
         # Line numbers are therefore worked out from one stored scan.
         scan = store(self._scan(), "lines").rows
-        splits = store(_describe_splits(scan), "splits")
+        splits = store(self._splits(scan), "splits")
         line_no = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
         text = F.col("text")
         ends_in_crlf = text.endswith("\r") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
         line = F.when(ends_in_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
         lines = (
-            scan.join(splits.lookup(), ["object_key", "split_start"])
+            scan.join(splits.lookup(), ["uri", "split_start"])
             .withColumn("line_no", line_no)
             .withColumn("text", _decode_line(F.col("data"), F.col("line_no")))
             .select("object_key", "line_no", line.alias("line"))
@@ -183,37 +193,67 @@ class FolderFiles(DeliveredFiles):
         spread = present.repartition(self.spark.sparkContext.defaultParallelism, "path")
         return write_files(spread, folder, copy_from=self.folder)
 
-    def _restrict(self, rows: DataFrame) -> DataFrame:
-        return rows if self.wanted is None else rows.join(self.wanted, "object_key", "left_semi")
-
     def _listing(self) -> DataFrame:
         """Names, times and sizes. Spark's file sources leave out empty files, which we report."""
+        listing = self._list_folder() if self.chosen is None else self.chosen
+        visible = ~F.col("object_key").rlike(r"(\A|/)[._]")
+        schema = "object_key string, arrived_at timestamp_ntz, size bigint"
+        return self.spark.createDataFrame(listing, schema).where(visible)
+
+    def _list_folder(self) -> pa.Table:
         filesystem, root = FileSystem.from_uri(Location(self.spark, self.folder).arrow_uri())
         found = filesystem.get_file_info(FileSelector(root, recursive=True))
         files = [info for info in found if info.is_file]
         keys = [info.path[len(root) :].lstrip("/") for info in files]
-        listing = pa.table(
+        return pa.table(
             {
                 "object_key": pa.array(keys, pa.string()),
                 "arrived_at": pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us")),
                 "size": pa.array([info.size for info in files], pa.int64()),
             }
         )
-        visible = ~F.col("object_key").rlike(r"(\A|/)[._]")
-        schema = "object_key string, arrived_at timestamp_ntz, size bigint"
-        return self._restrict(self.spark.createDataFrame(listing, schema).where(visible))
+
+    def _paths(self) -> list[str]:
+        """What to scan, escaped because Spark reads a path as a glob pattern."""
+        keys = [""] if self.chosen is None else self.chosen["object_key"].to_pylist()
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{key}") for key in keys]
 
     def _scan(self) -> DataFrame:
         """The undecoded lines. Within a split, ``position`` grows by one from line to line."""
-        text = self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
-        return self._restrict(
-            text.select(
-                key_within(self.spark, self.folder),
-                F.col("_metadata.file_size").alias("size"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("position"),
-                F.col("value").cast("binary").alias("data"),
-            )
+        text = self.spark.read.text(self._paths(), lineSep="\n", recursiveFileLookup=True)
+        return text.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").cast("binary").alias("data"),
+        )
+
+    def _splits(self, scan: DataFrame) -> DataFrame:
+        """One row per split, with what its lines need to know about the rest of their file."""
+        data = F.col("data")
+        splits = scan.groupBy("uri", "size", "split_start").agg(
+            F.min("position").alias("first_position"),
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length(data) + 1).alias("bytes"),
+            F.bool_and(encoding.is_utf8(data)).alias("utf8"),
+            F.bool_and(encoding.is_cp1251(data)).alias("cp1251"),
+        )
+        file = Window.partitionBy("uri")
+        lines_so_far = F.sum("lines").over(file.orderBy("split_start"))
+        # The reader hides line feeds and a leading byte-order mark. The file's size gives both
+        # away: a mark is three bytes more than the lines explain, no final line feed one fewer.
+        surplus = F.col("size") - F.sum("bytes").over(file)
+        fits = (F.bool_and(name).over(file) for name in ("utf8", "cp1251"))
+        return splits.select(
+            "uri",
+            key_within(self.spark, self.folder, "uri"),
+            "split_start",
+            "first_position",
+            (lines_so_far - F.col("lines")).alias("lines_before"),
+            encoding.first_encoding(*fits).alias("encoding"),
+            surplus.isin(2, 3).alias("had_mark"),
+            F.when(surplus.isin(-1, 2), F.sum("lines").over(file)).alias("unended_line"),
         )
 
 
@@ -232,50 +272,24 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DeliveredFiles:
     return open_files(spark, packed.uri if packed.exists() else location)
 
 
-def key_within(spark: SparkSession, folder: str) -> Column:
+def key_within(spark: SparkSession, folder: str, file_uri: str = "_metadata.file_path") -> Column:
     """The ``object_key`` of the rows of a file scan: their file's path within a folder."""
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    uri = F.replace(F.col(file_uri), F.lit("+"), F.lit("%2B"))
     path = F.url_decode(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
     root = Location(spark, folder).absolute_path().rstrip("/")
     return F.substr(path, F.lit(len(root) + 2)).alias("object_key")
 
 
-def with_text(files: DataFrame) -> DataFrame:
-    """Add the ``encoding`` and the decoded ``text`` of each ``content``."""
+def with_text(files: DataFrame, legacy_encoding: str | None = None) -> DataFrame:
+    """Add the ``encoding`` (see `detect_encoding`) and the decoded ``text`` of each ``content``."""
     content = F.col("content")
     return (
-        files.withColumn("encoding", encoding.detect_encoding(content))
+        files.withColumn("encoding", encoding.detect_encoding(content, legacy_encoding))
         .withColumn("text", encoding.decode(content, F.col("encoding")))
         .withColumn("text", encoding.drop_byte_order_mark(F.col("text")))
     )
 
 
-def _describe_splits(scan: DataFrame) -> DataFrame:
-    """One row per split, with what its lines need to know about the rest of their file."""
-    data = F.col("data")
-    splits = scan.groupBy("object_key", "size", "split_start").agg(
-        F.min("position").alias("first_position"),
-        F.count("*").alias("lines"),
-        F.sum(F.octet_length(data) + 1).alias("bytes"),
-        F.bool_and(encoding.is_utf8(data)).alias("utf8"),
-        F.bool_and(encoding.is_cp1251(data)).alias("cp1251"),
-    )
-    file = Window.partitionBy("object_key")
-    # The reader hides line feeds and a leading byte-order mark. The file's size gives both away:
-    # a mark is three bytes more than the lines explain, and no final line feed is one fewer.
-    surplus = F.col("size") - F.sum("bytes").over(file)
-    fits = (F.bool_and(name).over(file) for name in ("utf8", "cp1251"))
-    return splits.select(
-        "object_key",
-        "split_start",
-        "first_position",
-        (F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")).alias("lines_before"),
-        encoding.first_encoding(*fits).alias("encoding"),
-        surplus.isin(2, 3).alias("had_mark"),
-        F.when(surplus.isin(-1, 2), F.sum("lines").over(file)).alias("unended_line"),
-    )
-
-
 def _decode_line(data: Column, line_no: Column) -> Column:
     # In a single-byte encoding, the bytes of a byte-order mark are ordinary text.
     restore = (line_no == 1) & F.col("had_mark") & (F.col("encoding") != encoding.UTF8)

@@ -38,7 +38,11 @@ class Location:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, any number of names cross over to Python in one call.
+        jvm, statuses = self._spark._jvm, self._fs.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -5,15 +5,20 @@ size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rostervault.operators.skew import broadcast_if_small
+from rostervault.operators.skew import fits_broadcast
 from rostervault.sources.filesystem import FreshFolder, Location
+from rostervault.sources.writers import write_partitioned
+
+# The folders made within each open `scratch_scope`, innermost last.
+_open_scopes: list[list[FreshFolder]] = []
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -29,41 +34,70 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
-    return FreshFolder(shared_folder(spark), purpose)
+    folder = FreshFolder(shared_folder(spark), purpose)
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made during a block when it ends.
+
+    Results are read lazily from those folders, so write or show them within the block.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.discard()
 
 
 @dataclass(frozen=True)
 class Stored:
-    """An intermediate table, with its row count and other totals taken while it was written."""
+    """An intermediate table, with its size and other totals taken while it was written."""
 
     rows: DataFrame
     count: int
+    text_bytes: int
     totals: dict
     folder: FreshFolder
 
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.rows, self.count, self.text_bytes)
+
     def lookup(self) -> DataFrame:
-        """Narrow rows as the small side of a join: broadcast if their count allows it.
+        """The rows as the smaller side of a join: broadcast if their measured size allows it.
 
         Otherwise they are shuffled from their files, and Spark can split the join's hot keys,
         which it cannot do when a side comes straight from an aggregate on the same key.
         """
-        return broadcast_if_small(self.rows, self.count)
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
     def discard(self) -> None:
         """Free the space once nothing will read the rows again."""
         self.folder.discard()
 
 
-def store(rows: DataFrame, purpose: str, **totals: Column) -> Stored:
+def store(
+    rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), **totals: Column
+) -> Stored:
     """Compute rows once into the shared folder. ``totals`` are aggregates taken on the way."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    lengths = {f"_bytes_{name}": F.sum(F.octet_length(name)) for name in texts}
+    measures = {"_rows": F.count("*"), **lengths, **totals}
+
     observation = Observation()
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    rows.observe(observation, F.count("*").alias("_rows"), *aggregates).write.parquet(folder.uri)
+    measured = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    write_partitioned(measured, folder.uri, partition_by, gather=False)
     observed = observation.get
+    text_bytes = sum(observed.pop(name) or 0 for name in lengths)
     written = spark.read.schema(rows.schema).parquet(folder.uri)
-    return Stored(written, observed.pop("_rows"), observed, folder)
+    return Stored(written, observed.pop("_rows"), text_bytes, observed, folder)
 
 
 @contextmanager
@@ -74,3 +108,13 @@ def held(rows: DataFrame, purpose: str) -> Iterator[Stored]:
         yield stored
     finally:
         stored.discard()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block. What is lost with one of them is computed again."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -34,20 +34,26 @@ class _Batch(NamedTuple):
     load_name: str
 
 
+def open_table(spark: SparkSession, folder: str, spec: TableSpec) -> "Table":
+    """The table of a declaration within a folder, whether or not it has been written yet."""
+    kind = KeyedTable if spec.upserts else Table
+    return kind(spark, f"{folder}/{spec.name}", spec)
+
+
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table of a data folder: plain ``<name>.parquet``, or a `Table` under ``<name>``."""
     plain = Location(spark, f"{folder}/{spec.name}.parquet")
     if plain.exists():
         return spark.read.schema(spec.ddl).parquet(plain.uri).select(spec.columns)
-    table = Table(spark, f"{folder}/{spec.name}", spec)
+    table = open_table(spark, folder, spec)
     if not table.exists():
         raise FileNotFoundError(f"{folder} holds no table {spec.name}")
     return table.read()
 
 
 def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
-    location = f"{folder}/{spec.name}"
-    return Location(spark, f"{location}.parquet").exists() or Table(spark, location, spec).exists()
+    plain = Location(spark, f"{folder}/{spec.name}.parquet")
+    return plain.exists() or open_table(spark, folder, spec).exists()
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
@@ -82,6 +88,13 @@ class Table:
         written = [batch for batch in self._batches() if batch.load_name == load.name]
         return self._scan(written).select(self.spec.columns)
 
+    def read_with_load_names(self) -> DataFrame:
+        """The rows, each with the ``load_name`` that wrote it."""
+        batches = _current(self._batches())
+        names = F.create_map(*(F.lit(text) for b in batches for text in (b.id, b.load_name)))
+        load_name = names[F.col("batch")] if batches else F.lit("")
+        return self._scan(batches).select(*self.spec.columns, load_name.alias("load_name"))
+
     def read_appended(self) -> DataFrame:
         """The rows added since the table was adopted or last replaced."""
         appends = [batch for batch in _current(self._batches()) if batch.mode == _APPEND]
@@ -141,11 +154,12 @@ class Table:
         spec = self.spec
         typed = [F.col(field.name).cast(field.type) for field in spec.fields]
         rows = rows.select(*typed, *partition_by)
+        gather = bool(partition_by) or not spec.partitioned_by_load
         if spec.partition_by and not partition_by:
             rows, partition_by = self._with_date_partition(rows), [spec.partition_by]
         folder = self._new_folder()
         try:
-            write_partitioned(rows, folder.uri, partition_by, spec.sort_by)
+            write_partitioned(rows, folder.uri, partition_by, spec.sort_by, gather)
             if expected_rows is not None:
                 written = self._read_folders([folder.uri]).count()
                 if written != expected_rows:

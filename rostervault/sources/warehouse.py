@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rostervault.lineage import Load
 from rostervault.model import TableSpec
 from rostervault.sources.scratch import scratch_folder
-from rostervault.sources.tables import KeyedTable, Table, read_table
+from rostervault.sources.tables import Table, open_table, read_table
 
 
 class Warehouse:
@@ -31,10 +31,7 @@ class Warehouse:
         return warehouse
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
-
-    def keyed_table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
+        return open_table(self.spark, self.root, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table that must exist."""

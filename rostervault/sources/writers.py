@@ -29,17 +29,23 @@ BULK_CSV_DIALECT = {
 
 
 def write_partitioned(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: str | None = None
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    sort_by: str | None = None,
+    gather: bool = True,
 ) -> None:
     """Write Parquet into a new folder, with few files per partition, each sorted.
 
-    Rebalancing gathers a partition's rows but splits a large partition over many tasks.
+    Rebalancing gathers a partition's rows but splits a large partition over many tasks. Rows
+    that all share one partition need no such shuffle, and are written with ``gather`` off.
     """
-    if partition_by:
+    gather = gather and bool(partition_by)
+    if gather:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, sort_by)
-    with scoped_settings(rows.sparkSession, _KEEP_CORES_BUSY if partition_by else {}):
+    with scoped_settings(rows.sparkSession, _KEEP_CORES_BUSY if gather else {}):
         rows.write.partitionBy(*partition_by).parquet(folder)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rostervault.lineage import Load
 from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, HISTORY_KEY, HUB_PAIR, LINK_KEY
 from rostervault.operators.increments import absent_from, distinct_absent_from
-from rostervault.operators.skew import BROADCAST_ROWS
 from rostervault.plans.staging.file_load import MAX_REJECTS, stage_files
 from rostervault.plans.vault.increments import Hubs, linked_events, log_events, staged_links
+from rostervault.plans.vault.loads import append_new_rows
 from rostervault.sources.files import PackedFiles
 from rostervault.sources.scratch import Stored, held
 from rostervault.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def stage_arriving_files(
     """Append each arriving file's good lines to staging and its bad lines to the rejects."""
 
     def write(batch: DataFrame, load: Load) -> None:
-        stage_files(PackedFiles(batch), staging, load, max_rejects, append=True)
+        stage_files(PackedFiles(batch), staging, load, max_rejects, append=True).tally.discard()
 
     return runner.start(files, write)
 
@@ -41,7 +41,7 @@ def keep_link_current(
     def write(batch: DataFrame, load: Load) -> None:
         with held(staged_links(batch, hubs), "pairs") as pairs:
             stored = _narrowed(link.read(), pairs, [LINK_KEY])
-            link.append(load.stamp(absent_from(pairs.rows, stored, [LINK_KEY])), load)
+            append_new_rows(link, absent_from(pairs.rows, stored, [LINK_KEY]), load)
 
     return runner.start(log, write)
 
@@ -58,13 +58,13 @@ def keep_history_current(
             with held(linked_events(events.rows, keys), "linked-events") as linked:
                 stored = _narrowed(history.read(), linked, [LINK_KEY])
                 new_rows = distinct_absent_from(linked.rows, stored, HISTORY_KEY)
-                history.append(load.stamp(new_rows), load)
+                append_new_rows(history, new_rows, load)
 
     return runner.start(log, write)
 
 
 def _narrowed(table: DataFrame, batch: Stored, keys: Sequence[str]) -> DataFrame:
     """A small batch filters the table as it is scanned, which spares shuffling all of it."""
-    if batch.count > BROADCAST_ROWS:
+    if not batch.is_small:
         return table
     return table.join(batch.lookup().select(*keys), list(keys), "left_semi")

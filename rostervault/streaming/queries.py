@@ -73,7 +73,9 @@ def stream_invite_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final(live_tables.invite_bursts(log, *_target(spark, data_dir)))
 
 
-def _target(spark: SparkSession, data_dir: str, *specs: TableSpec) -> tuple[Warehouse, StreamRunner]:
+def _target(
+    spark: SparkSession, data_dir: str, *specs: TableSpec
+) -> tuple[Warehouse, StreamRunner]:
     warehouse = Warehouse.branch(spark, data_dir, specs)
     return warehouse, StreamRunner(f"{warehouse.root}/checkpoint")
 

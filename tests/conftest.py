@@ -65,7 +65,7 @@ def warehouse(spark, tmp_path):
 def as_if_huge(spark, monkeypatch):
     """Make small inputs take the routes meant for hot keys and for sides too big to broadcast."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

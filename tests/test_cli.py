@@ -1,7 +1,12 @@
+import json
+
 import pytest
 
-from rostervault.cli import available_queries, main
+from rostervault.cli.commands import available_queries
+from rostervault.cli.main import main
 from rostervault.model import AUTH_HISTORY, GROUP_LOG, LOG_COLUMNS
+from rostervault.plans.membership.state import CURRENT_MEMBERSHIP
+from rostervault.sources.scratch import shared_folder
 from rostervault.sources.tables import read_table
 from tests.datasets import EXAMPLE_CSV, write_folder
 from tests.support import bag
@@ -30,6 +35,38 @@ def test_step_by_step_from_a_bucket_to_the_report(spark, example_data, tmp_path,
     assert "33.33" in capsys.readouterr().out
 
 
+def test_one_command_from_a_json_manifest_to_the_report(spark, example_data, tmp_path, capsys):
+    entries = json.dumps([{"object_key": "log.csv", "filename": "log.csv"}])
+    sent = {"log.csv": EXAMPLE_CSV.replace(",", ";").encode(), "list.json": entries.encode()}
+    bucket, vault = write_folder(tmp_path / "bucket", sent), tmp_path / "vault"
+    scratch_before = shared_folder(spark).names()
+    assert run("init", data=example_data, warehouse=vault) == 0
+    delivery = {"manifest": f"{bucket}/list.json", "source": bucket, "delimiters": ";"}
+    assert run("run", **delivery, staging=vault, vault=vault, load_source="partner") == 0
+    assert "33.33" in capsys.readouterr().out
+    assert bag(read_table(spark, vault, AUTH_HISTORY), "load_src") == {("partner",): 7}
+    assert run("check", vault=vault) == run("recover", staging=vault) == 0
+    assert shared_folder(spark).names() == scratch_before
+
+
+def test_derived_tables_of_a_vault(spark, example_data, tmp_path):
+    vault, copies = tmp_path / "vault", tmp_path / "copies"
+    folders = {"staging": example_data, "vault": vault}
+    assert run("init", data=example_data, warehouse=vault) == 0
+    assert run("load-vault", "--idempotent", **folders) == run("merge-membership", **folders) == 0
+    assert read_table(spark, vault, CURRENT_MEMBERSHIP).count() == 4
+    namespaces = {"staging_namespace": "landed", "vault_namespace": "modelled"}
+    assert run("create-tables", **folders, **namespaces, output=copies) == 0
+    assert run("cluster", vault=vault, namespace="bucketed", output=copies, segments=2) == 0
+    names = ("landed.group_log", "modelled.s_auth_history", "bucketed.s_auth_history")
+    assert [spark.table(name).count() for name in names] == [10, 6, 6]
+
+
+def test_a_check_fails_on_broken_keys(messy_data, caplog):
+    assert run("check", vault=messy_data) == 1
+    assert "check_vault_references" in caplog.text
+
+
 def test_export_and_bulk_load(spark, example_data, tmp_path):
     assert run("export", staging=example_data, output=tmp_path / "csv") == 0
     assert run("bulk-load", source=tmp_path / "csv" / "current", staging=tmp_path / "staging") == 0

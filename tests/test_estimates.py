@@ -92,7 +92,7 @@ def test_busiest_groups_among_far_more_groups_than_counters(spark):
 
 
 def test_the_pair_screen_never_misses_a_stored_pair(spark, data):
-    stored = {(user, group): known for user, group, known in sql_rows(sql.STAGED_PAIRS_STORED, data)}
+    stored = {row[:2]: row[2] for row in sql_rows(sql.STAGED_PAIRS_STORED, data)}
     rows = queries.approx_new_pair_screen(spark, data).collect()
     assert len(rows) == len(stored)
     assert all(row.maybe_stored for row in rows if stored[row[:2]])

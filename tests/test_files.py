@@ -67,6 +67,19 @@ def test_only_the_wanted_files_are_read(spark, files):
     assert bag(files.only(wanted).lines(), "object_key") == {("plain.csv",): 3}
 
 
+def test_wanting_no_file_gives_nothing(spark, files):
+    none = files.only(frame(spark, [("lost.csv",)], "object_key string"))
+    assert none.lines().isEmpty() and none.describe().isEmpty() and none.contents().isEmpty()
+
+
+def test_unwanted_files_of_a_folder_are_never_opened(spark, tmp_path):
+    # The broken archive is made up for the test.
+    stored = {"a[1]*.csv": b"one\n", "a1.csv": b"two\n", "broken.gz": b"no gzip"}
+    folder = FolderFiles(spark, write_folder(tmp_path / "{x}", stored))
+    wanted = folder.only(frame(spark, [("a[1]*.csv",)], "object_key string"))
+    assert bag(wanted.lines()) == bag([("a[1]*.csv", 1, "one")])
+
+
 def test_a_large_file_is_read_in_splits(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 20_001)] + ["конец"]
     folder = write_folder(tmp_path, {"big.csv": "\r\n".join(lines).encode("cp1251")})
@@ -109,3 +122,10 @@ def test_transcoding_changes_nothing_but_the_encoding(files, warehouse, tmp_path
     transcode_files(files, str(tmp_path / "utf8"), warehouse, Load())
     expected = {key: decoded(content)[1].encode() for key, content in ODD_FILES.items()}
     assert files_under(tmp_path / "utf8") == expected
+
+
+def test_a_known_legacy_encoding_overrides_the_guess(spark, warehouse, tmp_path):
+    sent = {"old.csv": "invité".encode("latin-1"), "new.csv": "вступил".encode()}
+    files = FolderFiles(spark, write_folder(tmp_path / "in", sent))
+    transcode_files(files, str(tmp_path / "utf8"), warehouse, Load(), "latin-1")
+    assert files_under(tmp_path / "utf8") == {**sent, "old.csv": "invité".encode()}

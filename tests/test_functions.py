@@ -39,7 +39,8 @@ def test_percent_rounds_the_exact_quotient_half_up(spark):
 
 
 def test_sizes_round_half_up(spark):
-    assert applied(spark, [0, 128, 1024], size_in(VALUE, KIB), "bigint") == {0: 0, 128: 0.13, 1024: 1}
+    expected = {0: 0, 128: 0.13, 1024: 1}
+    assert applied(spark, expected, size_in(VALUE, KIB), "bigint") == expected
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(spark):

@@ -1,5 +1,4 @@
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -7,11 +6,11 @@ from pyspark.sql import functions as F
 from rostervault.lineage import Load
 from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, GROUP_LOG, LINK_KEY
 from rostervault.plans.layout import sql
-from rostervault.plans.layout.clustering import history_totals, store_clustered
+from rostervault.plans.layout.clustering import cluster_vault, history_totals
 from rostervault.plans.layout.partitions import compact_by_age, describe_buckets
 from rostervault.plans.layout.queries import create_warehouse_tables, write_vault_clustered
 from rostervault.session import scoped_settings
-from rostervault.sources.tables import read_table
+from rostervault.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, bag, physical_plan
 
 
@@ -40,10 +39,8 @@ def test_compaction_keeps_every_row_and_later_appends(spark, messy_data, warehou
 
 
 def test_clustered_tables_share_segments_and_join_without_a_shuffle(spark, messy_data, tmp_path):
-    link, history = (
-        store_clustered(read_table(spark, messy_data, spec), spec, "segmented", str(tmp_path), 4)
-        for spec in (ACTIVITY_LINK, AUTH_HISTORY)
-    )
+    given = read_tables(spark, messy_data, ACTIVITY_LINK, AUTH_HISTORY)
+    link, history = cluster_vault(*given, "segmented", str(tmp_path), 4)
     segments = {}
     for path in tmp_path.rglob("*.parquet"):
         rows, segment = pq.ParquetFile(path).read(), path.name.rpartition("_")[2][:5]

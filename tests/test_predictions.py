@@ -13,7 +13,9 @@ from rostervault.model import DIALOGS, GROUP_LOG
 from rostervault.plans.predictions import queries, sql
 from rostervault.plans.predictions.forecast import forecast_joins
 from rostervault.plans.predictions.outcomes import predict_writing
+from rostervault.plans.predictions.recommendations import PRIOR_JOINS, best_items
 from rostervault.plans.predictions.segments import segment
+from rostervault.sources.scratch import store
 from rostervault.sources.tables import read_table, read_tables
 from tests.datasets import LOADED, write_dataset
 from tests.support import bag, frame, sql_rows
@@ -76,7 +78,8 @@ def checked_recommendations(spark, data_dir):
         assert [row[1] for row in rows] == list(range(1, min(5, len(eligible)) + 1))
         assert len({row.group_id for row in rows} & eligible) == len(rows)
         assert all(better.score >= worse.score for better, worse in zip(rows, rows[1:]))
-    return {user: {row.group_id for row in rows} for user, rows in recommended.items()}, joined, later
+    groups = {user: {row.group_id for row in rows} for user, rows in recommended.items()}
+    return groups, joined, later
 
 
 def test_recommendations_beat_popularity(spark, medium_data):
@@ -91,6 +94,34 @@ def test_recommendations_beat_popularity(spark, medium_data):
     assert hits > 2 * baseline_hits
 
 
+def test_the_best_items_are_those_of_scoring_every_item_for_every_owner(spark):
+    rng, community = random.Random(3), {item: item % 4 * (item < 30) for item in range(-2, 36)}
+    weights = {
+        (owner, item): rng.choice([0.25, 0.5, 1.0])
+        for owner in range(60)
+        for item in rng.sample(sorted(community), rng.choice([1, 2, 3, 9, 35, 38]))
+    }
+    total, volume = sum(weights.values()), Counter(community[item] for _, item in weights)
+    recent = {item: sum(w for (_, i), w in weights.items() if i == item) for item in community}
+    expected = []
+    for owner in range(60):
+        held = Counter(community[item] for who, item in weights if who == owner)
+        scores = {
+            item: weight / total + held[shelf] * (weight / (volume[shelf] + PRIOR_JOINS))
+            for (item, weight), shelf in zip(recent.items(), community.values())
+            if (owner, item) not in weights
+        }
+        best = sorted(scores, key=lambda item: (-scores[item], item))[:5]
+        expected += [(owner, rank, item, scores[item]) for rank, item in enumerate(best, start=1)]
+
+    joins = [(*pair, weight) for pair, weight in weights.items()]
+    joins = frame(spark, joins, "owner bigint, item bigint, weight double")
+    items = [(item, shelf, volume[shelf]) for item, shelf in community.items()]
+    items = frame(spark, items, "item bigint, community_id bigint, volume bigint")
+    result = best_items(store(joins, "joins", weight=F.sum("weight")), store(items, "items"), 5)
+    assert bag(result) == bag(expected)
+
+
 def test_users_in_most_groups_get_whatever_is_left(spark, tmp_path, as_if_huge):
     pairs = [(group, user) for user in range(1, 13) for group in range(user)]
     log = [(*pair, None, "add", datetime(2023, 1, 1), LOADED, "s3") for pair in pairs * 2]

@@ -83,6 +83,8 @@ OTHERS = [
     case(quality.account_for_staged_rows, quality_sql.STAGED_ROW_OUTCOMES),
     case(quality.reconcile_log_with_history, quality_sql.LOG_AGAINST_HISTORY),
     case(quality.late_arrival_profile, quality_sql.LATE_ARRIVALS),
+    case(quality.audit_load_calendar, quality_sql.LOAD_CALENDAR),
+    case(vault.deduplicate_vault, vault_sql.REMOVED_REPEATS),
     case(vault.load_hubs, vault_sql.NEW_HUB_ROWS, "load_dt"),
     case(vault.load_message_links, vault_sql.NEW_MESSAGE_LINKS, "load_dt"),
     case(vault.load_auth_history_idempotent, vault_sql.NEW_DISTINCT_HISTORY, "load_dt"),

@@ -8,11 +8,16 @@ import pytest
 from rostervault.errors import CountMismatch, TooManyRejects
 from rostervault.lineage import Load
 from rostervault.model import GROUP_LOG, LOG_COLUMNS, LOG_FILES, REJECTS
+from rostervault.operators.parsing import CsvFormat
 from rostervault.plans.quality.queries import null_audit, sample_staged_rows
 from rostervault.plans.staging import sql
 from rostervault.plans.staging.bulk import bulk_load, export_log
 from rostervault.plans.staging.file_load import parse_files, reconcile, stage_files
-from rostervault.plans.staging.queries import reconcile_file_loads, sample_rejects
+from rostervault.plans.staging.queries import (
+    reconcile_file_loads,
+    recover_rejected_lines,
+    sample_rejects,
+)
 from rostervault.sources.files import PackedFiles, read_log_files
 from rostervault.sources.tables import read_table
 from rostervault.sources.writers import export_csv
@@ -42,7 +47,36 @@ def test_the_worked_example_is_staged_with_lineage(spark, example_data, warehous
 def test_the_first_line_is_dropped_unless_asked_for(spark):
     files = one_file(spark, "1,2,,add,\n3,4,,add,\n")
     assert bag(parse_files(files), "group_id") == bag([(3,)])
-    assert bag(parse_files(files, skip_first=False), "group_id") == bag([(1,), (3,)])
+    assert bag(parse_files(files, CsvFormat(header="none")), "group_id") == bag([(1,), (3,)])
+
+
+def test_another_senders_format_is_read_by_header(spark):
+    text = "USER_ID;note;group_id;user_id_from;event;datetime\n"
+    text += '2;"a;b";1;-;add;10.03.2024 02:30\n4;;3;2;leave;[2024-01-02 03:04:05]\n6;;5;NA;add;\n'
+    sender = CsvFormat("names", ",;", ["", "-"], True, ["dd.MM.yyyy HH:mm"], scrub_times=True)
+    assert bag(parse_files(one_file(spark, text), sender), *LOG_COLUMNS, "rejected_reason") == bag(
+        [
+            (1, 2, None, "add", datetime(2024, 3, 10, 2, 30), None),
+            (3, 4, 2, "leave", datetime(2024, 1, 2, 3, 4, 5), None),
+            (5, 6, None, "add", None, "bad_integer"),
+        ]
+    )
+
+
+def test_recovery_restores_exactly_the_lines_that_were_only_written_oddly(spark, tmp_path):
+    # The damage is made up for the test.
+    rng, at = random.Random(5), datetime(2024, 7, 1, 10)
+    hopeless = ["1;2;;add", "1;x;;add;", "1;2,;add;", '1;2;;"add;', "1,2,,add,soon", ";2;;add;"]
+    lines, expected = [HEADER, f"1,2,,add,{at}", "", *hopeless], []
+    for user in [*range(20), 19, 2**53 + 1]:
+        row = (1, user, rng.choice([None, -3]), rng.choice([None, "leave"]), at)
+        delimiter = rng.choice(",;\t|")
+        time = f"at [{at}]" if delimiter == "," else rng.choice([str(at), f'"{at.isoformat()}"'])
+        lines.append(delimiter.join([*("" if v is None else str(v) for v in row[:4]), time]))
+        reason = "bad_timestamp" if delimiter == "," else "field_count"
+        expected.append(("a.csv", len(lines), *row, reason))
+    data_dir = write_dataset(tmp_path, log_files=[("a.csv", LOADED, "\n".join(lines).encode())])
+    assert bag(recover_rejected_lines(spark, data_dir)) == bag(expected)
 
 
 def test_a_file_is_refused_only_beyond_the_reject_limit(spark, tmp_path):
@@ -52,9 +86,10 @@ def test_a_file_is_refused_only_beyond_the_reject_limit(spark, tmp_path):
         for bad in (10_000, 10_001)
     ]
     report = reconcile_file_loads(spark, write_dataset(tmp_path, log_files=files))
-    assert bag(report) == bag(
-        [("10000.csv", 10_001, 1, 10_000, 0, "loaded"), ("10001.csv", 10_002, 0, 10_001, 1, "refused")]
-    )
+    assert sorted(report.collect()) == [
+        ("10000.csv", 10_001, 1, 10_000, 0, "loaded"),
+        ("10001.csv", 10_002, 0, 10_001, 1, "refused"),
+    ]
 
 
 def test_a_stopped_load_keeps_the_table_and_its_retry_doubles_nothing(

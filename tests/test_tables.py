@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,9 +8,7 @@ from pyspark.sql import functions as F
 
 from rostervault.errors import CountMismatch
 from rostervault.lineage import Load
-from rostervault.model import GROUP_LOG, Field, TableSpec
-from rostervault.session import scoped_settings
-from rostervault.sources.scratch import held, shared_folder, store
+from rostervault.model import GROUP_LOG, USER_HUB, Field, TableSpec
 from rostervault.sources.tables import read_table
 from rostervault.sources.writers import export_csv
 from tests.support import Stopped, bag, frame
@@ -80,12 +79,21 @@ def test_partitions_are_sorted_and_pruned(spark, warehouse):
     assert table.read_partitioned().where(F.col("day") == date(2024, 1, 2)).count() == 3
 
 
+def test_a_load_into_one_partition_is_written_by_all_tasks(spark, warehouse):
+    table, load = warehouse.table(USER_HUB), Load()
+    users = spark.range(1_000, numPartitions=5).select("id", "id").toDF("hk_user_id", "user_id")
+    table.append(load.stamp(users), load)
+    assert len(list(Path(warehouse.root).rglob("load_date=*/*.parquet"))) == 5
+    assert bag(table.read_with_load_names(), "load_name") == {(load.name,): 1_000}
+
+
 def test_upserts_replace_all_rows_of_their_keys_and_are_folded(spark, warehouse):
-    table = warehouse.keyed_table(NOTES)
+    table = warehouse.table(replace(NOTES, upserts=True))
     table.max_batches = 2
     table.upsert(notes(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")), Load())
     table.upsert(notes(spark, (1, "e"), (None, "f")), Load())
     assert bag(table.read()) == bag([(1, "e"), (2, "c"), (None, "f")])
+    assert bag(warehouse.read(table.spec)) == bag(table.read())
     table.upsert(notes(spark, (1, "g"), (3, "h")), Load())
     assert bag(table.read()) == bag([(1, "g"), (2, "c"), (3, "h"), (None, "f")])
     assert len(table.unused_folders()) == 2
@@ -95,19 +103,3 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     export_csv(notes(spark, (1, "old")), tmp_path)
     folder = export_csv(notes(spark, (2, None)), tmp_path)
     assert bag(spark.read.text(folder)) == bag([("2,",)])
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    stored = store(spark.range(5), "numbers", total=F.sum("id"))
-    assert (stored.count, stored.totals) == (5, {"total": 10})
-    assert stored.folder.uri.startswith(shared_folder(spark).uri)
-    with held(spark.range(5), "numbers") as briefly:
-        assert briefly.folder.exists()
-    assert not briefly.folder.exists()
-
-
-def test_scoped_settings_defer_to_the_session(spark):
-    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with scoped_settings(spark, {chosen: "3", free: "3"}):
-        assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "3")
-    assert spark.conf.get(free, None) is None

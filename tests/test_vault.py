@@ -15,9 +15,10 @@ from rostervault.model import (
 from rostervault.plans.quality import queries as quality
 from rostervault.plans.reports.conversion import GroupActivity, oldest_group_conversion
 from rostervault.plans.vault import loads, sql
-from rostervault.plans.vault.backfill import backfill
+from rostervault.plans.vault.backfill import backfill, backfill_progress
 from rostervault.plans.vault.end_to_end import files_to_report
 from rostervault.plans.vault.increments import Hubs
+from rostervault.plans.vault.repair import remove_repeats
 from rostervault.sources.files import read_log_files
 from rostervault.sources.tables import read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
@@ -98,10 +99,21 @@ def test_a_backfill_resumes_in_mid_batch(spark, messy_data, warehouse, stop_once
         stop_once(table)
         with pytest.raises(Stopped):
             backfill(log, hubs, warehouse)
-    assert_matches_sql(backfill(log, hubs, warehouse), sql.BACKFILL_BATCHES, messy_data)
+    assert [backfill(log, hubs, warehouse, max_steps=1) for _ in range(3)] == [1, 0, 0]
+    assert_matches_sql(backfill_progress(log, warehouse), sql.BACKFILL_BATCHES, messy_data)
 
 
-def test_the_whole_path_resumes_after_a_stop_at_any_stage(spark, example_data, warehouse, stop_once):
+def test_removing_repeats_loses_no_fact_and_leaves_none_to_remove(spark, messy_data):
+    vault = Warehouse.branch(spark, messy_data, [AUTH_HISTORY])
+    facts = vault.read(AUTH_HISTORY).drop("load_dt", "load_src")
+    remove_repeats(vault, Load(), [AUTH_HISTORY])
+    assert bag(vault.read(AUTH_HISTORY), *facts.columns) == bag(facts.distinct()) != bag(facts)
+    assert remove_repeats(vault, Load(), [AUTH_HISTORY]).where("rows_removed > 0").isEmpty()
+
+
+def test_the_whole_path_resumes_after_a_stop_at_any_stage(
+    spark, example_data, warehouse, stop_once
+):
     vault = Warehouse.branch(spark, example_data, VAULT_TABLES)
     manifest = read_table(spark, example_data, FILE_MANIFEST)
     arguments = (manifest, read_log_files(spark, example_data), warehouse, vault)
