@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -85,3 +87,5 @@ def test_every_query_is_offered_with_a_description():
     queries = available_queries()
     assert {"group_conversion", "stream_link_load"} <= set(queries)
     assert all(query.__doc__ for query in queries.values())
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^- `(\w+)`", documented, re.MULTILINE)) == set(queries)
