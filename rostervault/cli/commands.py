@@ -212,7 +212,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         return
     log = feeds.table_feed(spark, args.feed, model.GROUP_LOG, args.files_per_batch)
     if args.job in VAULT_STREAMS:
-        running = VAULT_STREAMS[args.job](log, Hubs.read(spark, args.warehouse), *target)
+        running = VAULT_STREAMS[args.job](log, *target)
     elif args.job in LOG_STREAMS:
         running = LOG_STREAMS[args.job](log, *target).query
     else:

@@ -9,6 +9,10 @@ class CountMismatch(LoadError):
     """Rows were lost or doubled between a source and the table written from it."""
 
 
+class ConcurrentWrite(LoadError):
+    """A table changed while rows computed from its earlier state were being written."""
+
+
 class BrokenConstraints(LoadError):
     """Stored rows break a declared key."""
 

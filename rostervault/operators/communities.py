@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostervault.operators.skew import broadcast_if_small, with_group_totals
+from rostervault.operators.graphs import both_ways
+from rostervault.operators.skew import broadcast_if_small
+from rostervault.operators.totals import with_group_totals
 from rostervault.sources.scratch import Stored, held, store
 
 MAX_PASSES = 20
@@ -27,16 +29,15 @@ def item_communities(holdings: Stored, resolution: float = 1.0) -> Stored:
     rarest = F.min_by("item", F.struct("count", "item")).alias("anchor")
     with held(sized.groupBy("owner").agg(rarest), "anchors") as anchors:
         ties = holdings.rows.join(anchors.lookup(), "owner").where("item <> anchor")
-        ways = (("item", "anchor"), ("anchor", "item"))
-        ends = [F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src, dst in ways]
-        edges = ties.select(F.inline(F.array(*ends))).groupBy("src", "dst")
-        labels = propagate_labels(edges.agg(F.count("*").alias("weight")), resolution)
+        edges = both_ways(ties.select("item", "anchor").toDF("src", "dst"))
+        weighted = edges.groupBy("src", "dst").agg(F.count("*").alias("weight"))
+        labels = propagate_labels(weighted, resolution)
 
     # An item whose owners hold nothing else has no ties and is a community of its own.
     labelled = sizes.rows.join(labels.lookup().withColumnRenamed("node", "item"), "item", "left")
     labelled = labelled.select("item", "count", F.coalesce("label", "item").alias("label"))
-    totals = {"community_id": (F.min, "item"), "volume": (F.sum, "count")}
-    items = with_group_totals(labelled, ["label"], ["item"], sizes.count, **totals)
+    totals = {"community_id": F.min("item"), "volume": F.sum("count")}
+    items = with_group_totals(labelled, ["label"], sizes.count, **totals)
     return store(items.select("item", *totals), "item-communities")
 
 
@@ -63,9 +64,8 @@ def propagate_labels(edges: DataFrame, resolution: float = 1.0) -> Stored:
 
 
 def _relabel(edges: DataFrame, labels: Stored, penalty: float, seed: int) -> DataFrame:
-    nodes = with_group_totals(
-        labels.rows, ["label"], ["node"], labels.count, volume=(F.sum, "strength")
-    ).select("node", "label", "volume", "strength")
+    nodes = labels.rows.select("node", "label", "strength")
+    nodes = with_group_totals(nodes, ["label"], labels.count, volume=F.sum("strength"))
     lookup = broadcast_if_small(nodes, labels.count)
     votes = (
         edges.join(lookup.withColumnRenamed("node", "dst"), "dst")

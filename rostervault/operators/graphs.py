@@ -8,20 +8,27 @@ so no task ever holds all the edges of a hub.
 from collections.abc import Sequence
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import broadcast_if_small, with_group_totals
+from rostervault.operators.skew import broadcast_if_small, salt_counts, salted_join
+from rostervault.operators.totals import with_group_totals
 from rostervault.sources.scratch import Stored, held, store
 
-_MERGE_HOPS = 3
+_MERGE_HOPS = 4
 _STEPS_PER_STORE = 5
 # Edges are rewritten after this many peels, or after one that takes a node per so many edges.
 _PEELS_PER_REWRITE = 4
 _EDGES_PER_PEELED_NODE = 100
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse, from one read of the edges."""
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+
+
 def forest_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``root``, ``depth`` and ``tree_size`` to rows of ``node`` and ``parent``.
 
@@ -33,7 +40,7 @@ def forest_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     start = {"root": F.coalesce("parent", "node"), "depth": (~is_root).cast("int")}
     unsettled = F.count_if(~F.col("settled"))
     state = store(nodes.withColumns({**start, "settled": is_root}), "forest", unsettled=unsettled)
-    node_count, settled = state.count, []
+    root_count, settled = state.count - state.totals["unsettled"], []
     while remaining := state.totals["unsettled"]:
         above = (
             stack([*settled, state.rows])
@@ -45,16 +52,14 @@ def forest_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             "depth": F.col("depth") + F.col("up_depth"),
             "settled": F.col("up_settled"),
         }
-        climbing = state.rows.where(~F.col("settled"))
-        jumped = climbing.join(broadcast_if_small(above, node_count), [*scope, "root"])
-        jumped = jumped.withColumns(jump).select(state.rows.columns)
+        climbing = broadcast_if_small(state.rows.where(~F.col("settled")), remaining)
+        jumped = climbing.join(above, [*scope, "root"]).withColumns(jump).select(climbing.columns)
         settled.append(state.rows.where("settled"))
         state = store(jumped, "forest", unsettled=unsettled)
         if state.totals["unsettled"] == remaining:
             raise ValueError(f"{remaining} nodes lie on or below a cycle of parents")
     placed = stack([*settled, state.rows]).drop("settled")
-    size = (F.sum, F.lit(1))
-    return with_group_totals(placed, [*scope, "root"], ["node"], node_count, tree_size=size)
+    return with_group_totals(placed, [*scope, "root"], root_count, tree_size=F.count("*"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -88,8 +93,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         label_count = merge.count
     final = store(labels, "components")
-    totals = {"component_id": (F.min, "node"), "component_size": (F.sum, F.lit(1))}
-    return with_group_totals(final.rows, ["into"], ["node"], final.count, **totals).drop("into")
+    totals = {"component_id": F.min("node"), "component_size": F.count("*")}
+    return with_group_totals(final.rows, ["into"], final.count // 2, **totals).drop("into")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -103,36 +108,19 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     steps and shrink as they run into dead ends; the weights follow from their sums afterwards.
     """
     distinct = store(edges.select("src", "dst").distinct(), "edges")
-    with_degree = with_group_totals(
-        distinct.rows, ["src"], ["dst"], distinct.count, out_degree=(F.sum, F.lit(1))
-    )
+    with_degree = with_group_totals(distinct.rows, ["src"], distinct.count, out_degree=F.count("*"))
     share = (damping / F.col("out_degree")).alias("share")
     links = store(with_degree.select(F.col("src").alias("node"), "dst", share), "links")
     ends = distinct.rows.select(F.posexplode(F.array("src", "dst")).alias("incoming", "node"))
     nodes = store(ends.groupBy("node").agg(F.sum("incoming").alias("in_degree")), "nodes")
-
-    walk = nodes.rows.select("node", F.lit(1.0).alias("mass"))
-    walks = [nodes.rows.withColumns({"mass": F.lit(1.0), "step": F.lit(0)})]
-    sums = [float(nodes.count)]
-    while len(sums) <= iterations and sums[-1]:
-        steps = range(len(sums), min(len(sums) + _STEPS_PER_STORE, iterations + 1))
-        reached = []
-        for step in steps:
-            passed_on = walk.join(links.lookup(), "node").groupBy(F.col("dst").alias("node"))
-            walk = passed_on.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            reached.append(walk.withColumn("step", F.lit(step)))
-        masses = {str(n): F.sum(F.when(F.col("step") == n, F.col("mass"))) for n in steps}
-        stored = store(stack(reached), "walks", **masses)
-        sums += [stored.totals[str(step)] or 0.0 for step in steps]
-        walks.append(stored.rows)
-        walk = stored.rows.where(F.col("step") == steps[-1]).drop("step")
+    walks, sums = _walk(nodes, links, iterations)
 
     top_ups: list[float] = []
     for _ in range(iterations + 1):
         carried = sum(top_up * mass for top_up, mass in zip(top_ups, sums[1:]))
         top_ups.insert(0, (1 - carried) / max(nodes.count, 1))
     score = F.sum(F.col("mass") * F.lit(top_ups)[F.col("step")]).alias("score")
-    return stack(walks).groupBy("node").agg(score, F.max("in_degree").alias("in_degree"))
+    return walks.groupBy("node").agg(score, F.max("in_degree").alias("in_degree"))
 
 
 def degree_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
@@ -167,18 +155,45 @@ def degree_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
     return ends.groupBy("side", "node").agg(F.count("*").alias("degree"))
 
 
+def _walk(nodes: Stored, links: Stored, length: int) -> tuple[DataFrame, list[float]]:
+    """The ``mass`` that reaches each node with each ``step`` from 1 everywhere, and its sums."""
+    pieces = None if links.is_small else salt_counts(links.rows, ["node"])
+    walk = nodes.rows.select("node", F.lit(1.0).alias("mass"))
+    walks = [nodes.rows.withColumns({"mass": F.lit(1.0), "step": F.lit(0)})]
+    sums = [float(nodes.count)]
+    while len(sums) <= length and sums[-1]:
+        steps = range(len(sums), min(len(sums) + _STEPS_PER_STORE, length + 1))
+        reached = []
+        for step in steps:
+            passed_on = salted_join(walk, links.lookup(), ["node"], pieces)
+            received = F.sum(F.col("mass") * F.col("share")).alias("mass")
+            walk = passed_on.groupBy(F.col("dst").alias("node")).agg(received)
+            reached.append(walk.withColumn("step", F.lit(step)))
+        masses = {str(n): F.sum(F.when(F.col("step") == n, F.col("mass"))) for n in steps}
+        stored = store(stack(reached), "walks", **masses)
+        sums += [stored.totals[str(step)] or 0.0 for step in steps]
+        walks.append(stored.rows)
+        walk = stored.rows.where(F.col("step") == steps[-1]).drop("step")
+    return stack(walks), sums
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> Stored:
-    """Where each ``node`` merges ``into``: a few hops on, each to the first-ordered neighbour."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-    src_order, dst_order = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
-    first_end = F.when(src_order < dst_order, F.col("src")).otherwise(F.col("dst"))
-    first_neighbour = F.min_by(first_end, F.least(src_order, dst_order))
-    with held(ends.groupBy("node").agg(first_neighbour.alias("into")), "hops") as hop:
-        targets = hop.rows
+    """The node ``into`` which each ``node`` merges.
+
+    A node walks a few hops, always to the neighbour that comes first in a hashed order. Such a
+    walk ends up going to and fro between two nodes, so the earlier of its last two is taken.
+    """
+
+    def order(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    first_neighbour = F.min_by("dst", order("dst")).alias("dst")
+    with held(both_ways(edges).groupBy("src").agg(first_neighbour), "hops") as hops:
+        walks = hops.rows.withColumn("node", F.col("src"))
         for _ in range(_MERGE_HOPS - 1):
-            onward = hop.lookup().toDF("via", "into")
-            targets = targets.toDF("node", "via").join(onward, "via").select("node", "into")
-        return store(targets, "merges")
+            walks = walks.select("node", F.col("dst").alias("src")).join(hops.lookup(), "src")
+        into = F.when(order("src") < order("dst"), F.col("src")).otherwise(F.col("dst"))
+        return store(walks.select("node", into.alias("into")), "merges")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rostervault.functions.keys import hash_bucket
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import with_group_totals
+from rostervault.operators.totals import with_group_totals
 from rostervault.sources.scratch import Stored, store
 
 # Items of about the same frequency are divided at random into this many classes of the order.
@@ -64,20 +64,16 @@ def _with_originals(members: Stored, min_size: int) -> DataFrame:
     """Each set's size and the least set with the same items, by a 128-bit fingerprint."""
     halves = [F.bit_xor(F.xxhash64("item", F.lit(seed))).alias(f"print_{seed}") for seed in (0, 1)]
     sets = members.rows.groupBy("set_id").agg(F.count("*").alias("size"), *halves)
-    return with_group_totals(
-        sets.where(F.col("size") >= min_size),
-        ["size", "print_0", "print_1"],
-        ["set_id"],
-        members.count,
-        original=(F.min, "set_id"),
-    ).select("set_id", "size", "original")
+    sets, fingerprint = sets.where(F.col("size") >= min_size), ["size", "print_0", "print_1"]
+    most_sets = members.count // min_size
+    copies = with_group_totals(sets, fingerprint, most_sets, original=F.min("set_id"))
+    return copies.select("set_id", "size", "original")
 
 
 def _with_rarity(items: DataFrame, row_count: int) -> DataFrame:
-    counted = with_group_totals(items, ["item"], ["set_id"], row_count, sets=(F.sum, F.lit(1)))
-    octave = F.floor(F.log2("sets"))
+    octave = F.floor(F.log2(F.count("*")))
     rarity = octave * _CLASSES_PER_OCTAVE + hash_bucket(["item"], _CLASSES_PER_OCTAVE)
-    return counted.select("set_id", "size", "item", rarity.alias("rarity"))
+    return with_group_totals(items, ["item"], row_count, rarity=rarity)
 
 
 def _candidates(items: DataFrame, threshold: float) -> DataFrame:

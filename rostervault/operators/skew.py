@@ -1,15 +1,14 @@
 """Building blocks for data in which one key may hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.keys import hash_bucket
 
 # Fewer rows than this never trouble a task, whatever their share.
 HOT_KEY_ROWS = 50_000
-SALTS = 1_024
 BROADCAST_BYTES = 32 << 20
 
 # What a field, and a row besides its fields, take up in a broadcast hash table.
@@ -30,29 +29,48 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return hash_bucket(keys, _KEY_BUCKETS).isin(list(hot)) if hot else None
 
 
-def salted_lookup(
-    lookup: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+def salt_counts(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut each key, in proportion to its facts; None if no key is hot."""
+    hot = _hot_buckets(facts, keys)
+    if not hot:
+        return None
+    pieces_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(pieces_by_bucket[hash_bucket(keys, _KEY_BUCKETS).cast("int")], F.lit(1))
+
+
+def salted_join(
+    lookup: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    pieces: Column | None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join one row per key to that key's facts, spreading the facts of hot keys over many tasks.
+    """Join one row per key to that key's distinct facts, cut into ``pieces`` by `salt_counts`.
 
-    Copies of a fact may be merged, so this suits minima and existence tests, not counts. Each
-    hot key is split in proportion to its size, which at most doubles ``lookup``; in an outer
-    join it may also come out once more without a fact.
+    This at most doubles ``lookup``. In an outer join, a row may come out again without a fact.
     """
-    hot = _hot_buckets(facts, keys)
-    if not hot:
+    if pieces is None:
         return lookup.join(facts, list(keys), how)
-    pieces_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    pieces = F.coalesce(pieces_by_bucket[hash_bucket(keys, _KEY_BUCKETS).cast("int")], F.lit(1))
-    spread = facts.distinct().withColumn("_salt", F.pmod(F.hash(*facts.columns), pieces))
+    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), pieces))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return repeated.join(spread, [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_lookup(
+    lookup: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `salted_join` to facts whose copies may be merged: for minima and existence, not counts."""
+    pieces = salt_counts(facts, keys)
+    return salted_join(lookup, facts if pieces is None else facts.distinct(), keys, pieces, how)
+
+
+def broadcast_size(rows: DataFrame, row_count: int, text_bytes: int = 0) -> int:
+    """The memory that so many flat rows need, given the bytes of all their strings."""
+    return row_count * (_ROW_BYTES + _FIELD_BYTES * len(rows.columns)) + text_bytes
+
+
 def fits_broadcast(rows: DataFrame, row_count: int, text_bytes: int = 0) -> bool:
-    """Whether at most so many rows, with so many bytes of strings in all, may be broadcast."""
-    fixed_bytes = row_count * (_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
-    return fixed_bytes + text_bytes <= BROADCAST_BYTES
+    return broadcast_size(rows, row_count, text_bytes) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
@@ -60,31 +78,6 @@ def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) ->
     return F.broadcast(rows) if fits_broadcast(rows, row_count, text_bytes) else rows
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    row_count: int | None = None,
-    **totals: tuple[Callable[[Column | str], Column], Column | str],
-) -> DataFrame:
-    """Give each row aggregates of its whole group, without gathering the group in one task.
-
-    A total is a function that can merge its own results, such as ``F.sum`` or ``F.min``, and the
-    value that it applies to. If ``row_count`` proves the totals few, they are broadcast;
-    otherwise the join is salted by ``spread_by``. Keys must not be null, and ``rows`` is read
-    twice.
-    """
-    aggregates = [function(value).alias(name) for name, (function, value) in totals.items()]
-    per_group = rows.groupBy(*keys).agg(*aggregates)
-    if row_count is not None and fits_broadcast(per_group, row_count):
-        return rows.join(F.broadcast(per_group), list(keys))
-    salted = rows.withColumn("_salt", hash_bucket(spread_by, SALTS))
-    group = Window.partitionBy(*keys)
-    merged = {name: function(name).over(group) for name, (function, _) in totals.items()}
-    per_salt = salted.groupBy(*keys, "_salt").agg(*aggregates).withColumns(merged)
-    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
-
-
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """One row per distinct row, with its number of copies. Copies merge before the shuffle."""
     return rows.groupBy(rows.columns).agg(F.count("*").alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostervault.functions.numbers import KIB, MIB, size_in
 from rostervault.functions.text import normalize, shorten, strip
 from rostervault.model import LOG_COLUMNS
-from rostervault.operators.skew import with_group_totals
+from rostervault.operators.totals import with_group_totals
 from rostervault.sources.files import DeliveredFiles
 from rostervault.sources.scratch import store
 
@@ -83,9 +83,9 @@ def repeated_deliveries(files: DeliveredFiles) -> DataFrame:
         F.sha2("content", 256).alias("digest"),
     )
     digests = store(digests.where(F.col("size") > 0), "digests")
-    first = (F.min, F.struct("arrived_at", "object_key"))
+    first = F.min_by("object_key", F.struct("arrived_at", "object_key"))
     return (
-        with_group_totals(digests.rows, ["size", "digest"], ["object_key"], first=first)
-        .select("object_key", "arrived_at", F.col("first.object_key").alias("original_key"), "size")
+        with_group_totals(digests.rows, ["size", "digest"], original_key=first)
+        .select("object_key", "arrived_at", "original_key", "size")
         .where(F.col("object_key") != F.col("original_key"))
     )

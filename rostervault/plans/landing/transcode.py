@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.lineage import Load
-from rostervault.sources.file_writer import safe_path, write_files
-from rostervault.sources.files import DeliveredFiles, with_text
+from rostervault.sources.files import DeliveredFiles
+from rostervault.sources.files.packed import with_text
+from rostervault.sources.files.writer import safe_path, write_files
 from rostervault.sources.warehouse import Warehouse
 
 

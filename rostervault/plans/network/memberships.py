@@ -7,7 +7,7 @@ from rostervault.model import HUB_PAIR
 from rostervault.operators.communities import item_communities
 from rostervault.operators.frames import stack
 from rostervault.operators.graphs import degree_core
-from rostervault.operators.skew import with_group_totals
+from rostervault.operators.totals import with_group_totals
 from rostervault.sources.scratch import store
 
 CORE_MIN_GROUPS = 3
@@ -35,9 +35,7 @@ def communities(link: DataFrame, resolution: float = 1.0) -> DataFrame:
 
     placed = memberships.rows.join(groups.lookup(), "item")
     votes = placed.groupBy("owner", "community_id", "volume").count()
-    votes = with_group_totals(
-        votes, ["owner"], ["community_id"], memberships.count, degree=(F.sum, "count")
-    )
+    votes = with_group_totals(votes, ["owner"], memberships.count, degree=F.sum("count"))
     expected = resolution / max(memberships.count, 1) * F.col("degree") * F.col("volume")
     best = F.max_by("community_id", F.struct(F.col("count") - expected, "community_id"))
     users = votes.groupBy("owner").agg(best.alias("community_id"))
@@ -47,9 +45,7 @@ def communities(link: DataFrame, resolution: float = 1.0) -> DataFrame:
         for kind, rows, key in (("user", users, "owner"), ("group", groups.rows, "item"))
     )
     nodes = store(nodes, "communities")
-    sizes = {
-        f"community_{kind}s": (F.sum, (F.col("node_type") == kind).cast("int"))
-        for kind in ("user", "group")
-    }
-    sized = with_group_totals(nodes.rows, ["community_id"], ["hub_key"], nodes.count, **sizes)
+    is_user = F.col("node_type") == "user"
+    sizes = {"community_users": F.count_if(is_user), "community_groups": F.count_if(~is_user)}
+    sized = with_group_totals(nodes.rows, ["community_id"], groups.count, **sizes)
     return sized.select(*nodes.rows.columns, *sizes)

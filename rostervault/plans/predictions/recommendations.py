@@ -19,7 +19,8 @@ from rostervault.functions.times import wall_clock
 from rostervault.operators.communities import item_communities
 from rostervault.operators.frames import stack, top_per_key
 from rostervault.operators.ranking import with_global_rank
-from rostervault.operators.skew import number_copies, with_group_totals
+from rostervault.operators.skew import number_copies
+from rostervault.operators.totals import with_group_totals
 from rostervault.plans.membership.joins import first_joins
 from rostervault.sources.scratch import Stored, store
 
@@ -89,6 +90,6 @@ def _shelves(joins: Stored, communities: Stored) -> Stored:
     )
     shelf = ["general", "shelf"]
     placed = with_global_rank(items, [*shelf, F.desc("popularity"), "item"], "place")
-    extent = {"first_place": (F.min, "place"), "shelf_length": (F.sum, F.lit(1))}
-    shelves = with_group_totals(placed, shelf, ["item"], communities.count + 1, **extent)
+    extent = {"first_place": F.min("place"), "shelf_length": F.count("*")}
+    shelves = with_group_totals(placed, shelf, communities.count + 1, **extent)
     return store(shelves.drop(*shelf), "shelves")

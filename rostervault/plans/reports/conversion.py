@@ -109,9 +109,11 @@ def with_history_rows(
     """Add to a report on the oldest groups the number of satellite rows under their link keys."""
     keys = _within(activity.link, oldest_groups(activity.groups, size), size)
     counts = (
-        history.join(keys.select(LINK_KEY, GROUP).distinct(), LINK_KEY)
+        history.groupBy(LINK_KEY)
+        .count()
+        .join(keys.select(LINK_KEY, GROUP).distinct(), LINK_KEY)
         .groupBy(GROUP)
-        .agg(F.count("*").alias("history_rows"))
+        .agg(F.sum("count").alias("history_rows"))
     )
     return _zero_filled(report, broadcast_if_small(counts, size))
 

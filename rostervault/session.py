@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot group is worth splitting even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which is slower than doing without fused stages.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording Python call sites takes several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,6 +41,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def pin_file_splits(spark: SparkSession) -> None:
+    """Make all scans of the same files cut them at the same places.
+
+    Left unset, the least number of splits follows the executors that are alive at the time.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, except those that the session has chosen itself."""

@@ -1,12 +1,11 @@
-"""Delivered text files, in any of three encodings, as DataFrames.
+"""Plain files in a folder or bucket.
 
-Files lie either in a folder or, as suits millions of small ones, packed one to a row in a Parquet
-table. Both kinds give the same answers, so the jobs do not care which they read.
+Spark reads text in splits that know neither their line numbers nor the encoding of the rest of
+their file. A first scan therefore builds an index with one row per split, which the lines of a
+second scan look up.
 """
 
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -16,105 +15,17 @@ from pyspark.sql import functions as F
 
 from rostervault.functions import encoding
 from rostervault.model import LOG_FILES
-from rostervault.sources.file_writer import write_files
+from rostervault.operators.frames import evaluated_once
+from rostervault.operators.skew import broadcast_size
+from rostervault.session import pin_file_splits
+from rostervault.sources.files.base import DeliveredFiles, HeaderReader
+from rostervault.sources.files.writer import write_files
 from rostervault.sources.filesystem import Location
 from rostervault.sources.scratch import store
 
-HeaderReader = Callable[[Column], Column]
-
-LINES_PER_BLOCK = 2_000
-
-
-class DeliveredFiles(ABC):
-    """A set of files, each named by its ``object_key``.
-
-    A file has one encoding, judged on all its bytes. Text has no leading byte-order mark.
-    """
-
-    @abstractmethod
-    def only(self, keys: DataFrame) -> "DeliveredFiles":
-        """The files whose ``object_key`` occurs in ``keys``."""
-
-    @abstractmethod
-    def names(self) -> DataFrame:
-        """The ``object_key`` of every file, found without reading any."""
-
-    @abstractmethod
-    def contents(self) -> DataFrame:
-        """``object_key``, ``arrived_at`` and ``content``. Spark holds at most 2 GB in a value."""
-
-    @abstractmethod
-    def describe(self, head_lines: int = 1) -> DataFrame:
-        """``object_key``, ``size``, ``encoding`` and ``head``, the first lines up to each LF."""
-
-    @abstractmethod
-    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
-        """``object_key``, ``line_no`` and ``line`` for every non-empty line, without LF or CRLF.
-
-        The lines of a large file are spread over many tasks. ``read_header`` is applied once to
-        each file's first line, and its value accompanies every line as ``header``.
-        """
-
-    @abstractmethod
-    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
-        """Copy each target's ``object_key`` to its ``path``; the result holds those that exist."""
-
-
-@dataclass(frozen=True)
-class PackedFiles(DeliveredFiles):
-    """Files held as the rows of a DataFrame."""
-
-    rows: DataFrame
-    wanted: DataFrame | None = None
-
-    def only(self, keys: DataFrame) -> "PackedFiles":
-        return replace(self, wanted=self._restrict(keys.select("object_key").distinct()))
-
-    def names(self) -> DataFrame:
-        return self._restrict(self.rows.select("object_key"))
-
-    def contents(self) -> DataFrame:
-        return self._restrict(self.rows)
-
-    def describe(self, head_lines: int = 1) -> DataFrame:
-        pieces = F.col("pieces")
-        line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
-        # Restricting the descriptions rather than the files keeps the bytes out of any shuffle.
-        return self._restrict(
-            with_text(self.rows)
-            .withColumn("pieces", F.split("text", "\n", head_lines + 1))
-            .select(
-                "object_key",
-                F.octet_length("content").cast("bigint").alias("size"),
-                "encoding",
-                F.slice(pieces, 1, F.least(line_count, F.lit(head_lines))).alias("head"),
-            )
-        )
-
-    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
-        lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
-        files = with_text(self.contents()).select("object_key", lines.alias("lines"))
-        if read_header:
-            files = files.withColumn("header", read_header(F.col("lines")[0]))
-        carried = files.drop("lines").columns
-        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-        blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-        line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("place") + 1
-        return (
-            files.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
-            .repartition("object_key", "block_no")
-            .select(*carried, "block_no", F.posexplode("block").alias("place", "line"))
-            .where(F.col("line") != "")
-            .select(*carried, line_no.alias("line_no"), "line")
-        )
-
-    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
-        contents = self.rows.select("object_key", "content")
-        return write_files(contents.join(self._restrict(targets), "object_key"), folder)
-
-    def _restrict(self, rows: DataFrame) -> DataFrame:
-        # An inner join, which Spark leaves where it is; a semi-join would move down to the scan.
-        return rows if self.wanted is None else rows.join(self.wanted, "object_key")
+# Broadcasting the index of a folder's splits spares a shuffle of all its text, and so is worth
+# more memory than other broadcasts. This is enough for some two million splits.
+SPLIT_INDEX_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -167,19 +78,23 @@ class FolderFiles(DeliveredFiles):
         )
 
     def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
-        # Spark cuts splits to suit the executors alive at the time, so two scans need not agree.
-        # Line numbers are therefore worked out from one stored scan.
-        scan = store(self._scan(), "lines").rows
-        splits = store(self._splits(scan), "splits")
-        line_no = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
+        pin_file_splits(self.spark)
+        splits = store(self._splits(self._scan()), "splits")
+        fits = broadcast_size(splits.rows, splits.count, splits.text_bytes) <= SPLIT_INDEX_BYTES
+        index = F.broadcast(splits.rows) if fits else splits.rows
+
+        offset = F.col("position") - F.col("first_position")
+        unforeseen = F.raise_error(F.concat("uri", F.lit(" changed or was split differently")))
+        line_no = F.when(offset.between(0, F.col("lines") - 1), F.col("lines_before") + offset + 1)
         text = F.col("text")
         ends_in_crlf = text.endswith("\r") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
         line = F.when(ends_in_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
         lines = (
-            scan.join(splits.lookup(), ["uri", "split_start"])
-            .withColumn("line_no", line_no)
+            self._scan()
+            .join(index, ["uri", "split_start"], "left")
+            .withColumn("line_no", line_no.otherwise(unforeseen))
             .withColumn("text", _decode_line(F.col("data"), F.col("line_no")))
-            .select("object_key", "line_no", line.alias("line"))
+            .select("object_key", "line_no", evaluated_once(line).alias("line"))
         )
         if read_header:
             headers = lines.where(F.col("line_no") == 1).select(
@@ -250,6 +165,7 @@ class FolderFiles(DeliveredFiles):
             key_within(self.spark, self.folder, "uri"),
             "split_start",
             "first_position",
+            "lines",
             (lines_so_far - F.col("lines")).alias("lines_before"),
             encoding.first_encoding(*fits).alias("encoding"),
             surplus.isin(2, 3).alias("had_mark"),
@@ -257,21 +173,6 @@ class FolderFiles(DeliveredFiles):
         )
 
 
-def open_files(spark: SparkSession, location: str) -> DeliveredFiles:
-    """The files at a location: a table of packed files if it ends in .parquet, else a folder."""
-    location = str(location).rstrip("/")
-    if location.endswith(".parquet"):
-        return PackedFiles(spark.read.schema(LOG_FILES.ddl).parquet(location))
-    return FolderFiles(spark, location)
-
-
-def read_log_files(spark: SparkSession, data_dir: str) -> DeliveredFiles:
-    """The files of a data folder: ``log_files.parquet``, or else the folder ``log_files``."""
-    location = f"{data_dir}/{LOG_FILES.name}"
-    packed = Location(spark, f"{location}.parquet")
-    return open_files(spark, packed.uri if packed.exists() else location)
-
-
 def key_within(spark: SparkSession, folder: str, file_uri: str = "_metadata.file_path") -> Column:
     """The ``object_key`` of the rows of a file scan: their file's path within a folder."""
     uri = F.replace(F.col(file_uri), F.lit("+"), F.lit("%2B"))
@@ -280,16 +181,6 @@ def key_within(spark: SparkSession, folder: str, file_uri: str = "_metadata.file
     return F.substr(path, F.lit(len(root) + 2)).alias("object_key")
 
 
-def with_text(files: DataFrame, legacy_encoding: str | None = None) -> DataFrame:
-    """Add the ``encoding`` (see `detect_encoding`) and the decoded ``text`` of each ``content``."""
-    content = F.col("content")
-    return (
-        files.withColumn("encoding", encoding.detect_encoding(content, legacy_encoding))
-        .withColumn("text", encoding.decode(content, F.col("encoding")))
-        .withColumn("text", encoding.drop_byte_order_mark(F.col("text")))
-    )
-
-
 def _decode_line(data: Column, line_no: Column) -> Column:
     # In a single-byte encoding, the bytes of a byte-order mark are ordinary text.
     restore = (line_no == 1) & F.col("had_mark") & (F.col("encoding") != encoding.UTF8)

@@ -7,7 +7,8 @@ only once an empty marker file names it::
     group_log/batch=00000002-<id>/event_date=2024-07-01/part-....parquet
     group_log/_published/00000002-<id>.replace.<load name>
 
-This needs no atomic rename, so it also holds on object stores. A table has one writer at a time.
+This needs no atomic rename, so it also holds on object stores. A table has one writer at a time;
+a write that finds it was overtaken by another is refused.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostervault.errors import CountMismatch
+from rostervault.errors import ConcurrentWrite, CountMismatch
 from rostervault.lineage import Load
 from rostervault.model import TableSpec
 from rostervault.session import scoped_settings
@@ -113,7 +114,7 @@ class Table:
         The adopted files are read in place and never changed.
         """
         if not self.exists():
-            batch = self._new_folder()
+            batch = self._new_folder(0)
             (batch / "_origin").create(Location(self.spark, folder).qualified())
             self._publish(batch, _ADOPT, Load())
 
@@ -149,28 +150,33 @@ class Table:
         expected_rows: int | None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        if self.has(load):
+        before = self._batches()
+        if any(batch.load_name == load.name for batch in before):
             return
-        spec = self.spec
-        typed = [F.col(field.name).cast(field.type) for field in spec.fields]
-        rows = rows.select(*typed, *partition_by)
-        gather = bool(partition_by) or not spec.partitioned_by_load
-        if spec.partition_by and not partition_by:
-            rows, partition_by = self._with_date_partition(rows), [spec.partition_by]
-        folder = self._new_folder()
+        folder = self._new_folder(len(before))
         try:
-            write_partitioned(rows, folder.uri, partition_by, spec.sort_by, gather)
+            self._write_files(rows, folder.uri, partition_by)
             if expected_rows is not None:
                 written = self._read_folders([folder.uri]).count()
                 if written != expected_rows:
-                    raise CountMismatch(f"{spec.name}: wrote {written} of {expected_rows} rows")
+                    raise CountMismatch(f"{self.spec.name} got {written} of {expected_rows} rows")
+            if self._batches() != before:
+                raise ConcurrentWrite(f"{self.spec.name} took another load during {load.name}")
         except Exception:
             folder.discard()
             raise
         self._publish(folder, mode, load)
 
-    def _new_folder(self) -> FreshFolder:
-        return FreshFolder(self.location, f"batch={len(self._batches()):08d}")
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        spec = self.spec
+        rows = rows.select(*(F.col(f.name).cast(f.type) for f in spec.fields), *partition_by)
+        gather = bool(partition_by) or not spec.partitioned_by_load
+        if spec.partition_by and not partition_by:
+            rows, partition_by = self._with_date_partition(rows), [spec.partition_by]
+        write_partitioned(rows, folder, partition_by, spec.sort_by, gather)
+
+    def _new_folder(self, number: int) -> FreshFolder:
+        return FreshFolder(self.location, f"batch={number:08d}")
 
     def _publish(self, folder: FreshFolder, mode: str, load: Load) -> None:
         batch_id = folder.name.removeprefix("batch=")

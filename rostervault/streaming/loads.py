@@ -1,7 +1,8 @@
 """Continuous loads of staging and the vault.
 
 The target table is the only state that these need: each batch is compared with what is stored,
-so a row is loaded once however late or often it comes.
+so a row is loaded once however late or often it comes. Each batch also reads the vault's hubs
+afresh, and so knows the users and groups that were added while the stream ran.
 """
 
 from collections.abc import Sequence
@@ -32,13 +33,12 @@ def stage_arriving_files(
     return runner.start(files, write)
 
 
-def keep_link_current(
-    log: DataFrame, hubs: Hubs, vault: Warehouse, runner: StreamRunner
-) -> StreamingQuery:
+def keep_link_current(log: DataFrame, vault: Warehouse, runner: StreamRunner) -> StreamingQuery:
     """Append each new user-group pair of a log stream to the link."""
     link = vault.table(ACTIVITY_LINK)
 
     def write(batch: DataFrame, load: Load) -> None:
+        hubs = Hubs.read(vault.spark, vault.root)
         with held(staged_links(batch, hubs), "pairs") as pairs:
             stored = _narrowed(link.read(), pairs, [LINK_KEY])
             append_new_rows(link, absent_from(pairs.rows, stored, [LINK_KEY]), load)
@@ -46,13 +46,12 @@ def keep_link_current(
     return runner.start(log, write)
 
 
-def keep_history_current(
-    log: DataFrame, hubs: Hubs, vault: Warehouse, runner: StreamRunner
-) -> StreamingQuery:
+def keep_history_current(log: DataFrame, vault: Warehouse, runner: StreamRunner) -> StreamingQuery:
     """Append each distinct event of a linked pair to the satellite, null equalling null."""
     link, history = vault.table(ACTIVITY_LINK), vault.table(AUTH_HISTORY)
 
     def write(batch: DataFrame, load: Load) -> None:
+        hubs = Hubs.read(vault.spark, vault.root)
         with held(hubs.resolve(log_events(batch).distinct()), "events") as events:
             keys = _narrowed(link.read(), events, HUB_PAIR)
             with held(linked_events(events.rows, keys), "linked-events") as linked:

@@ -6,13 +6,14 @@ from rostervault.model import (
     ACTIVITY_LINK,
     AUTH_HISTORY,
     DIALOGS,
+    GROUP_HUB,
     GROUP_LOG,
     LOG_FILES,
     TRACED_GROUP_LOG,
+    USER_HUB,
     TableSpec,
 )
 from rostervault.plans.staging.file_load import TRACED_COLUMNS
-from rostervault.plans.vault.increments import Hubs
 from rostervault.sources.warehouse import Warehouse
 from rostervault.streaming import live_tables, loads
 from rostervault.streaming.feeds import replay
@@ -29,17 +30,17 @@ def stream_stage_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the user-group link current from the log stream; return the rows appended."""
-    vault, runner = _target(spark, data_dir, ACTIVITY_LINK)
+    vault, runner = _target(spark, data_dir, USER_HUB, GROUP_HUB, ACTIVITY_LINK)
     log = replay(spark, data_dir, GROUP_LOG)
-    loads.keep_link_current(log, Hubs.read(spark, data_dir), vault, runner).awaitTermination()
+    loads.keep_link_current(log, vault, runner).awaitTermination()
     return vault.table(ACTIVITY_LINK).read_appended()
 
 
 def stream_auth_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append streamed events to the satellite once each; return the events appended."""
-    vault, runner = _target(spark, data_dir, ACTIVITY_LINK, AUTH_HISTORY)
+    vault, runner = _target(spark, data_dir, USER_HUB, GROUP_HUB, ACTIVITY_LINK, AUTH_HISTORY)
     log = replay(spark, data_dir, GROUP_LOG)
-    loads.keep_history_current(log, Hubs.read(spark, data_dir), vault, runner).awaitTermination()
+    loads.keep_history_current(log, vault, runner).awaitTermination()
     return vault.table(AUTH_HISTORY).read_appended().drop("load_dt", "load_src")
 
 

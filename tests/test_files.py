@@ -10,8 +10,7 @@ from rostervault.model import FILE_MANIFEST, LOG_FILES
 from rostervault.plans.landing.fetch import fetch_and_verify
 from rostervault.plans.landing.transcode import transcode_files
 from rostervault.session import scoped_settings
-from rostervault.sources import files as file_sources
-from rostervault.sources.files import FolderFiles, PackedFiles
+from rostervault.sources.files import FolderFiles, PackedFiles, packed
 from tests.datasets import LOADED, MARK, ODD_FILES, write_folder
 from tests.support import bag, frame
 
@@ -33,7 +32,7 @@ def files_under(folder: Path) -> dict[str, bytes]:
 @pytest.fixture(params=["packed", "folder"])
 def files(request, spark, tmp_path, monkeypatch):
     """The odd files, read in pieces far smaller than a file."""
-    monkeypatch.setattr(file_sources, "LINES_PER_BLOCK", 3)
+    monkeypatch.setattr(packed, "LINES_PER_BLOCK", 3)
     if request.param == "packed":
         rows = [(key, LOADED, content) for key, content in ODD_FILES.items()]
         return PackedFiles(frame(spark, rows, LOG_FILES.ddl))
@@ -91,6 +90,13 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path):
     assert (described.encoding, described["head"]) == ("cp1251", ["line 1\r", "line 2\r"])
 
 
+def test_lines_are_never_numbered_from_splits_that_have_moved(spark, tmp_path):
+    lines = FolderFiles(spark, write_folder(tmp_path, {"big.csv": b"line\n" * 20_000})).lines()
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        with pytest.raises(Exception, match="big.csv changed or was split differently"):
+            lines.collect()
+
+
 def test_fetching_lands_each_object_once_and_safely(spark, files, warehouse, tmp_path, caplog):
     entries = [
         ("plain.csv", "a.csv", 1),

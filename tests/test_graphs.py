@@ -79,6 +79,12 @@ def test_page_rank_of_a_graph_whose_walks_die_out(spark, as_if_huge, iterations)
     assert dict(result.collect()) == pytest.approx(expected, rel=1e-12)
 
 
+def test_page_rank_with_a_node_that_points_to_all_others(spark, as_if_huge):
+    edges = [(0, node) for node in range(1, 40)] + [(node, node // 2) for node in range(1, 40)]
+    result = graphs.page_rank(frame(spark, edges, EDGES), 3).select("node", "score")
+    assert dict(result.collect()) == pytest.approx(plain_page_rank(set(edges), 3), rel=1e-12)
+
+
 def test_the_engaged_core_is_what_peeling_leaves(spark, messy_data):
     expected = plain_core(set(sql_rows(MEMBERSHIPS, messy_data)), 3, 10)
     assert expected and bag(queries.engaged_core(spark, messy_data)) == expected

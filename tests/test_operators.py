@@ -15,6 +15,7 @@ from rostervault.operators.quantiles import exact_median
 from rostervault.operators.ranking import with_global_rank
 from rostervault.operators.sessions import with_bursts
 from rostervault.operators.timeline import Timeline, first_at_or_after
+from rostervault.operators.totals import with_group_totals
 from rostervault.session import scoped_settings
 from tests.support import bag, frame
 
@@ -46,9 +47,9 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, as_if_huge):
 def test_group_totals(spark, row_count):
     rows = [(min(number % 5, 2), number) for number in range(500)]
     sizes = Counter(key for key, _ in rows)
-    totals = {"size": (F.sum, F.lit(1)), "least": (F.min, "id")}
+    totals = {"size": F.count("*"), "least": F.min("id")}
     given = frame(spark, rows, "key bigint, id bigint")
-    result = skew.with_group_totals(given, ["key"], ["id"], row_count, **totals)
+    result = with_group_totals(given, ["key"], row_count, **totals)
     assert bag(result) == bag((key, number, sizes[key], key) for key, number in rows)
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rostervault.errors import CountMismatch
+from rostervault.errors import ConcurrentWrite, CountMismatch
 from rostervault.lineage import Load
 from rostervault.model import GROUP_LOG, USER_HUB, Field, TableSpec
 from rostervault.sources.tables import read_table
@@ -51,6 +51,14 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, warehouse, stop_once):
     assert [Path(folder).exists() for folder in table.unused_folders()] == [True, True]
 
 
+def test_a_write_that_was_overtaken_is_refused(spark, warehouse, monkeypatch):
+    slow, quick = warehouse.table(NOTES), warehouse.table(NOTES)
+    monkeypatch.setattr(slow, "_write_files", lambda *_: quick.append(notes(spark, (1,)), Load()))
+    with pytest.raises(ConcurrentWrite):
+        slow.replace(notes(spark, (2,)), Load())
+    assert bag(slow.read(), "id") == bag([(1,)])
+
+
 def test_an_adopted_table_is_neither_copied_nor_changed(spark, warehouse, example_data):
     source = Path(example_data, "group_log.parquet")
     before, given = source.read_bytes(), read_table(spark, example_data, GROUP_LOG)
