@@ -13,7 +13,7 @@ from rostervault import model, plans
 from rostervault.errors import BrokenConstraints
 from rostervault.lineage import Load
 from rostervault.operators.parsing import CsvFormat
-from rostervault.plans.landing.fetch import fetch_and_verify
+from rostervault.plans.landing.fetch import VERIFIED, fetch_and_verify
 from rostervault.plans.landing.transcode import transcode_files
 from rostervault.plans.layout.clustering import cluster_vault
 from rostervault.plans.layout.definitions import LAYERS, recreate_in_catalog
@@ -29,7 +29,8 @@ from rostervault.plans.vault.end_to_end import files_to_report
 from rostervault.plans.vault.increments import Hubs
 from rostervault.plans.vault.repair import remove_repeats
 from rostervault.sources.files import open_files
-from rostervault.sources.tables import has_table, read_table, read_tables
+from rostervault.sources.filesystem import Location
+from rostervault.sources.tables import open_table, read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
 from rostervault.streaming import feeds, live_tables
 from rostervault.streaming import loads as stream_loads
@@ -70,14 +71,17 @@ def available_queries() -> dict[str, Query]:
 def init(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from the tables of a data folder, without copying them."""
     for spec in (model.GROUP_LOG, model.DIALOGS, *model.VAULT_TABLES):
-        if has_table(spark, args.data, spec):
+        if open_table(spark, args.data, spec).exists():
             Warehouse(spark, args.warehouse).table(spec).adopt(args.data)
 
 
 def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land and verify the files that a manifest lists."""
     source, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
-    return fetch_and_verify(_manifest(spark, args), source, args.landing, staging, _load(args))
+    entries = fetch_and_verify(_manifest(spark, args), source, args.landing, staging, _load(args))
+    if args.require_all and not entries.where(entries.status != VERIFIED).isEmpty():
+        raise FileNotFoundError("some listed files are missing or empty; see file_verification")
+    return entries
 
 
 def transcode(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,6 +93,8 @@ def transcode(spark: SparkSession, args: Namespace) -> DataFrame:
 def stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the staging table with delivered CSV files, and reconcile each file."""
     files, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
+    if files.names().isEmpty():
+        raise FileNotFoundError(f"{args.source} holds no files; staging is left as it is")
     result = file_load.stage_files(files, staging, _load(args), args.max_rejects, _csv_format(args))
     report_staging(result.staged)
     return file_load.reconcile(files, result, _csv_format(args))
@@ -176,14 +182,20 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the links and the satellite without the rows that were stored again."""
-    specs = [spec for spec in model.LINKS_AND_SATELLITES if has_table(spark, args.vault, spec)]
-    removed = remove_repeats(Warehouse(spark, args.vault), _load(args), specs)
-    return removed.groupBy("table_name").sum("rows_kept", "rows_removed")
+    vault = Warehouse(spark, args.vault)
+    specs = [spec for spec in model.LINKS_AND_SATELLITES if vault.table(spec).exists()]
+    if not specs:
+        raise FileNotFoundError(f"{args.vault} holds no link or satellite")
+    removed = remove_repeats(vault, _load(args), specs)
+    counts = ("rows_kept", "rows_removed")
+    return removed.groupBy("table_name").sum(*counts).toDF("table_name", *counts)
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a table's old daily partitions into months and years."""
     table = Warehouse(spark, args.warehouse).table(STORED_TABLES[args.table])
+    if not table.exists():
+        raise FileNotFoundError(f"{args.warehouse} holds no table {args.table}")
     compact_by_age(table, _load(args))
     logger.info("folders that are no longer read: %s", table.unused_folders())
     return describe_buckets(table)
@@ -253,6 +265,8 @@ def _log_hubs_and_vault(spark: SparkSession, args: Namespace) -> tuple[DataFrame
 
 
 def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not Location(spark, args.manifest).exists():
+        raise FileNotFoundError(f"there is no manifest at {args.manifest}")
     reader = spark.read.schema(model.FILE_MANIFEST.ddl)
     if args.manifest.endswith(".json"):
         return reader.json(args.manifest, multiLine=True, mode="FAILFAST")

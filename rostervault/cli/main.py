@@ -48,7 +48,9 @@ def build_parser() -> ArgumentParser:
 
     command(commands.init, "data warehouse")
     command(commands.run, "manifest source staging vault", load, rejects, csv)
-    command(commands.fetch, "manifest source landing staging", load)
+    command(commands.fetch, "manifest source landing staging", load).add_argument(
+        "--require-all", action="store_true", help="fail in the end if a file is missing or empty"
+    )
     command(commands.transcode, "source output staging", load).add_argument(
         "--legacy-encoding", choices=(CP1251, LATIN1), help="of the files that are not UTF-8"
     )

@@ -32,13 +32,19 @@ class Timeline:
         rows: DataFrame,
         hot: Column | None,
         compute: Callable[[DataFrame, "Timeline"], DataFrame],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
     ) -> DataFrame:
-        """Apply ``compute`` to all rows, slicing the keys that ``hot`` selects (see `hot_keys`)."""
+        """Apply ``compute`` to all rows, slicing the keys that ``hot`` selects (see `hot_keys`).
+
+        First ``condense`` merges the rows that share a place in the order. For hot keys it runs
+        ahead of the shuffle; ordinary keys are shuffled once for both steps.
+        """
+        ordinary = rows if hot is None else rows.where(~hot)
+        whole = compute(condense(ordinary.repartition(*self.keys)), self)
         if hot is None:
-            return compute(rows, self)
-        hot_rows = rows.where(hot).withColumn("_slice", time_slot(self.time, SLICE_SECONDS))
-        sliced = compute(hot_rows, replace(self, sliced=True)).drop("_slice")
-        return compute(rows.where(~hot), self).unionByName(sliced)
+            return whole
+        slices = condense(rows.where(hot)).withColumn("_slice", time_slot(self.time, SLICE_SECONDS))
+        return whole.unionByName(compute(slices, replace(self, sliced=True)).drop("_slice"))
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the latest non-null value among the key's earlier rows."""

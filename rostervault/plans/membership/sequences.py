@@ -69,21 +69,23 @@ def daily_sizes(log: DataFrame) -> DataFrame:
 def messages_by_state(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     """Each group's distinct messages, counted by whether the author was a member at the time."""
     posted = dialogs.where(F.col("group_id").isNotNull())
-    sent_at = F.when(F.col("user_id").isNotNull(), F.col("message_ts"))
-    messages = posted.distinct().select(*PAIR, sent_at.alias("datetime"), "message_id")
+    placeable = F.col("user_id").isNotNull() & F.col("message_ts").isNotNull()
+    messages = posted.where(placeable).withColumnRenamed("message_ts", "datetime")
     events = log.where(is_dated_event()).select(*PAIR, "datetime", event_rank().alias("rank"))
-    # An instant's events take effect before its messages, so one row can stand for both.
-    instants = (
-        stack([events, messages.where(F.col("datetime").isNotNull())])
-        .groupBy(*PAIR, "datetime")
-        .agg(F.max("rank").alias("rank"), F.count("message_id").alias("messages"))
-    )
-    placed = Timeline(PAIR, "datetime").run(
-        instants,
-        hot_keys(stack([events.select(PAIR), posted.select(PAIR)]), PAIR),
-        lambda rows, timeline: timeline.carry_forward(rows, "last_rank", F.col("rank")),
-    )
-    unplaced = messages.where(F.col("datetime").isNull()).withColumn("messages", F.lit(1))
+    happenings = stack([events, messages])
+
+    def by_instant(rows: DataFrame) -> DataFrame:
+        # An instant's events take effect before its messages, so one row can stand for both.
+        return rows.groupBy(*PAIR, "datetime").agg(
+            F.max("rank").alias("rank"), F.count_distinct("message_id").alias("messages")
+        )
+
+    def with_last_rank(instants: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.carry_forward(instants, "last_rank", F.col("rank"))
+
+    hot = hot_keys(happenings, PAIR)
+    placed = Timeline(PAIR, "datetime").run(happenings, hot, with_last_rank, by_instant)
+    unplaced = posted.where(~placeable).distinct().select("group_id", F.lit(1).alias("messages"))
     last_rank, dated = F.col("last_rank"), F.col("datetime").isNotNull()
     return (
         stack([placed.where(F.col("messages") > 0), unplaced])
@@ -99,8 +101,8 @@ def messages_by_state(log: DataFrame, dialogs: DataFrame) -> DataFrame:
 
 def _in_order(log: DataFrame, compute: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
     dated = log.where(is_dated_event()).select(*PAIR, "event", "datetime")
-    events = dated.distinct().withColumn("rank", event_rank())
-    return Timeline(PAIR, "datetime", ["rank"]).run(events, hot_keys(dated, PAIR), compute)
+    events = dated.withColumn("rank", event_rank())
+    return Timeline(PAIR, "datetime", ["rank"]).run(events, hot_keys(events, PAIR), compute)
 
 
 def _effective(events: DataFrame, timeline: Timeline) -> DataFrame:

@@ -25,7 +25,7 @@ _LOAD_PREFIX = "backfill-"
 
 
 def backfill(log: DataFrame, hubs: Hubs, vault: Warehouse, max_steps: int | None = None) -> int:
-    """Replay the deliveries that the vault has not taken yet; return the number of steps left.
+    """Replay the quarters that the vault has not taken yet; return the number of steps left.
 
     A batch has two steps, first the link and then the satellite. Each is recorded as it is
     published, so after a crash, or a stop at ``max_steps``, the next call carries on from there.

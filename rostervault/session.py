@@ -13,13 +13,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A hot key is worth splitting even where that costs a further shuffle.
+SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A hot group is worth splitting even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_JOINS,
     # The JVM only interprets longer methods, which is slower than doing without fused stages.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording Python call sites takes several JVM calls for every column expression.

@@ -1,8 +1,10 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import re
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +14,14 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.uri}/{name}")

@@ -9,6 +9,8 @@ only once an empty marker file names it::
 
 This needs no atomic rename, so it also holds on object stores. A table has one writer at a time;
 a write that finds it was overtaken by another is refused.
+
+Plain Parquet at ``group_log.parquet`` counts as the first version of the table beside it.
 """
 
 from collections.abc import Sequence
@@ -35,6 +37,9 @@ class _Batch(NamedTuple):
     load_name: str
 
 
+_PLAIN_FILES = _Batch("0", _ADOPT, "")
+
+
 def open_table(spark: SparkSession, folder: str, spec: TableSpec) -> "Table":
     """The table of a declaration within a folder, whether or not it has been written yet."""
     kind = KeyedTable if spec.upserts else Table
@@ -42,21 +47,13 @@ def open_table(spark: SparkSession, folder: str, spec: TableSpec) -> "Table":
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a table of a data folder: plain ``<name>.parquet``, or a `Table` under ``<name>``."""
-    plain = Location(spark, f"{folder}/{spec.name}.parquet")
-    if plain.exists():
-        return spark.read.schema(spec.ddl).parquet(plain.uri).select(spec.columns)
+    """The rows of a table that a data folder must hold."""
     table = open_table(spark, folder, spec)
     if not table.exists():
         raise FileNotFoundError(f"{folder} holds no table {spec.name}")
     return table.read()
 
 
-def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
-    plain = Location(spark, f"{folder}/{spec.name}.parquet")
-    return plain.exists() or open_table(spark, folder, spec).exists()
-
-
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, folder, spec) for spec in specs]
 
@@ -69,16 +66,21 @@ class Table:
         self.spec = spec
         self.location = Location(spark, location)
         self._markers = self.location / "_published"
+        self._plain = Location(spark, f"{self.location.uri}.parquet")
+        self._unmarked = [_PLAIN_FILES] if self._plain.exists() else []
 
     def exists(self) -> bool:
-        return bool(self._batches())
+        return bool(self._unmarked or self._batches())
 
     def has(self, load: Load) -> bool:
         """Whether a load of this name has been published."""
         return any(batch.load_name == load.name for batch in self._batches())
 
     def read(self) -> DataFrame:
-        return self._scan(_current(self._batches())).select(self.spec.columns)
+        batches = _current(self._batches())
+        if batches == [_PLAIN_FILES]:
+            return self._read_plain()
+        return self._scan(batches).select(self.spec.columns)
 
     def read_partitioned(self) -> DataFrame:
         """The rows with their partition columns; a filter on those skips the other folders."""
@@ -183,7 +185,8 @@ class Table:
         (self._markers / f"{batch_id}.{mode}.{quote(load.name, safe='')}").create()
 
     def _batches(self) -> list[_Batch]:
-        return [_Batch(*map(unquote, name.split(".", 2))) for name in self._markers.names()]
+        marked = [_Batch(*map(unquote, name.split(".", 2))) for name in self._markers.names()]
+        return self._unmarked + marked
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         """Rows with their ``batch``. Appends share a layout, so one scan reads them all."""
@@ -199,14 +202,20 @@ class Table:
     def _read_base(self, batch: _Batch) -> DataFrame:
         if batch.mode == _REPLACE:
             return self._read_folders([self._folder(batch)])
+        if batch == _PLAIN_FILES:
+            return self._read_plain().withColumn("batch", F.lit(batch.id))
         origin = Location(self.spark, f"{self._folder(batch)}/_origin").read_text()
         return read_table(self.spark, origin, self.spec).withColumn("batch", F.lit(batch.id))
 
+    def _read_plain(self) -> DataFrame:
+        rows = self.spark.read.schema(self.spec.ddl).parquet(self._plain.uri)
+        return rows.select(self.spec.columns)
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.ddl}, batch string")
         if not folders:
             columns = [F.lit(None).cast(f.type).alias(f.name) for f in self.spec.fields]
             return self.spark.range(0).select(*columns, F.lit("").alias("batch")).limit(0)
+        reader = self.spark.read.schema(f"{self.spec.ddl}, batch string")
         # By default Spark lists partition folders with one task for each folder.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostervault.session import scoped_settings
+from rostervault.session import SPLIT_HOT_JOINS, scoped_settings
 from rostervault.sources.filesystem import FreshFolder, Location
 
 # A small write into many folders spends its time opening files, not on bytes. Merging its
@@ -45,7 +45,7 @@ def write_partitioned(
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, sort_by)
-    with scoped_settings(rows.sparkSession, _KEEP_CORES_BUSY if gather else {}):
+    with scoped_settings(rows.sparkSession, SPLIT_HOT_JOINS | (_KEEP_CORES_BUSY if gather else {})):
         rows.write.partitionBy(*partition_by).parquet(folder)
 
 

@@ -80,6 +80,8 @@ def test_failures_give_a_message_and_an_exit_code(tmp_path, caplog):
     source = write_folder(tmp_path / "csv", {"log.csv": b"not a log line\n"})
     assert run("bulk-load", source=source, staging=tmp_path / "staging", max_rejects=0) == 1
     assert run("report", vault=tmp_path / "nowhere") == 1
+    (tmp_path / "empty").mkdir()
+    assert run("stage", source=tmp_path / "empty", staging=tmp_path / "staging") == 1
     assert "the limit is 0" in caplog.text and "holds no table" in caplog.text
 
 

@@ -73,8 +73,8 @@ def test_top_inviters_are_cut_before_the_shuffle(plan_of):
     assert operators(plan_of(reports.top_inviters_per_group)).count("WindowGroupLimit") == 2
 
 
-def test_periods_reuse_one_partitioning(plan_of):
-    assert operators(plan_of(membership.membership_intervals)).count("Exchange") == 2
+def test_periods_take_one_shuffle(plan_of):
+    assert operators(plan_of(membership.membership_intervals)).count("Exchange") == 1
 
 
 def test_a_filter_on_the_reject_reason_does_not_repeat_the_parsing(plan_of):

@@ -22,7 +22,7 @@ from rostervault.plans.vault.repair import remove_repeats
 from rostervault.sources.files import read_log_files
 from rostervault.sources.tables import read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
-from tests.datasets import key_of, link_row
+from tests.datasets import key_of, link_row, worked_example, write_dataset
 from tests.support import Stopped, assert_matches_sql, bag
 
 EXAMPLE_LINKS = [link_row(1, 10), link_row(2, 10), link_row(3, 10), link_row(2, 20)]
@@ -42,6 +42,14 @@ def test_the_link_takes_known_joined_pairs_once(spark, example_data):
     assert bag(vault.read(ACTIVITY_LINK)) == bag((*row, at, "s3") for row in EXAMPLE_LINKS)
 
 
+def test_a_folder_of_plain_parquet_can_be_loaded_in_place(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, **worked_example(), l_user_group_activity=EXAMPLE_LINKS[:3])
+    log, hubs = read_table(spark, data_dir, GROUP_LOG), Hubs.read(spark, data_dir)
+    loads.load_link(log, hubs, Warehouse(spark, data_dir), Load())
+    link = read_table(spark, data_dir, ACTIVITY_LINK)
+    assert bag(link.drop("load_dt", "load_src")) == bag(EXAMPLE_LINKS)
+
+
 @pytest.mark.parametrize("idempotent, first, second", [(False, 7, 2), (True, 6, 0)])
 def test_only_the_plain_satellite_load_repeats_null_rows(
     spark, example_data, idempotent, first, second
