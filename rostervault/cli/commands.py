@@ -1,15 +1,12 @@
 """What each command does. A docstring is the command's help, and a returned frame is shown."""
 
-import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable
-from importlib import import_module
-from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostervault import model, plans
+from rostervault import model
+from rostervault.cli.registry import available_queries
 from rostervault.errors import BrokenConstraints
 from rostervault.lineage import Load
 from rostervault.operators.parsing import CsvFormat
@@ -20,6 +17,7 @@ from rostervault.plans.layout.definitions import LAYERS, recreate_in_catalog
 from rostervault.plans.layout.partitions import compact_by_age, describe_buckets
 from rostervault.plans.membership import state
 from rostervault.plans.quality import queries as quality
+from rostervault.plans.quality.audits import refuse_key_collisions
 from rostervault.plans.quality.profile import report_staging
 from rostervault.plans.reports.publishing import publish_reports
 from rostervault.plans.staging import bulk, file_load
@@ -38,8 +36,6 @@ from rostervault.streaming.runner import StreamRunner
 
 logger = logging.getLogger(__name__)
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 STORED_TABLES = {spec.name: spec for spec in (model.TRACED_GROUP_LOG, *model.VAULT_TABLES)}
 VAULT_STREAMS = {
     "link": stream_loads.keep_link_current,
@@ -56,18 +52,6 @@ LOG_AND_MESSAGE_STREAMS = {
 }
 
 
-def available_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module, by name."""
-    packages = [f"{plans.__name__}.{found.name}" for found in iter_modules(plans.__path__)]
-    modules = [import_module(f"{name}.queries") for name in (*packages, "rostervault.streaming")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def init(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from the tables of a data folder, without copying them."""
     for spec in (model.GROUP_LOG, model.DIALOGS, *model.VAULT_TABLES):
@@ -128,11 +112,13 @@ def load_hubs(spark: SparkSession, args: Namespace) -> None:
 
 def load_vault(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Append the staged log to the link and the satellite."""
-    arguments = (*_log_hubs_and_vault(spark, args), _load(args))
+    (log, hubs, vault), load = _log_hubs_and_vault(spark, args), _load(args)
+    if args.check_collisions:
+        refuse_key_collisions(log, hubs, vault.table(model.ACTIVITY_LINK).read())
     if not args.idempotent:
-        return loads.load_increment(*arguments)
-    loads.load_link(*arguments)
-    loads.load_history(*arguments, idempotent=True)
+        return loads.load_increment(log, hubs, vault, load)
+    loads.load_link(log, hubs, vault, load)
+    loads.load_history(log, hubs, vault, load, idempotent=True)
     return None
 
 
@@ -235,7 +221,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query on a data folder, and show its result or write it as Parquet."""
-    result = available_queries()[args.name](spark, args.data)
+    result = available_queries()[args.name](spark, args.data, **args.settings)
     if not args.output:
         return result
     result.write.parquet(args.output)

@@ -1,12 +1,13 @@
 """Runs the warehouse's jobs. Locations are local paths or Hadoop URIs."""
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from rostervault.cli import commands
+from rostervault.cli.registry import available_queries, parse_settings
 from rostervault.errors import LoadError
 from rostervault.functions.encoding import CP1251, LATIN1
 from rostervault.lineage import Load
@@ -60,9 +61,13 @@ def build_parser() -> ArgumentParser:
     command(commands.export, "staging output")
 
     command(commands.load_hubs, "staging vault", load)
-    command(commands.load_vault, "staging vault", load).add_argument(
+    load_vault = command(commands.load_vault, "staging vault", load)
+    load_vault.add_argument(
         "--idempotent", action="store_true", help="store each event once, even if it has nulls"
     )
+    load_vault.add_argument(
+        "--check-collisions", action="store_true", help="load nothing if a new pair's key is taken"
+    )
     command(commands.backfill, "staging vault").add_argument(
         "--max-steps", type=int, help="stop after so many appends; the next run carries on"
     )
@@ -89,18 +94,29 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--interval", help='such as "1 minute"; by default, stop once up to date')
     stream.add_argument("--files-per-batch", type=int)
 
-    query, names = command(commands.query, "data"), commands.available_queries()
-    query.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
+    query = command(commands.query, "data")
+    query.add_argument("name", choices=available_queries(), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", help="new folder for the result")
+    query.add_argument("--set", action="append", default=[], help="a setting, such as size=20")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     parser = build_parser()
     args = parser.parse_args(argv)
     needs_messages = args.run is commands.stream and args.job in commands.LOG_AND_MESSAGE_STREAMS
     if needs_messages and not args.messages:
         parser.error(f"the {args.job} stream needs --messages")
+    if args.run is commands.query:
+        try:
+            args.settings = parse_settings(available_queries()[args.name], args.set)
+        except ValueError as mistake:
+            parser.error(str(mistake))
+    return args
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rostervault").setLevel(logging.INFO)
     if "load_name" in args:

@@ -43,11 +43,17 @@ def approx_busiest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.busiest_groups(read_table(spark, data_dir, GROUP_LOG))
 
 
-def approx_similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_groups(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_similarity: float = MIN_SIMILARITY,
+    min_members: int = MIN_SIMILAR_MEMBERS,
+) -> DataFrame:
     """Find the pairs of groups that share at least half of their combined members."""
     link = read_table(spark, data_dir, ACTIVITY_LINK)
     members = link.select("hk_group_id", "hk_user_id").toDF("set_id", "item")
-    pairs = similar_sets(members, MIN_SIMILARITY, MIN_SIMILAR_MEMBERS)
+    pairs = similar_sets(members, min_similarity, min_members)
     return pairs.toDF("hk_group_a", "hk_group_b", "shared_users", "similarity")
 
 

@@ -52,6 +52,6 @@ def _store_clustered(
     spark = rows.sparkSession
     table = catalog.drop_table(spark, namespace, spec.name)
     folder = FreshFolder(Location(spark, f"{root}/{namespace}"), spec.name)
-    write_clustered(rows, table, folder.uri, LINK_KEY, spec.sort_by, segments)
+    write_clustered(rows, table, folder.uri, [LINK_KEY], spec.sort_by, segments)
     files = spark.read.schema(spec.ddl).parquet(folder.uri)
     return spark.table(table) if hot_keys(files, [LINK_KEY]) is None else files

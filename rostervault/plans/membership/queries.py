@@ -1,5 +1,8 @@
 """The membership analyses, run on a data folder."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rostervault.lineage import Load
@@ -36,9 +39,11 @@ def join_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(read_table(spark, data_dir, GROUP_LOG))
 
 
-def point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_table(
+    spark: SparkSession, data_dir: str, *, dates: Sequence[date] = state.SNAPSHOT_DATES
+) -> DataFrame:
     """Publish each link's latest event as of fixed dates, partitioned by date."""
-    snapshots = state.point_in_time(read_table(spark, data_dir, AUTH_HISTORY))
+    snapshots = state.point_in_time(read_table(spark, data_dir, AUTH_HISTORY), dates)
     warehouse, load = Warehouse.branch(spark), Load()
     return warehouse.publish("membership_snapshots", snapshots, load, partition_by="snapshot_date")
 

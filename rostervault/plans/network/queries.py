@@ -22,11 +22,17 @@ def inviter_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return invitations.influence(read_table(spark, data_dir, GROUP_LOG))
 
 
-def engaged_core(spark: SparkSession, data_dir: str) -> DataFrame:
+def engaged_core(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_groups: int = memberships.CORE_MIN_GROUPS,
+    min_users: int = memberships.CORE_MIN_USERS,
+) -> DataFrame:
     """Find the users in several well-filled groups, and the groups filled by such users."""
-    return memberships.core(read_table(spark, data_dir, ACTIVITY_LINK))
+    return memberships.core(read_table(spark, data_dir, ACTIVITY_LINK), min_groups, min_users)
 
 
-def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1.0) -> DataFrame:
     """Divide users and groups into communities by the memberships that they share."""
-    return memberships.communities(read_table(spark, data_dir, ACTIVITY_LINK))
+    return memberships.communities(read_table(spark, data_dir, ACTIVITY_LINK), resolution)

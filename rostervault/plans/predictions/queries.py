@@ -1,39 +1,53 @@
 """The models, trained and applied on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rostervault.model import DIALOGS, GROUP_LOG
 from rostervault.plans.predictions import outcomes, segments
 from rostervault.plans.predictions.abuse import rank_inviters
-from rostervault.plans.predictions.forecast import forecast_joins
-from rostervault.plans.predictions.recommendations import recommend
+from rostervault.plans.predictions.forecast import FORECAST_DAYS, FORECAST_START, forecast_joins
+from rostervault.plans.predictions.outcomes import Period
+from rostervault.plans.predictions.recommendations import LEARN_BEFORE, RECOMMENDATIONS, recommend
 from rostervault.sources.tables import read_table, read_tables
 
 
-def predict_member_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_member_writes(
+    spark: SparkSession, data_dir: str, *, start: date = Period.start, end: date = Period.end
+) -> DataFrame:
     """Predict at the moment of joining whether a new member will write within two weeks."""
-    return outcomes.predict_writing(*read_tables(spark, data_dir, GROUP_LOG, DIALOGS))
+    log, dialogs = read_tables(spark, data_dir, GROUP_LOG, DIALOGS)
+    return outcomes.predict_writing(log, dialogs, Period(start, end))
 
 
-def predict_early_leave(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_early_leave(
+    spark: SparkSession, data_dir: str, *, start: date = Period.start, end: date = Period.end
+) -> DataFrame:
     """Predict at the moment of joining whether a new member will leave within thirty days."""
-    return outcomes.predict_leaving(read_table(spark, data_dir, GROUP_LOG))
+    return outcomes.predict_leaving(read_table(spark, data_dir, GROUP_LOG), Period(start, end))
 
 
-def recommend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_groups(
+    spark: SparkSession, data_dir: str, *, before: date = LEARN_BEFORE, count: int = RECOMMENDATIONS
+) -> DataFrame:
     """Recommend five further groups to every user."""
-    return recommend(read_table(spark, data_dir, GROUP_LOG))
+    return recommend(read_table(spark, data_dir, GROUP_LOG), before, count)
 
 
-def segment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_groups(
+    spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS
+) -> DataFrame:
     """Cluster groups into five kinds by size, invitations, departures and writing."""
     traits = segments.group_traits(*read_tables(spark, data_dir, GROUP_LOG, DIALOGS))
-    return segments.segment(traits)
+    return segments.segment(traits, count)
 
 
-def forecast_group_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_group_joins(
+    spark: SparkSession, data_dir: str, *, start: date = FORECAST_START, days: int = FORECAST_DAYS
+) -> DataFrame:
     """Forecast each group's new members over the next four weeks."""
-    return forecast_joins(read_table(spark, data_dir, GROUP_LOG))
+    return forecast_joins(read_table(spark, data_dir, GROUP_LOG), start, days)
 
 
 def detect_invite_abuse(spark: SparkSession, data_dir: str) -> DataFrame:

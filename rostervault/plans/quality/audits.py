@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostervault.errors import BrokenConstraints
 from rostervault.functions.keys import hash_key
 from rostervault.functions.numbers import sum_if
 from rostervault.model import HISTORY_KEY, HUB_PAIR, LINK_KEY, LOG_COLUMNS, PAIR
@@ -35,6 +36,12 @@ def key_collisions(log: DataFrame, hubs: Hubs, link: DataFrame) -> DataFrame:
     )
 
 
+def refuse_key_collisions(log: DataFrame, hubs: Hubs, link: DataFrame) -> None:
+    """Raise `BrokenConstraints` if a link load would lose a new pair or mix it up with another."""
+    if affected := key_collisions(log, hubs, link).where(~F.col("is_stored")).count():
+        raise BrokenConstraints(f"{affected} new pairs have the link key of another pair")
+
+
 def wrong_hash_keys(rows: DataFrame, key: str, hashed: list[str]) -> DataFrame:
     """The stored keys that are not the hash of their columns, with the key they should be."""
     keys = rows.select(F.col(key).alias("stored_key"), hash_key(*hashed).alias("expected_key"))

@@ -115,15 +115,19 @@ def reconcile_log_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.log_against_history(log, Hubs.read(spark, data_dir), link, history)
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(
+    spark: SparkSession, data_dir: str, *, late_after_days: int = audits.LATE_AFTER_DAYS
+) -> DataFrame:
     """Measure how much of each delivery came late or again."""
-    return audits.late_arrivals(read_table(spark, data_dir, GROUP_LOG))
+    return audits.late_arrivals(read_table(spark, data_dir, GROUP_LOG), late_after_days)
 
 
-def audit_load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_load_calendar(
+    spark: SparkSession, data_dir: str, *, interval_days: int = audits.LOAD_INTERVAL_DAYS
+) -> DataFrame:
     """List the loads of staging, links and satellite by day, and flag the weeks without one."""
     loaded = stack(
         read_table(spark, data_dir, spec).select(F.lit(spec.name).alias("table_name"), "load_dt")
         for spec in (GROUP_LOG, *LINKS_AND_SATELLITES)
     )
-    return audits.load_calendar(loaded)
+    return audits.load_calendar(loaded, interval_days)

@@ -14,32 +14,39 @@ from rostervault.model import (
     USER_HUB,
 )
 from rostervault.plans.reports import conversion, engagement
-from rostervault.plans.reports.conversion import GroupActivity
+from rostervault.plans.reports.conversion import REPORT_SIZE, GroupActivity
 from rostervault.plans.reports.user_mart import user_activity
 from rostervault.sources.tables import read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
 
 
-def group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_conversion(spark: SparkSession, data_dir: str, *, size: int = REPORT_SIZE) -> DataFrame:
     """Give writers as a percentage of joiners for the ten oldest groups: the main report."""
-    return conversion.oldest_group_conversion(GroupActivity.read(spark, data_dir))
+    return conversion.oldest_group_conversion(GroupActivity.read(spark, data_dir), size)
 
 
-def group_conversion_add_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_conversion_add_only(
+    spark: SparkSession, data_dir: str, *, size: int = REPORT_SIZE
+) -> DataFrame:
     """Give the main report counting only users with a recorded add as joiners."""
     history = read_table(spark, data_dir, AUTH_HISTORY)
-    return conversion.oldest_group_conversion(GroupActivity.read(spark, data_dir), added_in=history)
+    return conversion.oldest_group_conversion(GroupActivity.read(spark, data_dir), size, history)
 
 
-def top_groups_by_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_groups_by_writers(
+    spark: SparkSession, data_dir: str, *, size: int = REPORT_SIZE
+) -> DataFrame:
     """Name the ten groups in which the most users wrote."""
     links = read_tables(spark, data_dir, MESSAGE_GROUPS, MESSAGE_AUTHORS)
-    return conversion.top_by_writers(conversion.group_writers(*links))
+    return conversion.top_by_writers(conversion.group_writers(*links), size)
 
 
-def members_of_oldest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def members_of_oldest_groups(
+    spark: SparkSession, data_dir: str, *, size: int = REPORT_SIZE
+) -> DataFrame:
     """Count the users who ever joined each of the ten oldest groups."""
-    return conversion.oldest_group_members(*read_tables(spark, data_dir, GROUP_HUB, ACTIVITY_LINK))
+    groups, link = read_tables(spark, data_dir, GROUP_HUB, ACTIVITY_LINK)
+    return conversion.oldest_group_members(groups, link, size)
 
 
 def conversion_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +69,11 @@ def time_to_first_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.first_message_waits(*read_tables(spark, data_dir, GROUP_LOG, DIALOGS))
 
 
-def top_inviters_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_inviters_per_group(
+    spark: SparkSession, data_dir: str, *, count: int = engagement.TOP_INVITERS
+) -> DataFrame:
     """Name the three users who brought the most people into each group."""
-    return engagement.top_inviters(*read_tables(spark, data_dir, GROUP_LOG, DIALOGS))
+    return engagement.top_inviters(*read_tables(spark, data_dir, GROUP_LOG, DIALOGS), count)
 
 
 def user_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ Instead one pass over the log finds the first batch that can store each row, and
 only appends its share.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ def backfill(log: DataFrame, hubs: Hubs, vault: Warehouse, max_steps: int | None
     """
     log = _with_batch(log)
     link, history = vault.table(ACTIVITY_LINK), vault.table(AUTH_HISTORY)
-    (quarters,) = log.agg(F.sort_array(F.collect_set(_BATCH))).first()
+    (quarters,) = log.agg(F.sort_array(F.collect_set(_BATCH)).cast("array<string>")).first()
     pending = [(q, table) for q in quarters for table in (link, history) if not table.has(_load(q))]
     steps = pending[:max_steps]
     if steps:
@@ -63,7 +61,7 @@ def _with_batch(log: DataFrame) -> DataFrame:
     return log.withColumn(_BATCH, F.trunc(F.to_date("load_dt"), "quarter"))
 
 
-def _load(quarter: date) -> Load:
+def _load(quarter: str) -> Load:
     return Load(f"{_LOAD_PREFIX}{quarter}")
 
 

@@ -58,16 +58,16 @@ def insert_partitioned(rows: DataFrame, table: str, partition_by: str, sort_by:
 
 
 def write_clustered(
-    rows: DataFrame, table: str, folder: str, key: str, sort_by: str, segments: int
+    rows: DataFrame, table: str, folder: str, keys: Sequence[str], sort_by: str, segments: int
 ) -> None:
-    """Create a catalog table bucketed by a key, with each file sorted.
+    """Create a catalog table bucketed by some keys, with each file sorted.
 
     Tables with equal keys and segment counts join and aggregate without a shuffle.
     """
     # This is the number that Spark gives the row's bucket, so each task writes few files.
-    segment = F.pmod(F.hash(key), F.lit(segments))
+    segment = F.pmod(F.hash(*keys), F.lit(segments))
     arranged = rows.withColumn("_segment", segment).hint("rebalance", "_segment").drop("_segment")
-    writer = arranged.write.format("parquet").bucketBy(segments, key).sortBy(sort_by)
+    writer = arranged.write.format("parquet").bucketBy(segments, *keys).sortBy(sort_by)
     with scoped_settings(rows.sparkSession, _KEEP_CORES_BUSY):
         writer.option("path", Location(rows.sparkSession, folder).qualified()).saveAsTable(table)
 

@@ -1,16 +1,17 @@
 import json
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from rostervault.cli.commands import available_queries
-from rostervault.cli.main import main
+from rostervault.cli.main import main, parse_arguments
+from rostervault.cli.registry import available_queries
 from rostervault.model import AUTH_HISTORY, GROUP_LOG, LOG_COLUMNS
 from rostervault.plans.membership.state import CURRENT_MEMBERSHIP
 from rostervault.sources.scratch import shared_folder
 from rostervault.sources.tables import read_table
-from tests.datasets import EXAMPLE_CSV, write_folder
+from tests.datasets import EXAMPLE_CSV, link_row, worked_example, write_dataset, write_folder
 from tests.support import bag
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -69,6 +70,25 @@ def test_a_check_fails_on_broken_keys(messy_data, caplog):
     assert "check_vault_references" in caplog.text
 
 
+def test_a_load_can_refuse_to_lose_a_pair_to_a_taken_key(tmp_path, caplog):
+    squatter = (link_row(1, 10)[0], *link_row(5, 30)[1:])
+    folder = write_dataset(tmp_path, **worked_example(), l_user_group_activity=[squatter])
+    assert run("load-vault", "--check-collisions", staging=folder, vault=folder) == 1
+    assert "1 new pairs" in caplog.text and not (tmp_path / "l_user_group_activity").exists()
+
+
+def test_query_settings_are_typed_and_checked(spark, example_data, tmp_path):
+    report = str(tmp_path / "report")
+    assert run("query", "group_conversion", data=example_data, output=report, set="size=2") == 0
+    assert spark.read.parquet(report).count() == 2
+    snapshots = ["query", "point_in_time_table", "--data=.", "--set"]
+    parsed = parse_arguments([*snapshots, "dates=2025-01-01,2025-07-01"])
+    assert parsed.settings == {"dates": (date(2025, 1, 1), date(2025, 7, 1))}
+    for mistake in ("dates=soon", "size=2"):
+        with pytest.raises(SystemExit):
+            parse_arguments([*snapshots, mistake])
+
+
 def test_export_and_bulk_load(spark, example_data, tmp_path):
     assert run("export", staging=example_data, output=tmp_path / "csv") == 0
     assert run("bulk-load", source=tmp_path / "csv" / "current", staging=tmp_path / "staging") == 0
