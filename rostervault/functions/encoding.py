@@ -40,12 +40,18 @@ def detect_encoding(data: Column, legacy_encoding: str | None = None) -> Column:
 
 def decode(data: Column, encoding: Column) -> Column:
     """The text of some bytes, in an encoding that may differ from row to row."""
-    latin1 = F.decode(data, "ISO-8859-1")
-    return (
-        F.when(encoding == UTF8, data.cast("string"))
-        .when(encoding == CP1251, F.translate(latin1, LATIN1_CHARACTERS, CP1251_CHARACTERS))
-        .otherwise(latin1)
-    )
+    return correct_letters(draft_text(data, encoding), encoding)
+
+
+def draft_text(data: Column, encoding: Column) -> Column:
+    """The quick half of `decode`: text that is right except that cp1251 reads as Latin-1."""
+    return F.when(encoding == UTF8, data.cast("string")).otherwise(F.decode(data, "ISO-8859-1"))
+
+
+def correct_letters(draft: Column, encoding: Column) -> Column:
+    """The slow half of `decode`, which may be applied to any part of a draft."""
+    cyrillic = F.translate(draft, LATIN1_CHARACTERS, CP1251_CHARACTERS)
+    return F.when(encoding == CP1251, cyrillic).otherwise(draft)
 
 
 def drop_byte_order_mark(text: Column) -> Column:

@@ -16,6 +16,9 @@ from rostervault.sources.scratch import store
 # with the inviter, left within thirty days, or did not write within two weeks.
 SIGNS = ("rushed", "stranger", "left", "silent")
 RUSH_INVITATIONS = 5
+# Honest inviters differ a little in their rates, too. Without this correlation among one
+# inviter's invitees, the slightest difference would make a very active account a suspect.
+_INVITEE_CORRELATION = 0.01
 # In standard deviations. Chance alone takes fewer than one inviter in ten thousand this far.
 SUSPECT_SCORE = 4.0
 
@@ -36,8 +39,9 @@ def rank_inviters(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     invitations = F.col("invitations")
     rates = {sign: F.sum(sign) / F.sum(invitations) for sign in SIGNS}
     inviters = store(inviters, "inviters", **rates)
+    spread = invitations * (1 + (invitations - 1) * _INVITEE_CORRELATION)
     deviations = [
-        (F.col(sign) - invitations * rate) / F.sqrt(invitations * rate * (1 - rate))
+        (F.col(sign) - invitations * rate) / F.sqrt(spread * rate * (1 - rate))
         for sign, rate in sorted(inviters.totals.items())
         if rate not in (None, 0, 1)
     ]

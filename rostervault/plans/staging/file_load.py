@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +41,13 @@ def data_lines(lines: DataFrame, csv: CsvFormat = REGULAR) -> DataFrame:
     return lines if csv.header == "none" else lines.where(F.col("line_no") > 1)
 
 
-def parse_files(files: DeliveredFiles, csv: CsvFormat = REGULAR) -> DataFrame:
+def parse_files(files: DeliveredFiles, csv: CsvFormat = REGULAR, spread: bool = True) -> DataFrame:
     """Every data line as a typed row. Rejected ones have a reason and their raw text."""
+    read_header, parse = None, parsing.parse_by_position
     if csv.header == "names":
-        lines = files.lines(lambda first_line: parsing.header_layout(first_line, LOG_FIELDS, csv))
-        parsed = parsing.parse_by_header(data_lines(lines, csv), LOG_FIELDS, csv)
-    else:
-        parsed = parsing.parse_by_position(data_lines(files.lines(), csv), LOG_FIELDS, csv)
+        read_header = partial(parsing.header_layout, fields=LOG_FIELDS, csv=csv)
+        parse = parsing.parse_by_header
+    parsed = parse(data_lines(files.lines(read_header, spread), csv), LOG_FIELDS, csv)
     raw_text = F.when(F.col(REASON).isNotNull(), F.col("line"))
     return parsed.select(*TRACED_COLUMNS, raw_text.alias("rejected_data"), REASON)
 
@@ -130,11 +131,12 @@ def reconcile(files: DeliveredFiles, result: FileLoad, csv: CsvFormat = REGULAR)
     """
     one = F.lit(1)
     counts = ["source_rows", "loaded_rows", "rejected_rows", "withheld_rows"]
+    source_lines = data_lines(files.lines(spread=False), csv)
     refused = result.tally.rows.where("refused")
     entries = stack(
         [
             files.names(),
-            data_lines(files.lines(), csv).select("object_key", one.alias("source_rows")),
+            source_lines.select("object_key", one.alias("source_rows")),
             result.staged.select("object_key", one.alias("loaded_rows")),
             result.rejects.select("object_key", one.alias("rejected_rows")),
             refused.select("object_key", "refused", F.col("accepted_rows").alias("withheld_rows")),

@@ -56,7 +56,7 @@ def reconcile_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show five rejected lines and their reasons."""
-    _, rejects = split_rejects(file_load.parse_files(read_log_files(spark, data_dir)))
+    _, rejects = split_rejects(file_load.parse_files(read_log_files(spark, data_dir), spread=False))
     return file_load.show_rejects(rejects)
 
 

@@ -31,11 +31,12 @@ class DeliveredFiles(ABC):
         """``object_key``, ``size``, ``encoding`` and ``head``, the first lines up to each LF."""
 
     @abstractmethod
-    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
+    def lines(self, read_header: HeaderReader | None = None, spread: bool = True) -> DataFrame:
         """``object_key``, ``line_no`` and ``line`` for every non-empty line, without LF or CRLF.
 
-        The lines of a large file are spread over many tasks. ``read_header`` is applied once to
-        each file's first line, and its value accompanies every line as ``header``.
+        ``read_header`` is applied once to each file's first line, and its value accompanies
+        every line as ``header``. Spreading a large file's lines over many tasks may take a
+        shuffle, which ``spread=False`` saves where lines are only counted or sampled.
         """
 
     @abstractmethod

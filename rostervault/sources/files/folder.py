@@ -77,7 +77,7 @@ class FolderFiles(DeliveredFiles):
             )
         )
 
-    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
+    def lines(self, read_header: HeaderReader | None = None, spread: bool = True) -> DataFrame:
         pin_file_splits(self.spark)
         splits = store(self._splits(self._scan()), "splits")
         fits = broadcast_size(splits.rows, splits.count, splits.text_bytes) <= SPLIT_INDEX_BYTES

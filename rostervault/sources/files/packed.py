@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions import encoding
 from rostervault.sources.files.base import DeliveredFiles, HeaderReader
 from rostervault.sources.files.writer import write_files
 
-# One task has to decode a file, but its lines are parsed in blocks of this many, by any task.
+# The task that reads a file only cuts it into blocks of this many lines. Any task can then finish
+# decoding a block, and split and parse it.
 LINES_PER_BLOCK = 2_000
 
 
@@ -32,33 +33,40 @@ class PackedFiles(DeliveredFiles):
     def describe(self, head_lines: int = 1) -> DataFrame:
         pieces = F.col("pieces")
         line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
+        head = F.slice(pieces, 1, F.least(line_count, F.lit(head_lines)))
         # Restricting the descriptions rather than the files keeps the bytes out of any shuffle.
         return self._restrict(
-            with_text(self.rows)
-            .withColumn("pieces", F.split("text", "\n", head_lines + 1))
+            _with_draft(self.rows)
+            .withColumn("pieces", F.split("draft", "\n", head_lines + 1))
             .select(
                 "object_key",
                 F.octet_length("content").cast("bigint").alias("size"),
                 "encoding",
-                F.slice(pieces, 1, F.least(line_count, F.lit(head_lines))).alias("head"),
+                F.transform(head, _corrected).alias("head"),
             )
         )
 
-    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
-        lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
-        files = with_text(self.contents()).select("object_key", lines.alias("lines"))
+    def lines(self, read_header: HeaderReader | None = None, spread: bool = True) -> DataFrame:
+        block = F.lit(rf"(?:[^\n]*\n?){{1,{LINES_PER_BLOCK}}}+")
+        blocks = F.regexp_extract_all("draft", block, 0).alias("blocks")
+        files = _with_draft(self.contents()).select("object_key", "encoding", blocks)
         if read_header:
-            files = files.withColumn("header", read_header(F.col("lines")[0]))
-        carried = files.drop("lines").columns
-        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-        blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+            first_line = F.split(F.col("blocks")[0], "\r?\n", 2)[0]
+            files = files.withColumn("first_line", _corrected(first_line))
+            files = files.withColumn("header", read_header(F.col("first_line"))).drop("first_line")
+        carried = files.drop("blocks").columns
+        text = F.replace(_corrected(F.col("block")), F.lit("\r\n"), F.lit("\n"))
+        lines = F.posexplode(F.split(text, "\n")).alias("place", "line")
         line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("place") + 1
+        # A plain posexplode would make Spark cut the blocks again, to test for an empty list.
+        numbered = files.select(*carried, F.posexplode_outer("blocks").alias("block_no", "block"))
+        if spread:
+            numbered = numbered.repartition("object_key", "block_no")
         return (
-            files.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
-            .repartition("object_key", "block_no")
-            .select(*carried, "block_no", F.posexplode("block").alias("place", "line"))
+            numbered.select(*carried, "block_no", lines)
             .where(F.col("line") != "")
             .select(*carried, line_no.alias("line_no"), "line")
+            .drop("encoding")
         )
 
     def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
@@ -72,9 +80,18 @@ class PackedFiles(DeliveredFiles):
 
 def with_text(files: DataFrame, legacy_encoding: str | None = None) -> DataFrame:
     """Add the ``encoding`` (see `detect_encoding`) and the decoded ``text`` of each ``content``."""
+    drafted = _with_draft(files, legacy_encoding)
+    return drafted.withColumn("text", _corrected(F.col("draft"))).drop("draft")
+
+
+def _with_draft(files: DataFrame, legacy_encoding: str | None = None) -> DataFrame:
     content = F.col("content")
     return (
         files.withColumn("encoding", encoding.detect_encoding(content, legacy_encoding))
-        .withColumn("text", encoding.decode(content, F.col("encoding")))
-        .withColumn("text", encoding.drop_byte_order_mark(F.col("text")))
+        .withColumn("draft", encoding.draft_text(content, F.col("encoding")))
+        .withColumn("draft", encoding.drop_byte_order_mark(F.col("draft")))
     )
+
+
+def _corrected(draft: Column) -> Column:
+    return encoding.correct_letters(draft, F.col("encoding"))

@@ -11,7 +11,9 @@ from rostervault.plans.reports import queries as reports
 from rostervault.plans.staging import queries as staging
 from rostervault.plans.vault import increments
 from rostervault.session import scoped_settings
+from rostervault.sources.files import FolderFiles, read_log_files
 from rostervault.sources.tables import read_tables
+from tests.datasets import EXAMPLE_CSV, write_folder
 from tests.support import physical_plan
 
 
@@ -78,4 +80,23 @@ def test_periods_take_one_shuffle(plan_of):
 
 
 def test_a_filter_on_the_reject_reason_does_not_repeat_the_parsing(plan_of):
-    assert plan_of(staging.sample_rejects).count("regexp_extract_all") == 1
+    plan = plan_of(staging.sample_rejects)
+    assert plan.count("regexp_extract_all(concat(line") == 1
+    assert plan.count("regexp_extract_all") == 2, "once for a file's blocks, once for the fields"
+
+
+def test_a_sample_of_rejects_can_stop_reading_early(plan_of):
+    assert "Exchange" not in operators(plan_of(staging.sample_rejects))
+
+
+def test_a_packed_file_is_only_cut_before_it_is_spread(plan_of):
+    plan = plan_of(lambda spark, data_dir: read_log_files(spark, data_dir).lines())
+    before, after = re.split(r"\(\d+\) Exchange", plan)
+    assert before.count("regexp_extract_all") == 1
+    assert "translate" not in before and "translate" in after
+
+
+def test_the_lines_of_a_folder_are_numbered_without_a_shuffle(plan_of, tmp_path):
+    folder = write_folder(tmp_path, {"log.csv": EXAMPLE_CSV.encode()})
+    plan = plan_of(lambda spark, _: FolderFiles(spark, folder).lines())
+    assert "Exchange" not in operators(plan)
