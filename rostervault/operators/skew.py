@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.keys import hash_bucket
+from rostervault.operators.frames import evaluated_once
+from rostervault.session import parallelism
 
 # Fewer rows than this never trouble a task, whatever their share.
 HOT_KEY_ROWS = 50_000
@@ -64,6 +66,15 @@ def salted_lookup(
     return salted_join(lookup, facts if pieces is None else facts.distinct(), keys, pieces, how)
 
 
+def splittable(per_key: DataFrame, key: str) -> DataFrame:
+    """Prepare an aggregate by a key for a join with rows in which that key may be hot.
+
+    Spark would reuse the aggregate's partitioning, and could then not split the join's hot keys.
+    Passing the key through a generator makes it plan the join with a shuffle of its own.
+    """
+    return per_key.withColumn(key, evaluated_once(F.col(key)))
+
+
 def broadcast_size(rows: DataFrame, row_count: int, text_bytes: int = 0) -> int:
     """The memory that so many flat rows need, given the bytes of all their strings."""
     return row_count * (_ROW_BYTES + _FIELD_BYTES * len(rows.columns)) + text_bytes
@@ -89,7 +100,7 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
     A row with very many copies is expanded in chunks, by many tasks. Their number is fixed, as
     Spark would judge the work by the few bytes shuffled and leave it all to one.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(rows.sparkSession)
     columns = rows.drop("copies").columns
     first, copies = F.col("_first"), F.col("copies")
     chunk = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostervault.functions.events import is_event
 from rostervault.model import ACTIVITY_LINK, ADD, AUTH_HISTORY, LINK_KEY, TableSpec
 from rostervault.operators.skew import hot_keys
-from rostervault.session import concurrently
+from rostervault.session import concurrently, parallelism
 from rostervault.sources import catalog
 from rostervault.sources.filesystem import FreshFolder, Location
 from rostervault.sources.writers import write_clustered
@@ -16,8 +16,7 @@ ROWS_PER_SEGMENT = 20_000_000
 
 def segments_for(rows: DataFrame) -> int:
     """Enough segments to occupy every core and to keep each at a size that one task can read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, rows.count() // ROWS_PER_SEGMENT + 1)
+    return max(parallelism(rows.sparkSession), rows.count() // ROWS_PER_SEGMENT + 1)
 
 
 def cluster_vault(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rostervault.functions.events import event_rank, is_dated_event, is_leave, latest_event
 from rostervault.lineage import Load
 from rostervault.model import HUB_PAIR, LEAVE, LINK_KEY, PAIR, Field, TableSpec
+from rostervault.operators.skew import splittable
 from rostervault.plans.vault.increments import Hubs
 from rostervault.sources.warehouse import Warehouse
 
@@ -65,7 +66,8 @@ def seed_current_membership(
 ) -> None:
     """Write the table of current membership from the vault's history."""
     by_key = _last_events(history, [LINK_KEY], "event_dt").toDF(LINK_KEY, "event", "event_dt")
-    traced = by_key.join(link.select(LINK_KEY, *HUB_PAIR).distinct(), LINK_KEY)
+    pairs = link.select(LINK_KEY, *HUB_PAIR).distinct()
+    traced = splittable(by_key, LINK_KEY).join(pairs, LINK_KEY)
     states = _last_events(traced, HUB_PAIR, "event_dt").withColumn("merge_action", F.lit("seeded"))
     warehouse.table(CURRENT_MEMBERSHIP).replace(states, load)
 

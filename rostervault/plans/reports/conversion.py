@@ -21,7 +21,7 @@ from rostervault.model import (
     MESSAGE_GROUPS,
 )
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import broadcast_if_small
+from rostervault.operators.skew import broadcast_if_small, splittable
 from rostervault.sources.tables import read_tables
 
 REPORT_SIZE = 10
@@ -95,7 +95,8 @@ def oldest_group_conversion(
     link = _within(activity.link, oldest, size)
     if added_in is not None:
         added = added_in.where(is_event(ADD)).select(LINK_KEY).distinct()
-        link = link.select(LINK_KEY, *HUB_PAIR).distinct().join(added, LINK_KEY, "left_semi")
+        pairs = link.select(LINK_KEY, *HUB_PAIR).distinct()
+        link = pairs.join(splittable(added, LINK_KEY), LINK_KEY, "left_semi")
     messages = _within(activity.message_groups, oldest, size)
     counts = _participation(replace(activity, link=link, message_groups=messages))
     report = _zero_filled(oldest, broadcast_if_small(counts.select(GROUP, MEMBERS, WRITERS), size))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rostervault.functions.events import is_event, is_leave
 from rostervault.model import ADD, CREATE, HUB_PAIR, LINK_KEY
 from rostervault.operators.frames import stack
+from rostervault.operators.skew import splittable
 from rostervault.plans.reports.conversion import group_writers
 
 
@@ -26,7 +27,7 @@ def user_activity(
     memberships = (
         link.select(LINK_KEY, *HUB_PAIR)
         .distinct()
-        .join(link_events, LINK_KEY, "left")
+        .join(splittable(link_events, LINK_KEY), LINK_KEY, "left")
         .groupBy(HUB_PAIR)
         .agg(
             one.alias("groups_joined"),

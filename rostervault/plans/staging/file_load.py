@@ -89,14 +89,24 @@ def stage_files(
     load: Load,
     max_rejects: int = MAX_REJECTS,
     csv: CsvFormat = REGULAR,
+) -> FileLoad:
+    """Quarantine the files' bad lines and replace the staging table with the good ones."""
+    return stage_parsed(parse_files(files, csv), warehouse, load, max_rejects)
+
+
+def stage_parsed(
+    parsed: DataFrame,
+    warehouse: Warehouse,
+    load: Load,
+    max_rejects: int = MAX_REJECTS,
     append: bool = False,
 ) -> FileLoad:
-    """Quarantine the files' bad lines and replace the staging table with the good ones.
+    """Write the result of `parse_files` to the reject table and, within the limit, to staging.
 
     The new rows are published only if the written files hold as many as were accepted; until
     then, and after any failure, the table is as it was. ``append`` adds to the table instead.
     """
-    with cached(parse_files(files, csv)) as parsed:
+    with cached(parsed) as parsed:
         counts = parsed.groupBy("object_key").agg(
             F.count_if(F.col(REASON).isNull()).alias("accepted_rows"),
             (F.count(REASON) > max_rejects).alias("refused"),

@@ -42,6 +42,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """A number of tasks that keeps all cores busy, even if most executors have yet to start."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def pin_file_splits(spark: SparkSession) -> None:
     """Make all scans of the same files cut them at the same places.
 
@@ -49,7 +62,7 @@ def pin_file_splits(spark: SparkSession) -> None:
     """
     key = "spark.sql.files.minPartitionNum"
     if spark.conf.get(key, None) is None:
-        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+        spark.conf.set(key, parallelism(spark))
 
 
 @contextmanager

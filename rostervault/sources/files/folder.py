@@ -17,7 +17,7 @@ from rostervault.functions import encoding
 from rostervault.model import LOG_FILES
 from rostervault.operators.frames import evaluated_once
 from rostervault.operators.skew import broadcast_size
-from rostervault.session import pin_file_splits
+from rostervault.session import parallelism, pin_file_splits
 from rostervault.sources.files.base import DeliveredFiles, HeaderReader
 from rostervault.sources.files.writer import write_files
 from rostervault.sources.filesystem import Location
@@ -105,7 +105,7 @@ class FolderFiles(DeliveredFiles):
 
     def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
         present = targets.join(self._listing(), "object_key", "left_semi")
-        spread = present.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        spread = present.repartition(parallelism(self.spark), "path")
         return write_files(spread, folder, copy_from=self.folder)
 
     def _listing(self) -> DataFrame:

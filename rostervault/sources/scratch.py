@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rostervault.operators.skew import fits_broadcast
+from rostervault.session import is_local
 from rostervault.sources.filesystem import FreshFolder, Location
 from rostervault.sources.writers import write_partitioned
 
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rostervault-"))
         folder = context.getCheckpointDir()

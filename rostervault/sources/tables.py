@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rostervault.errors import ConcurrentWrite, CountMismatch
 from rostervault.lineage import Load
 from rostervault.model import TableSpec
-from rostervault.session import scoped_settings
+from rostervault.session import parallelism, scoped_settings
 from rostervault.sources.filesystem import FreshFolder, Location
 from rostervault.sources.writers import write_partitioned
 
@@ -217,7 +217,7 @@ class Table:
             return self.spark.range(0).select(*columns, F.lit("").alias("batch")).limit(0)
         reader = self.spark.read.schema(f"{self.spec.ddl}, batch string")
         # By default Spark lists partition folders with one task for each folder.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
+        tasks = str(parallelism(self.spark))
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
         with scoped_settings(self.spark, listing):
             return reader.option("basePath", self.location.uri).parquet(*folders)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rostervault.lineage import Load
 from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, HISTORY_KEY, HUB_PAIR, LINK_KEY
 from rostervault.operators.increments import absent_from, distinct_absent_from
-from rostervault.plans.staging.file_load import MAX_REJECTS, stage_files
+from rostervault.plans.staging.file_load import MAX_REJECTS, parse_files, stage_parsed
 from rostervault.plans.vault.increments import Hubs, linked_events, log_events, staged_links
 from rostervault.plans.vault.loads import append_new_rows
 from rostervault.sources.files import PackedFiles
@@ -28,9 +28,9 @@ def stage_arriving_files(
     """Append each arriving file's good lines to staging and its bad lines to the rejects."""
 
     def write(batch: DataFrame, load: Load) -> None:
-        stage_files(PackedFiles(batch), staging, load, max_rejects, append=True).tally.discard()
+        stage_parsed(batch, staging, load, max_rejects, append=True).tally.discard()
 
-    return runner.start(files, write)
+    return runner.start(parse_files(PackedFiles(files)), write)
 
 
 def keep_link_current(log: DataFrame, vault: Warehouse, runner: StreamRunner) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rostervault.lineage import Load
-from rostervault.session import scoped_settings
+from rostervault.session import parallelism, scoped_settings
 
 BatchWriter = Callable[[DataFrame, Load], None]
 
@@ -47,6 +47,6 @@ class StreamRunner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
         with scoped_settings(spark, {**_STATE_SETTINGS, **partitions}):
             return writer.option("checkpointLocation", self.checkpoint).start()

@@ -17,7 +17,7 @@ from rostervault.operators.sessions import with_bursts
 from rostervault.operators.timeline import Timeline, first_at_or_after
 from rostervault.operators.totals import with_group_totals
 from rostervault.session import scoped_settings
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 START = datetime(2024, 1, 1)
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -43,6 +43,20 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, as_if_huge):
     assert bag(joined) == bag(facts)
 
 
+def test_spark_splits_a_hot_key_only_against_a_splittable_aggregate(spark, as_if_huge):
+    facts = spark.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    per_key = spark.range(90_000).selectExpr("id % 60000 AS key").groupBy("key").count()
+    eager_to_split = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    joins = [facts.join(side, "key") for side in (per_key, skew.splittable(per_key, "key"))]
+    with scoped_settings(spark, eager_to_split):
+        assert bag(joins[0]) == bag(joins[1])
+    assert ["skew=true" in physical_plan(joined) for joined in joins] == [False, True]
+
+
 @pytest.mark.parametrize("row_count", [None, 500])
 def test_group_totals(spark, row_count):
     rows = [(min(number % 5, 2), number) for number in range(500)]

@@ -1,10 +1,11 @@
 from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rostervault.operators import skew
-from rostervault.session import concurrently, scoped_settings
+from rostervault.session import concurrently, parallelism, scoped_settings
 from rostervault.sources.scratch import held, scratch_scope, shared_folder, store
 
 FREE_SETTING = "spark.sql.files.maxRecordsPerFile"
@@ -19,6 +20,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert not briefly.folder.exists()
 
 
+def test_a_starting_cluster_gets_neither_few_tasks_nor_a_local_folder():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2, getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": "4000"})
+    assert parallelism(cluster) == 4_000
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
     earlier = store(spark.range(5), "numbers")
     with scratch_scope():
