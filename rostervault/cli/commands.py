@@ -19,6 +19,7 @@ from rostervault.plans.membership import state
 from rostervault.plans.quality import queries as quality
 from rostervault.plans.quality.audits import refuse_key_collisions
 from rostervault.plans.quality.profile import report_staging
+from rostervault.plans.quality.scorecard import score_constraints
 from rostervault.plans.reports.publishing import publish_reports
 from rostervault.plans.staging import bulk, file_load
 from rostervault.plans.vault import backfill as backfilling
@@ -159,11 +160,15 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
-    """Check the vault's primary, foreign and hash keys, and fail if any is broken."""
-    checks = quality.check_link_primary_key, quality.check_vault_references, quality.check_hash_keys
-    counts = {query.__name__: query(spark, args.vault).count() for query in checks}
-    if violations := {name: count for name, count in counts.items() if count}:
-        raise BrokenConstraints(f"these queries list broken keys: {violations}")
+    """Check the vault's declared constraints and hash keys, and fail if any is broken."""
+    wrong_keys = quality.check_hash_keys(spark, args.vault).count()
+    tables = map(Warehouse(spark, args.vault).table, model.VAULT_TABLES)
+    scores = score_constraints({table.spec: table.read() for table in tables if table.exists()})
+    broken = scores.where(scores.violating_rows > 0).collect()
+    for constraint in broken:
+        logger.error("%s breaks %s (%s) in %d rows", *constraint)
+    if broken or wrong_keys:
+        raise BrokenConstraints(f"{len(broken)} constraints and {wrong_keys} hash keys are broken")
 
 
 def deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -14,7 +14,7 @@ class ConcurrentWrite(LoadError):
 
 
 class BrokenConstraints(LoadError):
-    """Rows that are stored, or about to be, break a declared key."""
+    """Rows that are stored, or about to be, break a declared constraint."""
 
 
 class TooManyRejects(LoadError):

@@ -15,10 +15,12 @@ from rostervault.model import (
     LOG_FIELDS,
     RAW_GROUP_LOG,
     USER_HUB,
+    VAULT_TABLES,
 )
 from rostervault.operators import constraints
 from rostervault.operators.frames import stack
 from rostervault.plans.quality import audits, profile
+from rostervault.plans.quality.scorecard import score_constraints
 from rostervault.plans.vault.increments import Hubs
 from rostervault.sources.tables import read_table, read_tables
 
@@ -92,6 +94,12 @@ def check_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def constraint_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of every declared constraint of staging and the vault."""
+    specs = (GROUP_LOG, *VAULT_TABLES)
+    return score_constraints({spec: read_table(spark, data_dir, spec) for spec in specs})
+
+
 def audit_link_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find link keys claimed by different pairs, which a load would lose or mix up."""
     log, link = read_tables(spark, data_dir, GROUP_LOG, ACTIVITY_LINK)

@@ -1,6 +1,6 @@
 """The results of the profiles, checks and audits in DuckDB SQL."""
 
-from rostervault.functions.sql import IS_JOIN, hash_key, present
+from rostervault.functions.sql import IS_JOIN, IS_KNOWN, hash_key, present
 
 LOG_PROFILE = """
 SELECT count(*) AS total_events, count(DISTINCT group_id) AS unique_groups,
@@ -169,3 +169,42 @@ FROM (SELECT *, (load_date - lag(load_date) OVER (PARTITION BY table_name
                  ORDER BY load_date NULLS FIRST))::INT AS days_since_previous
       FROM ({_LOAD_DAYS}))
 """
+
+
+def _scores(table: str, required: str, key: str = "", **parents: str) -> list[str]:
+    counts = {("not_null", name): f"count(*) - count({name})" for name in required.split(", ")}
+    counts["max_length", "load_src"] = "count(*) FILTER (length(load_src) > 20)"
+    if table in ("group_log", "s_auth_history"):
+        counts["max_length", "event"] = "count(*) FILTER (length(event) > 10)"
+        counts["allowed_values", "event"] = f"count(*) FILTER (NOT {IS_KNOWN})"
+    if key:
+        counts["primary_key", key] = f"count(*) - count(DISTINCT ({key}))"
+    for name, parent in parents.items():
+        known = f"SELECT {name} FROM {parent}"
+        counts["foreign_key", name] = f"count(*) FILTER ({name} NOT IN ({known}))"
+    return [
+        f"""SELECT '{table}' AS table_name, '{rule}' AS rule, '{columns}' AS column_names,
+                   {count} AS violating_rows FROM {table}"""
+        for (rule, columns), count in counts.items()
+    ]
+
+
+CONSTRAINT_SCORES = " UNION ALL ".join(
+    _scores("group_log", "group_id, user_id")
+    + _scores("h_users", "hk_user_id, user_id", "hk_user_id")
+    + _scores("h_groups", "hk_group_id, group_id", "hk_group_id")
+    + _scores("l_user_message", "hk_user_id, hk_message_id", "hk_user_id, hk_message_id")
+    + _scores("l_groups_dialogs", "hk_group_id, hk_message_id", "hk_group_id, hk_message_id")
+    + _scores(
+        "l_user_group_activity",
+        "hk_l_user_group_activity, hk_user_id, hk_group_id",
+        "hk_l_user_group_activity",
+        hk_user_id="h_users",
+        hk_group_id="h_groups",
+    )
+    + _scores(
+        "s_auth_history",
+        "hk_l_user_group_activity",
+        hk_l_user_group_activity="l_user_group_activity",
+    )
+)

@@ -1,5 +1,7 @@
 """Cleaning and staging an export of the log that is already split into text fields."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from rostervault.functions.values import parse_timestamp, scrub_timestamp
 from rostervault.lineage import Load
 from rostervault.model import EVENTS, GROUP_LOG, LOG_COLUMNS, LOG_FIELDS
 from rostervault.operators.parsing import REASON, REGULAR, CsvFormat, parse_fields, split_rejects
-from rostervault.plans.staging.file_load import MAX_REJECTS, quarantine
+from rostervault.plans.staging.file_load import MAX_REJECTS, quarantine, show_rejects
 from rostervault.sources.scratch import cached
 from rostervault.sources.warehouse import Warehouse
 from rostervault.sources.writers import BULK_CSV_DIALECT
 
+logger = logging.getLogger(__name__)
+
 
 def parse_keeping_rejects(raw: DataFrame, csv: CsvFormat = REGULAR) -> DataFrame:
     """Type the log's text fields; a rejected row also keeps them as a line in ``rejected_data``."""
@@ -32,8 +36,10 @@ def refresh_staging(
     """
     with cached(parsed) as parsed:
         total_rows, rejected_rows = parsed.agg(F.count("*"), F.count(REASON)).first()
-        quarantine(parsed, warehouse, load)
+        rejects = quarantine(parsed, warehouse, load)
         if max_rejects is not None and rejected_rows > max_rejects:
+            for line, reason in show_rejects(rejects).collect():
+                logger.error("rejected for %s: %r", reason, line)
             raise TooManyRejects(rejected_rows, max_rejects)
         accepted, _ = split_rejects(parsed)
         warehouse.table(GROUP_LOG).replace(load.stamp(accepted), load, total_rows - rejected_rows)

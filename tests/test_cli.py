@@ -67,7 +67,7 @@ def test_derived_tables_of_a_vault(spark, example_data, tmp_path):
 
 def test_a_check_fails_on_broken_keys(messy_data, caplog):
     assert run("check", vault=messy_data) == 1
-    assert "check_vault_references" in caplog.text
+    assert "l_user_group_activity breaks foreign_key (hk_user_id)" in caplog.text
 
 
 def test_a_load_can_refuse_to_lose_a_pair_to_a_taken_key(tmp_path, caplog):

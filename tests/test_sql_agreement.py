@@ -78,6 +78,7 @@ OTHERS = [
     case(quality.check_link_primary_key, quality_sql.REPEATED_LINK_KEYS),
     case(quality.check_vault_references, quality_sql.ORPHANS),
     case(quality.check_hash_keys, quality_sql.WRONG_HASH_KEYS),
+    case(quality.constraint_scorecard, quality_sql.CONSTRAINT_SCORES),
     case(quality.audit_link_key_collisions, quality_sql.LINK_KEY_COLLISIONS),
     case(quality.audit_history_repeats, quality_sql.HISTORY_REPEATS),
     case(quality.account_for_staged_rows, quality_sql.STAGED_ROW_OUTCOMES),
