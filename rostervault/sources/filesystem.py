@@ -55,11 +55,11 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a small new file. It is an error if the file exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
