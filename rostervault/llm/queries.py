@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostervault.llm import corpus
+from rostervault.llm import corpus, personal_data, secret_scan
 from rostervault.llm.corpus import read_corpus_table
 from rostervault.llm.decontamination import find_contamination
+from rostervault.llm.passages import remove_repeated_passages
 from rostervault.llm.pieces import encode_pieces
-from rostervault.llm.secret_scan import RULE_KINDS, find_secrets
+from rostervault.llm.rows import whole_text
 from rostervault.llm.simhash import near_duplicate_groups
 from rostervault.llm.spans import list_spans
 from rostervault.llm.token_files import read_token_files, write_token_files
@@ -29,6 +30,12 @@ def packed_token_index(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: what rules match, and what their contexts lead to."""
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir))
+    return _span_report(found, "personal_data", personal_data.RULE_KINDS, "identifier")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from how many of its items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
@@ -45,8 +52,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """The secrets in each document: those that rules match, and the random strings."""
     ranks = vocabulary_path(corpus.BYTE_LEVEL_RANKS, tokenizer_dir)
-    found = find_secrets(read_corpus_table(spark, data_dir), ranks)
-    return _span_report(found, "secrets", RULE_KINDS, "random")
+    found = secret_scan.find_secrets(read_corpus_table(spark, data_dir), ranks)
+    return _span_report(found, "secrets", secret_scan.RULE_KINDS, "random")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +75,20 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that it repeats from earlier ones, and where they were."""
+    docs = read_corpus_table(spark, data_dir).withColumn("length", F.length(whole_text()))
+    return remove_repeated_passages(docs.select("doc_id", "text", "length")).select(
+        "doc_id",
+        ((F.size("passages") > 0) | (F.col("times_copied") > 0)).alias("shares_passage"),
+        _count("passages").alias("n_passages"),
+        (F.col("length") - F.length(whole_text())).cast("long").alias("n_removed_chars"),
+        F.array_distinct(F.sort_array("passages.source_id")).alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
 def sentencepiece_ids(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Each document's piece ids, whether the original library agrees, and whether they decode."""
     model = vocabulary_path(corpus.PIECE_MODEL, tokenizer_dir)
