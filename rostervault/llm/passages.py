@@ -16,7 +16,7 @@ from itertools import islice
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -55,7 +55,8 @@ def repeated_passages(
     The other columns are ``start``, ``end``, ``source_start``, ``source_end``, ``n_words`` and
     ``identity``, the share of matches among matches and edits. An exact repeat of ``min_words``
     always shares a long seed, and is aligned with the first document that has that seed. Edited
-    passages are found if a few short seeds are intact.
+    passages are found if a few short seeds are intact. A passage within another is not listed,
+    and of equal ones only that from the earliest source.
 
     Null, empty and short texts have no passages. Repeated rows are one document. A null id, or an
     id with several texts, names no document and takes no part. Other columns are ignored.
@@ -66,7 +67,11 @@ def repeated_passages(
     chains = _chains(texts, min_words, seed_words).rows
     align = per_row(partial(_align, min_words=min_words, min_identity=min_identity), _PASSAGES)
     excerpts = _with_excerpts(chains, texts, margin=min_words)
-    return excerpts.select("doc_id", "source_id", F.inline(align("chain", "own", "source")))
+    aligned = excerpts.select("doc_id", "source_id", F.inline(align("chain", "own", "source")))
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *aligned.columns)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.col("end") > F.coalesce(reached, F.lit(0))
+    return aligned.withColumn("is_new", is_new).where("is_new").drop("is_new")
 
 
 def remove_repeated_passages(
