@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rostervault.llm.rows import row_key, unused_name, whole_text, with_lookup
+from rostervault.llm.rows import row_key, unused_name, whole_text, with_lookup, without
 from rostervault.llm.workers import per_row, prepare_workers
 from rostervault.operators.frames import stack
 from rostervault.operators.graphs import connected_components
@@ -162,7 +162,7 @@ def _fingerprint(text: bytes | None, width: int) -> int:
 def _masks(fingerprint_count: int, max_distance: int) -> list[int]:
     """Signed masks, on one of which any close pair agrees, wide enough to keep buckets small."""
     blocks = max_distance + 1
-    while fingerprint_count > _CHANCE_BUCKET_SIZE << (_BITS * (blocks - max_distance) // blocks):
+    while fingerprint_count > _CHANCE_BUCKET_SIZE * 2 ** (_BITS * (1 - max_distance / blocks)):
         blocks += 1
     bit_values = [1 << bit for bit in range(_BITS - 1)] + [-(1 << _BITS - 1)]
     block_masks = [sum(bit_values[block::blocks]) for block in range(blocks)]
