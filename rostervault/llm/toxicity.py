@@ -21,7 +21,7 @@ from rostervault.llm.abuse_grammar import (
 from rostervault.llm.rows import whole_text, with_fields
 from rostervault.llm.spans import bind
 from rostervault.llm.workers import per_row
-from rostervault.sources.scratch import held
+from rostervault.sources.scratch import held, store
 
 MAX_EXAMPLES = 100_000
 
@@ -119,26 +119,27 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
         return (texts >= _MIN_TEXTS) & (texts >= _MIN_PRECISION * (texts + clean))
 
     weighed = counts.withColumn("weight", toxic / (toxic + clean + 1))
-    with held(weighed.where(convincing(toxic) | common), "terms") as terms:
-        is_refuted = common & (clean > toxic + _MIN_TEXTS)
-        refuted = {row.term for row in terms.rows.where(is_refuted).collect()}
-        leader = F.max(F.struct(common, "weight", "term"))["term"].alias("leader")
-        texts = (
-            examples.where(toxic)
-            .select(F.xxhash64("text").alias("digest"), _terms())
-            .join(terms.lookup().where(~is_refuted), "term")
-            .groupBy("digest")
-            .agg(leader, F.collect_set("term").alias("terms"))
-        )
-        led = F.count_if(F.col("term") == F.col("leader")).alias("led")
-        credited = (
-            texts.select("leader", F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg(led, F.count_distinct("leader").alias("leaders"))
-            .join(terms.lookup(), "term")
-            .where(convincing(F.col("led")) | (F.col("leaders") >= _MIN_LEADERS + clean))
-        )
-        learned = dict(credited.select("term", "weight").collect())
+    terms = store(weighed.where(convincing(toxic) | common), "terms")
+    is_refuted = common & (clean > toxic + _MIN_TEXTS)
+    refuted = {row.term for row in terms.rows.where(is_refuted).collect()}
+    leader = F.max(F.struct(common, "weight", "term"))["term"].alias("leader")
+    texts = (
+        examples.where(toxic)
+        .select(F.xxhash64("text").alias("digest"), "text")
+        .select("digest", _terms())
+        .join(terms.lookup().where(~is_refuted), "term")
+        .groupBy("digest")
+        .agg(leader, F.collect_set("term").alias("terms"))
+    )
+    led = F.count_if(F.col("term") == F.col("leader")).alias("led")
+    credited = (
+        texts.select("leader", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(led, F.count_distinct("leader").alias("leaders"))
+        .join(terms.lookup(), "term")
+        .where(convincing(F.col("led")) | (F.col("leaders") >= _MIN_LEADERS + clean))
+    )
+    learned = dict(credited.select("term", "weight").collect())
     return learned | dict.fromkeys(sorted(set(COMMON_INSULTS) - refuted), 1.0)
 
 
