@@ -1,42 +1,25 @@
 """Running Python functions on the executors, over Arrow batches of bounded size."""
 
-import io
 from collections.abc import Callable
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import rostervault
-from rostervault.sources.filesystem import FreshFolder
-from rostervault.sources.scratch import shared_folder
+from rostervault.sources.shipping import ship_library
 
 # Work on a batch takes some tens of times its size, so Spark's default is too much for texts.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-_supply_lock = Lock()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and bound their batches unless the session has."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    with _supply_lock:
-        if spark.sparkContext not in _supplied:
-            folder = FreshFolder(shared_folder(spark), "library")
-            archive = folder / f"{folder.name}.zip"
-            archive.create(_zipped_library())
-            spark.sparkContext.addPyFile(archive.qualified())
-            _supplied.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def per_batch(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -58,11 +41,3 @@ def per_row(function: Callable[..., object], result_type: str) -> Callable[...,
         return pa.array(list(results), arrow_type)
 
     return per_batch(apply, result_type)
-
-
-def _zipped_library() -> bytes:
-    package, content = Path(rostervault.__file__).parent, io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
