@@ -74,7 +74,8 @@ class ShardWriter:
         return len(doc_ids), id_count
 
     def _write_block(self) -> None:
-        block, self._waiting = pack(self._waiting[:BLOCK_IDS], self._bits), self._waiting[BLOCK_IDS:]
+        block = pack(self._waiting[:BLOCK_IDS], self._bits)
+        self._waiting = self._waiting[BLOCK_IDS:]
         self._stream.write(block)
         self._offsets.append(self._offsets[-1] + len(block))
 

@@ -131,8 +131,8 @@ def align_chain(
 
 def _merged_runs(seeds: Iterable[tuple[int, int, int]]) -> Iterator[Match]:
     """Overlapping seeds on one diagonal as a single match."""
-    run = None
-    for shift, place, width in sorted((theirs - ours, ours, width) for ours, theirs, width in seeds):
+    by_diagonal, run = sorted((theirs - ours, ours, width) for ours, theirs, width in seeds), None
+    for shift, place, width in by_diagonal:
         if run and shift == run.source_place - run.place and place <= run.place + run.width:
             run = Match(run.place, run.source_place, max(run.width, place + width - run.place))
             continue
@@ -148,7 +148,9 @@ def _bridged(first: Alignment, second: Alignment, min_words: int, least: float)
     if min(first.end - first.start, second.end - second.start) >= min_words or min(gaps) < 0:
         return None
     matches, edits = first.matches + second.matches, first.edits + second.edits + max(gaps)
-    joined = first._replace(end=second.end, source_end=second.source_end, matches=matches, edits=edits)
+    joined = first._replace(
+        end=second.end, source_end=second.source_end, matches=matches, edits=edits
+    )
     return joined if second.matches and joined.identity >= least else None
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rostervault.llm.prefix_hashes import PrefixHashes
 from rostervault.llm.workers import per_batch, per_row
 
-_LIKENESS = "struct<fingerprint: string, common_prefix: long, common_suffix: long, likeness: double>"
+_LIKENESS = "fingerprint: string, common_prefix: long, common_suffix: long, likeness: double"
 
 
 def fingerprint(text: Column) -> Column:
@@ -29,7 +29,7 @@ def compare_texts(text: Column, **others: Column) -> Column:
     A comparison has the other text's ``fingerprint``, the ``common_prefix``, the ``common_suffix``
     of what remains, and the ``likeness``: their share of the longer text, 1 if both are empty.
     """
-    fields = ["fingerprint: string", *(f"`{name}`: {_LIKENESS}" for name in others)]
+    fields = ["fingerprint: string", *(f"`{name}`: struct<{_LIKENESS}>" for name in others)]
     return per_row(_compare, f"struct<{', '.join(fields)}>")(text, *others.values())
 
 
@@ -44,12 +44,15 @@ def spans_equal(
     """Whether two prefix arrays have equal spans. A span outside its text, or null, equals none."""
 
     def compare(*columns: pa.Array) -> pa.Array:
-        return pa.array([a.span_equals(i, b, j, n) for a, b, i, j, n in _rows(*columns)], pa.bool_())
+        answers = [a.span_equals(i, b, j, n) for a, b, i, j, n in _rows(*columns)]
+        return pa.array(answers, pa.bool_())
 
     return per_batch(compare, "boolean")(left, right, *_places(left_start, right_start, length))
 
 
-def common_extension(left: Column, left_start: Column, right: Column, right_start: Column) -> Column:
+def common_extension(
+    left: Column, left_start: Column, right: Column, right_start: Column
+) -> Column:
     """The longest equal span from two places in two prefix arrays; 0 if one is outside or null."""
 
     def search(*columns: pa.Array) -> pa.Array:

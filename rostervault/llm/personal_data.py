@@ -34,7 +34,8 @@ _RULES = {
 }
 # What could be an identifier: groups of letters and digits with separators, or a user handle.
 _GROUP = "[A-Za-z]{0,12}+[0-9][A-Za-z0-9]*+"
-_CANDIDATE = rf"(?<![A-Za-z0-9])(?:(?:[A-Z]{{1,4}}-|\()?{_GROUP}(?:\)?[ ._/-]{_GROUP})*+|@\w{{3,}}+)"
+_CODE = rf"(?:[A-Z]{{1,4}}-|\()?{_GROUP}(?:\)?[ ._/-]{_GROUP})*+"
+_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_CODE}|@\w{{3,}}+)"
 _MIN_DIGITS = 5
 
 _CONTEXT_CHARS = 48
@@ -81,7 +82,7 @@ def discover_values(edges: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
     # Even if all its other values become known, a smaller pattern cannot be trusted with a new one.
     promising = (F.col("size") - 1) >= min_confidence * (F.col("size") + 1)
     patterns = store(graph.rows.groupBy("pattern").agg(*sizes).where(promising), "pattern-sizes")
-    unknown = store(graph.rows.where(~F.col("seed")).join(patterns.lookup(), "pattern"), "open-edges")
+    unknown = store(graph.rows.where(~F.col("seed")).join(patterns.lookup(), "pattern"), "unknown")
     graph.discard()
 
     # Decimals add up alike in any order, so a repeated task decides alike.
@@ -105,7 +106,9 @@ def discover_values(edges: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
 def _spans_by_row(docs: DataFrame, min_confidence: float) -> Stored:
     mentions = store(_mentions(docs), "mentions").rows
     is_seed = F.col("kind") != "identifier"
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "value", is_seed.alias("is_seed"))
+    edges = mentions.select(
+        F.explode("patterns").alias("pattern"), "value", is_seed.alias("is_seed")
+    )
     discovered = discover_values(edges, min_confidence).lookup()
     found = stack(
         [mentions.where(is_seed), mentions.where(~is_seed).join(discovered, "value", "left_semi")]

@@ -62,7 +62,9 @@ class PieceCodec:
         strips = model.dummy_prefix or model.squeeze_spaces
         self._surfaces = pa.array([*map(model.surface, model.pieces), model.unknown_surface])
         self._silent = {n for n, piece in enumerate(model.pieces) if piece.kind == Kind.CONTROL}
-        self._prefixed = {n for n, p in enumerate(model.pieces) if strips and p.text[0] == METASPACE}
+        self._prefixed = {
+            n for n, p in enumerate(model.pieces) if strips and p.text[0] == METASPACE
+        }
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         originals = texts.to_pylist()

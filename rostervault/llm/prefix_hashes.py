@@ -56,10 +56,13 @@ class PrefixHashes:
         return bisect_left(lengths, True, key=self._differs(start, other, other_start))
 
     def _room(self, start: int, other: "PrefixHashes", other_start: int, step: int) -> int:
-        behind, ahead = min(start, other_start), min(self.length - start, other.length - other_start)
+        behind = min(start, other_start)
+        ahead = min(self.length - start, other.length - other_start)
         return -1 if min(behind, ahead) < 0 else ahead if step > 0 else behind
 
-    def _differs(self, start: int, other: "PrefixHashes", other_start: int) -> Callable[[int], bool]:
+    def _differs(self, start: int, other: "PrefixHashes", other_start: int) -> Callable[
+        [int], bool
+    ]:
         ours, theirs = self.prefixes.item, other.prefixes.item
         shift = pow(BASE, other_start - start, PRIME)
 

@@ -36,7 +36,7 @@ _FORMS = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]
 
 # Public values that look random: MD5 and SHA digests, UUIDs, ULIDs, integrity values, content ids.
 _KNOWN_FORM = re.compile(
-    r"""(?i: (?:0x)? (?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})
+    r"""(?i: (?:0x)? (?=[0-9a-f]+$) (?:.{32}|.{40}|.{56}|.{64}|.{96}|.{128})
            | (?:.*[/_-])? [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} (?:[/_-].*)?
            | (?:md5|sha1|sha256|sha384|sha512) -.+ )
         | [0-7][0-9A-HJKMNP-TV-Z]{25}

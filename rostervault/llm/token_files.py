@@ -150,7 +150,7 @@ def _read_ranges(starts: pa.Array, stops: pa.Array, uri: str, shards: pa.Table)
     parts = [[np.empty(0, "<u4")] for _ in starts]
     for shard, rows in sorted(rows_by_shard.items()):
         with files.open_input_file(f"{root}/{shards['file'][shard]}") as file:
-            reader = ShardReader(file)
+            reader, base = ShardReader(file), bases[shard]
             for row in rows:
-                parts[row].append(reader.read(starts[row] - bases[shard], stops[row] - bases[shard]))
+                parts[row].append(reader.read(starts[row] - base, stops[row] - base))
     return pa.array([np.concatenate(ids).view("<i4") for ids in parts], pa.list_(pa.int32()))

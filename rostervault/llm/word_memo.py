@@ -48,7 +48,9 @@ class WordMemo:
         is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        words = pa.StringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
+        )
         return words, np.searchsorted(cuts, bounds)
 
     def _places(self, words: pa.Array) -> np.ndarray:

@@ -36,7 +36,8 @@ def brute_force(docs, items):
             if own[first : first + width] in owners:
                 hit.update(range(first, first + width))
                 ids.update(owners[own[first : first + width]] - {None})
-        yield doc_id, len(own), len(hit), len(ids), digest(",".join(sorted(map(str, ids)))), bool(hit)
+        names = ",".join(sorted(map(str, ids)))
+        yield doc_id, len(own), len(hit), len(ids), digest(names), bool(hit)
 
 
 def test_the_report_matches_brute_force_on_stored_documents(spark, medium_data):

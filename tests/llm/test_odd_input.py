@@ -63,7 +63,10 @@ OPERATORS = {
     ),
     "drop_toxic": (partial(toxicity.drop_toxic, model=toxicity.ToxicityModel()), set()),
     "remove_repeated_passages": (remove_repeated_passages, {"passages", "times_copied"}),
-    "encode_pieces": (with_file(encode_pieces, corpus.PIECE_MODEL), {"ids", "parity", "round_trip"}),
+    "encode_pieces": (
+        with_file(encode_pieces, corpus.PIECE_MODEL),
+        {"ids", "parity", "round_trip"},
+    ),
 }
 
 

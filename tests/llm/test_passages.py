@@ -31,13 +31,15 @@ def edited(words, seed, every):
 @pytest.mark.parametrize("seed", range(20))
 def test_the_fenwick_tree_finds_the_scores_of_the_quadratic_recurrence(seed):
     chance = random.Random(seed)
-    matches = sorted(Match(*chance.choices(range(400), k=2), chance.randint(1, 30)) for _ in range(60))
+    matches = sorted(
+        Match(*chance.choices(range(400), k=2), chance.randint(1, 30)) for _ in range(60)
+    )
     expected = []
     for match in matches:
         options = [0.0]
         for before, score in zip(matches, expected):
             reach = max(before.width - chaining._OVERLAP, 1)
-            gaps = match.place - before.place - reach, match.source_place - before.source_place - reach
+            gaps = [match[side] - before[side] - reach for side in (0, 1)]
             if min(gaps) >= 0:
                 options.append(score - chaining._GAP_COST * sum(gaps))
         expected.append(match.width + max(options))
@@ -47,7 +49,8 @@ def test_the_fenwick_tree_finds_the_scores_of_the_quadratic_recurrence(seed):
 def test_chains_keep_order_and_drop_chance_hits():
     seeds = [(n, 500 + n, 5) for n in (0, 10, 20, 30)] + [(n, n - 90, 5) for n in (100, 115, 130)]
     chains = collinear_chains([*seeds, (15, 3, 5), (900, 77, 5)], min_span=25)
-    assert [[match.place for match in chain] for chain in chains] == [[0, 10, 20, 30], [100, 115, 130]]
+    places = [[match.place for match in chain] for chain in chains]
+    assert places == [[0, 10, 20, 30], [100, 115, 130]]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -89,7 +92,9 @@ def test_only_the_first_occurrence_survives(spark):
     rows += [(4, "la " * 700), (5, passage), (5, passage), (6, passage), (6, "?"), (None, passage)]
     result = remove_repeated_passages(frame(spark, rows, DOCUMENTS)).collect()
     expected = [rows[0], (2, "c d e"), rows[2], (4, ""), (5, ""), (5, ""), *rows[-3:]]
-    assert bag((r.doc_id, r.text.split()) for r in result) == bag((i, t.split()) for i, t in expected)
+    assert bag((r.doc_id, r.text.split()) for r in result) == bag(
+        (i, t.split()) for i, t in expected
+    )
     assert {row.times_copied for row in result if row.doc_id == 1} == {3}
 
 

@@ -31,7 +31,10 @@ def passes_luhn(numbers):
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: all(int(part) <= 255 for part in v.split("."))),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+",
+        lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(digits(v)),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
 }
 
@@ -46,7 +49,18 @@ def rule_spans(text):
 
 
 def test_the_rules_match_plain_regular_expressions(spark, medium_data, tmp_path):
-    parts = [*"@.-+ _(😀\n", "a", "b.c", "1", "00", "255", "256", "1.2.", "4111 1111 1111 1111", "+1 5"]
+    parts = [
+        *"@.-+ _(😀\n",
+        "a",
+        "b.c",
+        "1",
+        "00",
+        "255",
+        "256",
+        "1.2.",
+        "4111 1111 1111 1111",
+        "+1 5",
+    ]
     texts = [
         *stored_texts(medium_data).values(),
         *ODD_TEXTS,

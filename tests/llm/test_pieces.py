@@ -28,7 +28,7 @@ def made_up_model(model_type, byte_fallback):
     spellings = "▁ a b e t h < > 0 x ▁a ▁t ▁th ▁the he th the ab be bet ▁b é ée".split()
     pieces += [(text, Kind.NORMAL) for text in spellings] + [("ing", Kind.USER_DEFINED)]
     encoded = (
-        field(1, text.encode()) + b"\x15" + struct.pack("<f", -1 - 9 * chance.random()) + bytes([24, kind])
+        field(1, text.encode()) + struct.pack("<BfBB", 21, -1 - 9 * chance.random(), 24, kind)
         for text, kind in pieces
     )
     trainer = bytes([24, model_type, 0x98, 2, byte_fallback])
@@ -64,7 +64,9 @@ def test_a_difference_from_the_original_library_is_flagged(monkeypatch):
     assert parity.to_pylist() == [True, False, True, True]
 
 
-@pytest.mark.parametrize("content", [b"", b"not a model", made_up_model(1, 0)[:-3], made_up_model(3, 0)])
+@pytest.mark.parametrize(
+    "content", [b"", b"not a model", made_up_model(1, 0)[:-3], made_up_model(3, 0)]
+)
 def test_files_that_cannot_be_rebuilt_are_refused(content):
     with pytest.raises(ValueError, match="model"):
         PieceModel.parse(content)

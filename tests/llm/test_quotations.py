@@ -17,7 +17,10 @@ def test_a_thread_is_rebuilt_in_reply_order_without_its_quotes(spark):
         ("ann", "How do I sort a list? It has numbers in it."),
         ("bob", "On Monday, Ann wrote:\r\n\r\n> HOW do I\r\n> sort a list?\r\n\r\nUse sorted.\r\n"),
         ("cy", "> It has numbers in it.\nWhich kind?\n> How do I sort a list?\n    In place?"),
-        ("ann", "Thanks!\n\nBob wrote:\n> > How do I sort a list? It has numbers in it.\n> Use sorted"),
+        (
+            "ann",
+            "Thanks!\n\nBob wrote:\n> > How do I sort a list? It has numbers in it.\n> Use sorted",
+        ),
         ("dee", ">> Use sorted.\n> A reply that was lost.\nAgreed, 2 > 1."),
         (None, "> Nobody said this.\nA new topic, as I wrote:"),
     ]
@@ -43,14 +46,16 @@ def test_a_large_branching_thread_matches_a_depth_first_walk(spark, monkeypatch)
     chance = random.Random(0)
     parents = {turn: chance.choice([0, turn - 1, chance.randrange(turn)]) for turn in range(1, 250)}
     rows = [(1, 0, "user", prose(0, 8))]
-    rows += [(1, turn, "user", f"> {prose(up, 8)}\n{prose(turn, 8)}") for turn, up in parents.items()]
+    rows += [
+        (1, turn, "user", f"> {prose(up, 8)}\n{prose(turn, 8)}") for turn, up in parents.items()
+    ]
 
     def walk(turn):
         yield turn, parents.get(turn), prose(turn, 8)
         for reply in (reply for reply, parent in parents.items() if parent == turn):
             yield from walk(reply)
 
-    parts = build_conversations(frame(spark, rows, MESSAGES), max_turns=100).orderBy("part").collect()
+    parts = sorted(build_conversations(frame(spark, rows, MESSAGES), max_turns=100).collect())
     assert [part.n_turns for part in parts] == [100, 100, 50]
     assert [(t.turn, t.reply_to, t.text) for part in parts for t in part.turns] == list(walk(0))
 
@@ -59,7 +64,12 @@ def test_odd_messages_all_keep_their_row(spark):
     long = "\n".join(prose(line, 5) for line in range(10_000))
     rows = [(7, turn, None, text) for turn, text in enumerate(ODD_TEXTS)]
     rows += [(None, 1, "a", long), (None, None, "b", "> " + long.replace("\n", "\n> ") + "\nyes")]
-    rows += [(3, 1, "a", "same"), (3, 1, "a", "same"), (3, 1, "b", "> same\ntie"), (3, 2, "c", ">" * 9_000)]
+    rows += [
+        (3, 1, "a", "same"),
+        (3, 1, "a", "same"),
+        (3, 1, "b", "> same\ntie"),
+        (3, 2, "c", ">" * 9_000),
+    ]
     clashes = {name: F.lit("x") for name in ("node", "parent", "thread", "quoted", "position")}
     linked = link_quotations(frame(spark, rows, MESSAGES).withColumns(clashes))
     assert bag(linked, "conv_id", "turn", "role") == bag(row[:3] for row in rows)

@@ -21,7 +21,11 @@ from tests.llm.support import (
 
 # Each rule's pattern, the group whose length counts, and its least length.
 RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }

@@ -29,9 +29,8 @@ def least_reachable(nodes, edges):
 
 
 def close_pairs(prints):
-    return (
-        (a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 4
-    )
+    pairs = combinations(prints, 2)
+    return ((a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 4)
 
 
 def test_components_match_brute_force(spark, small_data, tmp_path):
@@ -45,7 +44,9 @@ def test_components_match_brute_force(spark, small_data, tmp_path):
 
 
 @pytest.mark.parametrize(("bucket_limit", "chance_size"), [(2_048, 128), (16, 128), (2_048, 0.001)])
-def test_cutting_buckets_or_adding_blocks_loses_no_link(spark, monkeypatch, bucket_limit, chance_size):
+def test_cutting_buckets_or_adding_blocks_loses_no_link(
+    spark, monkeypatch, bucket_limit, chance_size
+):
     monkeypatch.setattr("rostervault.llm.simhash._CHANCE_BUCKET_SIZE", chance_size)
     chance = random.Random(1)
     centre, wobbly = chance.getrandbits(64), [*chance.sample(range(63), 25), 63]

@@ -83,7 +83,8 @@ def test_odd_rows_round_trip_and_ranges_cross_shards(spark, tmp_path):
     assert [(r.doc_id, r.ids) for r in stored] == [(r[0], ids) for r, ids in zip(rows, expected)]
     stream = [token for ids in expected for token in ids]
     asked = [(0, 10**6), (150, 400), (-2, 5), (len(stream), 3), (None, 4), (3, None)]
-    for row in read_token_ranges(frame(spark, asked, "start bigint, length bigint"), folder).collect():
+    ranges = frame(spark, asked, "start bigint, length bigint")
+    for row in read_token_ranges(ranges, folder).collect():
         is_null = None in (row.start, row.length)
         assert row.ids == ([] if is_null else stream[max(row.start, 0) : row.start + row.length])
     with pytest.raises(FileExistsError):

@@ -12,7 +12,9 @@ from tests.support import bag, frame
 
 
 def stored_labels(data_dir):
-    return {r["doc_id"]: r["toxic"] for r in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
+    return {
+        r["doc_id"]: r["toxic"] for r in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    }
 
 
 def test_composition_feeds_each_stage_and_multiplies_weights():
@@ -50,10 +52,14 @@ def test_clauses_are_weighed_by_their_structure(text, patterns, is_toxic):
 
 def test_held_out_documents_are_classified_well(spark, large_data):
     scores, labels = by_id(toxicity_scores(spark, large_data)), stored_labels(large_data)
-    outcomes = bag((toxic, scores[i].predicted) for i, toxic in labels.items() if scores[i].held_out)
+    outcomes = bag(
+        (toxic, scores[i].predicted) for i, toxic in labels.items() if scores[i].held_out
+    )
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores.values())
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores.values()
+    )
 
 
 def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
