@@ -79,21 +79,25 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
 
 
 def collinear_chains(seeds: Iterable[tuple[int, int, int]], min_span: int) -> list[list[Match]]:
-    """Chains that span at least ``min_span`` words, best first, each on words of its own."""
+    """Chains that span at least ``min_span`` words, best first, each on words of its own.
+
+    A chain that would go on from the end of a better one is appended to it.
+    """
     matches = sorted(_merged_runs(seeds))
     scores, previous = chain_scores(matches)
-    chains, used, covered = [], set(), set()
-    for last in sorted(range(len(matches)), key=lambda number: -scores[number]):
-        chain = []
-        while last >= 0 and last not in used and matches[last].place not in covered:
-            used.add(last)
-            chain.append(matches[last])
-            last = previous[last]
-        span = range(chain[-1].place, chain[0].place + chain[0].width) if chain else ()
-        if span and len(span) >= min_span:
-            covered.update(span)
-            chains.append(chain[::-1])
-    return chains
+    chain_ending_in, used, covered = {}, set(), set()
+    for end in sorted(range(len(matches)), key=lambda number: -scores[number]):
+        backwards, before = [], end
+        while before >= 0 and before not in used and matches[before].place not in covered:
+            used.add(before)
+            backwards.append(matches[before])
+            before = previous[before]
+        if backwards:
+            span = range(backwards[-1].place, backwards[0].place + backwards[0].width)
+            if len(span) >= min_span:
+                covered.update(span)
+                chain_ending_in[end] = chain_ending_in.pop(before, []) + backwards[::-1]
+    return list(chain_ending_in.values())
 
 
 def align_chain(
