@@ -1,15 +1,21 @@
 """Ranking inviters by how much their invitations look like spam."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.events import is_invitation, is_leave
+from rostervault.functions.times import wall_clock
 from rostervault.model import PAIR
+from rostervault.operators.frames import stack
 from rostervault.operators.ranking import with_global_rank
 from rostervault.operators.sessions import with_bursts
+from rostervault.operators.skew import hot_keys
+from rostervault.operators.timeline import Timeline
 from rostervault.plans.membership.joins import first_joins
 from rostervault.plans.network.invitations import BURST_GAP_SECONDS
-from rostervault.plans.predictions.outcomes import LEAVE_HORIZON, WRITE_HORIZON, with_outcome
+from rostervault.plans.predictions.outcomes import LEAVE_HORIZON, WRITE_HORIZON
 from rostervault.sources.scratch import store
 
 # What can be wrong with one invitation: it was one of a rush, the invitee had shared no group
@@ -28,15 +34,21 @@ def rank_inviters(log: DataFrame, dialogs: DataFrame) -> DataFrame:
 
     Each sign's count is compared with what the overall rate predicts for that many invitations,
     and the standard scores are combined by Stouffer's method. So a popular inviter with
-    ordinary invitees scores low, and so does one unlucky invitation.
+    ordinary invitees scores low, and so does one unlucky invitation. Invitations without a time
+    cannot be judged; an inviter who has no others scores 0, with null shares.
     """
     counts = [F.count_if(sign).alias(sign) for sign in SIGNS]
+    undated = log.where(is_invitation() & F.col("datetime").isNull()).select("user_id_from")
     inviters = (
-        judge_invitations(log, dialogs)
+        stack([judge_invitations(log, dialogs), undated.toDF("inviter")])
         .groupBy(F.col("inviter").alias("user_id_from"))
-        .agg(F.count("*").alias("invitations"), F.max("burst_rows").alias("largest_burst"), *counts)
+        .agg(
+            F.count("joined_at").alias("invitations"),
+            F.coalesce(F.max("burst_rows"), F.lit(0)).alias("largest_burst"),
+            *counts,
+        )
     )
-    invitations = F.col("invitations")
+    invitations = F.nullif(F.col("invitations"), F.lit(0))
     rates = {sign: F.sum(sign) / F.sum(invitations) for sign in SIGNS}
     inviters = store(inviters, "inviters", **rates)
     spread = invitations * (1 + (invitations - 1) * _INVITEE_CORRELATION)
@@ -45,7 +57,7 @@ def rank_inviters(log: DataFrame, dialogs: DataFrame) -> DataFrame:
         for sign, rate in sorted(inviters.totals.items())
         if rate not in (None, 0, 1)
     ]
-    score = sum(deviations, F.lit(0.0)) / max(len(deviations), 1) ** 0.5
+    score = F.coalesce(sum(deviations, F.lit(0.0)), F.lit(0.0)) / max(len(deviations), 1) ** 0.5
     scored = inviters.rows.select(
         "user_id_from",
         "invitations",
@@ -58,14 +70,14 @@ def rank_inviters(log: DataFrame, dialogs: DataFrame) -> DataFrame:
 
 
 def judge_invitations(log: DataFrame, dialogs: DataFrame) -> DataFrame:
-    """Each user's first invitation to each group, with a flag for each of the `SIGNS`."""
-    invitations = first_joins(log.where(is_invitation())).drop("join_type")
-    messages = dialogs.withColumnRenamed("message_ts", "datetime")
-    invitations = with_outcome(invitations, log.where(is_leave()), LEAVE_HORIZON, "left")
-    invitations = with_outcome(invitations, messages, WRITE_HORIZON, "wrote")
-    invitations = store(invitations, "invitations").rows
+    """Each distinct dated invitation, repeated ones too, with a flag for each of the `SIGNS`."""
+    invitations = store(_with_sequels(log, dialogs), "invitations").rows
     joins = store(first_joins(log).select(*PAIR, "joined_at"), "joins").rows
     met = _first_meetings(invitations, joins)
+
+    def within(sequel: str, horizon: timedelta) -> Column:
+        return F.coalesce(F.col(sequel) < F.col("joined_at") + F.lit(horizon), F.lit(False))
+
     return (
         with_bursts(invitations, "inviter", "joined_at", BURST_GAP_SECONDS)
         .join(met, ["inviter", "user_id"], "left")
@@ -73,13 +85,40 @@ def judge_invitations(log: DataFrame, dialogs: DataFrame) -> DataFrame:
             {
                 "rushed": F.col("burst_rows") >= RUSH_INVITATIONS,
                 "stranger": F.coalesce(F.col("met_at") >= F.col("joined_at"), F.lit(True)),
-                "left": F.col("left") == 1,
-                "silent": F.col("wrote") == 0,
+                "left": within("next_leave", LEAVE_HORIZON),
+                "silent": ~within("next_message", WRITE_HORIZON),
             }
         )
     )
 
 
+def _with_sequels(log: DataFrame, dialogs: DataFrame) -> DataFrame:
+    """The distinct invitations, each with the pair's ``next_leave`` and ``next_message``.
+
+    These are as-of lookups on a timeline that runs backwards.
+    """
+    sources = {
+        "invitation": log.where(is_invitation()).withColumnRenamed("user_id_from", "inviter"),
+        "leave": log.where(is_leave()),
+        "message": dialogs.withColumnRenamed("message_ts", "datetime"),
+    }
+    epoch, time = wall_clock(date(1970, 1, 1)), F.col("datetime")
+    entries = (
+        stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in sources.items())
+        .dropna(subset=[*PAIR, "datetime"])
+        .select(*PAIR, "inviter", "kind", time, (epoch - (time - epoch)).alias("mirrored"))
+    )
+
+    def look_ahead(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        for kind in ("leave", "message"):
+            rows = timeline.carry_forward(rows, f"next_{kind}", F.when(F.col("kind") == kind, time))
+        return rows.where(F.col("kind") == "invitation")
+
+    timeline = Timeline(PAIR, "mirrored", ties=["inviter", "kind"])
+    invitations = timeline.run(entries, hot_keys(entries, PAIR), look_ahead)
+    return invitations.drop("kind", "mirrored").withColumnRenamed("datetime", "joined_at")
+
+
 def _first_meetings(invitations: DataFrame, joins: DataFrame) -> DataFrame:
     """When each inviter and invitee had first both joined some group.
 

@@ -17,31 +17,41 @@ from rostervault.sources.scratch import store
 
 FORECAST_START = date(2024, 6, 1)
 FORECAST_DAYS = 28
+HALF_LIFE_DAYS = 112
 
 _LAUNCH_DAYS = 28
-_MEMORY_DAYS = 224
 # The expectation from the launch weighs as much as this many days of the group's own record.
 _PRIOR_DAYS = 14
 
 
 def forecast_joins(
-    log: DataFrame, start: date = FORECAST_START, days: int = FORECAST_DAYS
+    log: DataFrame,
+    start: date = FORECAST_START,
+    days: int = FORECAST_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """Each group's new users in the days before ``start``, and those predicted from it on."""
+    """Each group's new users in the days before ``start``, and those predicted from it on.
+
+    All history counts, with a weight that halves every ``half_life_days``.
+    """
     joins = first_joins(log.where(F.col("datetime") < wall_clock(start)))
     days_ago, age = F.col("days_ago"), F.col("age")
     in_launch = age - days_ago < _LAUNCH_DAYS
-    steady_days = F.greatest(F.lit(0), F.least(age - _LAUNCH_DAYS, F.lit(_MEMORY_DAYS)))
+    decay = 0.5 ** (1 / half_life_days)
+    # Decimals add up alike in any order, so the forecast does not depend on the partitioning.
+    weighted = (F.col("count") * F.pow(decay, days_ago - 1)).cast("decimal(28, 12)")
+    steady_days = (1 - F.pow(decay, F.greatest(F.lit(0), age - _LAUNCH_DAYS))) / (1 - decay)
     records = (
         joins.withColumn("days_ago", F.date_diff(F.lit(start), F.to_date("joined_at")))
         .groupBy("group_id", days_ago)
         .count()
         .withColumn("age", F.max(days_ago).over(Window.partitionBy("group_id")))
+        .withColumn("weighted", weighted)
         .groupBy("group_id", steady_days.alias("steady_days"))
         .agg(
             sum_if(days_ago <= days, "count").alias("recent_joins"),
             (sum_if(in_launch, "count") + 1).alias("launch"),
-            sum_if(~in_launch & (days_ago <= _MEMORY_DAYS), "count").alias("steady_joins"),
+            sum_if(~in_launch, "weighted").cast("double").alias("steady_joins"),
         )
     )
     exposure = F.sum(F.col("steady_days").cast("double") * F.col("launch"))

@@ -126,10 +126,10 @@ def _totals_before(examples: DataFrame, facts: DataFrame, actor: str) -> DataFra
 def _with_pace(rows: DataFrame, examples: DataFrame) -> DataFrame:
     """Add how many users the inviter added in the half hour before the joining minute."""
     minute = time_slot("joined_at", 60)
-    recent = Window.partitionBy("inviter", "day").orderBy("minute").rangeBetween(-_PACE_MINUTES, -1)
+    recent = Window.partitionBy("inviter").orderBy("minute").rangeBetween(-_PACE_MINUTES, -1)
     paces = (
         examples.where(F.col("inviter").isNotNull())
-        .groupBy("inviter", "day", minute.alias("minute"))
+        .groupBy("inviter", minute.alias("minute"))
         .count()
         .select("inviter", "minute", F.sum("count").over(recent).alias("pace"))
         .dropna()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rostervault.model import DIALOGS, GROUP_LOG
 from rostervault.plans.predictions import queries, sql
+from rostervault.plans.predictions.abuse import rank_inviters
 from rostervault.plans.predictions.forecast import forecast_joins
 from rostervault.plans.predictions.outcomes import predict_writing
 from rostervault.plans.predictions.recommendations import PRIOR_JOINS, best_items
@@ -166,6 +167,28 @@ def test_the_forecast_ignores_the_weeks_that_it_predicts(spark, small_data):
     assert bag(forecast_joins(log)) == bag(forecast_joins(log.where("datetime < '2024-06-01'")))
 
 
+def test_joins_of_long_ago_still_raise_the_forecast(spark, tmp_path):
+    launch = [(group, 0, None, "create", datetime(2023, 1, 1)) for group in (1, 2)]
+    long_ago = [(1, user, None, "add", datetime(2023, 6, 1)) for user in range(1, 900)]
+    log = read_table(spark, write_dataset(tmp_path, group_log=launch + long_ago), GROUP_LOG)
+    busy, idle = (row.predicted_joins for row in sorted(forecast_joins(log).collect()))
+    assert busy > idle
+
+
+def test_every_inviter_is_ranked_and_one_who_adds_leavers_again_comes_first(spark, small_data):
+    log, dialogs = (read_table(spark, small_data, spec) for spec in (GROUP_LOG, DIALOGS))
+    start, planted = datetime(2024, 6, 1), []
+    for user in range(60):
+        planted += [(-1, user, 100 + user, "add", start), (-1, user, None, "leave", start)]
+        planted += [(-1, user, -5, "add", start + timedelta(days=9, seconds=user))]
+        planted += [(-1, user, None, "leave", start + timedelta(days=10))]
+    log = log.union(frame(spark, planted, GROUP_LOG.ddl))
+    ranking = rank_inviters(log, dialogs)
+    inviters = log.where("event = 'add' AND user_id_from <> user_id").select("user_id_from")
+    assert bag(ranking, "user_id_from") == bag(inviters.distinct())
+    assert ranking.where("abuse_rank = 1").first()[:2] == (-5, 60)
+
+
 def test_a_spammer_outranks_a_popular_and_a_hasty_inviter(spark, tmp_path):
     rng, start, log, dialogs = random.Random(9), datetime(2024, 1, 1), [], []
     spammer, popular, hasty = 1, 2, 3
@@ -188,6 +211,6 @@ def test_a_spammer_outranks_a_popular_and_a_hasty_inviter(spark, tmp_path):
 
     data_dir = write_dataset(tmp_path, group_log=log, dialogs=dialogs)
     ranking = queries.detect_invite_abuse(spark, data_dir).orderBy("abuse_rank").collect()
-    assert [row.abuse_rank for row in ranking] == list(range(1, 84))
+    assert [row.abuse_rank for row in ranking] == list(range(1, 85))
     assert [row.user_id_from for row in ranking if row.is_suspect] == [spammer]
     assert ranking[0][:5] == (spammer, 30, 30, 1.0, 1.0)
