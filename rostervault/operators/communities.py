@@ -8,9 +8,7 @@ from rostervault.operators.skew import broadcast_if_small
 from rostervault.operators.totals import with_group_totals
 from rostervault.sources.scratch import Stored, held, store
 
-MAX_PASSES = 20
-# Propagation ends once no more than this share of the nodes want to move.
-SETTLED_SHARE = 0.05
+MAX_PASSES = 1_000
 # In each pass one node in this many sits still, or neighbours would swap labels for ever.
 _RESTING_ONE_IN = 4
 
@@ -47,6 +45,9 @@ def propagate_labels(edges: DataFrame, resolution: float = 1.0) -> Stored:
     A node takes the label that its edges favour most beyond what the label's sheer size would
     explain. Plain majority voting lacks that penalty and lets one label flood the graph. A
     higher ``resolution`` gives smaller communities. The result is deterministic.
+
+    The passes go on until no node wants to move, which takes some tens of them. If `MAX_PASSES`
+    do not suffice, this raises RuntimeError.
     """
     graph = store(edges, "graph", weight=F.sum("weight"))
     penalty = resolution / (graph.totals["weight"] or 1)
@@ -57,10 +58,10 @@ def propagate_labels(edges: DataFrame, resolution: float = 1.0) -> Stored:
         previous = labels
         labels = store(_relabel(graph.rows, labels, penalty, seed), "labels", restless=restless)
         previous.discard()
-        if labels.totals["restless"] <= SETTLED_SHARE * labels.count:
-            break
-    graph.discard()
-    return labels
+        if not labels.totals["restless"]:
+            graph.discard()
+            return labels
+    raise RuntimeError(f"{labels.totals['restless']} nodes still move after {MAX_PASSES} passes")
 
 
 def _relabel(edges: DataFrame, labels: Stored, penalty: float, seed: int) -> DataFrame:

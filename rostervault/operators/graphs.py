@@ -6,21 +6,18 @@ so no task ever holds all the edges of a hub.
 """
 
 from collections.abc import Sequence
-from itertools import count, cycle
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import broadcast_if_small, salt_counts, salted_join
+from rostervault.operators.skew import broadcast_if_small, count_copies, salt_counts, salted_join
 from rostervault.operators.totals import with_group_totals
 from rostervault.sources.scratch import Stored, held, store
 
 _MERGE_HOPS = 4
 _STEPS_PER_STORE = 5
-# Edges are rewritten after this many peels, or after one that takes a node per so many edges.
-_PEELS_PER_REWRITE = 4
-_EDGES_PER_PEELED_NODE = 100
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -124,35 +121,31 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 
 def degree_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
-    """The largest part of a multipartite graph in which every node has its side's least degree.
+    """The largest part of a bipartite graph in which every node has its side's least degree.
 
     ``min_degrees`` names the column of each side. Returns ``side``, ``node`` and ``degree``.
-    The sides take turns to lose their weak nodes until none is left. Peeled nodes are filtered
-    out as the edges are read, and the edges are rewritten only now and then.
+    Degrees are counted once. Each pass then drops the weak nodes and subtracts their edges from
+    their neighbours, so an edge is shuffled again only when one of its ends is dropped.
     """
-    sides = list(min_degrees)
-    graph = store(edges.select(sides).distinct(), "core")
-    remaining, peeled, unchecked = graph.rows, [], set(sides)
-    turns = cycle(sides)
-    while unchecked:
-        side = next(turns)
-        degrees = remaining.groupBy(side).count()
-        weak = store(degrees.where(F.col("count") < min_degrees[side]).select(side), "weak")
-        if weak.count:
-            remaining = remaining.join(weak.lookup(), side, "left_anti")
-            peeled.append(weak)
-            unchecked = set(sides)
-        unchecked.discard(side)
-
-        large = not weak.is_small or weak.count * _EDGES_PER_PEELED_NODE > graph.count
-        if large or len(peeled) == _PEELS_PER_REWRITE:
-            superseded = [graph, *peeled]
-            graph = store(remaining, "core")
-            remaining, peeled = graph.rows, []
-            for table in superseded:
-                table.discard()
-    ends = remaining.unpivot([], sides, "side", "node")
-    return ends.groupBy("side", "node").agg(F.count("*").alias("degree"))
+    (first, first_least), (_, second_least) = min_degrees.items()
+    is_weak = F.col("degree") < F.when(F.col("side") == first, first_least).otherwise(second_least)
+    sides, keys = list(min_degrees), ["side", "node"]
+    with held(edges.select(sides).distinct(), "core") as graph:
+        degrees = count_copies(graph.rows.unpivot([], sides, *keys), "degree")
+        nodes = store(degrees, "degrees", weak=F.count_if(is_weak))
+        while weak_count := nodes.totals["weak"]:
+            weak = broadcast_if_small(nodes.rows.where(is_weak), weak_count)
+            dropped = (weak.where(weak.side == side).select("node").toDF(side) for side in sides)
+            lost = stack(graph.rows.join(ends, ends.columns, "left_semi") for ends in dropped)
+            remaining = (
+                stack([nodes.rows.where(~is_weak), lost.unpivot([], sides, *keys)])
+                .groupBy(keys)
+                .agg((F.max("degree") - F.count_if(F.col("degree").isNull())).alias("degree"))
+                .where(F.col("degree").isNotNull())
+            )
+            previous, nodes = nodes, store(remaining, "degrees", weak=F.count_if(is_weak))
+            previous.discard()
+    return nodes.rows
 
 
 def _walk(nodes: Stored, links: Stored, length: int) -> tuple[DataFrame, list[float]]:

@@ -2,17 +2,31 @@
 
 This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). With items ordered from rare
 to common, two similar sets must share an item among the rarest few of each, so only those items
-are joined and an item that is in every set never is. No similar pair is missed.
+are joined and an item that is in every set never is.
+
+Where even a set's rarest items are in many other sets, that join would be quadratic. Such crowded
+sets are paired by MinHash bands instead, which miss a pair at the threshold once in `MISS_ODDS`
+times and more similar pairs far less often. No other pair is missed, and all are verified exactly.
 """
 
-from pyspark.sql import DataFrame, Window
+from math import ceil, log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostervault.functions.keys import hash_bucket
 from rostervault.operators.frames import stack
 from rostervault.operators.totals import with_group_totals
+from rostervault.session import parallelism
 from rostervault.sources.scratch import Stored, store
 
+MISS_ODDS = 1_000
+# An item is crowded if it is among the rarest of more sets than this.
+CROWDED_SETS = 32
+
+_BAND_HASHES = 4
+_ITEMS_PER_TASK = 100_000
+_COPIES_PER_SALT = 256
 # Items of about the same frequency are divided at random into this many classes of the order.
 _CLASSES_PER_OCTAVE = 32
 # Keeps filters on the safe side of rounding errors; the final comparison needs no such margin.
@@ -29,11 +43,18 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     sets = store(_with_originals(members, min_size), "sets")
     originals = sets.lookup().where(F.col("set_id") == F.col("original")).select("set_id", "size")
     items = store(_with_rarity(members.rows.join(originals, "set_id"), members.count), "items").rows
+    short, long = _prefixes(items, threshold)
+    crowded = short.groupBy("item").count().where(F.col("count") > CROWDED_SETS).select("item")
+    crowded = store(crowded, "crowded-items")
+    candidates = _by_prefixes(short.join(crowded.lookup(), "item", "left_anti"), long, threshold)
+    if crowded.count:
+        holders = long.join(crowded.lookup(), "item").select(F.col("set_b").alias("set_id"))
+        theirs = items.join(store(holders.distinct(), "crowded-sets").lookup(), "set_id")
+        candidates = candidates.union(_by_bands(theirs, threshold)).distinct()
 
     # Each candidate looks up the items of its smaller set in its larger set.
     matches = (
-        _candidates(items, threshold)
-        .join(items.select(F.col("set_id").alias("set_a"), "item"), "set_a")
+        candidates.join(items.select(F.col("set_id").alias("set_a"), "item"), "set_a")
         .join(items.select(F.col("set_id").alias("set_b"), "item"), ["set_b", "item"])
         .groupBy("set_a", "set_b", "size_sum")
         .agg(F.count("*").alias("shared"))
@@ -46,14 +67,19 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         F.col("size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    copies = sets.lookup().select("original", "set_id")
     one, other = F.col("one"), F.col("other")
+    salt = F.pmod(F.xxhash64("set_id"), F.col("salts"))
     return (
         stack([matches, copied.distinct()])
-        .join(copies.toDF("set_a", "one"), "set_a")
+        .join(sets.lookup().select("set_id", "salts").toDF("set_b", "salts"), "set_b")
+        .join(sets.lookup().select("original", "set_id").toDF("set_a", "one"), "set_a")
         # Many copies of a set give a quadratic answer, which is written out by many tasks.
-        .repartition("one")
-        .join(copies.toDF("set_b", "other"), "set_b")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        .repartition(parallelism(members.rows.sparkSession), "set_b", "salt")
+        .join(
+            sets.lookup().select("original", salt, "set_id").toDF("set_b", "salt", "other"),
+            ["set_b", "salt"],
+        )
         .where((F.col("set_a") != F.col("set_b")) | (one < other))
         .select(F.least(one, other), F.greatest(one, other), "shared", "similarity")
         .toDF("set_a", "set_b", "shared", "similarity")
@@ -66,8 +92,9 @@ def _with_originals(members: Stored, min_size: int) -> DataFrame:
     sets = members.rows.groupBy("set_id").agg(F.count("*").alias("size"), *halves)
     sets, fingerprint = sets.where(F.col("size") >= min_size), ["size", "print_0", "print_1"]
     most_sets = members.count // min_size
-    copies = with_group_totals(sets, fingerprint, most_sets, original=F.min("set_id"))
-    return copies.select("set_id", "size", "original")
+    totals = {"original": F.min("set_id"), "salts": F.ceil(F.count("*") / _COPIES_PER_SALT)}
+    copies = with_group_totals(sets, fingerprint, most_sets, **totals)
+    return copies.select("set_id", "size", *totals)
 
 
 def _with_rarity(items: DataFrame, row_count: int) -> DataFrame:
@@ -76,8 +103,8 @@ def _with_rarity(items: DataFrame, row_count: int) -> DataFrame:
     return with_group_totals(items, ["item"], row_count, rarity=rarity)
 
 
-def _candidates(items: DataFrame, threshold: float) -> DataFrame:
-    """The pairs, smaller set first, whose prefixes overlap enough for them to be similar.
+def _prefixes(items: DataFrame, threshold: float) -> list[DataFrame]:
+    """The rarest items of each set, as the smaller set "a" of a pair and as the larger, "b".
 
     The smaller set must share more of its items, so its prefix is shorter. Common items get into
     it only if they alone would make it similar to the other sets of its size that hold them.
@@ -95,23 +122,52 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
         ends.append(F.max(F.when(suffices, F.col("rest"))).alias(f"rest_{side}"))
     cut = items.join(store(classes.groupBy("set_id").agg(*ends), "cuts").lookup(), "set_id")
     columns = ["set", "size", "cut", "rest"]
-    left, right = (
+    return [
         cut.where(rarity <= F.col(f"cut_{side}"))
         .select("item", "set_id", size, f"cut_{side}", f"rest_{side}")
         .toDF("item", *(f"{name}_{side}" for name in columns))
         for side in "ab"
-    )
-    a, b = ({name: F.col(f"{name}_{side}") for name in columns} for side in "ab")
+    ]
+
 
-    smaller_first = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["set"] < b["set"]))
+def _by_prefixes(short: DataFrame, long: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose prefixes overlap enough for them to be similar."""
+    low = threshold - _MARGIN
     # Up to the earlier cut all shared items have been seen; beyond it, all might be shared.
-    unseen = F.when(a["cut"] <= b["cut"], a["rest"]).otherwise(b["rest"])
-    size_sum = a["size"] + b["size"]
+    unseen = F.when(F.col("cut_a") <= F.col("cut_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
+    size_sum = F.col("size_a") + F.col("size_b")
     return (
-        left.join(right, "item")
-        .where(smaller_first & (a["size"] >= b["size"] * low))
+        short.join(long, "item")
+        .where(_could_match(threshold))
         .groupBy("set_a", "set_b", size_sum.alias("size_sum"), unseen.alias("unseen"))
         .count()
         .where(F.col("count") + F.col("unseen") >= F.col("size_sum") * (low / (1 + low)))
         .select("set_a", "set_b", "size_sum")
     )
+
+
+def _by_bands(items: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose least item hashes agree throughout one of many bands (Broder, 1997)."""
+    chance = (threshold - _MARGIN) ** _BAND_HASHES
+    bands = F.sequence(F.lit(1), F.lit(ceil(-log(MISS_ODDS) / log(1 - chance))))
+    minima = (F.min(F.xxhash64("item", "band", F.lit(seed))) for seed in range(_BAND_HASHES))
+    # Gathered first, a set's items reduce to its signature before the bands multiply them.
+    share = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_TASK))
+    signatures = (
+        items.repartition(parallelism(items.sparkSession), "set_id", share)
+        .withColumn("band", F.explode(bands))
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64(*minima))
+        .drop("band")
+    )
+    stored = store(signatures.toDF("set_id", "size", "signature"), "signatures").rows
+    left, right = (stored.toDF(f"set_{side}", f"size_{side}", "signature") for side in "ab")
+    pairs = left.join(right, "signature").where(_could_match(threshold))
+    return pairs.select("set_a", "set_b", F.col("size_a") + F.col("size_b"))
+
+
+def _could_match(threshold: float) -> Column:
+    """The smaller set comes first, and is not too small to be similar to the other."""
+    smaller, larger = F.col("size_a"), F.col("size_b")
+    in_order = (smaller < larger) | ((smaller == larger) & (F.col("set_a") < F.col("set_b")))
+    return in_order & (smaller >= larger * (threshold - _MARGIN))

@@ -8,6 +8,7 @@ import pytest
 
 from rostervault.model import ACTIVITY_LINK
 from rostervault.operators import graphs
+from rostervault.operators.communities import propagate_labels
 from rostervault.operators.similarity import similar_sets
 from rostervault.plans.network import queries
 from rostervault.plans.network.memberships import communities
@@ -117,6 +118,31 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert bag(similar_sets(members, threshold, min_size=4)) == bag(expected)
 
 
+def test_crowded_sets_and_large_families_are_paired_too(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr("rostervault.operators.similarity._COPIES_PER_SALT", 4)
+    rng = random.Random(2)
+    sets = {name: {*rng.sample(range(24), 8), -name, -name - 1_000} for name in range(1, 400)}
+    sets |= {name: sets[1] for name in range(400, 430)}
+    expected = bag(
+        (a, b, len(sets[a] & sets[b]), similarity)
+        for a, b in combinations(sets, 2)
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.5
+    )
+    rows = [(name, item) for name, items in sets.items() for item in items]
+    found = bag(similar_sets(frame(spark, rows, "set_id bigint, item bigint"), 0.5))
+    assert found <= expected and found.total() >= 0.99 * expected.total() > 465
+    assert sum(similarity == 1 for *_, similarity in found) == 31 * 30 // 2
+
+
+def test_propagation_runs_to_rest_or_says_that_it_did_not(spark, monkeypatch):
+    ring = [(node, (node + step) % 60, 1) for node in range(60) for step in (-2, -1, 1, 2)]
+    edges = frame(spark, ring, "src bigint, dst bigint, weight bigint")
+    assert propagate_labels(edges).rows.where("best <> label").isEmpty()
+    monkeypatch.setattr("rostervault.operators.communities.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="still move"):
+        propagate_labels(edges)
+
+
 def test_planted_communities_survive_a_group_that_everyone_is_in(spark):
     rng, pairs = random.Random(8), [(900, 900)]
     for user in range(400):
