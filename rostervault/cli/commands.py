@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostervault import model
 from rostervault.cli.registry import available_queries
-from rostervault.errors import BrokenConstraints
+from rostervault.errors import BrokenConstraints, LoadError
 from rostervault.lineage import Load
 from rostervault.operators.parsing import CsvFormat
+from rostervault.plans.landing import repair
 from rostervault.plans.landing.fetch import VERIFIED, fetch_and_verify
 from rostervault.plans.landing.transcode import transcode_files
 from rostervault.plans.layout.clustering import cluster_vault
 from rostervault.plans.layout.definitions import LAYERS, recreate_in_catalog
 from rostervault.plans.layout.partitions import compact_by_age, describe_buckets
+from rostervault.plans.layout.segmented import SegmentedWarehouse
 from rostervault.plans.membership import state
 from rostervault.plans.quality import queries as quality
 from rostervault.plans.quality.audits import refuse_key_collisions
@@ -22,8 +24,9 @@ from rostervault.plans.quality.profile import report_staging
 from rostervault.plans.quality.scorecard import score_constraints
 from rostervault.plans.reports.publishing import publish_reports
 from rostervault.plans.staging import bulk, file_load
+from rostervault.plans.staging.gate import stage_whole_delivery
 from rostervault.plans.vault import backfill as backfilling
-from rostervault.plans.vault import loads
+from rostervault.plans.vault import erasure, loads, rekeying, rollback
 from rostervault.plans.vault.end_to_end import files_to_report
 from rostervault.plans.vault.increments import Hubs
 from rostervault.plans.vault.repair import remove_repeats
@@ -69,6 +72,15 @@ def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     return entries
 
 
+def repair_landing(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the landed files with the source, and fetch again those absent or damaged."""
+    source, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
+    files = repair.repair_landing(
+        _manifest(spark, args), source, args.landing, staging, _load(args)
+    )
+    return files.groupBy("finding").count()
+
+
 def transcode(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite files of mixed encodings as UTF-8."""
     files, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
@@ -78,24 +90,29 @@ def transcode(spark: SparkSession, args: Namespace) -> DataFrame:
 def stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the staging table with delivered CSV files, and reconcile each file."""
     files, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
-    if files.names().isEmpty():
+    manifest = _manifest(spark, args) if args.manifest else files.names()
+    files, load, csv = files.only(manifest), _load(args), _csv_format(args)
+    if args.strict:
+        result = stage_whole_delivery(manifest, files, staging, load, args.max_rejects, csv)
+    elif files.names().isEmpty():
         raise FileNotFoundError(f"{args.source} holds no files; staging is left as it is")
-    result = file_load.stage_files(files, staging, _load(args), args.max_rejects, _csv_format(args))
-    report_staging(result.staged)
-    return file_load.reconcile(files, result, _csv_format(args))
+    else:
+        result = file_load.stage_files(files, staging, load, args.max_rejects, csv)
+    report_staging(result.staged, staging, load)
+    return file_load.reconcile(files, result, csv)
 
 
 def recover(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish as recovered_lines the rejects that load with other delimiters or scrubbed times."""
-    staging = Warehouse(spark, args.staging)
-    recovered = file_load.recover_rejects(staging.read(model.REJECTS))
+    """Publish as recovered_lines the rejects that load with other delimiters or unwrapped times."""
+    files, staging = open_files(spark, args.source), Warehouse(spark, args.staging)
+    recovered = file_load.recover_rejects(staging.read(model.REJECTS), files)
     return staging.publish("recovered_lines", recovered, _load(args))
 
 
 def bulk_load(spark: SparkSession, args: Namespace) -> None:
     """Replace the staging table with headerless, backslash-escaped CSV."""
-    staging = Warehouse(spark, args.staging)
-    report_staging(bulk.bulk_load(args.source, staging, _load(args), args.max_rejects))
+    staging, load = Warehouse(spark, args.staging), _load(args)
+    report_staging(bulk.bulk_load(args.source, staging, load, args.max_rejects), staging, load)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +173,8 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take a manifest's files through staging and the vault to the conversion report."""
     delivery = _manifest(spark, args), open_files(spark, args.source)
     warehouses = Warehouse(spark, args.staging), Warehouse(spark, args.vault)
-    return files_to_report(*delivery, *warehouses, _load(args), args.max_rejects, _csv_format(args))
+    rules = args.max_rejects, _csv_format(args), args.strict
+    return files_to_report(*delivery, *warehouses, _load(args), *rules)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -182,6 +200,28 @@ def deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     return removed.groupBy("table_name").sum(*counts).toDF("table_name", *counts)
 
 
+def roll_back(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Withdraw the loads of one day from the links and the satellite."""
+    withdrawn = rollback.roll_back(Warehouse(spark, args.vault), args.load_date, _load(args))
+    counts = ("rows_removed", "rows_retained")
+    return withdrawn.groupBy("table_name").sum(*counts).toDF("table_name", *counts)
+
+
+def rekey(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the vault to a new one with full-length keys, setting untraceable rows aside."""
+    keys = rekeying.rekey(Warehouse(spark, args.vault), _new_warehouse(spark, args), _load(args))
+    return keys.groupBy("table_name", "status").sum("row_count")
+
+
+def erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy a warehouse to a new one without the users in its erasure_requests."""
+    source, target, load = Warehouse(spark, args.data), _new_warehouse(spark, args), _load(args)
+    account = erasure.erase(source.read(model.ERASURE_REQUESTS), source, target, load)
+    target.table(model.GROUP_HUB).rewrite(source.read(model.GROUP_HUB), load)
+    logger.warning("%s still holds the erased users; destroy it once nothing reads it", args.data)
+    return account
+
+
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a table's old daily partitions into months and years."""
     table = Warehouse(spark, args.warehouse).table(STORED_TABLES[args.table])
@@ -206,6 +246,17 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
     cluster_vault(*tables, args.namespace, args.output, args.segments)
 
 
+def load_segmented(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the staged log through bucketed catalog tables, which start as copies of the vault."""
+    log, hubs, vault = _log_hubs_and_vault(spark, args)
+    tables = SegmentedWarehouse(spark, args.namespace)
+    if not tables.exists():
+        link, history = (vault.table(s).read() for s in (model.ACTIVITY_LINK, model.AUTH_HISTORY))
+        tables.create(args.output, link, history, args.segments)
+    tables.load(log, hubs, _load(args))
+    return tables.describe_staged_pairs(hubs)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on arriving CSV files (staging) or Parquet files of the log."""
     target = Warehouse(spark, args.warehouse), StreamRunner(args.checkpoint, args.interval)
@@ -237,6 +288,15 @@ def _load(args: Namespace) -> Load:
     return Load(args.load_name, source=args.load_source)
 
 
+def _new_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The output of a job that copies tables. Only its own stopped run may have written there."""
+    target = Warehouse(spark, args.output)
+    tables = map(target.table, STORED_TABLES.values())
+    if any(table.exists() and not table.has(_load(args)) for table in tables):
+        raise LoadError(f"{args.output} already holds tables")
+    return target
+
+
 def _csv_format(args: Namespace) -> CsvFormat:
     return CsvFormat(
         header=args.header,

@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +37,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("rostervault", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    load, rejects, csv = _load_options(), _reject_options(), _csv_options()
+    load, rejects, gate, csv = _load_options(), _reject_options(), _gate_options(), _csv_options()
 
     def command(job: Callable, locations: str, *options: ArgumentParser) -> ArgumentParser:
         name = job.__name__.replace("_", "-")
@@ -48,15 +49,18 @@ def build_parser() -> ArgumentParser:
         return sub
 
     command(commands.init, "data warehouse")
-    command(commands.run, "manifest source staging vault", load, rejects, csv)
+    command(commands.run, "manifest source staging vault", load, rejects, gate, csv)
     command(commands.fetch, "manifest source landing staging", load).add_argument(
         "--require-all", action="store_true", help="fail in the end if a file is missing or empty"
     )
+    command(commands.repair_landing, "manifest source landing staging", load)
     command(commands.transcode, "source output staging", load).add_argument(
         "--legacy-encoding", choices=(CP1251, LATIN1), help="of the files that are not UTF-8"
     )
-    command(commands.stage, "source staging", load, rejects, csv)
-    command(commands.recover, "staging", load)
+    command(commands.stage, "source staging", load, rejects, gate, csv).add_argument(
+        "--manifest", help="stage only the files that this manifest lists"
+    )
+    command(commands.recover, "source staging", load)
     command(commands.bulk_load, "source staging", load, rejects)
     command(commands.export, "staging output")
 
@@ -77,6 +81,11 @@ def build_parser() -> ArgumentParser:
 
     command(commands.check, "vault")
     command(commands.deduplicate, "vault", load)
+    command(commands.roll_back, "vault", load).add_argument(
+        "--load-date", type=date.fromisoformat, required=True, help="as in 2024-01-31"
+    )
+    command(commands.rekey, "vault output", load)
+    command(commands.erase, "data output", load)
     command(commands.compact, "warehouse", load).add_argument(
         "table", choices=commands.STORED_TABLES
     )
@@ -84,8 +93,9 @@ def build_parser() -> ArgumentParser:
     create_tables.add_argument("--staging-namespace", required=True)
     create_tables.add_argument("--vault-namespace", required=True)
     cluster = command(commands.cluster, "vault output")
-    cluster.add_argument("--namespace", required=True)
-    cluster.add_argument("--segments", type=int, help="by default, chosen by cores and rows")
+    for bucketed in (cluster, command(commands.load_segmented, "staging vault output", load)):
+        bucketed.add_argument("--namespace", required=True)
+        bucketed.add_argument("--segments", type=int, help="by default, chosen by cores and rows")
 
     stream = command(commands.stream, "feed warehouse checkpoint")
     jobs = [*commands.VAULT_STREAMS, *commands.LOG_STREAMS, *commands.LOG_AND_MESSAGE_STREAMS]
@@ -148,6 +158,14 @@ def _reject_options() -> ArgumentParser:
     return options
 
 
+def _gate_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument(
+        "--strict", action="store_true", help="stage nothing if a file is missing, empty or refused"
+    )
+    return options
+
+
 def _csv_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     add = options.add_argument_group("CSV format").add_argument
@@ -160,5 +178,5 @@ def _csv_options() -> ArgumentParser:
     add("--delimiters", default=REGULAR.delimiters, help="characters to try on each line, in order")
     add("--null-words", nargs="+", default=REGULAR.null_words, help="what stands for no value")
     add("--time-patterns", nargs="+", default=(), help="further formats, as in dd.MM.yyyy HH:mm")
-    add("--scrub-times", action="store_true", help="retry bad times without stray characters")
+    add("--scrub-times", action="store_true", help="retry bad times without the junk around them")
     return options

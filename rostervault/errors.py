@@ -17,6 +17,10 @@ class BrokenConstraints(LoadError):
     """Rows that are stored, or about to be, break a declared constraint."""
 
 
+class BadDelivery(LoadError):
+    """A delivery that must be loaded whole has missing, empty or refused files."""
+
+
 class TooManyRejects(LoadError):
     """A load rejected more rows than it was allowed to."""
 

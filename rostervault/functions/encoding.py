@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 UTF8, CP1251, LATIN1 = "utf-8", "cp1251", "latin-1"
 BYTE_ORDER_MARK = chr(0xFEFF)
 
-_UNDEFINED_IN_CP1251 = b"\x98"
-_HIGH_BYTES = bytes(range(0x80, 0x100)).replace(_UNDEFINED_IN_CP1251, b"")
+UNDEFINED_IN_CP1251 = b"\x98"
+_HIGH_BYTES = bytes(range(0x80, 0x100)).replace(UNDEFINED_IN_CP1251, b"")
 # Spark decodes cp1251 only under a legacy session setting. Both single-byte encodings are ASCII
 # below 0x80, so translating the rest of a Latin-1 reading gives the same text on any session.
 LATIN1_CHARACTERS = _HIGH_BYTES.decode(LATIN1)
@@ -19,7 +19,7 @@ def is_utf8(data: Column) -> Column:
 
 
 def is_cp1251(data: Column) -> Column:
-    return ~F.contains(data, F.lit(_UNDEFINED_IN_CP1251))
+    return ~F.contains(data, F.lit(UNDEFINED_IN_CP1251))
 
 
 def first_encoding(fits_utf8: Column, fits_cp1251: Column) -> Column:
@@ -27,15 +27,9 @@ def first_encoding(fits_utf8: Column, fits_cp1251: Column) -> Column:
     return F.when(fits_utf8, UTF8).when(fits_cp1251, CP1251).otherwise(LATIN1)
 
 
-def detect_encoding(data: Column, legacy_encoding: str | None = None) -> Column:
-    """The encoding of some bytes, judged on all of them.
-
-    Most Latin-1 text is also valid cp1251, so a sender's known ``legacy_encoding`` can be given
-    for whatever is not UTF-8.
-    """
-    if legacy_encoding not in (None, CP1251, LATIN1):
-        raise ValueError(f"{legacy_encoding} is neither {CP1251} nor {LATIN1}")
-    return first_encoding(is_utf8(data), is_cp1251(data) & F.lit(legacy_encoding != LATIN1))
+def detect_encoding(data: Column) -> Column:
+    """The encoding of some bytes, judged on all of them."""
+    return first_encoding(is_utf8(data), is_cp1251(data))
 
 
 def decode(data: Column, encoding: Column) -> Column:

@@ -12,8 +12,12 @@ def hash_key(*columns: str) -> Column:
     Unlike Spark's own hashes it does not depend on the integer type, and any database can
     compute it.
     """
-    text = F.concat_ws("|", *(F.col(name).cast("string") for name in columns))
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(full_hash_key(*columns), 1, 15), 16, 10).cast("bigint")
+
+
+def full_hash_key(*columns: str) -> Column:
+    """The whole MD5 of some non-null values joined by ``|``, in 32 hexadecimal digits."""
+    return F.md5(F.concat_ws("|", *(F.col(name).cast("string") for name in columns)))
 
 
 def hash_bucket(columns: Sequence[str], buckets: int) -> Column:

@@ -12,6 +12,8 @@ from rostervault.functions.times import wall_clock
 _INTEGER = r"\A([+-]?[0-9]++)\z"
 _WHOLE_NUMBER = r"\A([+-]?[0-9]++)(?:\.0)?\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?\z"
+# Letters after a time, or AM or PM before it, could change its meaning; so could any digit.
+_WRAPPED = r"(?is)\A(?!.*\b[ap]\.?m\b)\P{N}*+(\d[\d:. T-]*\d)[^\p{L}\p{N}]*+\z"
 _FOREIGN_TO_TIMESTAMPS = r"[^0-9\-:.\p{IsWhite_Space}]"
 
 
@@ -34,6 +36,11 @@ def parse_timestamp_as(text: Column, pattern: str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(date(1970, 1, 1)))
 
 
+def unwrap_timestamp(text: Column) -> Column:
+    """A time without the brackets or leading words around it; empty if more than that is there."""
+    return F.regexp_extract(text, _WRAPPED, 1)
+
+
 def scrub_timestamp(text: Column) -> Column:
     """Keep only the characters that a timestamp is made of; null gives the empty string."""
     return F.regexp_replace(F.coalesce(strip(text), F.lit("")), _FOREIGN_TO_TIMESTAMPS, "")

@@ -15,6 +15,8 @@ class Field:
     required: bool = False
     max_length: int | None = None
     allowed: tuple[str, ...] = ()
+    # The SQL expression that fills the column of a catalog table if an insert does not name it.
+    default: str | None = None
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,8 @@ _REJECT = (
     Field("batch_id", "string", "Time of the load that rejected it"),
 )
 _LINEAGE = (
-    Field("load_dt", "timestamp_ntz", "When the row was loaded"),
-    Field("load_src", "string", "System that the row was loaded from", max_length=20),
+    Field("load_dt", "timestamp_ntz", "When the row was loaded", default="localtimestamp()"),
+    Field("load_src", "string", "System that the row came from", max_length=20, default="'s3'"),
 )
 LINEAGE_COLUMNS = [field.name for field in _LINEAGE]
 _BY_LOAD_DATE = {"sort_by": "load_dt", "partition_by": "load_date"}
@@ -202,10 +204,19 @@ MESSAGE_GROUPS = TableSpec(
     key=("hk_group_id", "hk_message_id"),
     **_BY_LOAD_DATE,
 )
+ERASURE_REQUESTS = TableSpec(
+    "erasure_requests",
+    (
+        Field("user_id", "bigint", "Business id of the user", required=True),
+        Field("requested_at", "timestamp_ntz", "When the user asked"),
+    ),
+    "Users who asked to have their data erased, one row per request",
+)
 
 LINKS_AND_SATELLITES = (ACTIVITY_LINK, AUTH_HISTORY, MESSAGE_AUTHORS, MESSAGE_GROUPS)
 VAULT_TABLES = (USER_HUB, GROUP_HUB, *LINKS_AND_SATELLITES)
-INPUT_TABLES = (LOG_FILES, FILE_MANIFEST, RAW_GROUP_LOG, GROUP_LOG, DIALOGS, *VAULT_TABLES)
+DELIVERED_TABLES = (LOG_FILES, FILE_MANIFEST, RAW_GROUP_LOG, DIALOGS, ERASURE_REQUESTS)
+INPUT_TABLES = (*DELIVERED_TABLES, GROUP_LOG, *VAULT_TABLES)
 
 
 @dataclass(frozen=True)

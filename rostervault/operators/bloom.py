@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions.keys import hash_bucket
-from rostervault.operators.skew import broadcast_if_small
+from rostervault.operators.skew import broadcast_if_small, fields_fit_broadcast
 
 # At this density about one absent key in two hundred passes.
 BITS_PER_KEY = 12
@@ -24,12 +24,17 @@ def build_filter(
     rows: DataFrame, keys: Sequence[str], bits_per_key: int = BITS_PER_KEY
 ) -> DataFrame:
     """The occupied blocks of a filter over the rows' keys, each with the ``block_count``."""
-    block_count = rows.count() * bits_per_key // (64 * len(_WORDS)) + 1
+    block_count = _block_count(rows.count(), bits_per_key)
     words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits(keys))]
     blocks = rows.groupBy(hash_bucket(keys, block_count).alias("block")).agg(*words)
     return blocks.withColumn("block_count", F.lit(block_count).cast("bigint"))
 
 
+def filter_fits_broadcast(key_count: int) -> bool:
+    """Whether `probe_filter` can probe a filter over so many keys without a shuffle."""
+    return fields_fit_broadcast(len(_WORDS) + 2, _block_count(key_count, BITS_PER_KEY))
+
+
 def probe_filter(rows: DataFrame, blocks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add whether each row's key may be in the filter. False is certain."""
     some_block = blocks.select("block_count").first()
@@ -44,6 +49,10 @@ def probe_filter(rows: DataFrame, blocks: DataFrame, keys: Sequence[str], name:
     )
 
 
+def _block_count(key_count: int, bits_per_key: int) -> int:
+    return key_count * bits_per_key // (64 * len(_WORDS)) + 1
+
+
 def _bits(keys: Sequence[str]) -> list[Column]:
     digest = F.xxhash64(*keys, F.lit("bits"))
     places = (F.shiftright(digest, 6 * word).bitwiseAND(63) for word in range(len(_WORDS)))

@@ -34,7 +34,7 @@ class CsvFormat:
     clean: bool = True
     # Spark datetime patterns for times that are not written yyyy-MM-dd HH:mm:ss.
     time_patterns: Sequence[str] = ()
-    # Whether a time that is still unreadable is tried once more without its stray characters.
+    # Whether a time that is still unreadable is tried once more without the junk around it.
     scrub_times: bool = False
 
 
@@ -97,6 +97,12 @@ def header_layout(first_line: Column, fields: Sequence[Field], csv: CsvFormat =
     return F.get(F.array_compact(F.transform(F.array(*readings), layout)), 0)
 
 
+def positional_layout(fields: Sequence[Field]) -> Column:
+    """The `header_layout` of a file that has just these fields, in their order."""
+    places = F.lit(list(range(len(fields))))
+    return F.struct(F.lit(len(fields)).alias("width"), places.alias("places"))
+
+
 def parse_by_header(
     lines: DataFrame, fields: Sequence[Field], csv: CsvFormat = REGULAR
 ) -> DataFrame:
@@ -136,7 +142,7 @@ def _typed(text: Column, field: Field, csv: CsvFormat) -> Column:
     if field.type == "timestamp_ntz":
         fallbacks = [values.parse_timestamp_as(text, pattern) for pattern in csv.time_patterns]
         if csv.scrub_times:
-            fallbacks.append(values.parse_timestamp(strip(values.scrub_timestamp(text))))
+            fallbacks.append(values.parse_timestamp(values.unwrap_timestamp(text)))
         return F.coalesce(values.parse_timestamp(text), *fallbacks)
     if field.type == "string":
         return null_unless_in(F.lower(text), field.allowed) if csv.clean and field.allowed else text

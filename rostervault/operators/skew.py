@@ -75,13 +75,13 @@ def splittable(per_key: DataFrame, key: str) -> DataFrame:
     return per_key.withColumn(key, evaluated_once(F.col(key)))
 
 
-def broadcast_size(rows: DataFrame, row_count: int, text_bytes: int = 0) -> int:
-    """The memory that so many flat rows need, given the bytes of all their strings."""
-    return row_count * (_ROW_BYTES + _FIELD_BYTES * len(rows.columns)) + text_bytes
+def fields_fit_broadcast(field_count: int, row_count: int, text_bytes: int = 0) -> bool:
+    """Whether so many flat rows may be broadcast, given the bytes of all their strings."""
+    return row_count * (_ROW_BYTES + _FIELD_BYTES * field_count) + text_bytes <= BROADCAST_BYTES
 
 
 def fits_broadcast(rows: DataFrame, row_count: int, text_bytes: int = 0) -> bool:
-    return broadcast_size(rows, row_count, text_bytes) <= BROADCAST_BYTES
+    return fields_fit_broadcast(len(rows.columns), row_count, text_bytes)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
@@ -111,8 +111,11 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def repeat_rows(rows: DataFrame) -> DataFrame:
-    """Undo `count_copies`."""
+def repeat_rows(rows: DataFrame, most_copies: int | None = None) -> DataFrame:
+    """Undo `count_copies`; without a shuffle if ``most_copies`` shows that no row has many."""
+    if most_copies is not None and most_copies <= _COPIES_PER_CHUNK:
+        copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
+        return rows.withColumn("copies", copy).drop("copies")
     return number_copies(rows, "_copy").drop("_copy")
 
 

@@ -76,16 +76,11 @@ def repeated_deliveries(files: DeliveredFiles) -> DataFrame:
 
     Contents are read once; only their sizes and SHA-256 digests are shuffled.
     """
-    digests = files.contents().select(
-        "object_key",
-        "arrived_at",
-        F.octet_length("content").cast("bigint").alias("size"),
-        F.sha2("content", 256).alias("digest"),
-    )
+    digests = files.digests().select("object_key", "arrived_at", "size", "sha256")
     digests = store(digests.where(F.col("size") > 0), "digests")
     first = F.min_by("object_key", F.struct("arrived_at", "object_key"))
     return (
-        with_group_totals(digests.rows, ["size", "digest"], original_key=first)
+        with_group_totals(digests.rows, ["size", "sha256"], original_key=first)
         .select("object_key", "arrived_at", "original_key", "size")
         .where(F.col("object_key") != F.col("original_key"))
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostervault.functions.encoding import CP1251, LATIN1
 from rostervault.lineage import Load
 from rostervault.sources.files import DeliveredFiles
-from rostervault.sources.files.packed import with_text
-from rostervault.sources.files.writer import safe_path, write_files
+from rostervault.sources.files.writer import safe_path
+from rostervault.sources.scratch import store
 from rostervault.sources.warehouse import Warehouse
 
 
@@ -19,17 +20,25 @@ def transcode_files(
 ) -> DataFrame:
     """Write each file under its key in ``folder`` as UTF-8 without a byte-order mark.
 
-    Nothing else about the text changes. The returned index, which is also stored, gives each
-    file's source encoding, sizes, checksum and ``path``.
+    Nothing else about the text changes. Most Latin-1 text is also valid cp1251, so a sender's
+    known ``legacy_encoding`` can be given for whatever is not UTF-8. The returned index, which is
+    also stored, gives each file's source encoding, sizes, checksum and ``path``.
     """
-    utf8 = F.col("text").cast("binary")
-    converted = with_text(files.contents(), legacy_encoding).select(
+    if legacy_encoding not in (None, CP1251, LATIN1):
+        raise ValueError(f"{legacy_encoding} is neither {CP1251} nor {LATIN1}")
+    encoding = F.replace("encoding", F.lit(CP1251), F.lit(legacy_encoding or CP1251))
+    targets = files.digests().select(
         "object_key",
-        F.col("encoding").alias("source_encoding"),
-        F.octet_length("content").cast("bigint").alias("source_size"),
-        F.octet_length(utf8).cast("bigint").alias("utf8_size"),
-        F.md5(utf8).alias("utf8_md5"),
-        safe_path(F.col("object_key"), nested=True).alias("path"),
-        utf8.alias("content"),
+        encoding.alias("source_encoding"),
+        F.col("size").alias("source_size"),
+        safe_path(F.col("object_key")).alias("path"),
     )
-    return warehouse.publish("transcoded_files", write_files(converted, folder), load)
+    written = files.copy_to(folder, store(targets, "encodings").rows).select(
+        "object_key",
+        "source_encoding",
+        "source_size",
+        F.col("size").alias("utf8_size"),
+        F.col("md5").alias("utf8_md5"),
+        "path",
+    )
+    return warehouse.publish("transcoded_files", written, load)

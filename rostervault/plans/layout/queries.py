@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rostervault.lineage import Load
-from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, GROUP_LOG
+from rostervault.model import (
+    ACTIVITY_LINK,
+    AUTH_HISTORY,
+    GROUP_LOG,
+    LOG_FIELDS,
+    RAW_GROUP_LOG,
+    TRACED_GROUP_LOG,
+)
 from rostervault.operators.frames import stack
+from rostervault.operators.parsing import parse_fields, split_rejects
 from rostervault.plans.layout import clustering, partitions
 from rostervault.plans.layout.definitions import LAYERS, recreate_in_catalog
+from rostervault.plans.layout.segmented import SegmentedWarehouse
+from rostervault.plans.vault.increments import Hubs
 from rostervault.session import concurrently
 from rostervault.sources.scratch import scratch_folder
 from rostervault.sources.tables import Table, read_table, read_tables
@@ -35,6 +45,16 @@ def write_vault_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.history_totals(*stored)
 
 
+def load_segmented_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw export through bucketed catalog tables, and count each staged pair's rows."""
+    link, history, raw = read_tables(spark, data_dir, ACTIVITY_LINK, AUTH_HISTORY, RAW_GROUP_LOG)
+    warehouse, hubs = SegmentedWarehouse(spark, "rostervault_segmented"), Hubs.read(spark, data_dir)
+    warehouse.create(scratch_folder(spark, "catalog").uri, link, history)
+    accepted, _ = split_rejects(parse_fields(raw, LOG_FIELDS))
+    warehouse.load(accepted, hubs, Load())
+    return warehouse.describe_staged_pairs(hubs)
+
+
 def compact_tables_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the old days of staging, link and satellite into months and years."""
     warehouse, load = Warehouse.branch(spark, data_dir, list(LAYERS)), Load()
@@ -43,4 +63,5 @@ def compact_tables_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
         partitions.compact_by_age(table, load)
         return partitions.describe_buckets(table)
 
-    return stack(concurrently(spark, compact, map(warehouse.table, LAYERS)))
+    tables = map(warehouse.table, (TRACED_GROUP_LOG, ACTIVITY_LINK, AUTH_HISTORY))
+    return stack(concurrently(spark, compact, tables))

@@ -1,5 +1,8 @@
 """The results of the catalog and layout jobs in DuckDB SQL."""
 
+from rostervault.plans.staging.sql import CLEANED_RAW_LOG
+from rostervault.plans.vault.sql import vault_after
+
 # Without the comments, whose wording is the declarations' own.
 CATALOG_COLUMNS = " UNION ALL ".join(
     f"""
@@ -51,3 +54,17 @@ SELECT table_name, tier, date_trunc(nullif(tier, 'undated'), day)::DATE AS bucke
        count(*) AS row_count, count(DISTINCT day) AS day_count
 FROM tiers GROUP BY ALL
 """
+
+# Without load_dt, which is the run's time.
+SEGMENTED_PAIRS = f"""
+WITH staged AS (FROM ({CLEANED_RAW_LOG}) WHERE rejected_reason IS NULL), {vault_after("staged")},
+own_links AS (FROM all_links JOIN h_users USING (hk_user_id) JOIN h_groups USING (hk_group_id))
+SELECT group_id, user_id, count(*) AS staged_rows, 's3' AS load_src,
+       (SELECT count(*) FROM own_links AS link
+        WHERE (link.group_id, link.user_id) = (pair.group_id, pair.user_id)) AS link_rows,
+       (SELECT count(*)
+        FROM (SELECT DISTINCT hk_l_user_group_activity, group_id, user_id FROM own_links) AS link
+        JOIN all_history USING (hk_l_user_group_activity)
+        WHERE (link.group_id, link.user_id) = (pair.group_id, pair.user_id)) AS history_rows
+FROM staged AS pair GROUP BY group_id, user_id
+"""

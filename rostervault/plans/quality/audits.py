@@ -104,7 +104,8 @@ def log_against_history(
 ) -> DataFrame:
     """Per event date, the distinct events found in both, only in the log or only in the vault."""
     pairs = hubs.trace(link.select(LINK_KEY, *HUB_PAIR).distinct())
-    stored = history.join(pairs, LINK_KEY).withColumnRenamed("event_dt", "datetime")
+    stored = history.select(HISTORY_KEY).distinct().join(pairs, LINK_KEY)
+    stored = stored.withColumnRenamed("event_dt", "datetime")
     events = stack(
         rows.select(*PAIR, "event", "datetime", F.lit(from_log).alias("from_log"))
         for rows, from_log in ((log, True), (stored, False))

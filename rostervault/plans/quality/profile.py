@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostervault.functions.numbers import sum_if
+from rostervault.lineage import Load
 from rostervault.model import EVENTS
-from rostervault.session import concurrently
 from rostervault.sources.scratch import store
+from rostervault.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -37,17 +39,32 @@ def audit_nulls(log: DataFrame) -> DataFrame:
     return audit.rows
 
 
-def report_staging(staged: DataFrame) -> None:
-    """Log the profile, null counts and event distribution of a freshly cleaned load."""
-    reports = (staged.agg(*_profile(), *_null_counts()), distribute_events(staged))
-    # Cleaning leaves only the known events and null, so both results have a few rows.
-    (totals,), events = concurrently(
-        staged.sparkSession, lambda report: report.take(len(EVENTS) + 1), reports
-    )
-    logger.info("staged log: %s", totals.asDict())
-    _warn_about_nulls(totals.asDict())
-    for event, rows, users in events:
-        logger.info("event %s: %d rows, %d users", event, rows, users)
+def report_staging(staged: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame:
+    """Profile a fresh load in one pass, as a whole and for each of its event values.
+
+    The result is published as ``staging_profile``, logged, and returned.
+    """
+    is_total = (F.grouping("event") == 1).alias("is_total")
+    rolled_up = staged.rollup("event").agg(is_total, *_profile(), *_null_counts())
+    report = warehouse.publish("staging_profile", rolled_up, load)
+    is_unknown = ~F.coalesce(F.col("event").isin(*EVENTS), F.lit(True))
+    usual, unknown_values, unknown_rows = report.agg(
+        F.collect_list(F.when(~is_unknown, F.struct(*report.columns))),
+        F.count_if(is_unknown),
+        sum_if(is_unknown, "total_events"),
+    ).first()
+    for row in usual:
+        if row.is_total:
+            logger.info("staged log: %s", dict(zip(report.columns[2:], row[2:])))
+            _warn_about_nulls(row.asDict())
+        else:
+            logger.info(
+                "event %s: %d rows, %d users", row.event, row.total_events, row.unique_users
+            )
+    if unknown_values:
+        message = "%d rows have one of %d unknown events, which staging_profile lists"
+        logger.warning(message, unknown_rows, unknown_values)
+    return report
 
 
 def _profile() -> list[Column]:

@@ -21,7 +21,9 @@ from rostervault.model import (
     MESSAGE_GROUPS,
 )
 from rostervault.operators.frames import stack
+from rostervault.operators.narrowing import narrowed
 from rostervault.operators.skew import broadcast_if_small, splittable
+from rostervault.sources.scratch import store
 from rostervault.sources.tables import read_tables
 
 REPORT_SIZE = 10
@@ -94,9 +96,9 @@ def oldest_group_conversion(
     oldest = oldest_groups(activity.groups, size)
     link = _within(activity.link, oldest, size)
     if added_in is not None:
-        added = added_in.where(is_event(ADD)).select(LINK_KEY).distinct()
-        pairs = link.select(LINK_KEY, *HUB_PAIR).distinct()
-        link = pairs.join(splittable(added, LINK_KEY), LINK_KEY, "left_semi")
+        pairs = store(link.select(LINK_KEY, *HUB_PAIR).distinct(), "report-links")
+        added = narrowed(added_in.where(is_event(ADD)), pairs, [LINK_KEY]).select(LINK_KEY)
+        link = pairs.rows.join(splittable(added.distinct(), LINK_KEY), LINK_KEY, "left_semi")
     messages = _within(activity.message_groups, oldest, size)
     counts = _participation(replace(activity, link=link, message_groups=messages))
     report = _zero_filled(oldest, broadcast_if_small(counts.select(GROUP, MEMBERS, WRITERS), size))
@@ -108,11 +110,13 @@ def with_history_rows(
     report: DataFrame, activity: GroupActivity, history: DataFrame, size: int = REPORT_SIZE
 ) -> DataFrame:
     """Add to a report on the oldest groups the number of satellite rows under their link keys."""
-    keys = _within(activity.link, oldest_groups(activity.groups, size), size)
+    links = _within(activity.link, oldest_groups(activity.groups, size), size)
+    keys = store(links.select(LINK_KEY, GROUP).distinct(), "report-links")
     counts = (
-        history.groupBy(LINK_KEY)
+        narrowed(history, keys, [LINK_KEY])
+        .groupBy(LINK_KEY)
         .count()
-        .join(keys.select(LINK_KEY, GROUP).distinct(), LINK_KEY)
+        .join(keys.lookup(), LINK_KEY)
         .groupBy(GROUP)
         .agg(F.sum("count").alias("history_rows"))
     )

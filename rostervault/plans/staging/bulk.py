@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from rostervault.functions.text import normalize, null_unless_in
 from rostervault.lineage import Load
 from rostervault.model import EVENTS, GROUP_LOG, LOG_COLUMNS
+from rostervault.operators.frames import stack
 from rostervault.operators.parsing import EXACT, MALFORMED
 from rostervault.plans.staging.file_load import MAX_REJECTS
 from rostervault.plans.staging.raw_export import parse_keeping_rejects, refresh_staging
+from rostervault.sources.filesystem import Location
 from rostervault.sources.warehouse import Warehouse
-from rostervault.sources.writers import BULK_CSV_DIALECT, export_csv
+from rostervault.sources.writers import BULK_CSV_DIALECT, LINE_BREAKS, export_csv
 
 
 def export_log(log: DataFrame, location: str) -> str:
@@ -19,39 +21,45 @@ def export_log(log: DataFrame, location: str) -> str:
     return export_csv(cleaned.select(LOG_COLUMNS), location)
 
 
-def read_bulk_files(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse bulk-load files strictly: nothing is trimmed, and only an empty field is null.
 
-    ``multiline`` allows line breaks within quotes, at the price of one task per file.
+    Files are read in splits. Rows with a line break within quotes must therefore lie apart, in
+    the folder ``line_breaks=true``, whose files take one task each; the others then lie in
+    ``line_breaks=false``.
     """
-    schema = ", ".join(f"{name} string" for name in [*LOG_COLUMNS, "_unsplit"])
-    raw = spark.read.options(**BULK_CSV_DIALECT).csv(
-        folder,
-        schema=schema,
-        columnNameOfCorruptRecord="_unsplit",
-        multiLine=multiline,
-        # Left to guess the line end, the reader would also rewrite those within quotes.
-        lineSep="\n" if multiline else None,
-    )
-    traced = raw.withColumns(
-        {"object_key": F.col("_metadata.file_name"), MALFORMED: F.col("_unsplit").isNotNull()}
-    )
+    root = Location(spark, folder)
+    parts = {breaks: root / f"{LINE_BREAKS}={str(breaks).lower()}" for breaks in (False, True)}
+    found = [
+        _read_fields(spark, part.uri, breaks) for breaks, part in parts.items() if part.exists()
+    ]
+    traced = stack(found) if found else _read_fields(spark, folder, has_line_breaks=False)
     parsed = parse_keeping_rejects(traced, EXACT)
     raw_text = F.coalesce("_unsplit", "rejected_data")
     return parsed.withColumn("rejected_data", raw_text).drop("_unsplit")
 
 
 def bulk_load(
-    folder: str,
-    warehouse: Warehouse,
-    load: Load,
-    max_rejects: int | None = MAX_REJECTS,
-    multiline: bool = False,
+    folder: str, warehouse: Warehouse, load: Load, max_rejects: int | None = MAX_REJECTS
 ) -> DataFrame:
     """Replace the staging table with the rows of bulk-load files, and return them.
 
     Rows that break a declared type, required column or length go to the reject table.
     """
-    parsed = read_bulk_files(warehouse.spark, folder, multiline)
+    parsed = read_bulk_files(warehouse.spark, folder)
     refresh_staging(parsed, warehouse, load, max_rejects)
     return warehouse.read(GROUP_LOG)
+
+
+def _read_fields(spark: SparkSession, folder: str, has_line_breaks: bool) -> DataFrame:
+    raw = spark.read.options(**BULK_CSV_DIALECT).csv(
+        folder,
+        schema=", ".join(f"{name} string" for name in [*LOG_COLUMNS, "_unsplit"]),
+        columnNameOfCorruptRecord="_unsplit",
+        multiLine=has_line_breaks,
+        # Left to guess the line end, the reader would also rewrite those within quotes.
+        lineSep="\n" if has_line_breaks else None,
+    )
+    return raw.withColumns(
+        {"object_key": F.col("_metadata.file_name"), MALFORMED: F.col("_unsplit").isNotNull()}
+    )

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.errors import CountMismatch
@@ -13,20 +13,49 @@ from rostervault.functions.text import shorten
 from rostervault.lineage import Load
 from rostervault.model import LOG_COLUMNS, LOG_FIELDS, REJECTS, TRACED_GROUP_LOG
 from rostervault.operators import parsing
-from rostervault.operators.frames import stack
+from rostervault.operators.frames import stack, top_per_key
 from rostervault.operators.parsing import LENIENT, REASON, REGULAR, CsvFormat
-from rostervault.operators.skew import broadcast_if_small
+from rostervault.operators.skew import broadcast_if_small, count_copies, repeat_rows
+from rostervault.session import concurrently
 from rostervault.sources.files import DeliveredFiles
-from rostervault.sources.scratch import Stored, cached, store
+from rostervault.sources.scratch import Stored, held, store
 from rostervault.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 # A file with more rejected lines than this is taken to be broken, and none of it is loaded.
 MAX_REJECTS = 10_000
+# How many rejects of a file, and how many faulty files, a message shows. Tables hold them all.
+SHOWN_REJECTS = 5
+NAMED_FILES = 50
 TRACED_COLUMNS = ["object_key", "line_no", *LOG_COLUMNS]
 
 
+@dataclass(frozen=True)
+class Screening:
+    """Parsed input whose rejects are in quarantine, and of which nothing is staged yet.
+
+    ``tally`` has each file's ``accepted_rows`` and ``rejected_rows``, and a flag ``refused``.
+    """
+
+    accepted: DataFrame
+    rejects: DataFrame
+    tally: Stored
+
+    def refused_files(self) -> DataFrame:
+        """Their keys and reject counts, as the smaller side of a join."""
+        count, longest_key = self.tally.totals["refused_files"], self.tally.totals["longest_key"]
+        refused = self.tally.rows.where("refused").select("object_key", "rejected_rows")
+        return broadcast_if_small(refused, count, count * (longest_key or 0))
+
+    def refusals(self) -> DataFrame:
+        """Each refused file with its ``rejected_rows`` and the first few of them as ``samples``."""
+        theirs = self.rejects.join(self.refused_files(), "object_key")
+        firsts = top_per_key(theirs, ["object_key"], ["line_no"], SHOWN_REJECTS)
+        samples = F.sort_array(F.collect_list(F.struct("rank", _shortened_data(), REASON)))
+        return firsts.groupBy("object_key", "rejected_rows").agg(samples.alias("samples"))
+
+
 @dataclass(frozen=True)
 class FileLoad:
     """What one load of files wrote. ``tally`` has a row for each file that held data."""
@@ -58,28 +87,34 @@ def read_by_header(files: DeliveredFiles) -> DataFrame:
     return accepted.select(TRACED_COLUMNS)
 
 
-def recover_rejects(rejects: DataFrame, csv: CsvFormat = LENIENT) -> DataFrame:
+def recover_rejects(
+    rejects: DataFrame, files: DeliveredFiles, csv: CsvFormat = LENIENT
+) -> DataFrame:
     """The quarantined lines that load under laxer rules, with the reason they were rejected for.
 
-    By default these are the lines with another delimiter or with junk around their time.
+    By default these are the lines with another delimiter or with junk around their time. Where a
+    file's header names the log fields, it gives their order. Lines whose file is not among
+    ``files`` stay rejected, because their order is unknown.
     """
+    named = parsing.header_layout(F.get("head", 0), LOG_FIELDS, csv)
+    header = F.coalesce(named, parsing.positional_layout(LOG_FIELDS)).alias("header")
+    headers = store(files.only(rejects).describe().select("object_key", header), "headers")
     lines = rejects.withColumnsRenamed({"rejected_data": "line", REASON: "rejected_for"})
-    recovered, _ = parsing.split_rejects(parsing.parse_by_position(lines, LOG_FIELDS, csv))
+    parsed = parsing.parse_by_header(lines.join(headers.lookup(), "object_key"), LOG_FIELDS, csv)
+    recovered, _ = parsing.split_rejects(parsed)
     return recovered.select(*TRACED_COLUMNS, "rejected_for")
 
 
-def show_rejects(rejects: DataFrame, count: int = 5) -> DataFrame:
+def show_rejects(rejects: DataFrame, count: int = SHOWN_REJECTS) -> DataFrame:
     """A few rejects, shortened for display."""
-    shown = shorten(F.col("rejected_data"), ellipsis="")
-    return rejects.select(shown.alias("rejected_data"), REASON).limit(count)
+    return rejects.select(_shortened_data(), REASON).limit(count)
 
 
 def quarantine(parsed: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame:
     """Add the rejected rows to the reject table, beside those of earlier loads; return them."""
     _, rejects = parsing.split_rejects(parsed)
-    unknown = {name: F.lit(None) for name in REJECTS.columns if name not in rejects.columns}
     table = warehouse.table(REJECTS)
-    table.append(rejects.withColumns({**unknown, "batch_id": F.lit(load.batch_id)}), load)
+    table.append(rejects.withColumn("batch_id", F.lit(load.batch_id)), load)
     return table.read_load(load)
 
 
@@ -91,46 +126,51 @@ def stage_files(
     csv: CsvFormat = REGULAR,
 ) -> FileLoad:
     """Quarantine the files' bad lines and replace the staging table with the good ones."""
-    return stage_parsed(parse_files(files, csv), warehouse, load, max_rejects)
+    screening = screen(parse_files(files, csv), warehouse, load, max_rejects)
+    return stage_screened(screening, warehouse, load)
 
 
-def stage_parsed(
-    parsed: DataFrame,
-    warehouse: Warehouse,
-    load: Load,
-    max_rejects: int = MAX_REJECTS,
-    append: bool = False,
+def screen(
+    parsed: DataFrame, warehouse: Warehouse, load: Load, max_rejects: int | None = MAX_REJECTS
+) -> Screening:
+    """Quarantine the rejects among parsed rows, tally the files, and log those that are refused.
+
+    This reads the input once and keeps none of it: a file's accepted rows merge into one count.
+    """
+    is_reject = F.col(REASON).isNotNull()
+    line_no = F.when(is_reject, F.col("line_no")).alias("line_no")
+    outcomes = count_copies(parsed.select("object_key", line_no, "rejected_data", REASON))
+    with held(outcomes, "outcomes", copies=F.max(F.when(is_reject, F.col("copies")))) as stored:
+        rejected = repeat_rows(stored.rows.where(is_reject), stored.totals["copies"] or 0)
+        steps = (
+            partial(quarantine, rejected, warehouse, load),
+            partial(_tally, stored, max_rejects),
+        )
+        rejects, tally = concurrently(warehouse.spark, lambda step: step(), steps)
+    screening = Screening(parsing.split_rejects(parsed)[0], rejects, tally)
+    if refused_files := tally.totals["refused_files"]:
+        logger.error("%d files have over %d rejects; not loaded", refused_files, max_rejects)
+        for key, count, samples in screening.refusals().orderBy("object_key").take(NAMED_FILES):
+            shown = "; ".join(f"{reason}: {line!r}" for _, line, reason in samples)
+            logger.error("%s has %d rejects, such as %s", key, count, shown)
+    return screening
+
+
+def stage_screened(
+    screening: Screening, warehouse: Warehouse, load: Load, append: bool = False
 ) -> FileLoad:
-    """Write the result of `parse_files` to the reject table and, within the limit, to staging.
+    """Replace the staging table with the accepted rows of the files that were not refused.
 
     The new rows are published only if the written files hold as many as were accepted; until
     then, and after any failure, the table is as it was. ``append`` adds to the table instead.
     """
-    with cached(parsed) as parsed:
-        counts = parsed.groupBy("object_key").agg(
-            F.count_if(F.col(REASON).isNull()).alias("accepted_rows"),
-            (F.count(REASON) > max_rejects).alias("refused"),
-        )
-        tally = store(
-            counts,
-            "tally",
-            refused_files=F.count_if("refused"),
-            longest_key=F.max(F.octet_length("object_key")),
-            loadable_rows=sum_if(~F.col("refused"), "accepted_rows"),
-        )
-        rejects = quarantine(parsed, warehouse, load)
-
-        accepted, _ = parsing.split_rejects(parsed)
-        if refused_files := tally.totals["refused_files"]:
-            logger.error("%d files have over %d rejects; not loaded", refused_files, max_rejects)
-            refused = tally.rows.where("refused").select("object_key")
-            key_bytes = refused_files * tally.totals["longest_key"]
-            refused = broadcast_if_small(refused, refused_files, key_bytes)
-            accepted = accepted.join(refused, "object_key", "left_anti")
-        table = warehouse.table(TRACED_GROUP_LOG)
-        write = table.append if append else table.replace
-        write(load.stamp(accepted), load, expected_rows=tally.totals["loadable_rows"] or 0)
-    return FileLoad(table.read_load(load), rejects, tally)
+    accepted, totals = screening.accepted, screening.tally.totals
+    if totals["refused_files"]:
+        accepted = accepted.join(screening.refused_files(), "object_key", "left_anti")
+    table = warehouse.table(TRACED_GROUP_LOG)
+    write = table.append if append else table.replace
+    write(load.stamp(accepted), load, expected_rows=totals["loadable_rows"] or 0)
+    return FileLoad(table.read_load(load), screening.rejects, screening.tally)
 
 
 def reconcile(files: DeliveredFiles, result: FileLoad, csv: CsvFormat = REGULAR) -> DataFrame:
@@ -168,3 +208,24 @@ def reconcile(files: DeliveredFiles, result: FileLoad, csv: CsvFormat = REGULAR)
     if faulty := report.totals["unbalanced"]:
         raise CountMismatch(f"{faulty} files do not add up, such as {report.totals['example']}")
     return report.rows
+
+
+def _tally(outcomes: Stored, max_rejects: int | None) -> Stored:
+    is_reject = F.col(REASON).isNotNull()
+    counts = outcomes.rows.groupBy("object_key").agg(
+        sum_if(~is_reject, "copies").alias("accepted_rows"),
+        sum_if(is_reject, "copies").alias("rejected_rows"),
+    )
+    is_refused = F.lit(False) if max_rejects is None else F.col("rejected_rows") > max_rejects
+    return store(
+        counts.withColumn("refused", is_refused),
+        "tally",
+        refused_files=F.count_if("refused"),
+        longest_key=F.max(F.octet_length("object_key")),
+        loadable_rows=sum_if(~F.col("refused"), "accepted_rows"),
+        rejected_rows=F.sum("rejected_rows"),
+    )
+
+
+def _shortened_data() -> Column:
+    return shorten(F.col("rejected_data"), ellipsis="").alias("rejected_data")

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostervault.errors import TooManyRejects
+from rostervault.errors import BadDelivery, TooManyRejects
 from rostervault.lineage import Load
 from rostervault.model import FILE_MANIFEST, GROUP_LOG, LOG_FIELDS, RAW_GROUP_LOG
 from rostervault.operators.frames import stack
 from rostervault.operators.parsing import parse_fields, split_rejects
 from rostervault.plans.landing.fetch import land_files
 from rostervault.plans.quality.profile import report_staging
-from rostervault.plans.staging import bulk, file_load, raw_export
+from rostervault.plans.staging import bulk, file_load, gate, raw_export
 from rostervault.sources.files import FolderFiles, read_log_files
 from rostervault.sources.scratch import scratch_folder
 from rostervault.sources.tables import read_table
@@ -19,12 +19,39 @@ from rostervault.sources.warehouse import Warehouse
 
 def stage_group_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the staging table with the delivered files' good lines, and profile the result."""
-    files = read_log_files(spark, data_dir)
-    staged = file_load.stage_files(files, Warehouse.branch(spark), Load()).staged
-    report_staging(staged)
+    warehouse, load = Warehouse.branch(spark), Load()
+    staged = file_load.stage_files(read_log_files(spark, data_dir), warehouse, load).staged
+    report_staging(staged, warehouse, load)
     return staged.select(GROUP_LOG.columns)
 
 
+def gate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to stage the listed files as a whole, and then again only those that passed.
+
+    Each file's row shows how it fared in the first run, and what staging held after each.
+    """
+    warehouse = Warehouse.branch(spark, data_dir, [GROUP_LOG])
+    source = read_log_files(spark, data_dir)
+
+    def attempt(manifest: DataFrame) -> tuple[bool, int]:
+        try:
+            gate.stage_whole_delivery(manifest, source, warehouse, Load())
+            failed = False
+        except BadDelivery:
+            failed = True
+        return failed, warehouse.read(GROUP_LOG).count()
+
+    failed, rows_after_first = attempt(read_table(spark, data_dir, FILE_MANIFEST))
+    files = warehouse.read(gate.DELIVERY_FILES)
+    _, rows_after_second = attempt(files.where(F.col("status") == gate.PASSED))
+    return files.select(
+        "*",
+        F.lit(failed).alias("first_run_failed"),
+        F.lit(rows_after_first).cast("bigint").alias("rows_after_first"),
+        F.lit(rows_after_second).cast("bigint").alias("rows_after_second"),
+    )
+
+
 def stage_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the listed files as plain files, then stage that folder, reading files in splits."""
     warehouse, load = Warehouse.branch(spark), Load()
@@ -33,7 +60,8 @@ def stage_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     once_each = manifest.groupBy("object_key").agg(F.min("filename").alias("filename"))
     landed = land_files(once_each, read_log_files(spark, data_dir), landing, warehouse, load)
     staged = file_load.stage_files(FolderFiles(spark, landing), warehouse, load).staged
-    traced = staged.withColumnRenamed("object_key", "path").join(landed, "path")
+    origins = landed.select("path", "object_key")
+    traced = staged.withColumnRenamed("object_key", "path").join(origins, "path")
     return traced.select(file_load.TRACED_COLUMNS)
 
 
@@ -61,8 +89,9 @@ def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the quarantined lines a second try with other delimiters and scrubbed times."""
-    return file_load.recover_rejects(quarantine_rejected_lines(spark, data_dir))
+    """Give the quarantined lines a second try with other delimiters and unwrapped times."""
+    rejects = quarantine_rejected_lines(spark, data_dir)
+    return file_load.recover_rejects(rejects, read_log_files(spark, data_dir))
 
 
 def clean_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:

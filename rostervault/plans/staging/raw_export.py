@@ -10,9 +10,8 @@ from rostervault.functions.text import normalize, shorten, strip
 from rostervault.functions.values import parse_timestamp, scrub_timestamp
 from rostervault.lineage import Load
 from rostervault.model import EVENTS, GROUP_LOG, LOG_COLUMNS, LOG_FIELDS
-from rostervault.operators.parsing import REASON, REGULAR, CsvFormat, parse_fields, split_rejects
-from rostervault.plans.staging.file_load import MAX_REJECTS, quarantine, show_rejects
-from rostervault.sources.scratch import cached
+from rostervault.operators.parsing import REASON, REGULAR, CsvFormat, parse_fields
+from rostervault.plans.staging.file_load import MAX_REJECTS, screen, show_rejects
 from rostervault.sources.warehouse import Warehouse
 from rostervault.sources.writers import BULK_CSV_DIALECT
 
@@ -34,15 +33,16 @@ def refresh_staging(
     The rejects are quarantined in any case. If there are more than ``max_rejects``, this raises
     `TooManyRejects` and leaves the table as it was; None sets no limit.
     """
-    with cached(parsed) as parsed:
-        total_rows, rejected_rows = parsed.agg(F.count("*"), F.count(REASON)).first()
-        rejects = quarantine(parsed, warehouse, load)
-        if max_rejects is not None and rejected_rows > max_rejects:
-            for line, reason in show_rejects(rejects).collect():
-                logger.error("rejected for %s: %r", reason, line)
-            raise TooManyRejects(rejected_rows, max_rejects)
-        accepted, _ = split_rejects(parsed)
-        warehouse.table(GROUP_LOG).replace(load.stamp(accepted), load, total_rows - rejected_rows)
+    origins = {"object_key": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")}
+    unknown = {name: value for name, value in origins.items() if name not in parsed.columns}
+    screening = screen(parsed.withColumns(unknown), warehouse, load, max_rejects=None)
+    rejected_rows = screening.tally.totals["rejected_rows"] or 0
+    if max_rejects is not None and rejected_rows > max_rejects:
+        for line, reason in show_rejects(screening.rejects).collect():
+            logger.error("rejected for %s: %r", reason, line)
+        raise TooManyRejects(rejected_rows, max_rejects)
+    expected_rows = screening.tally.totals["loadable_rows"] or 0
+    warehouse.table(GROUP_LOG).replace(load.stamp(screening.accepted), load, expected_rows)
     return rejected_rows
 
 

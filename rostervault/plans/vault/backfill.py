@@ -75,14 +75,18 @@ def _new_links(log: DataFrame, hubs: Hubs, link: DataFrame) -> DataFrame:
 def _new_events(log: DataFrame, hubs: Hubs, links: DataFrame, history: DataFrame) -> DataFrame:
     """The unstored events, each under the first batch that delivers it once its pair is linked.
 
-    A link that is stored already has no batch, and serves them all.
+    It gets the least inviter that this batch names. A link that is stored already has no batch,
+    and serves them all.
     """
     linked_in = F.col("linked_in")
     links = links.select(LINK_KEY, *HUB_PAIR, F.col(_BATCH).alias("linked_in")).distinct()
+    events = log.select(*PAIR, "event", F.col("datetime").alias("event_dt"), "user_id_from", _BATCH)
+    first = F.struct(_BATCH, F.col("user_id_from").isNull(), "user_id_from").alias("first")
     storable = (
-        hubs.resolve(log.withColumnRenamed("datetime", "event_dt"))
+        hubs.resolve(events.distinct())
         .join(links, HUB_PAIR)
         .where(linked_in.isNull() | (linked_in <= F.col(_BATCH)))
-        .select(*HISTORY_KEY, "user_id_from", _BATCH)
+        .select(*HISTORY_KEY, first)
     )
-    return distinct_absent_from(storable, history, HISTORY_KEY)
+    unstored = distinct_absent_from(storable, history, HISTORY_KEY)
+    return unstored.select(*HISTORY_KEY, "first.user_id_from", f"first.{_BATCH}")

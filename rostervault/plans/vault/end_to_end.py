@@ -1,15 +1,15 @@
 """The whole path from delivered files to the conversion report."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rostervault.lineage import Load
 from rostervault.model import GROUP_LOG
 from rostervault.operators.parsing import REGULAR, CsvFormat
-from rostervault.plans.landing.fetch import VERIFIED, verify_delivery
+from rostervault.plans.landing.fetch import PREVIEW_LINES, verify_delivery
 from rostervault.plans.quality.profile import report_staging
 from rostervault.plans.reports.publishing import publish_conversion
 from rostervault.plans.staging.file_load import MAX_REJECTS, stage_files
+from rostervault.plans.staging.gate import stage_whole_delivery
 from rostervault.plans.vault.increments import Hubs
 from rostervault.plans.vault.loads import load_history, load_link
 from rostervault.sources.files import DeliveredFiles
@@ -24,16 +24,22 @@ def files_to_report(
     load: Load,
     max_rejects: int = MAX_REJECTS,
     csv: CsvFormat = REGULAR,
+    strict: bool = False,
 ) -> DataFrame:
     """Verify the listed files, stage them, load the vault and publish the conversion report.
 
-    The files are read where they lie. Missing and empty ones are reported and skipped. After a
-    stop at any stage, a call with a load of the same name finishes the rest.
+    The files are read where they lie. Missing, empty and refused ones are reported and skipped
+    or, if ``strict``, fail the job before it changes staging. After a stop at any stage, a call
+    with a load of the same name finishes the rest.
     """
     if not staging.table(GROUP_LOG).has(load):
-        report = verify_delivery(manifest, source, staging, load)
-        verified = source.only(report.where(F.col("status") == VERIFIED))
-        report_staging(stage_files(verified, staging, load, max_rejects, csv).staged)
+        listed = source.only(manifest)
+        verify_delivery(manifest, listed.describe(PREVIEW_LINES), staging, load)
+        if strict:
+            result = stage_whole_delivery(manifest, source, staging, load, max_rejects, csv)
+        else:
+            result = stage_files(listed, staging, load, max_rejects, csv)
+        report_staging(result.staged, staging, load)
     log = staging.table(GROUP_LOG).read_load(load)
     hubs = Hubs.read(vault.spark, vault.root)
     load_link(log, hubs, vault, load)

@@ -9,7 +9,9 @@ from rostervault.functions.events import is_join
 from rostervault.functions.keys import hash_key
 from rostervault.model import GROUP_HUB, HISTORY_KEY, HUB_PAIR, LINK_KEY, PAIR, USER_HUB
 from rostervault.operators.increments import absent_from, distinct_absent_from, with_hub_key
+from rostervault.operators.narrowing import narrowed
 from rostervault.operators.skew import count_copies
+from rostervault.sources.scratch import Stored, store
 from rostervault.sources.tables import read_tables
 
 
@@ -46,7 +48,8 @@ def staged_links(log: DataFrame, hubs: Hubs) -> DataFrame:
 
 def new_links(log: DataFrame, hubs: Hubs, link: DataFrame) -> DataFrame:
     """The staged link rows whose key is not stored, under whichever pair."""
-    return absent_from(staged_links(log, hubs), link, [LINK_KEY])
+    staged = store(staged_links(log, hubs), "staged-links")
+    return absent_from(staged.rows, narrowed(link, staged, [LINK_KEY]), [LINK_KEY])
 
 
 def log_events(log: DataFrame) -> DataFrame:
@@ -54,6 +57,17 @@ def log_events(log: DataFrame) -> DataFrame:
     return log.select(*PAIR, "user_id_from", "event", F.col("datetime").alias("event_dt"))
 
 
+def linked_pairs(log: DataFrame, hubs: Hubs, link: DataFrame) -> Stored:
+    """The log's pairs with each link key that they have, its ``link_copies`` and ``hk_group_id``.
+
+    Only distinct pairs meet the hubs, and only their own rows of the link are shuffled.
+    """
+    pairs = store(hubs.resolve(log.select(PAIR).distinct()), "pairs")
+    theirs = narrowed(link.select(LINK_KEY, *HUB_PAIR), pairs, HUB_PAIR)
+    linked = count_copies(theirs, "link_copies").join(pairs.lookup(), HUB_PAIR)
+    return store(linked.drop("hk_user_id"), "linked-pairs")
+
+
 def new_history(log: DataFrame, hubs: Hubs, link: DataFrame, history: DataFrame) -> DataFrame:
     """The satellite rows of a plain load, each with its ``hk_group_id`` and number of ``copies``.
 
@@ -61,18 +75,11 @@ def new_history(log: DataFrame, hubs: Hubs, link: DataFrame, history: DataFrame)
     Null equals nothing, so rows with a null event or time come back on every run. Copies are
     counted rather than joined, so that repeats on both sides do not multiply in the shuffles.
     """
-    links = count_copies(link.select(LINK_KEY, *HUB_PAIR), "link_copies")
-    linked = hubs.resolve(count_copies(log_events(log))).join(links, HUB_PAIR)
+    links = linked_pairs(log, hubs, link)
     copies = (F.col("copies") * F.col("link_copies")).alias("copies")
-    return absent_from(
-        linked.select(*HISTORY_KEY, "user_id_from", "hk_group_id", copies), history, HISTORY_KEY
-    )
-
-
-def linked_events(resolved_events: DataFrame, link: DataFrame) -> DataFrame:
-    """Satellite rows for events that carry hub keys, under each key that links their pair."""
-    keys = link.select(LINK_KEY, *HUB_PAIR).distinct()
-    return resolved_events.join(keys, HUB_PAIR).select(*HISTORY_KEY, "user_id_from")
+    events = count_copies(log_events(log)).join(links.lookup(), PAIR)
+    events = events.select(*HISTORY_KEY, "user_id_from", "hk_group_id", copies)
+    return absent_from(events, narrowed(history, links, [LINK_KEY]), HISTORY_KEY)
 
 
 def new_distinct_history(
@@ -82,8 +89,10 @@ def new_distinct_history(
 
     Null equals null, so a second run finds nothing to add.
     """
-    events = linked_events(hubs.resolve(log_events(log)), link)
-    return distinct_absent_from(events, history, HISTORY_KEY)
+    links = linked_pairs(log, hubs, link)
+    events = log_events(log).distinct().join(links.lookup(), PAIR)
+    stored = narrowed(history, links, [LINK_KEY])
+    return distinct_absent_from(events.select(*HISTORY_KEY, "user_id_from"), stored, HISTORY_KEY)
 
 
 def new_message_links(

@@ -92,7 +92,8 @@ def load_history(
         new_rows = increments.new_distinct_history(log, hubs, link, history.read())
         append_new_rows(history, new_rows, load)
     else:
-        _append_copies(history, increments.new_history(log, hubs, link, history.read()), load)
+        counted = increments.new_history(log, hubs, link, history.read())
+        history.append(load.stamp(repeat_rows(counted.drop("hk_group_id"))), load)
 
 
 def load_increment(log: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) -> DataFrame:
@@ -101,12 +102,12 @@ def load_increment(log: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) ->
     load_link(log, hubs, vault, load)
     if not history.has(load):
         counted = increments.new_history(log, hubs, link.read(), history.read())
-        with held(counted, "new-history") as added:
+        with held(counted, "new-history", most=F.max("copies")) as added:
             # A stored satellite row no longer says which group it was added for, as pairs can
             # share a key. So the account is written first, from the same rows.
             account = _account(hubs, link.read_before(load), link.read_load(load), added.rows)
             accounts.append(load.stamp(account), load)
-            _append_copies(history, added.rows, load)
+            history.append(load.stamp(repeat_rows(added.rows, added.totals["most"] or 0)), load)
     return accounts.read_load(load).drop("load_dt")
 
 
@@ -114,13 +115,9 @@ def rebuild(log: DataFrame, hubs: Hubs, vault: Warehouse, load: Load) -> None:
     """Replace the link and the satellite with what the staged log alone gives."""
     link = vault.table(ACTIVITY_LINK)
     link.replace(load.stamp(increments.staged_links(log, hubs)), load)
-    events = hubs.resolve(increments.log_events(log))
-    history = increments.linked_events(events, link.read())
-    vault.table(AUTH_HISTORY).replace(load.stamp(history), load)
-
-
-def _append_copies(history: Table, counted: DataFrame, load: Load) -> None:
-    history.append(load.stamp(repeat_rows(counted.drop("hk_group_id"))), load)
+    history = vault.table(AUTH_HISTORY)
+    counted = increments.new_history(log, hubs, link.read(), history.read().limit(0))
+    history.replace(load.stamp(repeat_rows(counted.drop("hk_group_id"))), load)
 
 
 def _account(hubs: Hubs, old_links: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The vault loads, run against a branch of a data folder, which itself stays unchanged."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,23 +10,30 @@ from rostervault.model import (
     ACTIVITY_LINK,
     AUTH_HISTORY,
     DIALOGS,
+    ERASURE_REQUESTS,
     FILE_MANIFEST,
     GROUP_HUB,
     GROUP_LOG,
     LINKS_AND_SATELLITES,
     MESSAGE_AUTHORS,
     MESSAGE_GROUPS,
+    REJECTS,
     USER_HUB,
     VAULT_TABLES,
 )
 from rostervault.operators.frames import stack
 from rostervault.plans.reports.publishing import publish_reports
+from rostervault.plans.staging.file_load import parse_files, quarantine
 from rostervault.plans.vault import loads
 from rostervault.plans.vault.backfill import backfill, backfill_progress
 from rostervault.plans.vault.end_to_end import files_to_report
+from rostervault.plans.vault.erasure import erase
 from rostervault.plans.vault.increments import Hubs
+from rostervault.plans.vault.rekeying import rekey
 from rostervault.plans.vault.repair import remove_repeats
+from rostervault.plans.vault.rollback import roll_back
 from rostervault.sources.files import read_log_files
+from rostervault.sources.scratch import scratch_scope
 from rostervault.sources.tables import read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
 
@@ -107,6 +116,29 @@ def deduplicate_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(Warehouse.branch(spark, data_dir, LINKS_AND_SATELLITES), Load())
 
 
+def roll_back_load(
+    spark: SparkSession, data_dir: str, *, load_date: date = date(2023, 10, 2)
+) -> DataFrame:
+    """Withdraw one day's loads from the links and the satellite, and account for them by key."""
+    return roll_back(Warehouse.branch(spark, data_dir, LINKS_AND_SATELLITES), load_date, Load())
+
+
+def rekey_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the vault to full-length keys, and count its rows by old key, new key and status."""
+    return rekey(Warehouse(spark, data_dir), Warehouse.branch(spark), Load())
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who asked for it from staging, rejects and vault; count each table's rows."""
+    erased, requests = Warehouse.branch(spark), read_table(spark, data_dir, ERASURE_REQUESTS)
+    # The scope ends by removing every file of this job that still names an erased user.
+    with scratch_scope():
+        before = Warehouse.branch(spark, data_dir, [GROUP_LOG, DIALOGS, *VAULT_TABLES])
+        quarantine(parse_files(read_log_files(spark, data_dir)), before, Load())
+        account = erase(requests, before, erased, Load())
+    return account.replace(REJECTS.name, "rejects", "table_name")
+
+
 def _log_and_hubs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Hubs]:
     return read_table(spark, data_dir, GROUP_LOG), Hubs.read(spark, data_dir)
 

@@ -1,8 +1,10 @@
 """The results of the vault loads in DuckDB SQL, without ``load_dt``, which is the run's time."""
 
+from datetime import date
+
 from rostervault.functions.sql import IS_JOIN, hash_key
 from rostervault.plans.reports.sql import group_counts
-from rostervault.plans.staging.sql import LOADED_LINES
+from rostervault.plans.staging.sql import LOADED_LINES, REJECTED_LINES
 
 
 def _resolved(log: str = "group_log") -> str:
@@ -31,6 +33,13 @@ linked AS (
 )"""
 
 
+def vault_after(log: str) -> str:
+    """The link as ``all_links`` and the satellite as ``all_history``, once a log is loaded."""
+    return f"""{_resolved(log)}, {_new_history("all_links")}, all_history AS (
+    FROM new_history UNION ALL BY NAME FROM s_auth_history
+)"""
+
+
 NEW_HUB_ROWS = f"""
 SELECT hub, business_id, {hash_key("business_id")} AS hash_key, 's3' AS load_src
 FROM (SELECT 'h_users' AS hub, user_id AS business_id
@@ -133,3 +142,93 @@ REMOVED_REPEATS = " UNION ALL ".join(
         ("l_groups_dialogs", "hk_group_id, hk_message_id"),
     )
 )
+
+NEW_KEYS = """
+WITH users AS (SELECT hk_user_id, md5(user_id::VARCHAR) AS new_user FROM h_users),
+groups AS (SELECT hk_group_id, md5(group_id::VARCHAR) AS new_group FROM h_groups),
+links AS (
+    SELECT *, md5(new_user || '|' || new_group) AS new_link
+    FROM l_user_group_activity
+    LEFT JOIN users USING (hk_user_id) LEFT JOIN groups USING (hk_group_id)
+), holders AS (
+    SELECT hk_l_user_group_activity, any_value(new_link) AS new_link,
+           count(DISTINCT (hk_user_id, hk_group_id)) > 1 AS shared
+    FROM links GROUP BY ALL
+), keys(table_name, old_key, new_key, shared) AS (
+    SELECT 'h_users', *, false FROM users
+    UNION ALL SELECT 'h_groups', *, false FROM groups
+    UNION ALL SELECT 'l_user_group_activity', hk_l_user_group_activity, new_link, false FROM links
+    UNION ALL SELECT 'l_user_message', hk_user_id, new_user, false
+    FROM l_user_message LEFT JOIN users USING (hk_user_id)
+    UNION ALL SELECT 'l_groups_dialogs', hk_group_id, new_group, false
+    FROM l_groups_dialogs LEFT JOIN groups USING (hk_group_id)
+    UNION ALL SELECT 's_auth_history', hk_l_user_group_activity, if(shared, NULL, new_link), shared
+    FROM s_auth_history LEFT JOIN holders USING (hk_l_user_group_activity)
+)
+SELECT table_name, old_key, new_key,
+       CASE WHEN shared THEN 'ambiguous' WHEN new_key IS NULL THEN 'orphan' ELSE 'rekeyed' END
+           AS status,
+       count(*) AS row_count
+FROM keys GROUP BY ALL
+"""
+
+ERASED_ROWS = f"""
+WITH ids AS (SELECT DISTINCT user_id FROM erasure_requests),
+keys AS (
+    SELECT {hash_key("user_id")} FROM ids UNION SELECT hk_user_id FROM h_users NATURAL JOIN ids
+), rejects AS ({REJECTED_LINES}),
+marks(table_name, removed, cleared) AS (
+    SELECT 'group_log', user_id IN (FROM ids), user_id_from IN (FROM ids) FROM group_log
+    UNION ALL SELECT 'dialogs', (user_id IN (FROM ids)) IS TRUE, false FROM dialogs
+    UNION ALL SELECT 'h_users', user_id IN (FROM ids), false FROM h_users
+    UNION ALL SELECT 'l_user_message', hk_user_id IN (FROM keys), false FROM l_user_message
+    UNION ALL SELECT 'l_user_group_activity', hk_user_id IN (FROM keys), false
+    FROM l_user_group_activity
+    UNION ALL SELECT 's_auth_history', hk_l_user_group_activity IN (
+        SELECT hk_l_user_group_activity FROM l_user_group_activity
+        GROUP BY 1 HAVING bool_and(hk_user_id IN (FROM keys))
+    ), user_id_from IN (FROM ids) FROM s_auth_history
+    UNION ALL SELECT 'l_groups_dialogs', hk_message_id IN (
+        SELECT hk_message_id FROM l_user_message
+        GROUP BY 1 HAVING bool_and(hk_user_id IN (FROM keys))
+    ), false FROM l_groups_dialogs
+    UNION ALL SELECT 'rejects', list_has_any([
+        try_cast(regexp_extract(piece, '[0-9]+') AS BIGINT)
+        FOR piece IN regexp_split_to_array(rejected_data, '[,;\t|]') IF NOT contains(piece, ':')
+    ], (SELECT list(user_id) FROM ids)) IS TRUE, false FROM rejects
+    UNION ALL SELECT unnest([
+        'group_log', 'dialogs', 'h_users', 'l_user_message', 'l_user_group_activity',
+        's_auth_history', 'l_groups_dialogs', 'rejects'
+    ]), NULL, NULL
+)
+SELECT table_name, count(removed) AS rows_before, count(*) FILTER (removed) AS rows_removed,
+       count(*) FILTER (NOT removed) AS rows_after,
+       count(*) FILTER (cleared AND NOT removed) AS inviters_cleared
+FROM marks GROUP BY ALL
+"""
+
+
+def withdrawn_rows(load_date: date) -> str:
+    return f"""
+WITH stored(table_name, row_key, load_dt) AS (
+    SELECT 'l_user_group_activity', hk_l_user_group_activity, load_dt FROM l_user_group_activity
+    UNION ALL SELECT 's_auth_history', hk_l_user_group_activity, load_dt FROM s_auth_history
+    UNION ALL SELECT 'l_user_message', hk_message_id, load_dt FROM l_user_message
+    UNION ALL SELECT 'l_groups_dialogs', hk_message_id, load_dt FROM l_groups_dialogs
+), counts AS (
+    SELECT table_name, row_key, count(*) FILTER (load_dt::DATE = '{load_date}') AS faulty,
+           count(*) AS total
+    FROM stored GROUP BY ALL
+), judged AS (
+    SELECT *, table_name = 'l_user_group_activity' AND faulty = total AND row_key IN (
+        SELECT row_key FROM counts WHERE table_name = 's_auth_history' AND total > faulty
+    ) AS needed
+    FROM counts WHERE faulty > 0
+)
+SELECT table_name, row_key, if(needed, 0, faulty) AS rows_removed,
+       if(needed, faulty, 0) AS rows_retained, total - rows_removed AS rows_after
+FROM judged
+"""
+
+
+WITHDRAWN_ROWS = withdrawn_rows(date(2023, 10, 2))

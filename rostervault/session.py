@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 from typing import TypeVar
 
@@ -55,16 +56,6 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def pin_file_splits(spark: SparkSession) -> None:
-    """Make all scans of the same files cut them at the same places.
-
-    Left unset, the least number of splits follows the executors that are alive at the time.
-    """
-    key = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, parallelism(spark))
-
-
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, except those that the session has chosen itself."""
@@ -92,5 +83,6 @@ def concurrently(
     All of them finish before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        inheriting = inheritable_thread_target(spark)
+        runs = [pool.submit(copy_context().run, inheriting(job), item) for item in items]
     return [run.result() for run in runs]

@@ -1,12 +1,14 @@
 """Declared tables in Spark's catalog, for users who work in SQL."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostervault.functions.times import month_of
-from rostervault.model import TableSpec
+from rostervault.model import Field, TableSpec
 from rostervault.sources.filesystem import FreshFolder, Location
-from rostervault.sources.writers import insert_partitioned
+from rostervault.sources.writers import by_segment, insert_partitioned
 
 # A catalog tracks every partition, so these tables have one per month. Their files are sorted
 # by time, which lets Parquet statistics narrow a read to a day.
@@ -18,9 +20,13 @@ def create_namespace(spark: SparkSession, namespace: str, root: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {location}")
 
 
+def table_name(namespace: str, name: str) -> str:
+    return f"{_identifier(namespace)}.{_identifier(name)}"
+
+
 def drop_table(spark: SparkSession, namespace: str, name: str) -> str:
     """Drop a table if it is present, and return its quoted name. External files stay."""
-    table = f"{_identifier(namespace)}.{_identifier(name)}"
+    table = table_name(namespace, name)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     return table
 
@@ -30,16 +36,26 @@ def recreate_table(spark: SparkSession, namespace: str, spec: TableSpec, root: s
 
     The table is external and gets a new folder, so the files of its predecessor are kept.
     """
-    table = drop_table(spark, namespace, spec.name)
-    folder = FreshFolder(Location(spark, f"{root}/{namespace}"), spec.name)
-    columns = [f"{_identifier(f.name)} {f.type} COMMENT {_literal(f.comment)}" for f in spec.fields]
-    columns.append(f"{PARTITION_COLUMN} date COMMENT {_literal(f'Month of {spec.sort_by}')}")
-    spark.sql(
-        f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet "
-        f"PARTITIONED BY ({PARTITION_COLUMN}) "
-        f"COMMENT {_literal(spec.comment)} LOCATION {_literal(folder.qualified())}"
-    )
-    return table
+    month = Field(PARTITION_COLUMN, "date", f"Month of {spec.sort_by}")
+    partitioned = replace(spec, fields=(*spec.fields, month))
+    return _recreate(spark, namespace, partitioned, root, f"PARTITIONED BY ({PARTITION_COLUMN})")
+
+
+def recreate_segmented(
+    spark: SparkSession, namespace: str, spec: TableSpec, root: str, keys: list[str], segments: int
+) -> str:
+    """As `recreate_table`, but bucketed by some keys, with each file sorted."""
+    layout = f"CLUSTERED BY ({_names(keys)}) SORTED BY ({spec.sort_by}) INTO {segments} BUCKETS"
+    return _recreate(spark, namespace, spec, root, layout)
+
+
+def insert_segmented(rows: DataFrame, table: str, keys: list[str], overwrite: bool = False) -> None:
+    """Insert into a bucketed table, naming only the columns that the rows have."""
+    spark = rows.sparkSession
+    details = spark.sql(f"DESCRIBE EXTENDED {table}")
+    segments = int(details.where(F.col("col_name") == "Num Buckets").first().data_type)
+    target = f"{'OVERWRITE' if overwrite else 'INTO'} {table} ({_names(rows.columns)})"
+    spark.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=by_segment(rows, keys, segments))
 
 
 def insert_rows(rows: DataFrame, table: str, spec: TableSpec) -> None:
@@ -66,6 +82,25 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def _recreate(spark: SparkSession, namespace: str, spec: TableSpec, root: str, layout: str) -> str:
+    table = drop_table(spark, namespace, spec.name)
+    folder = FreshFolder(Location(spark, f"{root}/{namespace}"), spec.name)
+    spark.sql(
+        f"CREATE TABLE {table} ({', '.join(map(_column, spec.fields))}) USING parquet {layout} "
+        f"COMMENT {_literal(spec.comment)} LOCATION {_literal(folder.qualified())}"
+    )
+    return table
+
+
+def _column(field: Field) -> str:
+    default = f" DEFAULT {field.default}" if field.default else ""
+    return f"{_identifier(field.name)} {field.type}{default} COMMENT {_literal(field.comment)}"
+
+
+def _names(columns: list[str]) -> str:
+    return ", ".join(map(_identifier, columns))
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

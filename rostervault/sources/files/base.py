@@ -4,6 +4,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rostervault.functions.encoding import decode, drop_byte_order_mark
 
 HeaderReader = Callable[[Column], Column]
 
@@ -16,15 +19,15 @@ class DeliveredFiles(ABC):
 
     @abstractmethod
     def only(self, keys: DataFrame) -> "DeliveredFiles":
-        """The files whose ``object_key`` occurs in ``keys``."""
+        """The files whose ``object_key`` occurs in ``keys``. No other file is decoded."""
 
     @abstractmethod
     def names(self) -> DataFrame:
-        """The ``object_key`` of every file, found without reading any."""
+        """The ``object_key`` and ``size`` of every file, found without decoding any."""
 
     @abstractmethod
-    def contents(self) -> DataFrame:
-        """``object_key``, ``arrived_at`` and ``content``. Spark holds at most 2 GB in a value."""
+    def digests(self) -> DataFrame:
+        """``object_key``, ``arrived_at``, ``size``, ``sha256``, ``md5`` and ``encoding``."""
 
     @abstractmethod
     def describe(self, head_lines: int = 1) -> DataFrame:
@@ -34,11 +37,43 @@ class DeliveredFiles(ABC):
     def lines(self, read_header: HeaderReader | None = None, spread: bool = True) -> DataFrame:
         """``object_key``, ``line_no`` and ``line`` for every non-empty line, without LF or CRLF.
 
-        ``read_header`` is applied once to each file's first line, and its value accompanies
-        every line as ``header``. Spreading a large file's lines over many tasks may take a
-        shuffle, which ``spread=False`` saves where lines are only counted or sampled.
+        ``read_header`` is applied to each file's first line, and its value accompanies every
+        line as ``header``. Spreading a large file's lines over many tasks may take a shuffle,
+        which ``spread=False`` saves where lines are only counted or sampled.
         """
 
     @abstractmethod
-    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
-        """Copy each target's ``object_key`` to its ``path``; the result holds those that exist."""
+    def copy_to(self, folder: str, targets: DataFrame, head_lines: int = 0) -> DataFrame:
+        """Copy each target's ``object_key`` to its ``path``, when the result is computed.
+
+        A target with a ``source_encoding`` is rewritten as UTF-8. The result has the targets
+        that exist, with the ``size``, digests, ``encoding`` and ``head`` read from their copies.
+        """
+
+
+def first_lines(text: Column, count: int) -> Column:
+    """At most so many lines. A final line feed starts none."""
+
+    def without_rest(pieces: Column) -> Column:
+        line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
+        return F.slice(pieces, 1, F.least(line_count, F.lit(count)))
+
+    return F.transform(F.array(F.split(text, "\n", count + 1)), without_rest)[0]
+
+
+def with_head(files: DataFrame, count: int) -> DataFrame:
+    """Replace the bytes of each file's ``opening`` with its decoded first lines."""
+    text = drop_byte_order_mark(decode(F.col("opening"), F.col("encoding")))
+    return files.withColumn("head", first_lines(text, count)).drop("opening")
+
+
+def numbered_lines(blocks: DataFrame) -> DataFrame:
+    """The lines of each ``block`` of text, numbered on from its ``lines_before``."""
+    carried = [name for name in ("object_key", "header") if name in blocks.columns]
+    text = F.replace("block", F.lit("\r\n"), F.lit("\n"))
+    lines = F.posexplode(F.split(text, "\n")).alias("place", "line")
+    return (
+        blocks.select(*carried, "lines_before", lines)
+        .where(F.col("line") != "")
+        .select(*carried, (F.col("lines_before") + F.col("place") + 1).alias("line_no"), "line")
+    )

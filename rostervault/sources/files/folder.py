@@ -1,188 +1,159 @@
-"""Plain files in a folder or bucket.
+"""Plain files in a folder or bucket. They are listed and read by the executors.
 
-Spark reads text in splits that know neither their line numbers nor the encoding of the rest of
-their file. A first scan therefore builds an index with one row per split, which the lines of a
-second scan look up.
+A split of a file knows neither its line numbers nor the encoding of the rest. A first scan
+therefore builds an index with one row per split, and the second scan starts from those rows.
 """
 
+import io
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from itertools import islice
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileInfo
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostervault.functions import encoding
-from rostervault.model import LOG_FILES
-from rostervault.operators.frames import evaluated_once
-from rostervault.operators.skew import broadcast_size
-from rostervault.session import parallelism, pin_file_splits
-from rostervault.sources.files.base import DeliveredFiles, HeaderReader
-from rostervault.sources.files.writer import write_files
+from rostervault.functions.encoding import BYTE_ORDER_MARK, UNDEFINED_IN_CP1251, first_encoding
+from rostervault.session import parallelism
+from rostervault.sources.files.access import FACTS, PARTIAL, Bucket, for_each_row, inspect
+from rostervault.sources.files.base import DeliveredFiles, HeaderReader, numbered_lines, with_head
+from rostervault.sources.files.writer import is_within_folder, write_files
 from rostervault.sources.filesystem import Location
 from rostervault.sources.scratch import store
 
-# Broadcasting the index of a folder's splits spares a shuffle of all its text, and so is worth
-# more memory than other broadcasts. This is enough for some two million splits.
-SPLIT_INDEX_BYTES = 512 << 20
+SPLIT_BYTES = 32 << 20
+
+_ENTRY = "object_key string, is_file boolean, arrived_at timestamp_ntz, size bigint"
+# Our unfinished copies, and the checksums that Hadoop keeps beside local files.
+_NOT_DELIVERED = re.compile(rf"{PARTIAL}(/.*)?|(.*/)?\.[^/]*\.crc", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class FolderFiles(DeliveredFiles):
-    """The files under a folder. Lines are read in splits, so a file may have any size."""
+    """The files under a folder. None is ever held whole, so a file may have any size."""
 
     spark: SparkSession
     folder: str
-    chosen: pa.Table | None = None
+    chosen: DataFrame | None = None
 
     def only(self, keys: DataFrame) -> "FolderFiles":
-        # Spark plans every file scan from a list of paths. Giving it just these leaves the rest
-        # of a large bucket unread.
         wanted = keys.select("object_key").distinct()
-        return replace(self, chosen=self._listing().join(wanted, "object_key", "semi").toArrow())
+        return replace(
+            self, chosen=wanted if self.chosen is None else self.chosen.intersect(wanted)
+        )
 
     def names(self) -> DataFrame:
-        return self._listing().select("object_key")
+        return self._listing.select("object_key", "size")
 
-    def contents(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        filled = reader.load(self._paths()).select(key_within(self.spark, self.folder), "content")
-        no_bytes = F.lit(b"")
-        # A union rather than an outer join, so that the contents are never the side to broadcast.
-        listing = self._listing()
-        empty = listing.where(F.col("size") == 0).withColumn("content", no_bytes)
-        return filled.join(listing, "object_key").unionByName(empty).select(LOG_FILES.columns)
+    def digests(self) -> DataFrame:
+        read = partial(_digest, bucket=self._bucket)
+        return for_each_row(self._spread(self._listing), read, FACTS).drop("opening")
 
     def describe(self, head_lines: int = 1) -> DataFrame:
-        scan = self._scan()
-        in_order = Window.partitionBy("uri").orderBy("split_start", "position")
-        heads = (
-            scan.withColumn("line_no", F.row_number().over(in_order))
-            .where(F.col("line_no") <= head_lines)
-            .groupBy("uri")
-            .agg(F.sort_array(F.collect_list(F.struct("line_no", "data"))).alias("head"))
-        )
-        files = self._splits(scan).where(F.col("lines_before") == 0).join(heads, "uri")
-        head = F.transform("head", lambda line: _decode_line(line["data"], line["line_no"]))
-        decoded = files.select("object_key", "encoding", head.alias("head"))
-        return (
-            self._listing()
-            .join(decoded, "object_key", "left")
-            .select(
-                "object_key",
-                "size",
-                F.coalesce("encoding", F.lit(encoding.UTF8)).alias("encoding"),
-                F.coalesce("head", F.array()).alias("head"),
-            )
-        )
+        files = with_head(self._splits(head_lines).where(F.col("start") == 0), head_lines)
+        return files.select("object_key", "size", "encoding", "head")
 
     def lines(self, read_header: HeaderReader | None = None, spread: bool = True) -> DataFrame:
-        pin_file_splits(self.spark)
-        splits = store(self._splits(self._scan()), "splits")
-        fits = broadcast_size(splits.rows, splits.count, splits.text_bytes) <= SPLIT_INDEX_BYTES
-        index = F.broadcast(splits.rows) if fits else splits.rows
-
-        offset = F.col("position") - F.col("first_position")
-        unforeseen = F.raise_error(F.concat("uri", F.lit(" changed or was split differently")))
-        line_no = F.when(offset.between(0, F.col("lines") - 1), F.col("lines_before") + offset + 1)
-        text = F.col("text")
-        ends_in_crlf = text.endswith("\r") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
-        line = F.when(ends_in_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
-        lines = (
-            self._scan()
-            .join(index, ["uri", "split_start"], "left")
-            .withColumn("line_no", line_no.otherwise(unforeseen))
-            .withColumn("text", _decode_line(F.col("data"), F.col("line_no")))
-            .select("object_key", "line_no", evaluated_once(line).alias("line"))
-        )
+        splits = with_head(self._spread(self._index, "start"), 1)
         if read_header:
-            headers = lines.where(F.col("line_no") == 1).select(
-                "object_key", read_header(F.col("line")).alias("header")
-            )
-            lines = lines.join(headers, "object_key")
-        return lines.where(F.col("line") != "")
+            first_line = F.regexp_replace(F.coalesce(F.get("head", 0), F.lit("")), r"\r\z", "")
+            splits = splits.withColumn("header", read_header(first_line))
+        read = partial(_read_split, bucket=self._bucket)
+        added = "lines_before bigint, block string"
+        return numbered_lines(for_each_row(splits.drop("head"), read, added, batch_rows=8))
 
-    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
-        present = targets.join(self._listing(), "object_key", "left_semi")
-        spread = present.repartition(parallelism(self.spark), "path")
-        return write_files(spread, folder, copy_from=self.folder)
+    def copy_to(self, folder: str, targets: DataFrame, head_lines: int = 0) -> DataFrame:
+        present = targets.join(self.only(targets).names(), "object_key", "left_semi")
+        return write_files(self._spread(present, "path"), folder, head_lines, self._bucket)
 
+    @property
+    def _bucket(self) -> Bucket:
+        return Bucket.at(self.spark, self.folder)
+
+    @cached_property
     def _listing(self) -> DataFrame:
-        """Names, times and sizes. Spark's file sources leave out empty files, which we report."""
-        listing = self._list_folder() if self.chosen is None else self.chosen
-        visible = ~F.col("object_key").rlike(r"(\A|/)[._]")
-        schema = "object_key string, arrived_at timestamp_ntz, size bigint"
-        return self.spark.createDataFrame(listing, schema).where(visible)
-
-    def _list_folder(self) -> pa.Table:
-        filesystem, root = FileSystem.from_uri(Location(self.spark, self.folder).arrow_uri())
-        found = filesystem.get_file_info(FileSelector(root, recursive=True))
-        files = [info for info in found if info.is_file]
-        keys = [info.path[len(root) :].lstrip("/") for info in files]
-        return pa.table(
+        """Names, times and sizes. Chosen files are looked up, so the rest is never listed."""
+        if not Location(self.spark, self.folder).exists():
+            raise FileNotFoundError(f"there is no folder {self.folder}")
+        if self.chosen is None:
+            root = self.spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
+            top = for_each_row(root, partial(_list, bucket=self._bucket), _ENTRY)
+            found = for_each_row(self._spread(top), partial(_list, bucket=self._bucket), _ENTRY)
+        else:
+            keys = self.chosen.where(is_within_folder(F.col("object_key")))
+            found = for_each_row(self._spread(keys), partial(_look_up, bucket=self._bucket), _ENTRY)
+        return store(found.where("is_file").drop("is_file"), "listing").rows
+
+    @cached_property
+    def _index(self) -> DataFrame:
+        return store(self._splits(head_lines=1), "splits").rows
+
+    def _splits(self, head_lines: int) -> DataFrame:
+        """One row per split, with what its lines need to know about the rest of their file."""
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(SPLIT_BYTES))
+        ranges = self.names().withColumn("start", F.explode(starts))
+        splits = for_each_row(
+            self._spread(ranges.withColumn("stop", F.col("start") + SPLIT_BYTES), "start"),
+            partial(_index_split, bucket=self._bucket, head_lines=head_lines),
+            "line_feeds bigint, is_utf8 boolean, is_cp1251 boolean, opening binary",
+        )
+        file = Window.partitionBy("object_key")
+        so_far = F.sum("line_feeds").over(file.orderBy("start"))
+        fits = (F.bool_and(name).over(file) for name in ("is_utf8", "is_cp1251"))
+        return splits.withColumns(
             {
-                "object_key": pa.array(keys, pa.string()),
-                "arrived_at": pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us")),
-                "size": pa.array([info.size for info in files], pa.int64()),
+                "lines_before": so_far - F.col("line_feeds"),
+                "encoding": first_encoding(*fits),
+                "opening": F.max("opening").over(file),
             }
         )
 
-    def _paths(self) -> list[str]:
-        """What to scan, escaped because Spark reads a path as a glob pattern."""
-        keys = [""] if self.chosen is None else self.chosen["object_key"].to_pylist()
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{key}") for key in keys]
-
-    def _scan(self) -> DataFrame:
-        """The undecoded lines. Within a split, ``position`` grows by one from line to line."""
-        text = self.spark.read.text(self._paths(), lineSep="\n", recursiveFileLookup=True)
-        return text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").cast("binary").alias("data"),
-        )
+    def _spread(self, rows: DataFrame, *further_keys: str) -> DataFrame:
+        """A row stands for much work, which Spark would judge by its few bytes."""
+        return rows.repartition(parallelism(self.spark), "object_key", *further_keys)
 
-    def _splits(self, scan: DataFrame) -> DataFrame:
-        """One row per split, with what its lines need to know about the rest of their file."""
-        data = F.col("data")
-        splits = scan.groupBy("uri", "size", "split_start").agg(
-            F.min("position").alias("first_position"),
-            F.count("*").alias("lines"),
-            F.sum(F.octet_length(data) + 1).alias("bytes"),
-            F.bool_and(encoding.is_utf8(data)).alias("utf8"),
-            F.bool_and(encoding.is_cp1251(data)).alias("cp1251"),
-        )
-        file = Window.partitionBy("uri")
-        lines_so_far = F.sum("lines").over(file.orderBy("split_start"))
-        # The reader hides line feeds and a leading byte-order mark. The file's size gives both
-        # away: a mark is three bytes more than the lines explain, no final line feed one fewer.
-        surplus = F.col("size") - F.sum("bytes").over(file)
-        fits = (F.bool_and(name).over(file) for name in ("utf8", "cp1251"))
-        return splits.select(
-            "uri",
-            key_within(self.spark, self.folder, "uri"),
-            "split_start",
-            "first_position",
-            "lines",
-            (lines_so_far - F.col("lines")).alias("lines_before"),
-            encoding.first_encoding(*fits).alias("encoding"),
-            surplus.isin(2, 3).alias("had_mark"),
-            F.when(surplus.isin(-1, 2), F.sum("lines").over(file)).alias("unended_line"),
-        )
+
+def _entry(key: str, info: FileInfo) -> dict:
+    arrived_at = info.mtime_ns and info.mtime_ns // 1000
+    return {"object_key": key, "is_file": info.is_file, "arrived_at": arrived_at, "size": info.size}
+
+
+def _look_up(row: dict, bucket: Bucket) -> Iterator[dict]:
+    yield _entry(row["object_key"], bucket.files.get_file_info(bucket.path(row["object_key"])))
+
+
+def _list(row: dict, bucket: Bucket) -> Iterator[dict]:
+    """A file itself, the entries of the root, or everything under another folder."""
+    if row.get("is_file"):
+        yield row
+        return
+    for key, info in bucket.entries(row["object_key"], recursive=bool(row["object_key"])):
+        if not _NOT_DELIVERED.fullmatch(key):
+            yield _entry(key, info)
+
+
+def _digest(row: dict, bucket: Bucket) -> Iterator[dict]:
+    yield inspect(bucket.chunks(row["object_key"]))
 
 
-def key_within(spark: SparkSession, folder: str, file_uri: str = "_metadata.file_path") -> Column:
-    """The ``object_key`` of the rows of a file scan: their file's path within a folder."""
-    uri = F.replace(F.col(file_uri), F.lit("+"), F.lit("%2B"))
-    path = F.url_decode(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
-    root = Location(spark, folder).absolute_path().rstrip("/")
-    return F.substr(path, F.lit(len(root) + 2)).alias("object_key")
+def _index_split(row: dict, bucket: Bucket, head_lines: int) -> Iterator[dict]:
+    line_feeds, is_utf8, is_cp1251 = 0, True, True
+    for block in bucket.blocks(row["object_key"], row["start"], row["stop"]):
+        line_feeds += block.count(b"\n")
+        is_utf8 = is_utf8 and (block.isascii() or block.decode(errors="ignore").encode() == block)
+        is_cp1251 = is_cp1251 and UNDEFINED_IN_CP1251 not in block
+    lines = (line for block in bucket.blocks(row["object_key"]) for line in io.BytesIO(block))
+    opening = None if row["start"] else b"".join(islice(lines, head_lines))
+    yield {"line_feeds": line_feeds, "is_utf8": is_utf8, "is_cp1251": is_cp1251, "opening": opening}
 
 
-def _decode_line(data: Column, line_no: Column) -> Column:
-    # In a single-byte encoding, the bytes of a byte-order mark are ordinary text.
-    restore = (line_no == 1) & F.col("had_mark") & (F.col("encoding") != encoding.UTF8)
-    mark = F.lit(encoding.BYTE_ORDER_MARK.encode())
-    return encoding.decode(F.when(restore, F.concat(mark, data)).otherwise(data), F.col("encoding"))
+def _read_split(row: dict, bucket: Bucket) -> Iterator[dict]:
+    lines_before = row["lines_before"]
+    for block in bucket.blocks(row["object_key"], row["start"], row["stop"]):
+        text = block.decode(row["encoding"]).removeprefix("" if lines_before else BYTE_ORDER_MARK)
+        yield {"lines_before": lines_before, "block": text}
+        lines_before += block.count(b"\n")
+    if lines_before != row["lines_before"] + row["line_feeds"]:
+        raise OSError(f"{row['object_key']} changed while it was being loaded")

@@ -6,88 +6,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostervault.functions import encoding
-from rostervault.sources.files.base import DeliveredFiles, HeaderReader
+from rostervault.operators.narrowing import narrowed
+from rostervault.session import parallelism
+from rostervault.sources.files.base import DeliveredFiles, HeaderReader, first_lines, numbered_lines
 from rostervault.sources.files.writer import write_files
+from rostervault.sources.scratch import store
 
-# The task that reads a file only cuts it into blocks of this many lines. Any task can then finish
-# decoding a block, and split and parse it.
+# The task that reads a large file only cuts it into blocks of this many lines. Any task can then
+# finish decoding a block, and split and parse it.
 LINES_PER_BLOCK = 2_000
+LARGE_FILE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class PackedFiles(DeliveredFiles):
-    """Files held as the rows of a DataFrame."""
+    """Files held as the rows of a DataFrame. Spark holds at most 2 GB in a value."""
 
     rows: DataFrame
-    wanted: DataFrame | None = None
 
     def only(self, keys: DataFrame) -> "PackedFiles":
-        return replace(self, wanted=self._restrict(keys.select("object_key").distinct()))
+        return replace(self, rows=self._joined(keys.select("object_key").distinct()))
 
     def names(self) -> DataFrame:
-        return self._restrict(self.rows.select("object_key"))
-
-    def contents(self) -> DataFrame:
-        return self._restrict(self.rows)
+        return self.rows.select("object_key", _size())
+
+    def digests(self) -> DataFrame:
+        return self.rows.select(
+            "object_key",
+            "arrived_at",
+            _size(),
+            F.sha2("content", 256).alias("sha256"),
+            F.md5("content").alias("md5"),
+            encoding.detect_encoding(F.col("content")).alias("encoding"),
+        )
 
     def describe(self, head_lines: int = 1) -> DataFrame:
-        pieces = F.col("pieces")
-        line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
-        head = F.slice(pieces, 1, F.least(line_count, F.lit(head_lines)))
-        # Restricting the descriptions rather than the files keeps the bytes out of any shuffle.
-        return self._restrict(
-            _with_draft(self.rows)
-            .withColumn("pieces", F.split("draft", "\n", head_lines + 1))
-            .select(
-                "object_key",
-                F.octet_length("content").cast("bigint").alias("size"),
-                "encoding",
-                F.transform(head, _corrected).alias("head"),
-            )
-        )
+        head = F.transform(first_lines(F.col("draft"), head_lines), _corrected).alias("head")
+        return _with_draft(self.rows).select("object_key", _size(), "encoding", head)
 
     def lines(self, read_header: HeaderReader | None = None, spread: bool = True) -> DataFrame:
-        block = F.lit(rf"(?:[^\n]*\n?){{1,{LINES_PER_BLOCK}}}+")
-        blocks = F.regexp_extract_all("draft", block, 0).alias("blocks")
-        files = _with_draft(self.contents()).select("object_key", "encoding", blocks)
-        if read_header:
-            first_line = F.split(F.col("blocks")[0], "\r?\n", 2)[0]
-            files = files.withColumn("first_line", _corrected(first_line))
-            files = files.withColumn("header", read_header(F.col("first_line"))).drop("first_line")
-        carried = files.drop("blocks").columns
-        text = F.replace(_corrected(F.col("block")), F.lit("\r\n"), F.lit("\n"))
-        lines = F.posexplode(F.split(text, "\n")).alias("place", "line")
-        line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("place") + 1
-        # A plain posexplode would make Spark cut the blocks again, to test for an empty list.
-        numbered = files.select(*carried, F.posexplode_outer("blocks").alias("block_no", "block"))
-        if spread:
-            numbered = numbered.repartition("object_key", "block_no")
-        return (
-            numbered.select(*carried, "block_no", lines)
-            .where(F.col("line") != "")
-            .select(*carried, line_no.alias("line_no"), "line")
-            .drop("encoding")
-        )
-
-    def copy_to(self, folder: str, targets: DataFrame) -> DataFrame:
-        contents = self.rows.select("object_key", "content")
-        return write_files(contents.join(self._restrict(targets), "object_key"), folder)
-
-    def _restrict(self, rows: DataFrame) -> DataFrame:
-        # An inner join, which Spark leaves where it is; a semi-join would move down to the scan.
-        return rows if self.wanted is None else rows.join(self.wanted, "object_key")
-
-
-def with_text(files: DataFrame, legacy_encoding: str | None = None) -> DataFrame:
-    """Add the ``encoding`` (see `detect_encoding`) and the decoded ``text`` of each ``content``."""
-    drafted = _with_draft(files, legacy_encoding)
-    return drafted.withColumn("text", _corrected(F.col("draft"))).drop("draft")
-
-
-def _with_draft(files: DataFrame, legacy_encoding: str | None = None) -> DataFrame:
+        def dealt(files: DataFrame) -> DataFrame:
+            return _blocks(files, read_header).repartition("object_key", "lines_before")
+
+        is_large = _size() > LARGE_FILE_BYTES
+        if not spread:
+            blocks = _blocks(self.rows, read_header)
+        elif self._is_read_in_parallel():
+            in_place = _blocks(self.rows.where(~is_large), read_header)
+            blocks = in_place.union(dealt(self.rows.where(is_large)))
+        else:
+            blocks = dealt(self.rows)
+        return numbered_lines(blocks.withColumn("block", _corrected(F.col("block"))))
+
+    def copy_to(self, folder: str, targets: DataFrame, head_lines: int = 0) -> DataFrame:
+        files = self._joined(targets).select(*targets.columns, "content")
+        return write_files(files, folder, head_lines)
+
+    def _joined(self, per_file: DataFrame) -> DataFrame:
+        """A delivery that is measured to be small meets the contents where they are read."""
+        listed = store(per_file, "delivery")
+        rows = self.rows if listed.is_small else narrowed(self.rows, listed, ["object_key"])
+        return rows.join(listed.lookup(), "object_key")
+
+    def _is_read_in_parallel(self) -> bool:
+        """Whether the scan alone keeps the cores busy, so that small files need no shuffle."""
+        rows = self.rows
+        return not rows.isStreaming and len(rows.inputFiles()) >= parallelism(rows.sparkSession)
+
+
+def _size() -> Column:
+    return F.octet_length("content").cast("bigint").alias("size")
+
+
+def _blocks(files: DataFrame, read_header: HeaderReader | None) -> DataFrame:
+    block = F.lit(rf"(?:[^\n]*\n?){{1,{LINES_PER_BLOCK}}}+")
+    blocks = F.regexp_extract_all("draft", block, 0).alias("blocks")
+    files = _with_draft(files).select("object_key", "encoding", blocks)
+    if read_header:
+        first_line = F.split(F.col("blocks")[0], "\r?\n", 2)[0]
+        files = files.withColumn("first_line", _corrected(first_line))
+        files = files.withColumn("header", read_header(F.col("first_line"))).drop("first_line")
+    # A plain posexplode would make Spark cut the blocks again, to test for an empty list.
+    numbered = files.select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
+    lines_before = F.col("block_no").cast("bigint") * LINES_PER_BLOCK
+    return numbered.withColumn("lines_before", lines_before).drop("blocks", "block_no")
+
+
+def _with_draft(files: DataFrame) -> DataFrame:
     content = F.col("content")
     return (
-        files.withColumn("encoding", encoding.detect_encoding(content, legacy_encoding))
+        files.withColumn("encoding", encoding.detect_encoding(content))
         .withColumn("draft", encoding.draft_text(content, F.col("encoding")))
         .withColumn("draft", encoding.drop_byte_order_mark(F.col("draft")))
     )

@@ -1,79 +1,81 @@
 """Writing whole files under names of our choice, from the executors."""
 
+import codecs
 import posixpath
-import shutil
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from functools import partial
+from hashlib import sha256
 from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostervault.sources.filesystem import Location
+from rostervault.functions.encoding import UTF8
+from rostervault.sources.files.access import FACTS, PARTIAL, Bucket, for_each_row, inspect
+from rostervault.sources.files.base import with_head
 
-# Spark skips names that start with a dot or an underscore, and Hadoop paths cannot hold a colon.
-_FILE_NAME = r"[^._@/:\\\p{Cntrl}][^/:\\\p{Cntrl}]*+"
-_FOLDER_NAME = r"[^._@/:\\\p{Cntrl}][^./:\\\p{Cntrl}]*+"
-_MAX_NAME_BYTES = 255
-_COPY_BUFFER_BYTES = 8 << 20
+RENAMED, CONTESTED = "@renamed", "@contested"
 
+# A part of a path that stays within its folder, and one that no file system can store.
+_PART = r"(?!\.\.?(?:/|\z))[^/\x00]++"
+_OVERLONG_PART = "[^/]{256}"
 
-def safe_path(name: Column, nested: bool = False) -> Column:
-    """The name itself if it is harmless as a relative path, else ``@renamed/<md5 of name>``.
 
-    Names come from senders, so one could climb out of the folder or hide a file. With
-    ``nested``, folders are kept if only the last part has a dot: no file can clash with a folder.
+def is_within_folder(path: Column) -> Column:
+    """Whether a relative path can name a file in a folder, and no file outside it."""
+    as_bytes = F.decode(path.cast("binary"), "ISO-8859-1")
+    return path.rlike(rf"\A(?:{_PART}/)*+{_PART}\z") & ~as_bytes.rlike(_OVERLONG_PART)
+
+
+def safe_path(name: Column) -> Column:
+    """The name itself if it can be stored as a relative path, else ``@renamed/<md5 of name>``.
+
+    Names come from senders, so one could climb out of the folder or take one of our own names.
+    Folders are kept if only the last part has a dot, so that they cannot clash with such files.
     """
-    pattern = rf"(?:{_FOLDER_NAME}/)*+(?=.*\.){_FILE_NAME}" if nested else _FILE_NAME
-    harmless = name.rlike(rf"\A{pattern}\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
-    return F.when(harmless, name).otherwise(F.concat(F.lit("@renamed/"), F.md5(name)))
+    is_ours = name.rlike(rf"\A(?:{PARTIAL}|{RENAMED}|{CONTESTED})(?:/|\z)")
+    may_clash = name.rlike(r"(?s)\..*/|/[^.]*\z")
+    is_safe = is_within_folder(name) & ~is_ours & ~may_clash
+    return F.when(is_safe, name).otherwise(F.concat(F.lit(f"{RENAMED}/"), F.md5(name)))
 
 
-def write_files(files: DataFrame, folder: str, copy_from: str | None = None) -> DataFrame:
+def write_files(
+    files: DataFrame, folder: str, head_lines: int = 0, source: Bucket | None = None
+) -> DataFrame:
     """Write each row to its relative ``path`` under a folder, when the result is computed.
 
-    The bytes are the row's ``content`` or, with ``copy_from``, those of the file ``object_key``
-    in that folder. A file is written aside and moved into place once its size is right, so a
-    stopped or repeated task never leaves a partial or second copy. Returns the rows without their
-    content.
+    The bytes are the row's ``content`` or, given a ``source``, those of its file ``object_key``.
+    A file is written aside, read back, and moved into place only if its digest is right, so a
+    stopped or repeated task never leaves a partial or second copy. See `DeliveredFiles.copy_to`.
     """
-    spark = files.sparkSession
-    target_uri = Location(spark, folder).arrow_uri()
-    source_uri = Location(spark, copy_from).arrow_uri() if copy_from else None
-    result_schema = files.drop("content").schema
-    kept = result_schema.names
-
-    # These functions are nested so that they travel by value: executors need only pyarrow.
-    def openers(batch: pa.RecordBatch) -> Iterator[pa.NativeFile]:
-        if source_uri is None:
-            return (pa.BufferReader(content.as_buffer()) for content in batch["content"])
-        source, root = FileSystem.from_uri(source_uri)
-        return (source.open_input_file(f"{root}/{key}") for key in batch["object_key"].to_pylist())
-
-    def put(data: pa.NativeFile, target: FileSystem, partial: str, path: str) -> None:
-        size = data.size()
-        try:
-            with data, target.open_output_stream(partial, compression=None) as output:
-                shutil.copyfileobj(data, output, _COPY_BUFFER_BYTES)
-            if target.get_file_info(partial).size != size:
-                raise OSError(f"the copy of {path} is incomplete")
-            target.move(partial, path)
-        except OSError:
-            with suppress(OSError):
-                target.delete_file(partial)
-            raise
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = FileSystem.from_uri(target_uri)
-        target.create_dir(f"{root}/_partial")
-        for batch in batches:
-            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
-            for parent in set(map(posixpath.dirname, paths)):
-                target.create_dir(parent)
-            for path, data in zip(paths, openers(batch)):
-                put(data, target, f"{root}/_partial/{uuid4().hex}", path)
-            yield batch.select(kept)
-
-    return files.mapInArrow(write, result_schema)
+    target = Bucket.at(files.sparkSession, folder)
+    write = partial(_write, source=source, target=target, head_lines=head_lines)
+    return with_head(for_each_row(files, write, FACTS), head_lines)
+
+
+def _write(row: dict, source: Bucket | None, target: Bucket, head_lines: int) -> Iterator[dict]:
+    chunks = source.chunks(row["object_key"]) if source else [row["content"]]
+    if encoding := row.get("source_encoding"):
+        chunks = _as_utf8(chunks, encoding)
+    aside, path, sent = f"{PARTIAL}/{uuid4().hex}", target.path(row["path"]), sha256()
+    for parent in (target.path(PARTIAL), posixpath.dirname(path)):
+        target.files.create_dir(parent)
+    try:
+        with target.files.open_output_stream(target.path(aside), compression=None) as output:
+            for chunk in chunks:
+                sent.update(chunk)
+                output.write(chunk)
+        copy = inspect(target.chunks(aside), head_lines)
+        if copy["sha256"] != sent.hexdigest():
+            raise OSError(f"the copy of {row['path']} is damaged")
+        target.files.move(target.path(aside), path)
+    except OSError:
+        with suppress(OSError):
+            target.files.delete_file(target.path(aside))
+        raise
+    yield copy
+
+
+def _as_utf8(chunks: Iterable[bytes], encoding: str) -> Iterator[bytes]:
+    return map(str.encode, codecs.iterdecode(chunks, "utf-8-sig" if encoding == UTF8 else encoding))

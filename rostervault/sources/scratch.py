@@ -7,9 +7,9 @@ size.
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from rostervault.session import is_local
 from rostervault.sources.filesystem import FreshFolder, Location
 from rostervault.sources.writers import write_partitioned
 
-# The folders made within each open `scratch_scope`, innermost last.
-_open_scopes: list[list[FreshFolder]] = []
+# The folders made within the innermost `scratch_scope` of this thread.
+_scope: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -36,8 +36,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     folder = FreshFolder(shared_folder(spark), purpose)
-    if _open_scopes:
-        _open_scopes[-1].append(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
@@ -47,11 +46,13 @@ def scratch_scope() -> Iterator[None]:
 
     Results are read lazily from those folders, so write or show them within the block.
     """
-    _open_scopes.append([])
+    outer = _scope.set([])
     try:
         yield
     finally:
-        for folder in _open_scopes.pop():
+        folders = _scope.get()
+        _scope.reset(outer)
+        for folder in folders:
             folder.discard()
 
 
@@ -102,20 +103,10 @@ def store(
 
 
 @contextmanager
-def held(rows: DataFrame, purpose: str) -> Iterator[Stored]:
+def held(rows: DataFrame, purpose: str, **totals: Column) -> Iterator[Stored]:
     """Store rows for the length of a block."""
-    stored = store(rows, purpose)
+    stored = store(rows, purpose, **totals)
     try:
         yield stored
     finally:
         stored.discard()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for a block. What is lost with one of them is computed again."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,8 +7,9 @@ only once an empty marker file names it::
     group_log/batch=00000002-<id>/event_date=2024-07-01/part-....parquet
     group_log/_published/00000002-<id>.replace.<load name>
 
-This needs no atomic rename, so it also holds on object stores. A table has one writer at a time;
-a write that finds it was overtaken by another is refused.
+This needs no atomic rename, so it also holds on object stores. A table must have one writer at a
+time. A write is refused if another was published while it ran, but that is a safeguard and no lock:
+two writers that publish at the same moment can both pass.
 
 Plain Parquet at ``group_log.parquet`` counts as the first version of the table beside it.
 """
@@ -82,6 +83,10 @@ class Table:
             return self._read_plain()
         return self._scan(batches).select(self.spec.columns)
 
+    def plain_folder(self) -> str | None:
+        """Where the rows lie as plain Parquet, if nothing has been loaded on top of that."""
+        return self._plain.uri if _current(self._batches()) == [_PLAIN_FILES] else None
+
     def read_partitioned(self) -> DataFrame:
         """The rows with their partition columns; a filter on those skips the other folders."""
         return self._scan(_current(self._batches())).drop("batch")
@@ -138,6 +143,11 @@ class Table:
         """
         self._write(rows, load, _REPLACE, expected_rows, partition_by)
 
+    def rewrite(self, rows: DataFrame, load: Load, expected_rows: int | None = None) -> None:
+        """`replace`, for rows that stem from many loads and must be gathered by partition."""
+        layout = [self.spec.partition_by] if self.spec.partition_by else []
+        self.replace(self._with_date_partition(rows), load, expected_rows, layout)
+
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned batch folders, for a retention policy to expire."""
         used = {f"batch={batch.id}" for batch in _current(self._batches())}
@@ -171,7 +181,8 @@ class Table:
 
     def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         spec = self.spec
-        rows = rows.select(*(F.col(f.name).cast(f.type) for f in spec.fields), *partition_by)
+        helpers = [name for name in partition_by if name not in spec.columns]
+        rows = rows.select(*(F.col(f.name).cast(f.type) for f in spec.fields), *helpers)
         gather = bool(partition_by) or not spec.partitioned_by_load
         if spec.partition_by and not partition_by:
             rows, partition_by = self._with_date_partition(rows), [spec.partition_by]
@@ -247,13 +258,10 @@ class KeyedTable(Table):
         return self._latest(self._scan(batches)) if len(batches) > 1 else super().read()
 
     def upsert(self, rows: DataFrame, load: Load) -> None:
-        batches = _current(self._batches())
-        if len(batches) < self.max_batches:
-            self.append(rows, load)
-        else:
-            newest = rows.withColumn("batch", F.lit(f"{batches[-1].id}+"))
-            merged = self._scan(batches).unionByName(newest, allowMissingColumns=True)
-            self.replace(self._latest(merged), load)
+        self.append(rows, load)
+        if len(_current(self._batches())) > self.max_batches:
+            # Under a name of its own, so that the load's name still stands for its changes alone.
+            self.replace(self.read(), Load(f"{load.name}-folded"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("batch"))

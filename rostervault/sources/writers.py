@@ -26,6 +26,7 @@ BULK_CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+LINE_BREAKS = "line_breaks"
 
 
 def write_partitioned(
@@ -57,6 +58,12 @@ def insert_partitioned(rows: DataFrame, table: str, partition_by: str, sort_by:
         arranged.select(spark.table(table).columns).write.insertInto(table)
 
 
+def by_segment(rows: DataFrame, keys: Sequence[str], segments: int) -> DataFrame:
+    """Gather rows by the number that Spark gives their bucket, so each task writes few files."""
+    segment = F.pmod(F.hash(*keys), F.lit(segments))
+    return rows.withColumn("_segment", segment).hint("rebalance", "_segment").drop("_segment")
+
+
 def write_clustered(
     rows: DataFrame, table: str, folder: str, keys: Sequence[str], sort_by: str, segments: int
 ) -> None:
@@ -64,24 +71,26 @@ def write_clustered(
 
     Tables with equal keys and segment counts join and aggregate without a shuffle.
     """
-    # This is the number that Spark gives the row's bucket, so each task writes few files.
-    segment = F.pmod(F.hash(*keys), F.lit(segments))
-    arranged = rows.withColumn("_segment", segment).hint("rebalance", "_segment").drop("_segment")
+    arranged = by_segment(rows, keys, segments)
     writer = arranged.write.format("parquet").bucketBy(segments, *keys).sortBy(sort_by)
     with scoped_settings(rows.sparkSession, _KEEP_CORES_BUSY):
         writer.option("path", Location(rows.sparkSession, folder).qualified()).saveAsTable(table)
 
 
-def export_csv(rows: DataFrame, location: str) -> str:
+def export_csv(rows: DataFrame, location: str, line_breaks: bool = False) -> str:
     """Replace the files in ``<location>/current`` with rows in the bulk-load dialect.
 
     The new files take the place of the old only once they are complete; the old ones are kept
-    under ``<location>/previous``. Returns the current folder.
+    under ``<location>/previous``. Returns the current folder. If values may hold
+    ``line_breaks``, the rows that do are written apart, so that the others can be read in splits.
     """
+    if line_breaks:
+        rows = rows.withColumn(LINE_BREAKS, F.concat_ws("", *rows.columns).rlike("[\r\n]"))
     root = Location(rows.sparkSession, location)
     incoming, current = FreshFolder(root, "incoming"), root / "current"
     try:
-        rows.write.options(**BULK_CSV_DIALECT).csv(incoming.uri)
+        writer = rows.write.partitionBy(LINE_BREAKS) if line_breaks else rows.write
+        writer.options(**BULK_CSV_DIALECT).csv(incoming.uri)
     except Exception:
         incoming.discard()
         raise

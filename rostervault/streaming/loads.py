@@ -5,65 +5,55 @@ so a row is loaded once however late or often it comes. Each batch also reads th
 afresh, and so knows the users and groups that were added while the stream ran.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rostervault.lineage import Load
-from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, HISTORY_KEY, HUB_PAIR, LINK_KEY
-from rostervault.operators.increments import absent_from, distinct_absent_from
-from rostervault.plans.staging.file_load import MAX_REJECTS, parse_files, stage_parsed
-from rostervault.plans.vault.increments import Hubs, linked_events, log_events, staged_links
-from rostervault.plans.vault.loads import append_new_rows
-from rostervault.sources.files import PackedFiles
-from rostervault.sources.scratch import Stored, held
+from rostervault.plans.staging.file_load import MAX_REJECTS, parse_files, screen, stage_screened
+from rostervault.plans.vault.increments import Hubs
+from rostervault.plans.vault.loads import load_history, load_link
+from rostervault.sources.files import FolderFiles, PackedFiles
+from rostervault.sources.scratch import scratch_scope
 from rostervault.sources.warehouse import Warehouse
 from rostervault.streaming.runner import StreamRunner
 
 
 def stage_arriving_files(
-    files: DataFrame, staging: Warehouse, runner: StreamRunner, max_rejects: int = MAX_REJECTS
+    files: DataFrame,
+    staging: Warehouse,
+    runner: StreamRunner,
+    folder: str | None = None,
+    max_rejects: int = MAX_REJECTS,
 ) -> StreamingQuery:
-    """Append each arriving file's good lines to staging and its bad lines to the rejects."""
+    """Append each arriving file's good lines to staging and its bad lines to the rejects.
+
+    The stream holds packed files, or the keys of plain files in ``folder``.
+    """
 
     def write(batch: DataFrame, load: Load) -> None:
-        stage_parsed(batch, staging, load, max_rejects, append=True).tally.discard()
+        with scratch_scope():
+            arrived = FolderFiles(staging.spark, folder, batch) if folder else PackedFiles(batch)
+            screening = screen(parse_files(arrived), staging, load, max_rejects)
+            stage_screened(screening, staging, load, append=True)
 
-    return runner.start(parse_files(PackedFiles(files)), write)
+    return runner.start(files, write)
 
 
 def keep_link_current(log: DataFrame, vault: Warehouse, runner: StreamRunner) -> StreamingQuery:
     """Append each new user-group pair of a log stream to the link."""
-    link = vault.table(ACTIVITY_LINK)
 
     def write(batch: DataFrame, load: Load) -> None:
-        hubs = Hubs.read(vault.spark, vault.root)
-        with held(staged_links(batch, hubs), "pairs") as pairs:
-            stored = _narrowed(link.read(), pairs, [LINK_KEY])
-            append_new_rows(link, absent_from(pairs.rows, stored, [LINK_KEY]), load)
+        with scratch_scope():
+            load_link(batch, Hubs.read(vault.spark, vault.root), vault, load)
 
     return runner.start(log, write)
 
 
 def keep_history_current(log: DataFrame, vault: Warehouse, runner: StreamRunner) -> StreamingQuery:
     """Append each distinct event of a linked pair to the satellite, null equalling null."""
-    link, history = vault.table(ACTIVITY_LINK), vault.table(AUTH_HISTORY)
 
     def write(batch: DataFrame, load: Load) -> None:
-        hubs = Hubs.read(vault.spark, vault.root)
-        with held(hubs.resolve(log_events(batch).distinct()), "events") as events:
-            keys = _narrowed(link.read(), events, HUB_PAIR)
-            with held(linked_events(events.rows, keys), "linked-events") as linked:
-                stored = _narrowed(history.read(), linked, [LINK_KEY])
-                new_rows = distinct_absent_from(linked.rows, stored, HISTORY_KEY)
-                append_new_rows(history, new_rows, load)
+        with scratch_scope():
+            load_history(batch, Hubs.read(vault.spark, vault.root), vault, load, idempotent=True)
 
     return runner.start(log, write)
-
-
-def _narrowed(table: DataFrame, batch: Stored, keys: Sequence[str]) -> DataFrame:
-    """A small batch filters the table as it is scanned, which spares shuffling all of it."""
-    if not batch.is_small:
-        return table
-    return table.join(batch.lookup().select(*keys), list(keys), "left_semi")

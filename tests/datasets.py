@@ -192,6 +192,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "log_files": [(key, rng.choice(deliveries[:2]), data) for key, data in files.items()],
         "file_manifest": with_repeats(manifest),
         "raw_group_log": [(number, *row) for number, row in enumerate(with_repeats(raw), start=1)],
+        "erasure_requests": [(user,) for user in (0, 0, 2, 5, 6, 12, 2024, 2**53 + 1)],
         "group_log": log,
         "dialogs": dialogs,
         "h_users": [(key_of(u) + (u == 5), u, *lineage()) for u in users if u not in (2, 9)],

@@ -48,10 +48,36 @@ def test_one_command_from_a_json_manifest_to_the_report(spark, example_data, tmp
     assert run("run", **delivery, staging=vault, vault=vault, load_source="partner") == 0
     assert "33.33" in capsys.readouterr().out
     assert bag(read_table(spark, vault, AUTH_HISTORY), "load_src") == {("partner",): 7}
-    assert run("check", vault=vault) == run("recover", staging=vault) == 0
+    assert run("check", vault=vault) == run("recover", source=bucket, staging=vault) == 0
     assert shared_folder(spark).names() == scratch_before
 
 
+def test_a_strict_delivery_with_a_missing_file_changes_nothing(
+    spark, example_data, tmp_path, caplog
+):
+    bucket = write_folder(tmp_path / "bucket", {"log.csv": EXAMPLE_CSV.encode()})
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    delivery = {"manifest": f"{example_data}/file_manifest.parquet", "source": bucket}
+    assert run("run", "--strict", **delivery, staging=staging, vault=staging) == 1
+    assert run("stage", "--strict", **delivery, staging=staging) == 1
+    assert "lost.csv (missing)" in caplog.text and not (staging / "group_log").exists()
+    assert run("repair-landing", **delivery, landing=landing, staging=staging) == 0
+    assert run("stage", "--strict", source=landing, staging=staging) == 0
+    assert read_table(spark, staging, GROUP_LOG).count() == 10
+
+
+def test_maintenance_commands(spark, tmp_path):
+    data = write_dataset(tmp_path / "data", **worked_example(), erasure_requests=[(2,)])
+    clean, rekeyed, buckets = (tmp_path / name for name in ("clean", "rekeyed", "buckets"))
+    assert run("erase", data=data, output=data) == 1
+    assert run("erase", data=data, output=clean) == run("rekey", vault=clean, output=rekeyed) == 0
+    assert run("roll-back", vault=clean, load_date="2024-01-31") == 0
+    assert run(
+        "load-segmented", staging=clean, vault=clean, output=buckets, namespace="loaded"
+    ) == 0
+    assert spark.table("loaded.s_auth_history").count() == 3
+
+
 def test_derived_tables_of_a_vault(spark, example_data, tmp_path):
     vault, copies = tmp_path / "vault", tmp_path / "copies"
     folders = {"staging": example_data, "vault": vault}

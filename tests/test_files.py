@@ -1,5 +1,7 @@
 """Packed files and files in a folder read the same as they do in plain Python."""
 
+import gzip
+from hashlib import md5, sha256
 from pathlib import Path
 
 import pytest
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from rostervault.lineage import Load
 from rostervault.model import FILE_MANIFEST, LOG_FILES
 from rostervault.plans.landing.fetch import fetch_and_verify
+from rostervault.plans.landing.repair import repair_landing
 from rostervault.plans.landing.transcode import transcode_files
-from rostervault.session import scoped_settings
-from rostervault.sources.files import FolderFiles, PackedFiles, packed
+from rostervault.sources.files import FolderFiles, PackedFiles, access, folder, packed
 from tests.datasets import LOADED, MARK, ODD_FILES, write_folder
 from tests.support import bag, frame
 
@@ -29,19 +31,33 @@ def files_under(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
-@pytest.fixture(params=["packed", "folder"])
+@pytest.fixture(params=["packed", "packed in many files", "folder"])
 def files(request, spark, tmp_path, monkeypatch):
     """The odd files, read in pieces far smaller than a file."""
     monkeypatch.setattr(packed, "LINES_PER_BLOCK", 3)
-    if request.param == "packed":
-        rows = [(key, LOADED, content) for key, content in ODD_FILES.items()]
-        return PackedFiles(frame(spark, rows, LOG_FILES.ddl))
-    return FolderFiles(spark, write_folder(tmp_path / "in box", ODD_FILES))
+    monkeypatch.setattr(packed, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(folder, "SPLIT_BYTES", 46)
+    if request.param == "folder":
+        return FolderFiles(spark, write_folder(tmp_path / "in box", ODD_FILES))
+    monkeypatch.setattr(PackedFiles, "_is_read_in_parallel", lambda _: "many" in request.param)
+    rows = [(key, LOADED, content) for key, content in ODD_FILES.items()]
+    return PackedFiles(frame(spark, rows, LOG_FILES.ddl))
+
+
+def test_digests_are_those_of_the_stored_bytes(files):
+    expected = [
+        (key, len(data), sha256(data).hexdigest(), md5(data).hexdigest(), decoded(data)[0])
+        for key, data in ODD_FILES.items()
+    ]
+    assert bag(files.digests().drop("arrived_at")) == bag(expected)
+    assert files.digests().dtypes[1] == ("arrived_at", "timestamp_ntz")
 
 
-def test_contents_are_unchanged(files):
-    assert bag(files.contents(), "object_key", "content") == bag(ODD_FILES.items())
-    assert files.contents().dtypes == [(field.name, field.type) for field in LOG_FILES.fields]
+@pytest.mark.parametrize("chunk_bytes", [1, 7])
+def test_chunk_borders_change_no_fact(chunk_bytes):
+    for data in ODD_FILES.values():
+        chunks = (data[start : start + chunk_bytes] for start in range(0, len(data), chunk_bytes))
+        assert access.inspect(chunks, head_lines=2) == access.inspect([data], head_lines=2)
 
 
 def test_lines_are_decoded_and_numbered(files):
@@ -68,33 +84,52 @@ def test_only_the_wanted_files_are_read(spark, files):
 
 def test_wanting_no_file_gives_nothing(spark, files):
     none = files.only(frame(spark, [("lost.csv",)], "object_key string"))
-    assert none.lines().isEmpty() and none.describe().isEmpty() and none.contents().isEmpty()
+    assert none.lines().isEmpty() and none.describe().isEmpty() and none.digests().isEmpty()
 
 
 def test_unwanted_files_of_a_folder_are_never_opened(spark, tmp_path):
     # The broken archive is made up for the test.
-    stored = {"a[1]*.csv": b"one\n", "a1.csv": b"two\n", "broken.gz": b"no gzip"}
-    folder = FolderFiles(spark, write_folder(tmp_path / "{x}", stored))
-    wanted = folder.only(frame(spark, [("a[1]*.csv",)], "object_key string"))
+    stored = {"a[1]*.csv": b"one\n", "a1.csv": b"two\n", "broken.gz": b"\x1f\x8b no gzip"}
+    bucket = FolderFiles(spark, write_folder(tmp_path / "{x}", stored))
+    wanted = bucket.only(frame(spark, [("a[1]*.csv",)], "object_key string"))
     assert bag(wanted.lines()) == bag([("a[1]*.csv", 1, "one")])
 
 
-def test_a_large_file_is_read_in_splits(spark, tmp_path):
+def test_a_large_file_is_read_in_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder, "SPLIT_BYTES", 20_000)
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 20_001)] + ["конец"]
-    folder = write_folder(tmp_path, {"big.csv": "\r\n".join(lines).encode("cp1251")})
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        assert spark.read.text(folder).rdd.getNumPartitions() > 5
-        read = bag(FolderFiles(spark, folder).lines(), "line_no", "line")
-        (described,) = FolderFiles(spark, folder).describe(2).collect()
+    big = FolderFiles(spark, write_folder(tmp_path, {"a.csv": "\r\n".join(lines).encode("cp1251")}))
+    assert len(bag(big.lines().select(F.spark_partition_id()))) > 1
+    read, (described,) = bag(big.lines(), "line_no", "line"), big.describe(2).collect()
     assert read == bag((number, line) for number, line in enumerate(lines, 1) if line)
     assert (described.encoding, described["head"]) == ("cp1251", ["line 1\r", "line 2\r"])
 
 
-def test_lines_are_never_numbered_from_splits_that_have_moved(spark, tmp_path):
-    lines = FolderFiles(spark, write_folder(tmp_path, {"big.csv": b"line\n" * 20_000})).lines()
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        with pytest.raises(Exception, match="big.csv changed or was split differently"):
-            lines.collect()
+def test_lines_are_never_numbered_from_a_file_that_has_changed(spark, tmp_path):
+    lines = FolderFiles(spark, write_folder(tmp_path, {"big.csv": b"line\n" * 200})).lines()
+    write_folder(tmp_path, {"big.csv": b"line\n" * 199})
+    with pytest.raises(Exception, match="big.csv changed"):
+        lines.collect()
+
+
+def test_a_file_is_decompressed_only_if_its_bytes_say_so(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder, "SPLIT_BYTES", 9)
+    stored = {"true.csv.gz": gzip.compress(b"one\ntwo\n"), "false.csv.gz": b"one\ntwo\n"}
+    lines = FolderFiles(spark, write_folder(tmp_path, stored)).lines()
+    assert bag(lines) == bag((key, *line) for key in stored for line in [(1, "one"), (2, "two")])
+
+
+def test_unusual_but_legal_names_are_found_and_land_unchanged(spark, warehouse, tmp_path):
+    names = ["_late.csv", "_week/x.csv", ".hidden", "log 10:30.csv", "@home.csv", "a\\b", "я" * 127]
+    sent = {name: name.encode() for name in names}
+    write_folder(tmp_path, {"secret.csv": b"not in the bucket"})
+    bucket = FolderFiles(spark, write_folder(tmp_path / "in", sent))
+    entries = [(name, name) for name in [*names, "../secret.csv", "я" * 128, "_week"]]
+    manifest, landing = frame(spark, entries, FILE_MANIFEST.ddl), tmp_path / "landing"
+    report = fetch_and_verify(manifest, bucket, str(landing), warehouse, Load())
+    assert bag(report, "status") == {("verified",): len(names), ("missing",): 3}
+    assert files_under(landing) == sent
+    assert bag(FolderFiles(spark, str(landing)).lines()) == bag((name, 1, name) for name in names)
 
 
 def test_fetching_lands_each_object_once_and_safely(spark, files, warehouse, tmp_path, caplog):
@@ -102,6 +137,7 @@ def test_fetching_lands_each_object_once_and_safely(spark, files, warehouse, tmp
         ("plain.csv", "a.csv", 1),
         ("plain.csv", "a.csv", 1),
         ("latin.csv", "a.csv", 0),
+        ("absent.csv", "a.csv", 0),
         ("marked.csv", "../outside.csv", None),
         ("empty.csv", "empty.csv", None),
         ("lost.csv", "lost.csv", 5),
@@ -112,7 +148,7 @@ def test_fetching_lands_each_object_once_and_safely(spark, files, warehouse, tmp
 
     statuses = [("verified", True)] * 2 + [("verified", False)] * 2
     assert bag(report, "status", "size_mismatch") == bag(
-        [*statuses, ("empty", False), ("missing", False)]
+        [*statuses, ("empty", False), ("missing", False), ("missing", False)]
     )
     landed = files_under(landing)
     objects = ["plain.csv", "latin.csv", "marked.csv", "empty.csv"]
@@ -124,6 +160,42 @@ def test_fetching_lands_each_object_once_and_safely(spark, files, warehouse, tmp
     assert "differ from their declared size" in caplog.text
 
 
+def test_a_repair_copies_only_what_is_absent_or_damaged(spark, files, warehouse, tmp_path):
+    # The damage is made up for the test.
+    landed = {
+        "plain.csv": ODD_FILES["plain.csv"],
+        "empty.csv": b"",
+        "latin.csv": ODD_FILES["latin.csv"][::-1],
+        "marked.csv": b"",
+        "stray.csv": b"stays",
+    }
+    findings = {"plain.csv": "intact", "empty.csv": "intact", "latin.csv": "wrong_bytes"}
+    findings |= {"marked.csv": "wrong_size", "swapped.csv": "not_landed", "lost.csv": "missing"}
+    manifest = frame(spark, [(key, key) for key in findings] * 2, FILE_MANIFEST.ddl)
+    landing = Path(write_folder(tmp_path / "landing", landed))
+    untouched = (landing / "plain.csv").stat()
+
+    report = repair_landing(manifest, files, str(landing), warehouse, Load())
+    assert bag(report, "path", "finding") == bag([*findings.items(), ("stray.csv", "unlisted")])
+    repaired = landed | {key: ODD_FILES[key] for key in findings if key in ODD_FILES}
+    assert files_under(landing) == repaired
+    assert bag(report.dropna(subset="landed_md5"), "path", "landed_md5") == bag(
+        (path, md5(content).hexdigest()) for path, content in repaired.items()
+    )
+    again = repair_landing(manifest, files, str(landing), warehouse, Load())
+    assert bag(again, "finding") == {("intact",): 5, ("missing",): 1, ("unlisted",): 1}
+    assert (landing / "plain.csv").stat().st_ino == untouched.st_ino
+
+
+def test_a_file_of_many_chunks_is_transcoded_whole(spark, warehouse, tmp_path):
+    text = "x" + "вступил" * (access.CHUNK_BYTES // 3)
+    sent = {"old.csv": text.encode("cp1251"), "new.csv": f"{MARK}{text}".encode()}
+    files = FolderFiles(spark, write_folder(tmp_path / "in", sent))
+    index = transcode_files(files, str(tmp_path / "utf8"), warehouse, Load())
+    assert files_under(tmp_path / "utf8") == dict.fromkeys(sent, text.encode())
+    assert bag(index, "utf8_md5") == {(md5(text.encode()).hexdigest(),): 2}
+
+
 def test_transcoding_changes_nothing_but_the_encoding(files, warehouse, tmp_path):
     transcode_files(files, str(tmp_path / "utf8"), warehouse, Load())
     expected = {key: decoded(content)[1].encode() for key, content in ODD_FILES.items()}

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, GROUP_LOG
+from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, FILE_MANIFEST, GROUP_LOG
 from rostervault.plans.membership import queries as membership
 from rostervault.plans.quality import queries as quality
 from rostervault.plans.reports import queries as reports
@@ -41,8 +42,6 @@ def operators(plan: str) -> list[str]:
 @pytest.mark.parametrize(
     "query",
     [
-        new_links,
-        new_history,
         staging.read_csv_by_header,
         staging.clean_raw_log,
         quality.account_for_staged_rows,
@@ -68,7 +67,34 @@ def test_the_main_report_narrows_its_inputs_before_any_shuffle(plan_of):
 
 
 def test_the_event_filter_reaches_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*In\(event, \[add,create\]\)", plan_of(new_links))
+    def staged_links(spark, data_dir):
+        (log,) = read_tables(spark, data_dir, GROUP_LOG)
+        return increments.staged_links(log, increments.Hubs.read(spark, data_dir))
+
+    assert re.search(r"PushedFilters: .*In\(event, \[add,create\]\)", plan_of(staged_links))
+
+
+@pytest.mark.parametrize(("load", "shuffles"), [(new_links, 2), (new_history, 3)])
+def test_a_vault_load_narrows_its_target_before_it_shuffles(plan_of, load, shuffles):
+    plan = plan_of(load)
+    assert operators(plan).count("Exchange") == shuffles
+    assert re.search(r"BroadcastHashJoin LeftSemi .*\n.*Filter .*\n.*Scan", plan)
+
+
+@pytest.mark.parametrize("load", [new_links, new_history])
+def test_a_huge_vault_load_broadcasts_and_gathers_nothing(spark, small_data, as_if_huge, load):
+    plan = physical_plan(load(spark, small_data))
+    for unwanted in ("Broadcast", "CartesianProduct", "SinglePartition", "EvalPython"):
+        assert unwanted not in plan
+
+
+def test_listed_objects_are_picked_and_copied_where_they_are_read(plan_of, tmp_path):
+    def copies(spark, data_dir):
+        (manifest,) = read_tables(spark, data_dir, FILE_MANIFEST)
+        targets = manifest.withColumnRenamed("filename", "path")
+        return read_log_files(spark, data_dir).copy_to(str(tmp_path), targets)
+
+    assert "Exchange" not in operators(plan_of(copies))
 
 
 def test_top_inviters_are_cut_before_the_shuffle(plan_of):
@@ -98,5 +124,6 @@ def test_a_packed_file_is_only_cut_before_it_is_spread(plan_of):
 
 def test_the_lines_of_a_folder_are_numbered_without_a_shuffle(plan_of, tmp_path):
     folder = write_folder(tmp_path, {"log.csv": EXAMPLE_CSV.encode()})
-    plan = plan_of(lambda spark, _: FolderFiles(spark, folder).lines())
-    assert "Exchange" not in operators(plan)
+    plan = plan_of(lambda spark, _: FolderFiles(spark, folder).lines(F.length))
+    once_read = operators(plan)[operators(plan).index("MapInArrow") :]
+    assert not {"Exchange", "BroadcastExchange"} & set(once_read)

@@ -5,23 +5,27 @@ from pathlib import Path
 
 import pytest
 
-from rostervault.errors import CountMismatch, TooManyRejects
+from rostervault.errors import BadDelivery, CountMismatch, TooManyRejects
 from rostervault.lineage import Load
 from rostervault.model import GROUP_LOG, LOG_COLUMNS, LOG_FILES, REJECTS
 from rostervault.operators.parsing import CsvFormat
+from rostervault.plans.quality.profile import report_staging
 from rostervault.plans.quality.queries import null_audit, sample_staged_rows
 from rostervault.plans.staging import sql
-from rostervault.plans.staging.bulk import bulk_load, export_log
+from rostervault.plans.staging.bulk import bulk_load, export_log, read_bulk_files
 from rostervault.plans.staging.file_load import parse_files, reconcile, stage_files
+from rostervault.plans.staging.gate import DELIVERY_FILES, stage_whole_delivery
 from rostervault.plans.staging.queries import (
+    gate_delivery,
     reconcile_file_loads,
     recover_rejected_lines,
     sample_rejects,
 )
+from rostervault.session import scoped_settings
 from rostervault.sources.files import PackedFiles, read_log_files
 from rostervault.sources.tables import read_table
 from rostervault.sources.writers import export_csv
-from tests.datasets import HEADER, LOADED, write_dataset, write_folder
+from tests.datasets import HEADER, LOADED, worked_example, write_dataset, write_folder
 from tests.support import Stopped, bag, frame, sql_rows
 
 RAW_DDL = ", ".join(f"{name} string" for name in LOG_COLUMNS)
@@ -79,6 +83,58 @@ def test_recovery_restores_exactly_the_lines_that_were_only_written_oddly(spark,
     assert bag(recover_rejected_lines(spark, data_dir)) == bag(expected)
 
 
+def test_recovery_never_changes_a_time_or_swaps_ids(spark, tmp_path):
+    # The damage is made up for the test.
+    times = ["03:00:00 PM", "10:00:00.5+03", "10:00:00-03:00", "10:00:00 MSK", "10:00:00,5"]
+    lines = [HEADER, *(f'1,2,,add,"2024-07-01 {time}"' for time in times)]
+    files = {
+        "times.csv": "\n".join([*lines, "1,2,,add,p.m. 2024-07-01 03:00:00"]),
+        "swapped.csv": "user_id;group_id;user_id_from;event;datetime\r\n7;1;;add;\r\n",
+    }
+    data_dir = write_dataset(
+        tmp_path, log_files=[(k, LOADED, v.encode()) for k, v in files.items()]
+    )
+    assert bag(recover_rejected_lines(spark, data_dir), "group_id", "user_id") == bag([(1, 7)])
+
+
+def test_a_gate_fails_the_whole_delivery_and_says_why(spark, warehouse, caplog):
+    # The faulty files are made up for the test.
+    sent = {
+        "good.csv": "\n1,2,,add,\nbad",
+        "empty.csv": "",
+        "broken.csv": "\n3,4,,add,\n" + "x\n" * 7,
+    }
+    source = PackedFiles(
+        frame(spark, [(k, LOADED, v.encode()) for k, v in sent.items()], LOG_FILES.ddl)
+    )
+    manifest = frame(
+        spark, [(key,) for key in [*sent, "good.csv", "lost.csv"]], "object_key string"
+    )
+    stage_files(one_file(spark, f"{HEADER}\n7,7,,add,\n"), warehouse, Load())
+    faults = r"3 files .* broken.csv \(refused\), empty.csv \(empty\), lost.csv \(missing\)"
+    for listed, message in ((manifest.limit(0), "lists no file"), (manifest, faults)):
+        with pytest.raises(BadDelivery, match=message):
+            stage_whole_delivery(listed, source, warehouse, Load(), max_rejects=1)
+    assert bag(warehouse.read(GROUP_LOG), "group_id") == bag([(7,)])
+    assert warehouse.read(REJECTS).count() == 8
+    assert sorted(warehouse.read(DELIVERY_FILES).collect()) == [
+        ("broken.csv", "refused", 7, ["x"] * 5, ["field_count"] * 5),
+        ("empty.csv", "empty", 0, [], []),
+        ("good.csv", "passed", 1, [], []),
+        ("lost.csv", "missing", 0, [], []),
+    ]
+    assert "broken.csv has 7 rejects, such as field_count: 'x'" in caplog.text
+
+
+def test_the_files_that_passed_the_gate_can_be_staged_alone(spark, tmp_path):
+    tables = worked_example()
+    data_dir = write_dataset(tmp_path, **tables | {"group_log": tables["group_log"][:3]})
+    assert sorted(gate_delivery(spark, data_dir).collect()) == [
+        ("log.csv", "passed", 2, [], [], True, 3, 10),
+        ("lost.csv", "missing", 0, [], [], True, 3, 10),
+    ]
+
+
 def test_a_file_is_refused_only_beyond_the_reject_limit(spark, tmp_path):
     # The wrong delimiter is made up for the test.
     files = [
@@ -120,10 +176,28 @@ def test_awkward_text_survives_the_bulk_dialect(spark, warehouse, tmp_path, mult
     rng, alphabet = random.Random(3), ' ,"\\#aя\t' + "\r\n" * multiline
     events = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(3_000)]
     raw = frame(spark, [("1", str(n), None, event) for n, event in enumerate(events)], RAW_DDL)
-    loaded = bulk_load(export_csv(raw, tmp_path / "csv"), warehouse, Load(), 0, multiline)
+    loaded = bulk_load(export_csv(raw, tmp_path / "csv", multiline), warehouse, Load(), 0)
     assert bag(loaded, "user_id", "event") == bag(enumerate(events))
 
 
+def test_a_line_break_in_one_row_leaves_the_others_splittable(spark, tmp_path):
+    raw = frame(spark, [("1", "2", None, "a\nb")] + [("1", "3", None, "add")] * 9_000, RAW_DDL)
+    folder = export_csv(raw.coalesce(1), tmp_path, line_breaks=True)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        parsed = read_bulk_files(spark, folder)
+        assert parsed.rdd.getNumPartitions() > 5
+        assert bag(parsed, "event") == {("a\nb",): 1, ("add",): 9_000}
+
+
+def test_every_event_value_and_every_copy_of_a_reject_is_reported(warehouse, tmp_path):
+    events = [f"odd {number}" for number in range(13)] + ["add", "create", "leave"]
+    text = "".join(f"1,2,,{event},\nbad\n" for event in events)
+    loaded = bulk_load(write_folder(tmp_path / "csv", {"a.csv": text.encode()}), warehouse, Load())
+    profile = report_staging(loaded, warehouse, Load())
+    assert bag(profile, "event", "total_events") == bag([(None, 16), *((e, 1) for e in events)])
+    assert bag(warehouse.read(REJECTS), "rejected_data") == {("bad",): 16}
+
+
 def test_a_bulk_load_is_strict_and_keeps_its_rejects_when_refused(warehouse, tmp_path):
     # These faulty lines are made up for the test.
     faults = {

@@ -104,7 +104,7 @@ def test_upserts_replace_all_rows_of_their_keys_and_are_folded(spark, warehouse)
     assert bag(warehouse.read(table.spec)) == bag(table.read())
     table.upsert(notes(spark, (1, "g"), (3, "h")), Load())
     assert bag(table.read()) == bag([(1, "g"), (2, "c"), (3, "h"), (None, "f")])
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_folders()) == 3
 
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):

@@ -12,6 +12,7 @@ from rostervault.model import (
     REJECTS,
     VAULT_TABLES,
 )
+from rostervault.plans.membership.state import merge_current_membership
 from rostervault.plans.quality import queries as quality
 from rostervault.plans.reports.conversion import GroupActivity, oldest_group_conversion
 from rostervault.plans.vault import loads, sql
@@ -20,7 +21,7 @@ from rostervault.plans.vault.end_to_end import files_to_report
 from rostervault.plans.vault.increments import Hubs
 from rostervault.plans.vault.repair import remove_repeats
 from rostervault.sources.files import read_log_files
-from rostervault.sources.tables import read_table, read_tables
+from rostervault.sources.tables import KeyedTable, read_table, read_tables
 from rostervault.sources.warehouse import Warehouse
 from tests.datasets import key_of, link_row, worked_example, write_dataset
 from tests.support import Stopped, assert_matches_sql, bag
@@ -111,6 +112,28 @@ def test_a_backfill_resumes_in_mid_batch(spark, messy_data, warehouse, stop_once
     assert_matches_sql(backfill_progress(log, warehouse), sql.BACKFILL_BATCHES, messy_data)
 
 
+def test_a_backfill_stores_the_same_inviters_wherever_it_stops(spark, tmp_path):
+    sendings = [(1, 9, 1), (1, 2, 7), (2, None, 1), (2, 8, 1), (2, 3, 7), (3, None, 1), (3, 4, 7)]
+    log = [(10, user, by, "add", None, datetime(2023, month, 5)) for user, by, month in sendings]
+    data_dir = write_dataset(tmp_path, **worked_example() | {"group_log": log})
+    for stop in range(4):
+        log, hubs, vault = log_hubs_and_vault(spark, data_dir)
+        backfill(log, hubs, vault, max_steps=stop)
+        backfill(log, hubs, vault)
+        assert bag(vault.read(AUTH_HISTORY), "user_id_from") == bag([(9,), (8,), (None,)])
+
+
+def test_a_repeated_merge_changes_nothing_even_when_the_table_folds(
+    spark, example_data, monkeypatch
+):
+    monkeypatch.setattr(KeyedTable, "max_batches", 2)
+    log, hubs, vault = log_hubs_and_vault(spark, example_data)
+    merges = [
+        bag(merge_current_membership(log, hubs, vault, Load()), "merge_action") for _ in range(4)
+    ]
+    assert merges == [{("inserted",): 4}] + [{("unchanged",): 4}] * 3
+
+
 def test_removing_repeats_loses_no_fact_and_leaves_none_to_remove(spark, messy_data):
     vault = Warehouse.branch(spark, messy_data, [AUTH_HISTORY])
     facts = vault.read(AUTH_HISTORY).drop("load_dt", "load_src")
