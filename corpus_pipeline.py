@@ -26,8 +26,12 @@ from rostervault.sources.scratch import scratch_scope, store
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the toxic documents, with all their repeats. Null and empty texts stay."""
-    return drop_toxic(docs, fit_toxicity(docs, corpus.training_labels(spark, sf_dir)))
+    """Drop the toxic documents, with all their repeats. Null and empty texts stay.
+
+    The model learns from the folder's own documents, which are the ones that its labels describe.
+    """
+    examples = corpus.read_corpus_table(spark, sf_dir), corpus.training_labels(spark, sf_dir)
+    return drop_toxic(docs, fit_toxicity(*examples))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
