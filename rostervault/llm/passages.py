@@ -6,11 +6,14 @@
    matches and not n², and each copy is compared with the occurrence that will be kept.
 3. The matches of two documents are chained (`chaining`), which discards chance hits.
 4. Only the words around a chain are fetched, and aligned.
+5. The first document with a seed may hold too little of a passage. So where a long match leads to
+   none, all passage-length windows around it are compared exactly with those of other documents.
 
 Words are separated by white space and compared in lower case. "Earlier" means a smaller id.
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
@@ -18,7 +21,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from rostervault.llm.chaining import Match, align_chain, collinear_chains
 from rostervault.llm.rows import store_lists, whole_text, with_fields, with_lookup
@@ -34,10 +37,12 @@ MIN_IDENTITY = 0.8
 _SEEDS = "struct<seed: array<long>, place: array<int>, width: array<int>, is_first: array<boolean>>"
 _CHAINS = "array<array<struct<place: int, source_place: int, width: int>>>"
 _BLOCKS = "array<struct<block: int, offset: int, text: string>>"
-_PASSAGES = (
-    "array<struct<start: int, end: int, source_start: int, source_end: int,"
-    " n_words: int, identity: double>>"
-)
+_ALIGNED = """struct<
+    passages: array<struct<
+        start: int, end: int, source_start: int, source_end: int, n_words: int, identity: double
+    >>,
+    windows: array<struct<digest: binary, match_place: int, place: int, start: int, end: int>>
+>"""
 _CHAIN_KEY = ["doc_id", "source_id", "chain_no"]
 _BLOCK_WORDS = 32
 _BLOCK = re.compile(rf"(?:\S++\s*+){{1,{_BLOCK_WORDS}}}")
@@ -54,9 +59,8 @@ def repeated_passages(
 
     The other columns are ``start``, ``end``, ``source_start``, ``source_end``, ``n_words`` and
     ``identity``, the share of matches among matches and edits. An exact repeat of ``min_words``
-    always shares a long seed, and is aligned with the first document that has that seed. Edited
-    passages are found if a few short seeds are intact. A passage within another is not listed,
-    and of equal ones only that from the earliest source.
+    always shares a long seed, and an edited passage is found if a few short seeds are intact. A
+    passage within another is not listed, and of equal ones only that from the earliest source.
 
     Null, empty and short texts have no passages. Repeated rows are one document. A null id, or an
     id with several texts, names no document and takes no part. Other columns are ignored.
@@ -65,9 +69,12 @@ def repeated_passages(
         raise ValueError("seeds must fit into a passage, and the identity must be from 0 to 1")
     texts = docs.select("doc_id", whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     chains = _chains(texts, min_words, seed_words).rows
-    align = per_row(partial(_align, min_words=min_words, min_identity=min_identity), _PASSAGES)
+    align = per_row(partial(_align, min_words=min_words, min_identity=min_identity), _ALIGNED)
     excerpts = _with_excerpts(chains, texts, margin=min_words)
-    aligned = excerpts.select("doc_id", "source_id", F.inline(align("chain", "own", "source")))
+    found = excerpts.select("doc_id", "source_id", align("chain", "own", "source").alias("found"))
+    found = store(found, "alignments").rows
+    exact = _equal_windows(found.select("doc_id", F.inline("found.windows")), min_words)
+    aligned = found.select("doc_id", "source_id", F.inline("found.passages")).union(exact)
     in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *aligned.columns)
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_new = F.col("end") > F.coalesce(reached, F.lit(0))
@@ -179,6 +186,29 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
     )
 
 
+def _equal_windows(windows: DataFrame, min_words: int) -> DataFrame:
+    """Passages from the windows that an earlier document has. Those around one match overlap."""
+    first = F.min(F.struct("doc_id", "place", "start", "end"))
+    firsts = windows.groupBy("digest").agg(
+        first["doc_id"].alias("source_id"),
+        *(first[name].alias(f"source_{name}") for name in ("place", "start", "end")),
+        F.max("doc_id").alias("last_id"),
+    )
+    repeated = store(firsts.where(F.col("last_id") != F.col("source_id")), "repeated-windows")
+    return (
+        windows.join(repeated.lookup(), "digest")
+        .where(F.col("doc_id") != F.col("source_id"))
+        .withColumn("shift", F.col("source_place") - F.col("place"))
+        .groupBy("doc_id", "source_id", "match_place", "shift")
+        .agg(
+            *(F.min("start"), F.max("end"), F.min("source_start"), F.max("source_end")),
+            F.max("place") - F.min("place") + min_words,
+            F.lit(1.0),
+        )
+        .drop("match_place", "shift")
+    )
+
+
 def _seeds(text: str, windows: dict[int, int]) -> tuple:
     """The least k-mer hash of each window, for each width k (Schleimer, Wilkerson and Aiken)."""
     words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
@@ -223,26 +253,36 @@ class _Excerpt:
         """Where some of these words lie in the whole text."""
         return self._word_span(start)[0], self._word_span(end - 1)[1]
 
-    def _word_span(self, word: int) -> list[int]:
-        block = self._blocks[word // _BLOCK_WORDS]
-        found = next(islice(_WORD.finditer(block["text"]), word % _BLOCK_WORDS, None))
-        return [block["offset"] + bound for bound in found.span()]
+    def windows(self, match: Match, width: int) -> Iterator[tuple]:
+        """The digest and position of each run of ``width`` words that is half within a match."""
+        half, origin = width // 2, self.first_word
+        last = min(match.place + match.width - half, len(self.words) - width)
+        for start in range(max(match.place + half - width, 0), last + 1):
+            digest = xxh3_128_digest(" ".join(self.words[start : start + width]).encode())
+            yield digest, origin + match.place, origin + start, *self.span(start, start + width)
+
+    def _word_span(self, word: int) -> tuple[int, int]:
+        number, place = divmod(word, _BLOCK_WORDS)
+        block = self._blocks[number]
+        if "spans" not in block:
+            block["spans"] = [found.span() for found in _WORD.finditer(block["text"])]
+        start, end = block["spans"][place]
+        return block["offset"] + start, block["offset"] + end
 
 
 def _align(
     chain: list[dict], own: list[dict], source: list[dict], min_words: int, min_identity: float
-) -> list[tuple]:
+) -> tuple[list, list]:
+    """The passages along a chain, and the windows around its long matches that are in none."""
     ours, theirs = _Excerpt(own), _Excerpt(source)
-    matches = (
+    matches = [
         Match(m["place"] - ours.first_word, m["source_place"] - theirs.first_word, m["width"])
         for m in chain
-    )
-    return [
-        (
-            *ours.span(part.start, part.end),
-            *theirs.span(part.source_start, part.source_end),
-            part.end - part.start,
-            part.identity,
-        )
-        for part in align_chain(ours.words, theirs.words, matches, min_words, min_identity)
     ]
+    passages, is_aligned = [], np.zeros(len(ours.words), bool)
+    for part in align_chain(ours.words, theirs.words, matches, min_words, min_identity):
+        spans = *ours.span(part.start, part.end), *theirs.span(part.source_start, part.source_end)
+        passages.append((*spans, part.end - part.start, part.identity))
+        is_aligned[part.start : part.end] = True
+    unused = (m for m in matches if m.width >= min_words // 2 and not is_aligned[m.place])
+    return passages, [window for match in unused for window in ours.windows(match, min_words)]

@@ -98,6 +98,17 @@ def test_only_the_first_occurrence_survives(spark):
     assert {row.times_copied for row in result if row.doc_id == 1} == {3}
 
 
+def test_a_repeat_is_found_although_earlier_fragments_have_all_its_seeds(spark):
+    words = prose(1, 56).split()
+    fragments = [
+        " ".join([prose(20 + n, 30), *words[n : n + 48], prose(40 + n, 30)]) for n in range(9)
+    ]
+    passage = " ".join(words)
+    found = repeated_passages(documents(spark, [*fragments, passage, f"a {passage}"]))
+    assert bag(found, "doc_id", "source_id").keys() == {(10, 9)}
+    assert tuple(found.selectExpr("min(start)", "max(end)").first()) == (2, 2 + len(passage))
+
+
 def test_stored_documents_lose_what_exact_windows_show_to_be_repeated(spark, medium_data):
     texts, result = stored_texts(medium_data), by_id(deduplicated_passages(spark, medium_data))
 
