@@ -12,6 +12,7 @@ instead of their pairs.
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,10 @@ BUCKET_LIMIT = 2_048
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_PER_STEP = 1 << 16
-# More blocks are used once this many unrelated fingerprints would share a bucket.
+# More blocks are used once this many unrelated fingerprints would share a bucket. Where that would
+# take too many masks, the overfull buckets are left to be cut again.
 _CHANCE_BUCKET_SIZE = 128
+_MAX_MASKS = 256
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -163,6 +166,8 @@ def _masks(fingerprint_count: int, max_distance: int) -> list[int]:
     """Signed masks, on one of which any close pair agrees, wide enough to keep buckets small."""
     blocks = max_distance + 1
     while fingerprint_count > _CHANCE_BUCKET_SIZE * 2 ** (_BITS * (1 - max_distance / blocks)):
+        if comb(blocks + 1, max_distance) > _MAX_MASKS:
+            break
         blocks += 1
     bit_values = [1 << bit for bit in range(_BITS - 1)] + [-(1 << _BITS - 1)]
     block_masks = [sum(bit_values[block::blocks]) for block in range(blocks)]
