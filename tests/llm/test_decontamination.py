@@ -1,10 +1,12 @@
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from rostervault.llm.decontamination import drop_contaminated, remove_contaminated_spans
 from rostervault.llm.queries import benchmark_contamination
+from rostervault.llm.sql import BENCHMARK_CONTAMINATION
 from tests.llm.support import (
     ODD_TEXTS,
     SCHEMAS,
@@ -40,11 +42,18 @@ def brute_force(docs, items):
         yield doc_id, len(own), len(hit), len(ids), digest(names), bool(hit)
 
 
+def sql_report(data_dir):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return connection.sql(BENCHMARK_CONTAMINATION).fetchall()
+
+
 def test_the_report_matches_brute_force_on_stored_documents(spark, medium_data):
     tables = (stored_texts(medium_data, table).items() for table in ("documents", "benchmark"))
     expected, report = list(brute_force(*tables)), benchmark_contamination(spark, medium_data)
     assert any(row[-1] for row in expected)
-    assert bag(report) == bag(expected)
+    assert bag(report) == bag(expected) == bag(sql_report(medium_data))
     assert not runs_python(report)
 
 
@@ -62,7 +71,8 @@ def test_odd_items_match_brute_force(spark, tmp_path, request, is_huge):
         " ".join(question.split()[:9]),
     ]
     folder = write_corpus(tmp_path, documents=enumerate(texts), benchmark=items)
-    assert bag(benchmark_contamination(spark, folder)) == bag(brute_force(enumerate(texts), items))
+    expected = bag(brute_force(enumerate(texts), items))
+    assert bag(benchmark_contamination(spark, folder)) == expected == bag(sql_report(folder))
 
 
 def test_an_empty_benchmark_hits_nothing(spark, tmp_path):
