@@ -22,7 +22,8 @@ from rostervault.sources.scratch import Stored, store
 
 WINDOW_WORDS = 10
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests a list of single characters with one lookup, and ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # Texts are scanned in overlapping stretches, so that no window drags a long text along.
 _STRETCH_WORDS = 256
@@ -125,17 +126,17 @@ def _windows(texts: DataFrame, key: str, widths: Column) -> DataFrame:
     last = F.size("words") - width
     offsets = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_STRETCH_WORDS)))
     stretches = F.transform(offsets, lambda n: F.slice("words", n + 1, _STRETCH_WORDS + width - 1))
-    window = F.slice("stretch", inner + 1, width)
     return (
         texts.select(key, "words", F.explode(widths).alias("width"))
         .select(key, "width", F.posexplode(stretches).alias("number", "stretch"))
+        .withColumn("hashes", F.transform("stretch", lambda word: F.xxhash64(word)))
         .select("*", F.explode(F.sequence(F.lit(0), F.size("stretch") - width)).alias("inner"))
         .select(
             key,
             "width",
             (F.col("number") * _STRETCH_WORDS + inner).alias("first"),
-            window.alias("window"),
-            F.xxhash64(window).alias("hash"),
+            F.slice("stretch", inner + 1, width).alias("window"),
+            F.xxhash64(F.slice("hashes", inner + 1, width)).alias("hash"),
         )
     )
 
