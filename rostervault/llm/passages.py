@@ -18,7 +18,7 @@ from functools import partial
 from itertools import islice
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -26,15 +26,16 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from rostervault.llm.chaining import Match, align_chain, collinear_chains
 from rostervault.llm.rows import store_lists, whole_text, with_fields, with_lookup
 from rostervault.llm.spans import replace_spans
-from rostervault.llm.workers import per_row
+from rostervault.llm.workers import per_batch, per_row
 from rostervault.operators.frames import stack
+from rostervault.operators.skew import count_copies
 from rostervault.sources.scratch import Stored, held, store
 
 MIN_WORDS = 50
 SEED_WORDS = 5
 MIN_IDENTITY = 0.8
 
-_SEEDS = "struct<seed: array<long>, place: array<int>, width: array<int>, is_first: array<boolean>>"
+_SEEDS = "struct<seed: array<long>, place: array<int>, width: array<int>>"
 _CHAINS = "array<array<struct<place: int, source_place: int, width: int>>>"
 _BLOCKS = "array<struct<block: int, offset: int, text: string>>"
 _ALIGNED = """struct<
@@ -44,6 +45,8 @@ _ALIGNED = """struct<
     windows: array<struct<digest: binary, match_place: int, place: int, start: int, end: int>>
 >"""
 _CHAIN_KEY = ["doc_id", "source_id", "chain_no"]
+# At most this share, or this number, of all seeds are drawn. That bounds the frequent ones.
+_SAMPLED_SHARE, _SAMPLED_SEEDS, _FREQUENT_DRAWS = 1 / 32, 2_000_000, 4
 _BLOCK_WORDS = 32
 _BLOCK = re.compile(rf"(?:\S++\s*+){{1,{_BLOCK_WORDS}}}")
 _WORD = re.compile(r"\S+")
@@ -119,21 +122,11 @@ def _chains(texts: DataFrame, min_words: int, seed_words: int) -> Stored:
         seed_words: max((min_words - seed_words + 1) // 3, 1),
         long_words: min_words - long_words + 1,
     }
-    sampled = with_fields(texts, per_row(partial(_seeds, windows=windows), _SEEDS)("text"))
-    with held(sampled.withColumn("text", F.xxhash64("text")), "seeds") as stored:
-        versions = stored.rows.groupBy("doc_id").agg((F.min("text") != F.max("text")).alias("many"))
-        ambiguous = store(versions.where("many"), "ambiguous-ids")
-        seeds = stored.rows.join(ambiguous.lookup(), "doc_id", "left_anti").select(
-            "doc_id", F.inline(F.arrays_zip("seed", "place", "width", "is_first"))
-        )
-        firsts = seeds.where("is_first").groupBy("seed").agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("place", "doc_id").alias("source_place"),
-            F.count("*").alias("documents"),
-        )
-        shared = store(firsts.where(F.col("documents") > 1).drop("documents"), "shared-seeds")
+    seeded = with_fields(texts, per_batch(partial(_seeds, windows=windows), _SEEDS)("text"))
+    seeded = seeded.withColumn("text", F.xxhash64("text"))
+    with held(seeded, "seeds", seeds=F.sum(F.size("seed"))) as stored:
         pairs = (
-            seeds.join(shared.lookup(), "seed")
+            _with_first_occurrence(stored)
             .where(F.col("doc_id") != F.col("source_id"))
             .repartition("doc_id", "source_id")
             .groupBy("doc_id", "source_id")
@@ -148,6 +141,35 @@ def _chains(texts: DataFrame, min_words: int, seed_words: int) -> Stored:
         return store(pairs.select("doc_id", "source_id", numbered), "chains")
 
 
+def _with_first_occurrence(seeded: Stored) -> DataFrame:
+    """Every seed of every document, with the ``source_id`` and ``source_place`` that had it first.
+
+    Most seeds are rare and meet their other occurrences in one shuffle. Those that a sample shows
+    to be frequent are aggregated and joined back instead. The sample only chooses the route.
+    """
+    versions = seeded.rows.groupBy("doc_id").agg((F.min("text") != F.max("text")).alias("several"))
+    ambiguous = store(versions.where("several"), "ambiguous-ids")
+    seeds = seeded.rows.join(ambiguous.lookup(), "doc_id", "left_anti").select(
+        "doc_id", F.inline(F.arrays_zip("seed", "place", "width"))
+    )
+    share = min(_SAMPLED_SHARE, _SAMPLED_SEEDS / (seeded.totals["seeds"] or 1))
+    drawn = seeded.rows.sample(share, seed=0).select(F.explode("seed").alias("seed"))
+    frequent = store(
+        count_copies(drawn).where(F.col("copies") >= _FREQUENT_DRAWS), "frequent-seeds"
+    )
+
+    first = F.min(
+        F.struct(F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"))
+    )
+    firsts = seeds.join(frequent.lookup(), "seed").groupBy("seed").agg(first.alias("first"))
+    rare = seeds.join(frequent.lookup(), "seed", "left_anti")
+    return (
+        rare.withColumn("first", first.over(Window.partitionBy("seed")))
+        .unionByName(seeds.join(store(firsts, "first-occurrences").lookup(), "seed"))
+        .select("doc_id", "place", "width", "first.*")
+    )
+
+
 def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     """Add the blocks of ``own`` and ``source`` text around each chain.
 
@@ -209,21 +231,36 @@ def _equal_windows(windows: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _seeds(text: str, windows: dict[int, int]) -> tuple:
-    """The least k-mer hash of each window, for each width k (Schleimer, Wilkerson and Aiken)."""
-    words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
-    found = [np.empty((3, 0), np.int64)]
+def _seeds(texts: pa.Array, windows: dict[int, int]) -> pa.StructArray:
+    """For each text and width k, the least k-mer hash of each window of k-mers."""
+    hashed = [
+        np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
+        for text in texts.to_pylist()
+    ]
+    words, bounds = np.concatenate(hashed), np.cumsum([0, *map(len, hashed)])
+    starts = np.repeat(bounds[:-1], np.diff(bounds))
+    found = []
     for width, window in windows.items():
-        if len(words) >= width + window - 1:
-            hashes = _gram_hashes(words, width).view(np.int64)
-            least = sliding_window_view(hashes, window).argmin(axis=1)
-            least += np.arange(len(least))
-            places = least[np.diff(least, prepend=-1) > 0]
-            found.append(np.stack([hashes[places], places, np.full_like(places, width)]))
-    seeds, places, widths = np.concatenate(found, axis=1)
-    is_first = np.zeros(len(seeds), bool)
-    is_first[np.unique(seeds, return_index=True)[1]] = True
-    return seeds, places.astype(np.int32), widths.astype(np.int32), is_first
+        grams, reach = _gram_hashes(words, width), width + window - 2
+        least = _window_minima(grams, window)
+        places = least[starts[: len(least)] == starts[reach:]]
+        places = places[np.diff(places, prepend=-1) > 0]
+        found.append([grams[places].view(np.int64), places, np.full_like(places, width)])
+    merged = np.concatenate(found, axis=1)
+    seeds, places, widths = merged[:, merged[1].argsort(kind="stable")]
+    offsets = np.searchsorted(places, bounds).astype(np.int32)
+    columns = seeds, (places - starts[places]).astype(np.int32), widths.astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in columns]
+    return pa.StructArray.from_arrays(lists, ["seed", "place", "width"])
+
+
+def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Where the least hash of each window is, judged by 32 bits; the leftmost of equal ones."""
+    ranked, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        ranked, covered = np.minimum(ranked[:-step], ranked[step:]), covered + step
+    return (ranked & 0xFFFF_FFFF).astype(np.int64)
 
 
 def _gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -71,7 +71,8 @@ def test_short_parts_count_together_across_an_insertion():
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_exact_and_edited_passages_are_traced_to_their_first_document(spark):
+def test_exact_and_edited_passages_are_traced_to_their_first_document(spark, monkeypatch):
+    monkeypatch.setattr("rostervault.llm.passages._SAMPLED_SHARE", 0.5)
     exact, fuzzy, short = prose(1, 50), prose(2, 200), prose(3, 49)
     texts = [f"😀 {prose(4, 70)} {exact} {prose(5, 33)}\n{fuzzy} {prose(6, 20)} {short}"]
     texts += [f"{prose(10 + n, n)}\n\n{exact.upper()}  {prose(200 + n, 9)}" for n in range(100)]
