@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rostervault.operators.bloom import build_filter, filter_fits_broadcast, probe_filter
 from rostervault.operators.skew import fits_broadcast
-from rostervault.sources.scratch import Stored
+from rostervault.sources.scratch import Sized
 
 
-def narrowed(table: DataFrame, batch: Stored, keys: Sequence[str]) -> DataFrame:
+def narrowed(table: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
     """At least the rows whose keys, none of them null, occur in the batch; often only those.
 
     The keys of a small batch are broadcast, and those of a larger one as a Bloom filter. A batch
@@ -25,7 +25,7 @@ def narrowed(table: DataFrame, batch: Stored, keys: Sequence[str]) -> DataFrame:
     return screened.where("_wanted").drop("_wanted")
 
 
-def with_match(rows: DataFrame, values: Stored, column: str, name: str) -> DataFrame:
+def with_match(rows: DataFrame, values: Sized, column: str, name: str) -> DataFrame:
     """Add whether a column's value is among the distinct ``values``, a table of one column."""
     listed = values.lookup().toDF(column).withColumn(name, F.lit(True))
     return rows.join(listed, column, "left").fillna(False, name)

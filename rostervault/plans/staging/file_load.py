@@ -16,7 +16,7 @@ from rostervault.operators import parsing
 from rostervault.operators.frames import stack, top_per_key
 from rostervault.operators.parsing import LENIENT, REASON, REGULAR, CsvFormat
 from rostervault.operators.skew import broadcast_if_small, count_copies, repeat_rows
-from rostervault.session import concurrently
+from rostervault.session import together
 from rostervault.sources.files import DeliveredFiles
 from rostervault.sources.scratch import Stored, held, store
 from rostervault.sources.warehouse import Warehouse
@@ -142,11 +142,11 @@ def screen(
     outcomes = count_copies(parsed.select("object_key", line_no, "rejected_data", REASON))
     with held(outcomes, "outcomes", copies=F.max(F.when(is_reject, F.col("copies")))) as stored:
         rejected = repeat_rows(stored.rows.where(is_reject), stored.totals["copies"] or 0)
-        steps = (
-            partial(quarantine, rejected, warehouse, load),
-            partial(_tally, stored, max_rejects),
+        rejects, tally = together(
+            warehouse.spark,
+            lambda: quarantine(rejected, warehouse, load),
+            lambda: _tally(stored, max_rejects),
         )
-        rejects, tally = concurrently(warehouse.spark, lambda step: step(), steps)
     screening = Screening(parsing.split_rejects(parsed)[0], rejects, tally)
     if refused_files := tally.totals["refused_files"]:
         logger.error("%d files have over %d rejects; not loaded", refused_files, max_rejects)

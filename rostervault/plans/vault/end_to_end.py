@@ -13,6 +13,7 @@ from rostervault.plans.staging.gate import stage_whole_delivery
 from rostervault.plans.vault.increments import Hubs
 from rostervault.plans.vault.loads import load_history, load_link
 from rostervault.sources.files import DeliveredFiles
+from rostervault.sources.scratch import store
 from rostervault.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,8 @@ def files_to_report(
     """
     if not staging.table(GROUP_LOG).has(load):
         listed = source.only(manifest)
-        verify_delivery(manifest, listed.describe(PREVIEW_LINES), staging, load)
+        found = store(listed.describe(PREVIEW_LINES), "descriptions")
+        verify_delivery(manifest, found.rows, staging, load)
         if strict:
             result = stage_whole_delivery(manifest, source, staging, load, max_rejects, csv)
         else:

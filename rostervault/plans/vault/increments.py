@@ -11,7 +11,7 @@ from rostervault.model import GROUP_HUB, HISTORY_KEY, HUB_PAIR, LINK_KEY, PAIR,
 from rostervault.operators.increments import absent_from, distinct_absent_from, with_hub_key
 from rostervault.operators.narrowing import narrowed
 from rostervault.operators.skew import count_copies
-from rostervault.sources.scratch import Stored, store
+from rostervault.sources.scratch import Stored, sized, store
 from rostervault.sources.tables import read_tables
 
 
@@ -62,9 +62,13 @@ def linked_pairs(log: DataFrame, hubs: Hubs, link: DataFrame) -> Stored:
 
     Only distinct pairs meet the hubs, and only their own rows of the link are shuffled.
     """
-    pairs = store(hubs.resolve(log.select(PAIR).distinct()), "pairs")
-    theirs = narrowed(link.select(LINK_KEY, *HUB_PAIR), pairs, HUB_PAIR)
-    linked = count_copies(theirs, "link_copies").join(pairs.lookup(), HUB_PAIR)
+    pairs = sized(hubs.resolve(log.select(PAIR).distinct()), log.count(), "pairs")
+    links = link.select(LINK_KEY, *HUB_PAIR)
+    if pairs.is_small:
+        linked = count_copies(links.join(pairs.lookup(), HUB_PAIR), "link_copies")
+    else:
+        theirs = narrowed(links, pairs, HUB_PAIR)
+        linked = count_copies(theirs, "link_copies").join(pairs.rows, HUB_PAIR)
     return store(linked.drop("hk_user_id"), "linked-pairs")
 
 

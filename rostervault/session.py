@@ -86,3 +86,8 @@ def concurrently(
         inheriting = inheritable_thread_target(spark)
         runs = [pool.submit(copy_context().run, inheriting(job), item) for item in items]
     return [run.result() for run in runs]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps `concurrently`."""
+    return concurrently(spark, lambda step: step(), steps)

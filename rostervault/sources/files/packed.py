@@ -1,6 +1,7 @@
 """Files that are packed one to a row of a table."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,16 @@ class PackedFiles(DeliveredFiles):
     """Files held as the rows of a DataFrame. Spark holds at most 2 GB in a value."""
 
     rows: DataFrame
+    chosen: DataFrame | None = None
 
     def only(self, keys: DataFrame) -> "PackedFiles":
-        return replace(self, rows=self._joined(keys.select("object_key").distinct()))
+        return replace(self, chosen=self._among_chosen(keys.select("object_key").distinct()))
 
     def names(self) -> DataFrame:
-        return self.rows.select("object_key", _size())
+        return self._among_chosen(self.rows.select("object_key", _size()))
 
     def digests(self) -> DataFrame:
-        return self.rows.select(
+        return self._files.select(
             "object_key",
             "arrived_at",
             _size(),
@@ -42,7 +44,7 @@ class PackedFiles(DeliveredFiles):
 
     def describe(self, head_lines: int = 1) -> DataFrame:
         head = F.transform(first_lines(F.col("draft"), head_lines), _corrected).alias("head")
-        return _with_draft(self.rows).select("object_key", _size(), "encoding", head)
+        return _with_draft(self._files).select("object_key", _size(), "encoding", head)
 
     def lines(self, read_header: HeaderReader | None = None, spread: bool = True) -> DataFrame:
         def dealt(files: DataFrame) -> DataFrame:
@@ -50,18 +52,26 @@ class PackedFiles(DeliveredFiles):
 
         is_large = _size() > LARGE_FILE_BYTES
         if not spread:
-            blocks = _blocks(self.rows, read_header)
+            blocks = _blocks(self._files, read_header)
         elif self._is_read_in_parallel():
-            in_place = _blocks(self.rows.where(~is_large), read_header)
-            blocks = in_place.union(dealt(self.rows.where(is_large)))
+            in_place = _blocks(self._files.where(~is_large), read_header)
+            blocks = in_place.union(dealt(self._files.where(is_large)))
         else:
-            blocks = dealt(self.rows)
+            blocks = dealt(self._files)
         return numbered_lines(blocks.withColumn("block", _corrected(F.col("block"))))
 
     def copy_to(self, folder: str, targets: DataFrame, head_lines: int = 0) -> DataFrame:
-        files = self._joined(targets).select(*targets.columns, "content")
+        files = self._joined(self._among_chosen(targets)).select(*targets.columns, "content")
         return write_files(files, folder, head_lines)
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self.rows if self.chosen is None else self._joined(self.chosen)
+
+    def _among_chosen(self, per_file: DataFrame) -> DataFrame:
+        # An inner join, which Spark leaves where it is; a semi-join would move down to the scan.
+        return per_file if self.chosen is None else per_file.join(self.chosen, "object_key")
+
     def _joined(self, per_file: DataFrame) -> DataFrame:
         """A delivery that is measured to be small meets the contents where they are read."""
         listed = store(per_file, "delivery")

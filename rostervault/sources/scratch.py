@@ -57,14 +57,12 @@ def scratch_scope() -> Iterator[None]:
 
 
 @dataclass(frozen=True)
-class Stored:
-    """An intermediate table, with its size and other totals taken while it was written."""
+class Sized:
+    """Rows with upper bounds on their number and on the bytes of their strings."""
 
     rows: DataFrame
     count: int
     text_bytes: int
-    totals: dict
-    folder: FreshFolder
 
     @property
     def is_small(self) -> bool:
@@ -78,6 +76,14 @@ class Stored:
         """
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+
+@dataclass(frozen=True)
+class Stored(Sized):
+    """An intermediate table, with its exact size and other totals taken while it was written."""
+
+    totals: dict
+    folder: FreshFolder
+
     def discard(self) -> None:
         """Free the space once nothing will read the rows again."""
         self.folder.discard()
@@ -102,6 +108,12 @@ def store(
     return Stored(written, observed.pop("_rows"), text_bytes, observed, folder)
 
 
+def sized(rows: DataFrame, at_most: int, purpose: str) -> Sized:
+    """Rows without strings, stored to measure them unless a known bound proves them small."""
+    bounded = Sized(rows, at_most, 0)
+    return bounded if bounded.is_small else store(rows, purpose)
+
+
 @contextmanager
 def held(rows: DataFrame, purpose: str, **totals: Column) -> Iterator[Stored]:
     """Store rows for the length of a block."""

@@ -69,6 +69,8 @@ class Table:
         self._markers = self.location / "_published"
         self._plain = Location(spark, f"{self.location.uri}.parquet")
         self._unmarked = [_PLAIN_FILES] if self._plain.exists() else []
+        # Written folders never change, so each is listed only once.
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def exists(self) -> bool:
         return bool(self._unmarked or self._batches())
@@ -226,6 +228,11 @@ class Table:
         if not folders:
             columns = [F.lit(None).cast(f.type).alias(f.name) for f in self.spec.fields]
             return self.spark.range(0).select(*columns, F.lit("").alias("batch")).limit(0)
+        if tuple(folders) not in self._listed:
+            self._listed[tuple(folders)] = self._list_folders(folders)
+        return self._listed[tuple(folders)]
+
+    def _list_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.ddl}, batch string")
         # By default Spark lists partition folders with one task for each folder.
         tasks = str(parallelism(self.spark))

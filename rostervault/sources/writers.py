@@ -13,6 +13,14 @@ from rostervault.sources.filesystem import FreshFolder, Location
 # shuffle partitions by size, as Spark would, leaves that work to a single core.
 _KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
+# Parquet pages carry their own checksums, and our tables their own markers. On a mounted disk,
+# Hadoop's checksum files and success flags would more than double the files to create.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 # The dialect of bulk-load files. Spark's writer would otherwise trim values and quote empty ones.
 BULK_CSV_DIALECT = {
     "header": "false",
@@ -47,7 +55,7 @@ def write_partitioned(
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, sort_by)
     with scoped_settings(rows.sparkSession, SPLIT_HOT_JOINS | (_KEEP_CORES_BUSY if gather else {})):
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**_NO_SIDE_FILES).partitionBy(*partition_by).parquet(folder)
 
 
 def insert_partitioned(rows: DataFrame, table: str, partition_by: str, sort_by: str) -> None:
