@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 
 from rostervault.llm.word_memo import WordMemo, id_lists, join_lists
 
+_MEMO_BYTES = 64 << 20
+
 
 class TextEncoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, never truncated or padded.
@@ -23,7 +25,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._memo = WordMemo(self._encode_words, _safe_cuts(json.loads(tokenizer_file)))
+        may_cut = _safe_cuts(json.loads(tokenizer_file))
+        self._memo = WordMemo(self._encode_words, may_cut, _MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return join_lists(*self._memo.apply(texts))

@@ -23,6 +23,8 @@ from rostervault.llm.word_memo import WordMemo, id_lists, join_lists
 from rostervault.llm.workers import per_batch
 
 _ENCODED = "struct<ids: array<int>, parity: boolean, round_trip: boolean>"
+_MEMO_BYTES = 12 << 20
+_TEXTS_PER_STEP = 256
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -57,7 +59,7 @@ class PieceCodec:
         self._normalizer, self._tokenizer = model.normalizer(), model.tokenizer()
         self._prefix = " " if model.dummy_prefix else ""
         self._original = SentencePieceProcessor(model_proto=model_file + WITHOUT_NORMALIZER)
-        self._memo = WordMemo(self._encode_words, model.safe_cuts())
+        self._memo = WordMemo(self._encode_words, model.safe_cuts(), _MEMO_BYTES)
 
         strips = model.dummy_prefix or model.squeeze_spaces
         self._surfaces = pa.array([*map(model.surface, model.pieces), model.unknown_surface])
@@ -105,7 +107,8 @@ def _read_model(rows: DataFrame, model_path: str) -> Vocabulary:
 def _encode(texts: pa.Array, model: Vocabulary, threads: int) -> pa.Array:
     # The tokenizers library takes the size of its thread pool from the environment.
     os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
-    return model.build(PieceCodec).encode(texts)
+    codec, steps = model.build(PieceCodec), range(0, len(texts), _TEXTS_PER_STEP)
+    return pa.concat_arrays([codec.encode(texts[n : n + _TEXTS_PER_STEP]) for n in steps])
 
 
 def _decode(ids: pa.Array, model: Vocabulary) -> pa.Array:

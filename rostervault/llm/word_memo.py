@@ -11,26 +11,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MEMO_BYTES = 64 << 20
-_SLOTS = 1 << 23
+_BYTES_PER_SLOT = 8
 _WORDS_PER_CALL = 8_192
 
 
 class WordMemo:
-    """The results of a function of words, remembered in bounded memory.
+    """The results of a function of words, remembered in about ``size`` bytes.
 
     ``may_cut[a, b]`` says whether a text may be cut between the bytes a and b.
     """
 
-    def __init__(self, function: Callable[[list[str]], pa.Array], may_cut: np.ndarray):
-        self._function = function
+    def __init__(self, function: Callable[[list[str]], pa.Array], may_cut: np.ndarray, size: int):
+        self._function, self._size = function, size
         self._may_cut = may_cut.ravel()
         self._words, self._results = pa.array([""]), function([""])
         # Where to look for a word with a given hash. A wrong guess is only a miss.
-        self._guesses = np.zeros(_SLOTS, np.int32)
+        self._guesses = np.zeros(size // _BYTES_PER_SLOT, np.int32)
 
     def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every word of the texts in order, and where each text's words begin."""
+        # Arrow would hold on to the memory of earlier batches, and of the memo's older copies.
+        pa.default_memory_pool().release_unused()
         words, first_words = self._cut(texts)
         coded = words.dictionary_encode()
         places = self._places(coded.dictionary)
@@ -55,13 +56,13 @@ class WordMemo:
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where the results of some distinct words are, after computing those that are missing."""
-        if self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
+        if self._words.nbytes + self._results.nbytes > self._size:
             # Frequent words turn up early, so the first half is the one to keep.
             kept = max(len(self._words) // 2, 1)
             self._words, self._results = self._words[:kept], self._results[:kept]
             self._guesses[self._guesses >= kept] = 0
         texts = words.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(hash, texts), np.int64, len(texts)) % _SLOTS
+        slots = np.fromiter(map(hash, texts), np.int64, len(texts)) % len(self._guesses)
         places = self._guesses[slots]
         missing = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
         places[missing] = len(self._words) + np.arange(len(missing))

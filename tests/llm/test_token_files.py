@@ -51,8 +51,7 @@ def test_any_range_of_a_file_can_be_read_and_a_cut_file_is_refused():
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL_TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_words_never_changes_the_ids(name, monkeypatch):
-    monkeypatch.setattr("rostervault.llm.word_memo._MEMO_BYTES", 20_000)
-    monkeypatch.setattr("rostervault.llm.word_memo._SLOTS", 512)
+    monkeypatch.setattr("rostervault.llm.byte_level._MEMO_BYTES", 5_120)
     encoder = TextEncoder(Path(vocabulary_path(name)).read_bytes())
     for seed in range(4):
         texts = ODD_TEXTS + jumble(seed, [*PARTS, "<|endoftext|>"], 1_500)
