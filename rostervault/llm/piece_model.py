@@ -8,7 +8,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
+from tokenizers import AddedToken, Tokenizer, models, normalizers
 
 METASPACE = "▁"
 
@@ -78,14 +78,6 @@ class PieceModel:
             squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
         )
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """What the model does to a text before it marks the spaces; None if it does nothing."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.squeeze_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(r"\A | \z"), ""))
-        return normalizers.Sequence(steps) if steps else None
-
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for normalised text, with the metaspace marker and the byte fallback."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding, with the ``tokenizers`` library as the backend.
 
-The model is rebuilt from its file by `piece_model`. Each batch is normalised and cut where no
-piece can reach across; the parts that a worker has not met before are encoded on several threads
-and compared with what the ``sentencepiece`` library makes of them.
+The model is rebuilt from its file by `piece_model` and `piece_normalizer`. Each batch is normalised
+and cut where no piece can reach across; the parts that a worker has not met before are encoded on
+several threads. Both steps are compared with what the ``sentencepiece`` library does.
 """
 
 import os
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rostervault.llm.piece_model import METASPACE, WITHOUT_NORMALIZER, Kind, PieceModel
+from rostervault.llm.piece_normalizer import PieceNormalizer
 from rostervault.llm.rows import whole_text, with_fields
 from rostervault.llm.vocabularies import Vocabulary
 from rostervault.llm.word_memo import WordMemo, id_lists, join_lists
@@ -56,26 +57,28 @@ class PieceCodec:
 
     def __init__(self, model_file: bytes):
         model = PieceModel.parse(model_file)
-        self._normalizer, self._tokenizer = model.normalizer(), model.tokenizer()
-        self._prefix = " " if model.dummy_prefix else ""
-        self._original = SentencePieceProcessor(model_proto=model_file + WITHOUT_NORMALIZER)
+        self._normalize, self._tokenizer = PieceNormalizer(model), model.tokenizer()
+        self._original = SentencePieceProcessor(model_proto=model_file)
+        self._original_bare = SentencePieceProcessor(model_proto=model_file + WITHOUT_NORMALIZER)
         self._memo = WordMemo(self._encode_words, model.safe_cuts(), _MEMO_BYTES)
 
         strips = model.dummy_prefix or model.squeeze_spaces
         self._surfaces = pa.array([*map(model.surface, model.pieces), model.unknown_surface])
         self._silent = {n for n, piece in enumerate(model.pieces) if piece.kind == Kind.CONTROL}
+        if model.squeeze_spaces:
+            self._silent |= {n for n, piece in enumerate(model.pieces) if piece.text == METASPACE}
         self._prefixed = {
             n for n, p in enumerate(model.pieces) if strips and p.text[0] == METASPACE
         }
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         originals = texts.to_pylist()
-        normal = map(self._normalizer.normalize_str, originals) if self._normalizer else originals
-        marked = pa.array([text and self._prefix + text for text in normal], pa.string())
-        words, first_words = self._memo.apply(marked)
+        normal = list(map(self._normalize, originals))
+        words, first_words = self._memo.apply(pa.array(normal, pa.string()))
         ids = join_lists(words.field("ids"), first_words)
         differing = np.flatnonzero(words.field("differs").to_numpy(zero_copy_only=False))
         parity = np.diff(np.searchsorted(differing, first_words)) == 0
+        parity &= np.fromiter(map(self._is_normal_form, originals, normal), bool)
         round_trip = [text == decoded for text, decoded in zip(originals, self.decode(ids))]
         checks = pa.array(parity), pa.array(round_trip, pa.bool_())
         return pa.StructArray.from_arrays([ids, *checks], ["ids", "parity", "round_trip"])
@@ -87,13 +90,24 @@ class PieceCodec:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
         texts = []
         for content, start, stop in zip(joined.to_pylist(), offsets, offsets[1:]):
-            first = next((n for n in ids[start:stop] if n not in self._silent), unknown)
-            texts.append(_text(content[1:] if first in self._prefixed else content))
+            texts.append(_text(content[self._opening_spaces(ids[start:stop]) :]))
         return texts
 
+    def _opening_spaces(self, ids: np.ndarray) -> int:
+        """How many metaspaces at the start of a text stand for no space."""
+        count = 0
+        for piece in ids:
+            count += piece in self._prefixed
+            if piece not in self._silent:
+                break
+        return count
+
+    def _is_normal_form(self, text: str, normal: str) -> bool:
+        return self._original.normalize(text) == normal.replace(" ", METASPACE)
+
     def _encode_words(self, words: list[str]) -> pa.StructArray:
         ids = [found.ids for found in self._tokenizer.encode_batch_fast(words, False, False)]
-        expected = self._original.encode(words, num_threads=1)
+        expected = self._original_bare.encode(words, num_threads=1)
         differs = pa.array([ours != theirs for ours, theirs in zip(ids, expected)])
         return pa.StructArray.from_arrays([id_lists(ids), differs], ["ids", "differs"])
 

@@ -4,16 +4,19 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from rostervault.llm.corpus import PIECE_MODEL
 from rostervault.llm.piece_model import Kind, PieceModel
+from rostervault.llm.piece_normalizer import PieceNormalizer
 from rostervault.llm.pieces import PieceCodec, decode_pieces
 from rostervault.llm.queries import sentencepiece_ids
 from rostervault.llm.vocabularies import vocabulary_path
 from tests.llm.support import ODD_TEXTS, by_id, jumble, prose, stored_texts, write_corpus
 
 PARTS = [*"abet19 \n\t.,é中😀 ▁𝔘", "  ", " " * 7, "the", "<s>", "<0x41>", "ing", "aaa"]
+# What character maps change: ligatures, wide forms, combining marks, Hangul letters, odd spaces.
+MAPPED = [*"aeE \t\nﬁ①Ｈ¨ｶﾞ▁😀\x01\u0301\u0323\u1112\u1161\u11ab\u200b\u3000\ufeff\ufffd", "ing"]
 
 
 def field(number, payload):
@@ -35,6 +38,12 @@ def made_up_model(model_type, byte_fallback):
     return b"".join(field(1, piece) for piece in encoded) + field(2, trainer) + field(3, b"")
 
 
+def with_character_map(model_file, rule, squeeze=True):
+    settings = {"add_dummy_prefix": True, "escape_whitespaces": True}
+    builtin = SentencePieceNormalizer(rule_name=rule, remove_extra_whitespaces=squeeze, **settings)
+    return model_file + builtin.serialized_model_proto()
+
+
 def assert_parity(model_file, texts):
     original, codec = SentencePieceProcessor(model_proto=model_file), PieceCodec(model_file)
     encoded = codec.encode(pa.array(texts))
@@ -57,6 +66,24 @@ def test_other_kinds_of_model_agree_too(model_type, byte_fallback):
     assert_parity(made_up_model(model_type, byte_fallback), texts)
 
 
+@pytest.mark.parametrize("squeeze", [False, True])
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_is_applied_as_the_original_library_does(rule, squeeze):
+    model_file = with_character_map(Path(vocabulary_path(PIECE_MODEL)).read_bytes(), rule, squeeze)
+    every_character = "".join(chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+    assert_parity(model_file, [*ODD_TEXTS[1:], *jumble(2, MAPPED, 5_000, 8), every_character])
+
+
+def test_a_character_map_leaves_user_defined_symbols_alone():
+    assert_parity(with_character_map(made_up_model(1, 1), "nmt_nfkc"), jumble(3, MAPPED, 2_000))
+
+
+def test_a_different_normal_form_is_flagged(monkeypatch):
+    monkeypatch.setattr(PieceNormalizer, "_mapped", lambda self, text: text)
+    codec = PieceCodec(with_character_map(made_up_model(1, 1), "nmt_nfkc"))
+    assert codec.encode(pa.array(["the", "ﬁ"])).field("parity").to_pylist() == [True, False]
+
+
 def test_a_difference_from_the_original_library_is_flagged(monkeypatch):
     monkeypatch.setattr(PieceModel, "_bpe", PieceModel._unigram)
     codec = PieceCodec(Path(vocabulary_path(PIECE_MODEL)).read_bytes())
