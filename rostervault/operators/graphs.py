@@ -33,12 +33,25 @@ def forest_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     node. Each pass doubles how far the unsettled nodes have looked, so depth d takes about
     log2(d) passes. Raises ValueError on a cycle.
     """
+    placed, root_count = _climb(nodes, scope, F.lit(True))
+    return with_group_totals(placed, [*scope, "root"], root_count, tree_size=F.count("*"))
+
+
+def roots_of(nodes: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """`forest_roots` without sizes. Only ``wanted`` nodes are returned, or wait for more passes."""
+    return _climb(nodes, (), F.lit(True) if wanted is None else wanted)[0]
+
+
+def _climb(nodes: DataFrame, scope: Sequence[str], wanted: Column) -> tuple[DataFrame, int]:
+    """The wanted nodes with their ``root`` and ``depth``, and the number of trees."""
     is_root = F.col("parent").isNull()
     start = {"root": F.coalesce("parent", "node"), "depth": (~is_root).cast("int")}
-    unsettled = F.count_if(~F.col("settled"))
-    state = store(nodes.withColumns({**start, "settled": is_root}), "forest", unsettled=unsettled)
+    is_unsettled = ~F.col("settled")
+    counts = {"unsettled": F.count_if(is_unsettled), "awaited": F.count_if(is_unsettled & wanted)}
+    state = store(nodes.withColumns({**start, "settled": is_root}), "forest", **counts)
     root_count, settled = state.count - state.totals["unsettled"], []
-    while remaining := state.totals["unsettled"]:
+    while state.totals["awaited"]:
+        remaining = state.totals["unsettled"]
         above = (
             stack([*settled, state.rows])
             .select(*scope, "node", "root", "depth", "settled")
@@ -49,14 +62,13 @@ def forest_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             "depth": F.col("depth") + F.col("up_depth"),
             "settled": F.col("up_settled"),
         }
-        climbing = broadcast_if_small(state.rows.where(~F.col("settled")), remaining)
+        climbing = broadcast_if_small(state.rows.where(is_unsettled), remaining)
         jumped = climbing.join(above, [*scope, "root"]).withColumns(jump).select(climbing.columns)
         settled.append(state.rows.where("settled"))
-        state = store(jumped, "forest", unsettled=unsettled)
+        state = store(jumped, "forest", **counts)
         if state.totals["unsettled"] == remaining:
             raise ValueError(f"{remaining} nodes lie on or below a cycle of parents")
-    placed = stack([*settled, state.rows]).drop("settled")
-    return with_group_totals(placed, [*scope, "root"], root_count, tree_size=F.count("*"))
+    return stack([*settled, state.rows]).where(wanted).drop("settled"), root_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostervault.model import ACTIVITY_LINK
 from rostervault.operators import graphs
@@ -169,3 +170,10 @@ def test_communities_of_the_sample_data_are_modular_and_balanced(spark, medium_d
     by_chance = sum(volume["users"] * volume["groups"] for volume in volumes.values()) / len(edges)
     assert (inside - by_chance) / len(edges) > 0.5
     assert max(row.community_users for row in nodes) < len({user for user, _ in edges}) / 3
+
+
+def test_only_the_wanted_nodes_are_followed_to_their_roots(spark):
+    chain, cycle = [(1, None), (2, 1), (3, 2), (4, 3)], [(8, 9), (9, 8)]
+    nodes = frame(spark, chain + cycle, "node bigint, parent bigint")
+    result = graphs.roots_of(nodes, F.col("node").isin(1, 4))
+    assert bag(result, "node", "root", "depth") == bag([(1, 1, 0), (4, 1, 3)])
