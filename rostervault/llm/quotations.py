@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from rostervault.llm.rows import whole_text, with_fields
 from rostervault.llm.spans import bind
-from rostervault.operators.graphs import forest_roots
+from rostervault.operators.frames import stack
+from rostervault.operators.graphs import roots_of
 from rostervault.session import parallelism
 from rostervault.sources.scratch import Stored, held, store
 
 MAX_TURNS = 256
 
-_MARKS = r"\A(?:[ \t]*+>)*+"
 _QUOTE_PREFIX = r"\A(?:[ \t]*+>)++ ?"
 # How mail programs introduce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = r"(?:\b(?:wrote|writes|said)|\bschrieb\b[^:]{0,120}+|a écrit|escribió) ?:\s*+\z"
-_SENTENCE_END = r"[.!?]\s|[。！？]|\n\n"
+_SENTENCE_END = r"[.!?](?=\s)|[。！？]|\n(?=\n)"
+# A form feed stands for the end of a sentence once all other punctuation is gone.
+_STOP = "\f"
+_IGNORED = rf"[^\p{{L}}\p{{N}}\n{_STOP}]"
 _SIBLINGS_PER_SLICE = 4_096
 
 
@@ -96,9 +99,12 @@ def _parse(text: Column) -> Column:
     """A message's own ``text``, the passages ``written`` in it, and those ``quoted`` by level."""
 
     def parse_line(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
-        body = F.rtrim(F.regexp_replace(line, _QUOTE_PREFIX, ""))
-        return F.struct(level.alias("level"), body.alias("body"))
+        def split_off(marks: Column) -> Column:
+            level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            body = F.rtrim(F.substr(line, F.length(marks) + 1))
+            return F.struct(level.alias("level"), body.alias("body"))
+
+        return bind(F.regexp_extract(line, _QUOTE_PREFIX, 0), split_off)
 
     def without_attributions(lines: Column) -> Column:
         def introduces_quote(line: Column, n: Column) -> Column:
@@ -116,10 +122,13 @@ def _parse(text: Column) -> Column:
         def quoted_at(level: Column) -> Column:
             return F.transform(_passages(text_at(level)), lambda p: p.withField("level", level))
 
-        own = F.btrim(F.regexp_replace(text_at(0), "\n{3,}", "\n\n"), F.lit("\n"))
-        levels = F.array_remove(F.array_distinct(lines["level"]), 0)
-        quoted = F.flatten(F.transform(levels, quoted_at))
-        return F.struct(own.alias("text"), _passages(own).alias("written"), quoted.alias("quoted"))
+        def with_passages(own: Column) -> Column:
+            levels = F.array_remove(F.array_distinct(lines["level"]), 0)
+            quoted = F.flatten(F.transform(levels, quoted_at)).alias("quoted")
+            return F.struct(own.alias("text"), _passages(own).alias("written"), quoted)
+
+        unquoted = F.regexp_replace(F.btrim(text_at(0), F.lit("\n")), "\n\n\n+", "\n\n")
+        return bind(unquoted, with_passages)
 
     lines = F.transform(F.split(text, "\r?\n"), parse_line)
     return bind(bind(lines, without_attributions), by_level)
@@ -132,16 +141,18 @@ def _passages(text: Column) -> Column:
     tells its author from those who wrote only some of its sentences.
     """
 
-    def hashed(lowered: Column) -> Column:
-        sentences = F.split(lowered, _SENTENCE_END)
-        parts = F.array_distinct(F.concat(F.array(lowered), sentences, F.split(lowered, "\n")))
-        plain = F.transform(parts, lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}]+", ""))
+    def hashed(plain: Column) -> Column:
+        run_on = F.replace(plain, F.lit("\n"))
+        whole, sentences = F.replace(run_on, F.lit(_STOP)), F.split(run_on, _STOP)
+        lines = F.split(F.replace(plain, F.lit(_STOP)), "\n")
         return F.transform(
-            F.array_remove(F.array_distinct(plain), ""),
+            F.array_remove(F.array_distinct(F.concat(F.array(whole), sentences, lines)), ""),
             lambda part: F.struct(F.xxhash64(part).alias("hash"), F.length(part).alias("chars")),
         )
 
-    return bind(F.lower(text), hashed)
+    # Spaces go first, by a plain replacement, which spares the pattern a match for every word.
+    unspaced = F.replace(F.regexp_replace(F.lower(text), _SENTENCE_END, _STOP), F.lit(" "))
+    return bind(F.regexp_replace(unspaced, _IGNORED, ""), hashed)
 
 
 def _links(numbered: DataFrame) -> DataFrame:
@@ -169,14 +180,25 @@ def _reply_order(nodes: DataFrame, links: Stored) -> DataFrame:
     replies = store(_with_elder_sibling(links.rows), "siblings", branches=F.count("elder"))
     before = replies.rows.select("node", "parent")
     if replies.totals["branches"]:
-        youngest = links.rows.groupBy("parent").agg(F.max("node")).toDF("node", "parent")
-        ends = forest_roots(nodes.join(youngest, "node", "left")).select("node", "root")
+        ends = _last_descendants(replies.rows)
         later = replies.rows.join(ends.toDF("elder", "end"), "elder").select("node", "end")
         before = replies.rows.where(F.col("elder").isNull()).select("node", "parent").union(later)
-    walk = forest_roots(nodes.join(before, "node", "left"))
+    walk = roots_of(nodes.join(before, "node", "left"))
     return walk.select("node", "root", "depth").toDF("node", "thread", "position")
 
 
+def _last_descendants(replies: DataFrame) -> DataFrame:
+    """Each reply that has a younger sibling, with the end of its line of youngest replies."""
+    youngest = replies.groupBy("parent").agg(F.max("node")).toDF("node", "parent")
+    elders = replies.select(F.col("elder").alias("node"), F.lit(True).alias("is_elder")).dropna()
+    downwards = (
+        stack([replies.select("node"), youngest, elders])
+        .groupBy("node")
+        .agg(F.max("parent").alias("parent"), F.max("is_elder").alias("is_elder"))
+    )
+    return roots_of(downwards, F.col("is_elder")).select("node", "root")
+
+
 def _with_elder_sibling(links: DataFrame) -> DataFrame:
     """Add the previous reply to the same parent, looking within slices and then between them."""
     keys = ["parent", "slice"]
