@@ -1,7 +1,6 @@
 """Passages that a document repeats from an earlier one, even with edits: seed, chain and align.
 
-1. Each text is sampled by winnowing, so that equal stretches yield equal k-mer seeds. Short seeds
-   survive edits. Long ones, of half a passage, stay distinctive where every phrase is common.
+1. Every run of a few words is a seed. It is so short that no passage can have edits in all of them.
 2. A seed is joined to its first occurrence in the corpus. A passage in n documents thus costs n
    matches and not n², and each copy is compared with the occurrence that will be kept.
 3. The matches of two documents are chained (`chaining`), which discards chance hits.
@@ -16,6 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,8 @@ def repeated_passages(
     if not 0 < seed_words <= min_words or not 0 < min_identity <= 1:
         raise ValueError("seeds must fit into a passage, and the identity must be from 0 to 1")
     texts = docs.select("doc_id", whole_text().alias("text")).where(F.col("doc_id").isNotNull())
-    chains = _chains(texts, min_words, seed_words).rows
+    seed_words, least_seeds = _intact_seeds(min_words, seed_words, min_identity)
+    chains = _chains(texts, min_words, seed_words, least_seeds).rows
     align = per_row(partial(_align, min_words=min_words, min_identity=min_identity), _ALIGNED)
     excerpts = _with_excerpts(chains, texts, margin=min_words)
     found = excerpts.select("doc_id", "source_id", align("chain", "own", "source").alias("found"))
@@ -114,14 +115,17 @@ def remove_repeated_passages(
     return with_lookup(docs, F.col("doc_id"), cuts.lookup(), results)
 
 
-def _chains(texts: DataFrame, min_words: int, seed_words: int) -> Stored:
+def _intact_seeds(min_words: int, seed_words: int, min_identity: float) -> tuple[int, int]:
+    """The widest seed, up to ``seed_words``, that every passage keeps, and how many it keeps."""
+    matches, runs = min_words * min_identity - 1e-9, min_words * (1 - min_identity) + 1
+    width = min(seed_words, ceil(matches / runs))
+    return width, ceil(matches - runs * (width - 1))
+
+
+def _chains(texts: DataFrame, min_words: int, seed_words: int, least_seeds: int) -> Stored:
     """Each ``chain`` of seeds that a document shares with the one that had them first."""
     long_words = max(min_words // 2, seed_words)
-    # One seed is taken from every so many k-mers: a passage has a long seed and three short ones.
-    windows = {
-        seed_words: max((min_words - seed_words + 1) // 3, 1),
-        long_words: min_words - long_words + 1,
-    }
+    windows = {long_words: min_words - long_words + 1, seed_words: 1}
     seeded = with_fields(texts, per_batch(partial(_seeds, windows=windows), _SEEDS)("text"))
     seeded = seeded.withColumn("text", F.xxhash64("text"))
     with held(seeded, "seeds", seeds=F.sum(F.size("seed"))) as stored:
@@ -130,13 +134,10 @@ def _chains(texts: DataFrame, min_words: int, seed_words: int) -> Stored:
             .where(F.col("doc_id") != F.col("source_id"))
             .repartition("doc_id", "source_id")
             .groupBy("doc_id", "source_id")
-            .agg(
-                F.collect_list(F.array("place", "source_place", "width")).alias("matches"),
-                (F.max(F.col("place") + F.col("width")) - F.min("place")).alias("span"),
-            )
-            .where(F.col("span") >= long_words)
+            .agg(F.collect_list(F.array("place", "source_place", "width")).alias("matches"))
+            .where(F.size("matches") >= least_seeds)
         )
-        chained = per_row(partial(collinear_chains, min_span=long_words), _CHAINS)("matches")
+        chained = per_row(partial(collinear_chains, min_span=seed_words), _CHAINS)("matches")
         numbered = F.posexplode(chained).alias("chain_no", "chain")
         return store(pairs.select("doc_id", "source_id", numbered), "chains")
 

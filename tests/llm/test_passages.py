@@ -110,6 +110,19 @@ def test_a_repeat_is_found_although_earlier_fragments_have_all_its_seeds(spark):
     assert tuple(found.selectExpr("min(start)", "max(end)").first()) == (2, 2 + len(passage))
 
 
+@pytest.mark.parametrize("every", [5, 10])
+def test_every_edited_passage_of_little_more_than_the_least_length_is_found(spark, every):
+    originals = [prose(length, length).split() for length in range(51, 81)]
+    # Made-up edits: one word in so many is replaced, up to the last four.
+    copies = [
+        ["new" if n % every == 4 else word for n, word in enumerate(words[:-4])] + words[-4:]
+        for words in originals
+    ]
+    found = repeated_passages(documents(spark, map(" ".join, originals + copies)))
+    expected = bag((30 + n, n, 51 + n) for n in range(30))
+    assert bag(found, "doc_id", "source_id", "n_words") == expected
+
+
 def test_stored_documents_lose_what_exact_windows_show_to_be_repeated(spark, medium_data):
     texts, result = stored_texts(medium_data), by_id(deduplicated_passages(spark, medium_data))
 
