@@ -33,6 +33,10 @@ class Alignment(NamedTuple):
     def identity(self) -> float:
         return self.matches / (self.matches + self.edits)
 
+    def moved(self, words: int, source_words: int) -> "Alignment":
+        theirs = self.source_start + source_words, self.source_end + source_words
+        return Alignment(self.start + words, self.end + words, *theirs, self.matches, self.edits)
+
 
 class _PrefixMaxima:
     """A Fenwick tree of the best (score, match) that ends at or before each position."""
@@ -83,7 +87,7 @@ def collinear_chains(seeds: Iterable[tuple[int, int, int]], min_span: int) -> li
 
     A chain that would go on from the end of a better one is appended to it.
     """
-    matches = sorted(_merged_runs(seeds))
+    matches = sorted(merged_runs(seeds))
     scores, previous = chain_scores(matches)
     chain_ending_in, used, covered = {}, set(), set()
     for end in sorted(range(len(matches)), key=lambda number: -scores[number]):
@@ -133,7 +137,7 @@ def align_chain(
     return [part for part in parts if part.end - part.start >= min_words]
 
 
-def _merged_runs(seeds: Iterable[tuple[int, int, int]]) -> Iterator[Match]:
+def merged_runs(seeds: Iterable[tuple[int, int, int]]) -> Iterator[Match]:
     """Overlapping seeds on one diagonal as a single match."""
     by_diagonal, run = sorted((theirs - ours, ours, width) for ours, theirs, width in seeds), None
     for shift, place, width in by_diagonal:
@@ -166,6 +170,12 @@ class _Extension(NamedTuple):
     edits: int
 
 
+def _is_dead_end(words: list[str], source: list[str], place: int, source_place: int) -> bool:
+    """Whether an alignment would give up before it met another equal word."""
+    reach = _MAX_SETBACK + 2
+    return set(words[place : place + reach]).isdisjoint(source[source_place : source_place + reach])
+
+
 def _extend(
     words: list[str], source: list[str], start: int, source_start: int, stop: int, edit_cost: float
 ) -> _Extension:
@@ -184,7 +194,7 @@ def _extend(
                 continue
             if score > best.score:
                 best = _Extension(score, end - start, end + shift - source_start, matches, edits)
-            if end == stop:
+            if end == stop or (not edits and _is_dead_end(words, source, end, end + shift)):
                 continue
             for diagonal, onward in ((shift, end + 1), (shift - 1, end + 1), (shift + 1, end)):
                 following[diagonal] = max(following.get(diagonal, (0, 0)), (onward, matches))

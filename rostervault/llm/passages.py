@@ -5,15 +5,16 @@
    matches and not n², and each copy is compared with the occurrence that will be kept.
 3. The matches of two documents are chained (`chaining`), which discards chance hits.
 4. Only the words around a chain are fetched, and aligned.
-5. The first document with a seed may hold too little of a passage. So where a long match leads to
-   none, all passage-length windows around it are compared exactly with those of other documents.
+5. The first document with a seed may hold too little of a passage. So a stretch with seeds that are
+   in no passage yet is searched for among all earlier holders of its seeds (`stretches`).
 
 Words are separated by white space and compared in lower case. "Earlier" means a smaller id.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 from math import ceil
 
@@ -21,29 +22,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rostervault.llm.chaining import Match, align_chain, collinear_chains
 from rostervault.llm.rows import store_lists, whole_text, with_fields, with_lookup
 from rostervault.llm.spans import replace_spans
-from rostervault.llm.workers import per_batch, per_row
+from rostervault.llm.stretches import (
+    PassageRule,
+    Sources,
+    diagonal_runs,
+    gram_hashes,
+    open_words,
+    word_hashes,
+)
+from rostervault.llm.workers import per_batch, per_number_lists, per_row
 from rostervault.operators.frames import stack
 from rostervault.operators.skew import count_copies
+from rostervault.session import parallelism
 from rostervault.sources.scratch import Stored, held, store
 
 MIN_WORDS = 50
 SEED_WORDS = 5
 MIN_IDENTITY = 0.8
 
-_SEEDS = "struct<seed: array<long>, place: array<int>, width: array<int>>"
 _CHAINS = "array<array<struct<place: int, source_place: int, width: int>>>"
 _BLOCKS = "array<struct<block: int, offset: int, text: string>>"
-_ALIGNED = """struct<
-    passages: array<struct<
-        start: int, end: int, source_start: int, source_end: int, n_words: int, identity: double
-    >>,
-    windows: array<struct<digest: binary, match_place: int, place: int, start: int, end: int>>
->"""
+_PASSAGE = """
+    start: int, end: int, source_start: int, source_end: int, n_words: int, identity: double
+"""
+_ALIGNED = f"array<struct<{_PASSAGE}, place: int>>"
+_BOUNDS = "array<struct<start: int, end: int, is_open: boolean, known: array<array<int>>>>"
+_STRETCHES = "array<struct<offset: int, text: string, is_open: boolean, known: array<array<int>>>>"
+# About so much text of each side meets in one search.
+_SHARD_BYTES = 12 << 20
+_MIN_OPEN_SHARDS = 4
 _CHAIN_KEY = ["doc_id", "source_id", "chain_no"]
 # At most this share, or this number, of all seeds are drawn. That bounds the frequent ones.
 _SAMPLED_SHARE, _SAMPLED_SEEDS, _FREQUENT_DRAWS = 1 / 32, 2_000_000, 4
@@ -61,8 +74,8 @@ def repeated_passages(
     """One row for each passage of a ``doc_id`` that aligns with one of an earlier ``source_id``.
 
     The other columns are ``start``, ``end``, ``source_start``, ``source_end``, ``n_words`` and
-    ``identity``, the share of matches among matches and edits. An exact repeat of ``min_words``
-    always shares a long seed, and an edited passage is found if a few short seeds are intact. A
+    ``identity``, the share of matches among matches and edits. A passage begins and ends with a
+    seed, which has ``seed_words`` words, or fewer if edits could break all seeds of that width. A
     passage within another is not listed, and of equal ones only that from the earliest source.
 
     Null, empty and short texts have no passages. Repeated rows are one document. A null id, or an
@@ -72,13 +85,16 @@ def repeated_passages(
         raise ValueError("seeds must fit into a passage, and the identity must be from 0 to 1")
     texts = docs.select("doc_id", whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     seed_words, least_seeds = _intact_seeds(min_words, seed_words, min_identity)
-    chains = _chains(texts, min_words, seed_words, least_seeds).rows
+    rule = PassageRule(min_words, seed_words, min_identity)
+    shared = _shared_seeds(texts, seed_words)
+    chains = _chains(shared.rows, rule, least_seeds).rows
     align = per_row(partial(_align, min_words=min_words, min_identity=min_identity), _ALIGNED)
     excerpts = _with_excerpts(chains, texts, margin=min_words)
-    found = excerpts.select("doc_id", "source_id", align("chain", "own", "source").alias("found"))
+    found = excerpts.select("doc_id", "source_id", F.inline(align("chain", "own", "source")))
     found = store(found, "alignments").rows
-    exact = _equal_windows(found.select("doc_id", F.inline("found.windows")), min_words)
-    aligned = found.select("doc_id", "source_id", F.inline("found.passages")).union(exact)
+    stretches = _stretches(texts, shared.rows, found, rule)
+    shared.discard()
+    aligned = found.drop("place").unionByName(_from_other_holders(stretches, rule))
     in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *aligned.columns)
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_new = F.col("end") > F.coalesce(reached, F.lit(0))
@@ -122,24 +138,35 @@ def _intact_seeds(min_words: int, seed_words: int, min_identity: float) -> tuple
     return width, ceil(matches - runs * (width - 1))
 
 
-def _chains(texts: DataFrame, min_words: int, seed_words: int, least_seeds: int) -> Stored:
-    """Each ``chain`` of seeds that a document shares with the one that had them first."""
-    long_words = max(min_words // 2, seed_words)
-    windows = {long_words: min_words - long_words + 1, seed_words: 1}
-    seeded = with_fields(texts, per_batch(partial(_seeds, windows=windows), _SEEDS)("text"))
+def _shared_seeds(texts: DataFrame, width: int) -> Stored:
+    """The occurrences of the seeds that several documents have."""
+    seeds = per_batch(partial(_seeds, width=width), "array<long>")("text")
+    seeded = with_fields(texts, F.struct(seeds.alias("seed")))
     seeded = seeded.withColumn("text", F.xxhash64("text"))
     with held(seeded, "seeds", seeds=F.sum(F.size("seed"))) as stored:
-        pairs = (
-            _with_first_occurrence(stored)
-            .where(F.col("doc_id") != F.col("source_id"))
-            .repartition("doc_id", "source_id")
-            .groupBy("doc_id", "source_id")
-            .agg(F.collect_list(F.array("place", "source_place", "width")).alias("matches"))
-            .where(F.size("matches") >= least_seeds)
+        shared = _with_first_occurrence(stored).where(F.col("source_id") != F.col("last_id"))
+        return store(shared.drop("last_id"), "shared-seeds")
+
+
+def _chains(shared: DataFrame, rule: PassageRule, least_seeds: int) -> Stored:
+    """Each ``chain`` of seeds that a document shares with the one that had them first.
+
+    Seeds that are too few for a passage on their own are left to `_from_other_holders`.
+    """
+    match = F.shiftleft((shared.source_place - shared.place).cast("long"), 32) + shared.place
+    pairs = (
+        shared.where(F.col("doc_id") != F.col("source_id"))
+        .repartition("doc_id", "source_id")
+        .groupBy("doc_id", "source_id")
+        .agg(
+            F.collect_list(match).alias("matches"),
+            (F.max("place") + rule.seed_words - F.min("place")).alias("span"),
         )
-        chained = per_row(partial(collinear_chains, min_span=seed_words), _CHAINS)("matches")
-        numbered = F.posexplode(chained).alias("chain_no", "chain")
-        return store(pairs.select("doc_id", "source_id", numbered), "chains")
+        .where((F.size("matches") >= least_seeds) & (F.col("span") >= rule.min_words))
+    )
+    chained = per_number_lists(partial(_chained, rule=rule), _CHAINS)("matches")
+    numbered = F.posexplode(chained).alias("chain_no", "chain")
+    return store(pairs.select("doc_id", "source_id", numbered), "chains")
 
 
 def _with_first_occurrence(seeded: Stored) -> DataFrame:
@@ -147,11 +174,12 @@ def _with_first_occurrence(seeded: Stored) -> DataFrame:
 
     Most seeds are rare and meet their other occurrences in one shuffle. Those that a sample shows
     to be frequent are aggregated and joined back instead. The sample only chooses the route.
+    ``last_id`` is the last document with the seed.
     """
     versions = seeded.rows.groupBy("doc_id").agg((F.min("text") != F.max("text")).alias("several"))
     ambiguous = store(versions.where("several"), "ambiguous-ids")
     seeds = seeded.rows.join(ambiguous.lookup(), "doc_id", "left_anti").select(
-        "doc_id", F.inline(F.arrays_zip("seed", "place", "width"))
+        "doc_id", F.posexplode("seed").alias("place", "seed")
     )
     share = min(_SAMPLED_SHARE, _SAMPLED_SEEDS / (seeded.totals["seeds"] or 1))
     drawn = seeded.rows.sample(share, seed=0).select(F.explode("seed").alias("seed"))
@@ -162,12 +190,14 @@ def _with_first_occurrence(seeded: Stored) -> DataFrame:
     first = F.min(
         F.struct(F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"))
     )
-    firsts = seeds.join(frequent.lookup(), "seed").groupBy("seed").agg(first.alias("first"))
-    rare = seeds.join(frequent.lookup(), "seed", "left_anti")
+    holders = {"first": first, "last_id": F.max("doc_id")}
+    by_seed = seeds.join(frequent.lookup(), "seed").groupBy("seed")
+    firsts = by_seed.agg(*(holder.alias(name) for name, holder in holders.items()))
+    rare, same_seed = seeds.join(frequent.lookup(), "seed", "left_anti"), Window.partitionBy("seed")
     return (
-        rare.withColumn("first", first.over(Window.partitionBy("seed")))
+        rare.withColumns({name: holder.over(same_seed) for name, holder in holders.items()})
         .unionByName(seeds.join(store(firsts, "first-occurrences").lookup(), "seed"))
-        .select("doc_id", "place", "width", "first.*")
+        .select("doc_id", "place", "first.*", "last_id")
     )
 
 
@@ -209,69 +239,128 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
     )
 
 
-def _equal_windows(windows: DataFrame, min_words: int) -> DataFrame:
-    """Passages from the windows that an earlier document has. Those around one match overlap."""
-    first = F.min(F.struct("doc_id", "place", "start", "end"))
-    firsts = windows.groupBy("digest").agg(
-        first["doc_id"].alias("source_id"),
-        *(first[name].alias(f"source_{name}") for name in ("place", "start", "end")),
-        F.max("doc_id").alias("last_id"),
-    )
-    repeated = store(firsts.where(F.col("last_id") != F.col("source_id")), "repeated-windows")
-    return (
-        windows.join(repeated.lookup(), "digest")
-        .where(F.col("doc_id") != F.col("source_id"))
-        .withColumn("shift", F.col("source_place") - F.col("place"))
-        .groupBy("doc_id", "source_id", "match_place", "shift")
+def _stretches(texts: DataFrame, shared: DataFrame, found: DataFrame, rule: PassageRule) -> Stored:
+    """The ``text`` at each ``offset`` that could hold a passage, or the source of one.
+
+    It ``is_open`` if it could repeat more of earlier documents than its ``known`` passages.
+    """
+    seeds = shared.select("doc_id", "place", (shared.doc_id != shared.source_id).alias("is_repeat"))
+    passage = F.array("place", F.col("place") + F.col("n_words")).alias("passage")
+    bounds_of = per_number_lists(partial(_stretch_bounds, rule=rule), _BOUNDS)
+    bounds = bounds_of("places", "repeats", F.flatten("known"))
+    per_document = (
+        stack([seeds, found.select("doc_id", passage)])
+        .repartition("doc_id")
+        .groupBy("doc_id")
         .agg(
-            *(F.min("start"), F.max("end"), F.min("source_start"), F.max("source_end")),
-            F.max("place") - F.min("place") + min_words,
-            F.lit(1.0),
+            F.collect_list("place").alias("places"),
+            F.collect_list(F.when(F.col("is_repeat"), F.col("place"))).alias("repeats"),
+            F.collect_list("passage").alias("known"),
         )
-        .drop("match_place", "shift")
     )
+    wanted = with_fields(per_document, F.struct(bounds.alias("bounds"))).select("doc_id", "bounds")
+    wanted = store_lists(wanted.where(F.size("bounds") > 0), "stretch-bounds", bounds=80)
+    cut = F.inline(per_row(_cut_stretches, _STRETCHES)("text", "bounds"))
+    open_bytes = F.sum(F.when(F.col("is_open"), F.octet_length("text")))
+    stretches = texts.join(wanted.lookup(), "doc_id").select("doc_id", cut)
+    return store(stretches, "stretches", open_bytes=open_bytes)
+
 
+def _from_other_holders(stretches: Stored, rule: PassageRule) -> DataFrame:
+    """The passages that open stretches share with any earlier stretch, aligned or not.
 
-def _seeds(texts: pa.Array, windows: dict[int, int]) -> pa.StructArray:
-    """For each text and width k, the least k-mer hash of each window of k-mers."""
-    hashed = [
-        np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
-        for text in texts.to_pylist()
+    Both sides are cut into shards, and every two shards meet in a task. So the pairs that share a
+    common line are neither shuffled nor left to one task. Of equal sources the first is enough.
+    """
+    rows, tasks = stretches.rows, parallelism(stretches.rows.sparkSession)
+    firsts = rows.groupBy("text").agg(F.min(F.struct("doc_id", "offset")).alias("first"))
+    sources = store(firsts.select("first.*", "text"), "source-stretches")
+    source_shards = sources.text_bytes // _SHARD_BYTES + 1
+    open_shards = max((stretches.totals["open_bytes"] or 0) // _SHARD_BYTES + 1, _MIN_OPEN_SHARDS)
+
+    def dealt(side: DataFrame, own: str, shards: int, other: str, others: int) -> DataFrame:
+        placed = side.withColumn(own, F.pmod(F.hash("doc_id", "offset"), F.lit(shards)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+    def search(cell: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_search(cell, rule)), arrow_schema)
+
+    ids = rows.select("doc_id", F.col("doc_id").alias("source_id")).schema
+    schema = StructType([*ids, *StructType.fromDDL(f"struct<{_PASSAGE}>")])
+    arrow_schema = to_arrow_schema(schema)
+    sides = [
+        dealt(rows.where("is_open"), "open_shard", open_shards, "source_shard", source_shards),
+        dealt(sources.rows, "source_shard", source_shards, "open_shard", open_shards),
     ]
-    words, bounds = np.concatenate(hashed), np.cumsum([0, *map(len, hashed)])
-    starts = np.repeat(bounds[:-1], np.diff(bounds))
-    found = []
-    for width, window in windows.items():
-        grams, reach = _gram_hashes(words, width), width + window - 2
-        least = _window_minima(grams, window)
-        places = least[starts[: len(least)] == starts[reach:]]
-        places = places[np.diff(places, prepend=-1) > 0]
-        found.append([grams[places].view(np.int64), places, np.full_like(places, width)])
-    merged = np.concatenate(found, axis=1)
-    seeds, places, widths = merged[:, merged[1].argsort(kind="stable")]
-    offsets = np.searchsorted(places, bounds).astype(np.int32)
-    columns = seeds, (places - starts[places]).astype(np.int32), widths.astype(np.int32)
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in columns]
-    return pa.StructArray.from_arrays(lists, ["seed", "place", "width"])
-
-
-def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Where the least hash of each window is, judged by 32 bits; the leftmost of equal ones."""
-    ranked, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < window:
-        step = min(covered, window - covered)
-        ranked, covered = np.minimum(ranked[:-step], ranked[step:]), covered + step
-    return (ranked & 0xFFFF_FFFF).astype(np.int64)
-
-
-def _gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hashes of all runs of ``width`` words, by combining runs of up to half the length."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        mixed = hashes[:-step] * np.uint64(0x9E37_79B9_7F4A_7C15)
-        hashes, covered = (mixed ^ mixed >> 29) + hashes[step:], covered + step
-    return hashes
+    return (
+        stack(sides)
+        .repartition(max(tasks, open_shards * source_shards), "open_shard", "source_shard")
+        .groupBy("open_shard", "source_shard")
+        .applyInArrow(search, schema)
+    )
+
+
+def _seeds(texts: pa.Array, width: int) -> pa.ListArray:
+    """For each text, the hash of every run of ``width`` words."""
+    seeds = [gram_hashes(word_hashes(text), width) for text in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, seeds)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(seeds).view(np.int64))
+
+
+def _chained(hits: np.ndarray, rule: PassageRule) -> list[list[Match]]:
+    return collinear_chains(diagonal_runs(hits, rule.seed_words), rule.min_words)
+
+
+def _stretch_bounds(
+    places: np.ndarray, repeats: np.ndarray, passage_bounds: np.ndarray, rule: PassageRule
+) -> list[tuple]:
+    known = passage_bounds.reshape(-1, 2).tolist()
+    starts, ends = rule.stretches(np.sort(places), rule.min_source_words)
+    is_wanted, bounds = np.zeros(places.max() + rule.seed_words, bool), []
+    if len(repeats) and len(starts):
+        for start, end in zip(*rule.stretches(np.sort(repeats), rule.min_words)):
+            is_wanted[start:end] = True
+    is_wanted &= open_words(len(is_wanted), known)
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        is_open = bool(is_wanted[start:end].any())
+        within = ([a - start, b - start] for a, b in known if a < end and b > start)
+        bounds.append((start, end, is_open, list(within) if is_open else []))
+    return bounds
+
+
+def _cut_stretches(text: str, bounds: list[dict]) -> list[tuple]:
+    whole, stretches = _Excerpt.of(text), []
+    for stretch in bounds:
+        start, end = whole.span(stretch["start"], stretch["end"])
+        stretches.append((start, text[start:end], stretch["is_open"], stretch["known"]))
+    return stretches
+
+
+def _search(cell: pa.Table, rule: PassageRule) -> Iterator[dict]:
+    """The passages that a shard of open stretches has from a shard of sources."""
+    wanted = cell.filter(cell["is_open"].is_valid()).to_pylist()
+    offered = cell.filter(cell["is_open"].is_null()).select(["doc_id", "offset", "text"])
+    if not wanted or not offered.num_rows:
+        return
+    offered = offered.sort_by([("doc_id", "ascending"), ("offset", "ascending")])
+    ids, offsets, texts = offered.to_pydict().values()
+    sources = Sources(texts, rule)
+    for row in wanted:
+        earlier = bisect_left(ids, row["doc_id"])
+        for number, part in sources.passages(row["text"], row["known"], earlier):
+            start, end = _Excerpt.of(row["text"], row["offset"]).span(part.start, part.end)
+            source = _Excerpt.of(texts[number], offsets[number])
+            source_start, source_end = source.span(part.source_start, part.source_end)
+            yield {
+                "doc_id": row["doc_id"],
+                "source_id": ids[number],
+                "start": start,
+                "end": end,
+                "source_start": source_start,
+                "source_end": source_end,
+                "n_words": part.end - part.start,
+                "identity": part.identity,
+            }
 
 
 def _cut_blocks(text: str, numbers: list[int]) -> list[tuple]:
@@ -285,20 +374,20 @@ class _Excerpt:
     def __init__(self, blocks: list[dict]):
         self._blocks = blocks
         self.first_word = blocks[0]["block"] * _BLOCK_WORDS
-        self.words = "".join(block["text"] for block in blocks).lower().split()
+
+    @classmethod
+    def of(cls, text: str, offset: int = 0) -> "_Excerpt":
+        blocks = enumerate(_BLOCK.finditer(text))
+        return cls([{"block": n, "offset": offset + b.start(), "text": b[0]} for n, b in blocks])
+
+    @cached_property
+    def words(self) -> list[str]:
+        return "".join(block["text"] for block in self._blocks).lower().split()
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         """Where some of these words lie in the whole text."""
         return self._word_span(start)[0], self._word_span(end - 1)[1]
 
-    def windows(self, match: Match, width: int) -> Iterator[tuple]:
-        """The digest and position of each run of ``width`` words that is half within a match."""
-        half, origin = width // 2, self.first_word
-        last = min(match.place + match.width - half, len(self.words) - width)
-        for start in range(max(match.place + half - width, 0), last + 1):
-            digest = xxh3_128_digest(" ".join(self.words[start : start + width]).encode())
-            yield digest, origin + match.place, origin + start, *self.span(start, start + width)
-
     def _word_span(self, word: int) -> tuple[int, int]:
         number, place = divmod(word, _BLOCK_WORDS)
         block = self._blocks[number]
@@ -310,17 +399,16 @@ class _Excerpt:
 
 def _align(
     chain: list[dict], own: list[dict], source: list[dict], min_words: int, min_identity: float
-) -> tuple[list, list]:
-    """The passages along a chain, and the windows around its long matches that are in none."""
+) -> list[tuple]:
+    """The passages along a chain, each with the place of its first word."""
     ours, theirs = _Excerpt(own), _Excerpt(source)
     matches = [
         Match(m["place"] - ours.first_word, m["source_place"] - theirs.first_word, m["width"])
         for m in chain
     ]
-    passages, is_aligned = [], np.zeros(len(ours.words), bool)
+    passages = []
     for part in align_chain(ours.words, theirs.words, matches, min_words, min_identity):
         spans = *ours.span(part.start, part.end), *theirs.span(part.source_start, part.source_end)
-        passages.append((*spans, part.end - part.start, part.identity))
-        is_aligned[part.start : part.end] = True
-    unused = (m for m in matches if m.width >= min_words // 2 and not is_aligned[m.place])
-    return passages, [window for match in unused for window in ours.windows(match, min_words)]
+        place = ours.first_word + part.start
+        passages.append((*spans, part.end - part.start, part.identity, place))
+    return passages

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -41,3 +42,14 @@ def per_row(function: Callable[..., object], result_type: str) -> Callable[...,
         return pa.array(list(results), arrow_type)
 
     return per_batch(apply, result_type)
+
+
+def per_number_lists(function: Callable[..., object], result_type: str) -> Callable[..., Column]:
+    """Like `per_row`, for long lists of integers without nulls. They arrive as NumPy arrays."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = ([cell.values.to_numpy().astype(np.int64) for cell in row] for row in zip(*columns))
+        return pa.array([function(*row) for row in rows], arrow_type)
+
+    return per_batch(apply, result_type)

@@ -123,6 +123,22 @@ def test_every_edited_passage_of_little_more_than_the_least_length_is_found(spar
     assert bag(found, "doc_id", "source_id", "n_words") == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1_000, 1 << 20])
+def test_an_edited_copy_is_traced_past_fragments_on_both_sides_of_its_source(
+    spark, monkeypatch, shard_bytes
+):
+    monkeypatch.setattr("rostervault.llm.passages._SHARD_BYTES", shard_bytes)
+    words = prose(1, 56).split()
+    fragments = [
+        " ".join([prose(100 + n, 30), *words[n % 9 :][:48], prose(200 + n, 30)]) for n in range(54)
+    ]
+    # A made-up edit in the middle leaves no 50 words intact.
+    copy = " ".join([*words[:28], "new", *words[29:]])
+    texts = [*fragments[:27], " ".join(words), *fragments[27:], copy]
+    found = repeated_passages(documents(spark, texts))
+    assert bag(found, "doc_id", "source_id", "start", "end") == bag([(55, 27, 0, len(copy))])
+
+
 def test_stored_documents_lose_what_exact_windows_show_to_be_repeated(spark, medium_data):
     texts, result = stored_texts(medium_data), by_id(deduplicated_passages(spark, medium_data))
 
