@@ -139,6 +139,31 @@ def test_an_edited_copy_is_traced_past_fragments_on_both_sides_of_its_source(
     assert bag(found, "doc_id", "source_id", "start", "end") == bag([(55, 27, 0, len(copy))])
 
 
+def test_an_exact_repeat_is_found_in_a_source_that_is_itself_a_copy(spark):
+    texts, expected = [], []
+    for n in range(0, 60, 3):
+        opening, words = prose(n, 30).split(), prose(n + 1, 55).split()
+        texts += map(" ".join, [opening + words[:48], opening + words, words])
+        expected += [(n + 1, n, 78), (n + 2, n + 1, 55)]
+    found = repeated_passages(documents(spark, texts))
+    assert bag(found, "doc_id", "source_id", "n_words") == bag(expected)
+
+
+def test_every_exact_window_is_found_in_texts_pieced_together_from_common_lines(spark):
+    chance = random.Random(0)
+    lines = [prose(n, chance.randint(5, 30)) for n in range(8)]
+    texts = [" ".join(chance.choices(lines, k=chance.randint(3, 12))) for _ in range(150)]
+    removed, seen = [set() for _ in texts], set()
+    for row in repeated_passages(documents(spark, texts)).collect():
+        first = len(texts[row.doc_id][: row.start].split())
+        removed[row.doc_id].update(range(first, first + row.n_words))
+    for text, gone in zip(texts, removed):
+        words = text.split()
+        windows = [tuple(words[n : n + 50]) for n in range(len(words) - 49)]
+        assert all(gone >= set(range(n, n + 50)) for n, w in enumerate(windows) if w in seen)
+        seen.update(windows)
+
+
 def test_stored_documents_lose_what_exact_windows_show_to_be_repeated(spark, medium_data):
     texts, result = stored_texts(medium_data), by_id(deduplicated_passages(spark, medium_data))
 
