@@ -2,7 +2,8 @@
 
 A BPE vocabulary has long tokens for language and code but none for random strings, so a key
 takes a token for every one or two characters. Digests and identifiers can be as costly without
-being secret; they are recognised by their form and left out of that test.
+being secret. Digests are recognised by their form and left out of that test. What has the form of
+an identifier is judged by its letters alone, under a stricter threshold.
 """
 
 import re
@@ -51,14 +52,21 @@ _NAME_PART = re.compile(
     r"\d*|(?:[A-Z]{1,39}|[A-Z]?[a-z]{1,39}+|[a-z]{0,39}+(?:\d{0,2}[A-Z][a-z]{2,39}+)++)\d{0,4}"
 )
 _NAME_SEPARATOR = re.compile("[+/_-]")
+_NAME_DIGITS = 4
+# The words of a name. Shorter ones are often abbreviations, which tokenize as badly as keys.
+_NAME_WORD = re.compile("[A-Z]{4,}|[A-Za-z][a-z]{3,}")
 
 
 @dataclass(frozen=True)
 class EfficiencyTest:
-    """Strings of at least ``min_length`` are random below so many characters per token."""
+    """Strings of at least ``min_length`` are random below so many characters per token.
+
+    ``letters_per_token`` holds for those that look like names. Long words have about 2 or more.
+    """
 
     min_length: int = 20
     chars_per_token: float = 2.0
+    letters_per_token: float = 1.9
 
 
 def find_secrets(
@@ -116,19 +124,32 @@ def _random_strings(
     symbol = "[A-Za-z0-9+/_-]"
     for match in re.finditer(f"(?<!{symbol})({symbol}{{{test.min_length},}}+)={{0,2}}", text):
         value, start = match[1], match.start()
-        is_public = (
-            all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(value)))
-            or _KNOWN_FORM.fullmatch(value)
-            or _PUBLIC_LABEL.search(text, max(start - _LABEL_REACH, 0), start)
-        )
-        if not is_public and _chars_per_token(value, vocabulary) < test.chars_per_token:
+        is_labelled = _PUBLIC_LABEL.search(text, max(start - _LABEL_REACH, 0), start)
+        is_public = is_labelled or _KNOWN_FORM.fullmatch(value)
+        if not is_public and _is_random(value, vocabulary, test):
             yield match.span()
 
 
-def _chars_per_token(value: str, vocabulary: Vocabulary, step: int = 1_024) -> float:
-    """Measured in steps, because merging takes quadratic time in an unbroken string."""
+def _is_random(value: str, vocabulary: Vocabulary, test: EfficiencyTest) -> bool:
+    if not all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(value))):
+        return len(value) / _token_count(value, vocabulary) < test.chars_per_token
+    # A long word is also judged alone, so that a readable prefix does not hide a key.
+    words = _NAME_WORD.findall(value)
+    groups = [[word] for word in words if len(word) >= test.min_length]
+    if words and sum(map(len, words)) >= test.min_length - _NAME_DIGITS:
+        groups.append(words)
+    return any(_letters_per_token(group, vocabulary) < test.letters_per_token for group in groups)
+
+
+def _letters_per_token(words: list[str], vocabulary: Vocabulary) -> float:
+    """Measured as the vocabulary knows words from prose: in lower case and after a space."""
+    return sum(map(len, words)) / _token_count(" ".join(["", *words]).lower(), vocabulary)
+
+
+def _token_count(value: str, vocabulary: Vocabulary, step: int = 1_024) -> int:
+    """Counted in steps, because merging takes quadratic time in an unbroken string."""
     encode = vocabulary.build(_encoding).encode_ordinary
-    return len(value) / sum(len(encode(value[i : i + step])) for i in range(0, len(value), step))
+    return sum(len(encode(value[i : i + step])) for i in range(0, len(value), step))
 
 
 def _encoding(rank_file: bytes) -> tiktoken.Encoding:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from rostervault.llm.corpus import BYTE_LEVEL_RANKS
 from rostervault.llm.queries import secret_spans
@@ -67,6 +67,23 @@ def test_random_strings_are_found_without_any_keyword(spark):
     assert found[-1] == ["random"]
 
 
+def test_keys_in_one_case_are_told_from_long_words(spark):
+    chance = random.Random(0)
+    shapes = [[20], [28], [39], [5] * 5, [16] * 3]
+    keys = [
+        chance.choice("-_").join("".join(chance.choices(letters, k=n)) for n in shape) + number
+        for shape in shapes
+        for letters in (ascii_lowercase, ascii_uppercase)
+        for number in ["", "2024"] * 50
+    ]
+    words = ["zweitausendvierundzwanzig", "kraftfahrzeughaftpflichtversicherung", "a_b_c_d" * 6]
+    words += [word.upper() for word in words]
+    found = kinds(spark, [*keys, "production_service_xkqzvwjmhgtpbdfrlcnysuqk", *words])
+    for first in range(0, len(keys), 100):
+        assert found[first : first + 100].count(["random"]) >= 85
+    assert found[len(keys) :] == [["random"]] + [[]] * len(words)
+
+
 def test_digests_and_identifiers_are_not_random(spark):
     harmless = [
         "AbstractSingletonProxyFactoryBean",
