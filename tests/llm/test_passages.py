@@ -7,7 +7,7 @@ from rostervault.llm.chaining import Match, align_chain, chain_scores, collinear
 from rostervault.llm.passages import remove_repeated_passages, repeated_passages
 from rostervault.llm.queries import deduplicated_passages
 from tests.llm.support import DOCUMENTS, by_id, documents, prose, stored_texts
-from tests.support import bag, frame
+from tests.support import bag, frame, stages_of
 
 
 def edit_distance(left, right):
@@ -179,3 +179,33 @@ def test_stored_documents_lose_what_exact_windows_show_to_be_repeated(spark, med
         seen |= windows(text, 50)
         seen_short |= windows(text, 10)
     assert sum(row.n_passages > 0 for row in result.values()) > 50
+
+
+def test_a_word_costs_few_bytes_of_shuffle_and_scratch_space(spark):
+    docs = documents(spark, [prose(n, 2_000) for n in range(300)]).coalesce(1)
+    stages = stages_of(spark, lambda: repeated_passages(docs).collect())
+    assert 0 < sum(s.shuffleWriteBytes() + s.outputBytes() for s in stages) < 13 * 600_000
+
+
+@pytest.mark.parametrize(
+    "new_id",
+    [
+        "int(doc_id - 3)",
+        "(doc_id - 15) * 600000000000000000",
+        "format_string('d%02d', doc_id)",
+    ],
+)
+def test_passages_depend_neither_on_the_type_of_id_nor_on_how_the_work_is_cut(
+    spark, monkeypatch, new_id
+):
+    monkeypatch.setattr("rostervault.llm.seeds._BUCKET_BYTES", 1_000)
+    monkeypatch.setattr("rostervault.llm.passages._OPEN_SHARD_BYTES", 500)
+    texts = []
+    for n in range(0, 30, 3):
+        opening, words = prose(n, 30).split(), prose(n + 1, 55).split()
+        texts += map(" ".join, [opening + words[:48], opening + words, words])
+    docs = documents(spark, texts).selectExpr(f"{new_id} AS doc_id", "text").repartition(2)
+    ids, found = sorted(by_id(docs)), repeated_passages(docs)
+    expected = [(ids[n], ids[n - 1], 78 if n % 3 == 1 else 55) for n in range(30) if n % 3]
+    assert bag(found, "doc_id", "source_id", "n_words") == bag(expected)
+    assert found.schema["source_id"].dataType == docs.schema["doc_id"].dataType

@@ -2,8 +2,9 @@
 
 import io
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +49,23 @@ def physical_plan(rows: DataFrame) -> str:
     return output.getvalue()
 
 
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run a job, and return Spark's metrics for each stage that it completed."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    ids = sorted({stage for info in jobs for stage in info.stageIds})
+    kept = filter(context.statusTracker().getStageInfo, ids)
+    stages = map(scala.statusStore().lastStageAttempt, kept)
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
