@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostervault.operators.frames import top_per_key
 from rostervault.operators.graphs import both_ways
 from rostervault.operators.skew import broadcast_if_small
 from rostervault.operators.totals import with_group_totals
+from rostervault.session import FREE_SHUFFLES, scoped_settings
 from rostervault.sources.scratch import Stored, held, store
 
 MAX_PASSES = 1_000
 # In each pass one node in this many sits still, or neighbours would swap labels for ever.
 _RESTING_ONE_IN = 4
+# A broadcast goes through the driver again in every pass, so only so few labels take that way.
+_BROADCAST_NODES = 5_000
+# Once fewer than this share of the nodes move, it pays to find out whom the moves concern.
+_CALM_SHARE = 1 / 8
+# A lead below this share of a node's strength could be a rounding error.
+_ROUNDING = 1e-6
 
 
 def item_communities(holdings: Stored, resolution: float = 1.0) -> Stored:
@@ -47,16 +55,17 @@ def propagate_labels(edges: DataFrame, resolution: float = 1.0) -> Stored:
     higher ``resolution`` gives smaller communities. The result is deterministic.
 
     The passes go on until no node wants to move, which takes some tens of them. If `MAX_PASSES`
-    do not suffice, this raises RuntimeError.
+    do not suffice, this raises RuntimeError. In the later passes few nodes move, and only the
+    edges of those whose choice could have changed are shuffled.
     """
     graph = store(edges, "graph", weight=F.sum("weight"))
     penalty = resolution / (graph.totals["weight"] or 1)
     strengths = graph.rows.groupBy("src").sum("weight").toDF("node", "strength")
     labels = store(strengths.withColumn("label", F.col("node")), "labels")
     for seed in range(MAX_PASSES):
-        restless = F.count_if(F.col("best") != F.col("previous"))
         previous = labels
-        labels = store(_relabel(graph.rows, labels, penalty, seed), "labels", restless=restless)
+        with scoped_settings(edges.sparkSession, FREE_SHUFFLES):
+            labels = _relabel(graph.rows, labels, penalty, seed)
         previous.discard()
         if not labels.totals["restless"]:
             graph.discard()
@@ -64,25 +73,80 @@ def propagate_labels(edges: DataFrame, resolution: float = 1.0) -> Stored:
     raise RuntimeError(f"{labels.totals['restless']} nodes still move after {MAX_PASSES} passes")
 
 
-def _relabel(edges: DataFrame, labels: Stored, penalty: float, seed: int) -> DataFrame:
+def _relabel(edges: DataFrame, labels: Stored, penalty: float, seed: int) -> Stored:
+    is_calm = labels.totals.get("moved", labels.count) < _CALM_SHARE * labels.count
+    if labels.count <= _BROADCAST_NODES or penalty < 0 or not is_calm:
+        return _move(_choices(edges, labels, penalty), seed)
+    leads = _with_least_leads(edges, labels, penalty)
+    with held(leads, "leads", unsure=F.count_if("unsure")) as nodes:
+        unsure = nodes.rows.where("unsure").select(F.col("node").alias("src"))
+        asked = edges.join(broadcast_if_small(unsure, nodes.totals["unsure"]), "src", "left_semi")
+        settled = nodes.rows.where("NOT unsure").drop("unsure")
+        return _move(settled.unionByName(_choices(asked, labels, penalty)), seed)
+
+
+def _choices(edges: DataFrame, labels: Stored, penalty: float) -> DataFrame:
+    """The ``best`` label of each ``src``, and its ``lead`` over any other, on offer or not."""
+
+    def lookup(rows: DataFrame) -> DataFrame:
+        if labels.count <= _BROADCAST_NODES:
+            return broadcast_if_small(rows, labels.count)
+        return rows.hint("shuffle_hash")
+
     nodes = labels.rows.select("node", "label", "strength")
-    nodes = with_group_totals(nodes, ["label"], labels.count, volume=F.sum("strength"))
-    lookup = broadcast_if_small(nodes, labels.count)
+    volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
+    offers = nodes.join(lookup(volumes), "label").select("node", "label", "volume")
     votes = (
-        edges.join(lookup.withColumnRenamed("node", "dst"), "dst")
-        .groupBy(F.col("src").alias("node"), "label", "volume")
+        edges.join(lookup(offers.toDF("dst", "offered", "offered_volume")), "dst")
+        .withColumnRenamed("src", "node")
+        .repartition("node")
+        .groupBy("node", "offered", "offered_volume")
         .agg(F.sum("weight").alias("weight"))
-        .toDF("node", "offered", "offered_volume", "weight")
     )
     strength, own = F.col("strength"), F.col("offered") == F.col("label")
     others = F.col("offered_volume") - F.when(own, strength).otherwise(0)
-    gain = F.col("weight") - penalty * strength * others
-    preference = F.struct(gain, own, F.xxhash64("node", "offered"))
-    resting = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(_RESTING_ONE_IN)) == 0
-    choices = (
-        votes.join(lookup, "node")
+    gains = votes.join(lookup(nodes), "node")
+    gains = gains.withColumn("gain", F.col("weight") - penalty * strength * others)
+    preference = [F.desc("gain"), own.desc(), F.xxhash64("node", "offered").desc()]
+    runner_up = F.max(F.when(F.col("rank") == 2, F.col("gain")).otherwise(0))
+    return (
+        top_per_key(gains, ["node"], preference, 2)
         .groupBy("node", "strength", F.col("label").alias("previous"))
-        .agg(F.max_by("offered", preference).alias("best"))
+        .agg(F.min_by("offered", "rank").alias("best"), (F.max("gain") - runner_up).alias("lead"))
     )
+
+
+def _with_least_leads(edges: DataFrame, labels: Stored, penalty: float) -> DataFrame:
+    """Each node's last choice, and whether the moves since could have used up its ``lead``.
+
+    At worst a move takes its edge from the best label to a rival, and its volume the other way.
+    """
+    moved = labels.rows.where("label <> previous").select(F.col("node").alias("dst"))
+    swings = (
+        edges.join(broadcast_if_small(moved, labels.totals["moved"]), "dst", "left_semi")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.sum("weight").alias("swing"))
+    )
+    drift = penalty * float(labels.totals["moved_strength"] or 0) * F.col("strength")
+    lead = F.col("lead") - 2 * (F.coalesce("swing", F.lit(0)) + drift)
+    return labels.rows.join(swings.hint("shuffle_hash"), "node", "left").select(
+        "node",
+        "strength",
+        F.col("label").alias("previous"),
+        "best",
+        lead.alias("lead"),
+        (lead <= _ROUNDING * F.col("strength")).alias("unsure"),
+    )
+
+
+def _move(choices: DataFrame, seed: int) -> Stored:
+    resting = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(_RESTING_ONE_IN)) == 0
     label = F.when(resting, F.col("previous")).otherwise(F.col("best"))
-    return choices.select("node", "strength", "previous", "best", label.alias("label"))
+    has_moved = F.col("label") != F.col("previous")
+    return store(
+        choices.withColumn("label", label),
+        "labels",
+        restless=F.count_if(F.col("best") != F.col("previous")),
+        moved=F.count_if(has_moved),
+        moved_strength=F.sum(F.when(has_moved, F.col("strength"))),
+    )

@@ -1,6 +1,7 @@
 """The graph algorithms against brute-force versions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -13,7 +14,8 @@ from rostervault.operators.communities import propagate_labels
 from rostervault.operators.similarity import similar_sets
 from rostervault.plans.network import queries
 from rostervault.plans.network.memberships import communities
-from tests.support import bag, frame, sql_rows
+from rostervault.sources.scratch import store
+from tests.support import bag, frame, physical_plan, sql_rows
 
 EDGES = "src bigint, dst bigint"
 MEMBERSHIPS = "SELECT DISTINCT hk_user_id, hk_group_id FROM l_user_group_activity"
@@ -144,6 +146,36 @@ def test_propagation_runs_to_rest_or_says_that_it_did_not(spark, monkeypatch):
         propagate_labels(edges)
 
 
+def test_a_large_graph_takes_the_same_steps_without_broadcasting_its_labels(spark, monkeypatch):
+    rng, ties = random.Random(3), Counter()
+    for _ in range(600):
+        node = rng.randrange(150)
+        other = (node + rng.choice([1, 2, 3, 4, rng.randrange(1, 150)])) % 150
+        ties.update([(node, other), (other, node)])
+    rows = [(*pair, weight) for pair, weight in ties.items()]
+    edges = frame(spark, rows, f"{EDGES}, weight bigint").coalesce(1)
+
+    def propagated(broadcast_nodes):
+        steps, plans = [], []
+
+        def watched(rows, purpose, **totals):
+            stored = store(rows, purpose, **totals)
+            if "restless" in totals:
+                steps.append(bag(stored.rows, "node", "best", "label"))
+                plans.append(physical_plan(rows))
+            return stored
+
+        module = "rostervault.operators.communities"
+        monkeypatch.setattr(f"{module}.store", watched)
+        monkeypatch.setattr(f"{module}._BROADCAST_NODES", broadcast_nodes, raising=False)
+        propagate_labels(edges)
+        return steps, re.findall(r"BroadcastExchange\nInput .*", "".join(plans))
+
+    steps, broadcasts = propagated(0)
+    assert broadcasts and all(re.search(r": \[(src|dst)#\d+L\]$", sent) for sent in broadcasts)
+    assert steps == propagated(150)[0]
+
+
 def test_planted_communities_survive_a_group_that_everyone_is_in(spark):
     rng, pairs = random.Random(8), [(900, 900)]
     for user in range(400):
