@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostervault.functions.times import time_slot
-from rostervault.operators.skew import salted_lookup
+from rostervault.operators.skew import hot_keys_and_count, salted_lookup
+from rostervault.session import parallelism
 
 SLICE_SECONDS = 3_600
+# A task holds its rows in hash tables and a sort, at some tens of times their shuffled size.
+ROWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -27,20 +30,34 @@ class Timeline:
     ties: Sequence[str] = ()
     sliced: bool = False
 
+    def over(
+        self,
+        rows: DataFrame,
+        compute: Callable[[DataFrame, "Timeline"], DataFrame],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+    ) -> DataFrame:
+        """`run`, after one scan that finds the hot keys and how many tasks the rows need."""
+        hot, count = hot_keys_and_count(rows, self.keys)
+        tasks = max(count // ROWS_PER_TASK + 1, parallelism(rows.sparkSession))
+        return self.run(rows, hot, compute, condense, tasks if count > ROWS_PER_TASK else None)
+
     def run(
         self,
         rows: DataFrame,
         hot: Column | None,
         compute: Callable[[DataFrame, "Timeline"], DataFrame],
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+        tasks: int | None = None,
     ) -> DataFrame:
         """Apply ``compute`` to all rows, slicing the keys that ``hot`` selects (see `hot_keys`).
 
         First ``condense`` merges the rows that share a place in the order. For hot keys it runs
-        ahead of the shuffle; ordinary keys are shuffled once for both steps.
+        ahead of the shuffle; ordinary keys are shuffled once for both steps, into so many
+        ``tasks`` or as many as Spark chooses.
         """
         ordinary = rows if hot is None else rows.where(~hot)
-        whole = compute(condense(ordinary.repartition(*self.keys)), self)
+        layout = [tasks, *self.keys] if tasks else self.keys
+        whole = compute(condense(ordinary.repartition(*layout)), self)
         if hot is None:
             return whole
         slices = condense(rows.where(hot)).withColumn("_slice", time_slot(self.time, SLICE_SECONDS))

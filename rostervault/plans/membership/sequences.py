@@ -13,7 +13,6 @@ from rostervault.functions.events import event_rank, is_dated_event, is_event, i
 from rostervault.functions.numbers import sum_if
 from rostervault.model import ADD, CREATE, EVENTS, LEAVE, PAIR
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import hot_keys
 from rostervault.operators.timeline import Timeline
 
 _LEAVE_RANK = EVENTS.index(LEAVE) + 1
@@ -83,8 +82,7 @@ def messages_by_state(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     def with_last_rank(instants: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.carry_forward(instants, "last_rank", F.col("rank"))
 
-    hot = hot_keys(happenings, PAIR)
-    placed = Timeline(PAIR, "datetime").run(happenings, hot, with_last_rank, by_instant)
+    placed = Timeline(PAIR, "datetime").over(happenings, with_last_rank, by_instant)
     unplaced = posted.where(~placeable).distinct().select("group_id", F.lit(1).alias("messages"))
     last_rank, dated = F.col("last_rank"), F.col("datetime").isNotNull()
     return (
@@ -102,7 +100,7 @@ def messages_by_state(log: DataFrame, dialogs: DataFrame) -> DataFrame:
 def _in_order(log: DataFrame, compute: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
     dated = log.where(is_dated_event()).select(*PAIR, "event", "datetime")
     events = dated.withColumn("rank", event_rank())
-    return Timeline(PAIR, "datetime", ["rank"]).run(events, hot_keys(events, PAIR), compute)
+    return Timeline(PAIR, "datetime", ["rank"]).over(events, compute)
 
 
 def _effective(events: DataFrame, timeline: Timeline) -> DataFrame:

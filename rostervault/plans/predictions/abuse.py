@@ -11,7 +11,6 @@ from rostervault.model import PAIR
 from rostervault.operators.frames import stack
 from rostervault.operators.ranking import with_global_rank
 from rostervault.operators.sessions import with_bursts
-from rostervault.operators.skew import hot_keys
 from rostervault.operators.timeline import Timeline
 from rostervault.plans.membership.joins import first_joins
 from rostervault.plans.network.invitations import BURST_GAP_SECONDS
@@ -115,7 +114,7 @@ def _with_sequels(log: DataFrame, dialogs: DataFrame) -> DataFrame:
         return rows.where(F.col("kind") == "invitation")
 
     timeline = Timeline(PAIR, "mirrored", ties=["inviter", "kind"])
-    invitations = timeline.run(entries, hot_keys(entries, PAIR), look_ahead)
+    invitations = timeline.over(entries, look_ahead)
     return invitations.drop("kind", "mirrored").withColumnRenamed("datetime", "joined_at")
 
 

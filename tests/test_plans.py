@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, FILE_MANIFEST, GROUP_LOG
+from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, DIALOGS, FILE_MANIFEST, GROUP_LOG
 from rostervault.plans.membership import queries as membership
+from rostervault.plans.membership import sequences
 from rostervault.plans.quality import queries as quality
 from rostervault.plans.reports import queries as reports
 from rostervault.plans.staging import queries as staging
@@ -15,7 +17,7 @@ from rostervault.session import scoped_settings
 from rostervault.sources.files import FolderFiles, read_log_files
 from rostervault.sources.tables import read_tables
 from tests.datasets import EXAMPLE_CSV, write_folder
-from tests.support import physical_plan
+from tests.support import bag, frame, physical_plan
 
 
 def new_links(spark, data_dir):
@@ -59,6 +61,20 @@ def test_nothing_is_broadcast_crossed_or_gathered_in_one_task(plan_of, query):
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("users", [300, 900])
+def test_the_tasks_of_a_timeline_grow_with_its_rows(spark, monkeypatch, users):
+    monkeypatch.setattr("rostervault.operators.timeline.ROWS_PER_TASK", 30, raising=False)
+    noon = datetime(2024, 1, 1, 12)
+    log = frame(spark, [(1, user, None, "add", noon) for user in range(users)], GROUP_LOG.ddl)
+    dialogs = frame(spark, [(n, 2 * n, 1, noon) for n in range(users)], DIALOGS.ddl)
+    states = sequences.messages_by_state(log, dialogs)
+    for result, rows in ((states, 2 * users), (sequences.periods(log), users)):
+        by_pair = r"hashpartitioning\(group_id#\w+, user_id#\w+, (\d+)\)"
+        (tasks,) = re.findall(by_pair, physical_plan(result))
+        assert rows / int(tasks) <= 30
+    assert bag(states) == bag([(1, users // 2, 0, users // 2, 0)])
+
+
 def test_the_main_report_narrows_its_inputs_before_any_shuffle(plan_of):
     plan = plan_of(reports.group_conversion)
     assert "TakeOrderedAndProject" in operators(plan)
