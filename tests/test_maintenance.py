@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rostervault.errors import BrokenConstraints
 from rostervault.lineage import Load
 from rostervault.model import (
     ACTIVITY_LINK,
@@ -30,7 +31,7 @@ from rostervault.plans.vault.rollback import roll_back
 from rostervault.sources.scratch import store
 from rostervault.sources.tables import read_table
 from rostervault.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_matches_sql, bag, physical_plan
+from tests.support import Stopped, assert_matches_sql, bag, physical_plan, stages_of
 
 FAULTY_DAY = date(2023, 4, 9)
 
@@ -67,6 +68,34 @@ def test_rekeying_keeps_every_row_in_one_table_or_the_other(spark, messy_data, w
         assert bag(aside.drop("status")) <= bag(source.read(spec))
 
 
+def generated_vault(spark, rows):
+    """A sound vault with so many rows in each table."""
+    vault = Warehouse.branch(spark)
+    loaded = F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id % 7)")
+    values = {"user_id": F.col("id"), "group_id": F.col("id"), "load_dt": loaded}
+    for spec in VAULT_TABLES:
+        values |= {name: F.xxhash64("id", F.lit(name)) for name in spec.columns if "hk_" in name}
+        columns = [values.get(name, F.lit(None)).alias(name) for name in spec.columns]
+        vault.table(spec).replace(spark.range(rows, numPartitions=1).select(columns), Load())
+    return vault
+
+
+def test_rekeying_moves_few_bytes_and_writes_sorted_files(spark, warehouse):
+    source = generated_vault(spark, 20_000)
+    stages = stages_of(spark, lambda: rekey(source, warehouse, Load()).count())
+    assert 0 < sum(s.shuffleWriteBytes() + s.outputBytes() for s in stages) < 200 * 6 * 20_000
+    for path in Path(warehouse.root).rglob("*.parquet"):
+        times = pq.ParquetFile(path).read()["load_dt"].to_pylist()
+        assert times == sorted(times)
+
+
+def test_rekeying_notices_keys_without_a_parent(spark, warehouse):
+    load, link = Load("migration"), with_full_keys(ACTIVITY_LINK)
+    warehouse.table(link).replace(spark.createDataFrame([], link.ddl), load)
+    with pytest.raises(BrokenConstraints, match="^5 keys"):
+        rekey(generated_vault(spark, 5), warehouse, load)
+
+
 @pytest.mark.parametrize("dataset", ["messy_data", "empty_data"])
 def test_an_erasure_accounts_for_every_row(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
