@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from rostervault.llm import chaining
+from rostervault.llm import chaining, stretches
 from rostervault.llm.chaining import Match, align_chain, chain_scores, collinear_chains
 from rostervault.llm.passages import remove_repeated_passages, repeated_passages
 from rostervault.llm.queries import deduplicated_passages
@@ -209,3 +209,59 @@ def test_passages_depend_neither_on_the_type_of_id_nor_on_how_the_work_is_cut(
     expected = [(ids[n], ids[n - 1], 78 if n % 3 == 1 else 55) for n in range(30) if n % 3]
     assert bag(found, "doc_id", "source_id", "n_words") == bag(expected)
     assert found.schema["source_id"].dataType == docs.schema["doc_id"].dataType
+
+
+def pieced_together(count):
+    """Made-up texts from a few lines and runs of one word, so that every seed has many holders."""
+    chance = random.Random(1)
+    lines = [prose(n, chance.randint(5, 30)) for n in range(12)] + ["la " * 30, "lo " * 21]
+    return [" ".join(chance.choices(lines, k=chance.randint(3, 9))) for _ in range(count)]
+
+
+def test_passages_and_their_sources_do_not_depend_on_shards_or_pages(spark, monkeypatch):
+    docs = documents(spark, pieced_together(80))
+    monkeypatch.setattr("rostervault.llm.passages._FIRST_PAGE", 1_000)
+    expected = bag(repeated_passages(docs).collect())
+    monkeypatch.setattr("rostervault.llm.passages._FIRST_PAGE", 2)
+    monkeypatch.setattr("rostervault.llm.passages._SHARD_BYTES", 10_000)
+    assert len(expected) > 40
+    assert bag(repeated_passages(docs).collect()) == expected
+
+
+def test_a_source_travels_only_to_the_shards_that_could_repeat_it(spark, monkeypatch):
+    texts = [prose(1_000 + n // 2, 1_000) for n in range(100)]
+    for n in range(0, 30, 3):
+        opening, words = prose(n, 30).split(), prose(n + 1, 55).split()
+        texts += map(" ".join, [opening + words[:48], opening + words, words])
+    docs = documents(spark, texts).coalesce(1)
+
+    def shuffled():
+        stages = stages_of(spark, lambda: repeated_passages(docs).collect())
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    with_few_shards = shuffled()
+    monkeypatch.setattr("rostervault.llm.passages._OPEN_SHARD_BYTES", 200)
+    assert 0 < shuffled() < 1.1 * with_few_shards
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_repetitive_texts_have_the_matches_and_extensions_of_a_plain_search(seed):
+    chance = random.Random(seed)
+    texts = [" ".join(chance.choices(pieced_together(2), k=3)) for _ in range(2)]
+    words, source = (stretches.word_hashes(text) for text in texts)
+    ours, theirs = (stretches.gram_hashes(side, 4) for side in (words, source))
+    hits = [(a, b, 4) for a, b in zip(*(ours[:, None] == theirs).nonzero())]
+    matches = stretches._matches(ours, theirs, 4)
+    assert matches == list(chaining.merged_runs(hits))
+    words, source = words.tolist(), source.tolist()
+    remembered = chaining._Extensions(words, source, 4.0)
+    for place, source_place, _ in matches:
+        for stop in (len(words), min(place + 9, len(words))):
+            plain, _ = chaining._extend(words, source, place, source_place, stop, 4.0)
+            assert remembered.at(place, source_place, stop) == plain
+
+
+def test_words_are_hashed_alike_between_all_kinds_of_white_space():
+    spaces = [*filter(str.isspace, map(chr, range(0x110000)))]
+    hashes = stretches.word_hashes("Été".join(spaces)).tolist()
+    assert hashes == stretches.word_hashes("été").tolist() * (len(spaces) - 1)
