@@ -1,6 +1,7 @@
 """Rolling back, rekeying and erasing, and loads through bucketed tables."""
 
 from datetime import date
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,6 +32,7 @@ from rostervault.plans.vault.rollback import roll_back
 from rostervault.sources.scratch import store
 from rostervault.sources.tables import read_table
 from rostervault.sources.warehouse import Warehouse
+from tests.datasets import write_dataset
 from tests.support import Stopped, assert_matches_sql, bag, physical_plan, stages_of
 
 FAULTY_DAY = date(2023, 4, 9)
@@ -89,6 +91,55 @@ def test_rekeying_moves_few_bytes_and_writes_sorted_files(spark, warehouse):
         assert times == sorted(times)
 
 
+def test_rekeying_reads_each_row_few_times(spark, messy_data, warehouse):
+    source = Warehouse(spark, messy_data)
+    rows = sum(source.read(spec).count() for spec in VAULT_TABLES)
+    stages = stages_of(spark, lambda: rekey(source, warehouse, Load()).collect())
+    assert rows < sum(stage.inputRecords() for stage in stages) < 4.5 * rows
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_rekeying_traces_null_and_repeated_keys(spark, tmp_path):
+    # These rows are made up to break the constraints of the hubs and the link.
+    data_dir = write_dataset(
+        tmp_path,
+        h_users=[(1, 10), (1, 10), (2, 10), (None, 30)],
+        h_groups=[(5, 50), (6, 50), (7, None)],
+        l_user_group_activity=[(100, 2, 5), (101, 2, 5), (101, 2, 6), (102, None, 5), (None, 2, 5)],
+        s_auth_history=[(100,), (100,), (101,), (102,), (None,)],
+        l_user_message=[(1, 900), (None, 901)],
+    )
+    user, group, no_id = (md5(text).hexdigest() for text in (b"10", b"50", b""))
+    pair = md5(f"{user}|{group}".encode()).hexdigest()
+    assert bag(queries.rekey_vault(spark, data_dir)) == bag(
+        [
+            ("h_users", 1, user, "rekeyed", 4),
+            ("h_users", 2, user, "rekeyed", 1),
+            ("h_users", None, None, "orphan", 1),
+            ("h_groups", 5, group, "rekeyed", 1),
+            ("h_groups", 6, group, "rekeyed", 1),
+            ("h_groups", 7, no_id, "rekeyed", 1),
+            ("l_user_group_activity", 100, pair, "rekeyed", 1),
+            ("l_user_group_activity", 101, pair, "rekeyed", 2),
+            ("l_user_group_activity", 102, None, "orphan", 1),
+            ("l_user_group_activity", None, pair, "rekeyed", 1),
+            ("s_auth_history", 100, pair, "rekeyed", 2),
+            ("s_auth_history", 101, None, "ambiguous", 1),
+            ("s_auth_history", 102, None, "orphan", 1),
+            ("s_auth_history", None, None, "orphan", 1),
+            ("l_user_message", 1, user, "rekeyed", 2),
+            ("l_user_message", None, None, "orphan", 1),
+        ]
+    )
+
+
+def test_rekeying_an_empty_vault_writes_empty_tables(spark, empty_data, warehouse):
+    assert rekey(Warehouse(spark, empty_data), warehouse, Load()).isEmpty()
+    for spec in VAULT_TABLES:
+        assert warehouse.read(with_full_keys(spec)).isEmpty()
+        assert warehouse.read(set_aside(spec)).isEmpty()
+
+
 def test_rekeying_notices_keys_without_a_parent(spark, warehouse):
     load, link = Load("migration"), with_full_keys(ACTIVITY_LINK)
     warehouse.table(link).replace(spark.createDataFrame([], link.ddl), load)
