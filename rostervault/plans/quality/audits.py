account_for_staged_rows: keep hub keys off the log's rows

Symptom: Accounting for 0.08 GB of input shuffled 561 MB.
Evidence: The whole log crossed seven shuffles and picked up three hash keys on the way, which do not compress; one pass grew from 49 to 127 MB.
Fix: Trace the link to business ids instead of resolving the log to hub keys. The log crosses four shuffles, and then only pairs without exactly one link key go on to the hubs. Copies are still counted first, hot keys can still be split, and no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 526 -> 618 s, shuffle 5.51 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.79 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2290 -> 2306 s, shuffle 36.31 -> 24.18 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.76 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 478 -> 525 s, shuffle 5.29 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.78 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 639 -> 604 MB.

@@ -8,7 +8,7 @@ from rostervault.functions.keys import hash_key
 from rostervault.functions.numbers import sum_if
 from rostervault.model import HISTORY_KEY, HUB_PAIR, LINK_KEY, LOG_COLUMNS, PAIR
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import count_copies
+from rostervault.operators.skew import count_copies, splittable
 from rostervault.plans.vault.increments import Hubs, staged_links
 from rostervault.sources.scratch import store
 
@@ -73,32 +73,80 @@ def history_repeats(history: DataFrame) -> DataFrame:
 def staged_row_outcomes(
     log: DataFrame, hubs: Hubs, link: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """Per delivery, how many rows and pairs meet each of the `OUTCOMES`."""
+    """Per delivery, how many rows and pairs meet each of the `OUTCOMES`.
+
+    The link is traced back to business ids, so that the log carries no hub keys through its
+    shuffles. A linked pair is in both hubs, so only the others are looked up there.
+    """
+    unknown_group, unknown_user, no_link, already_stored, new = OUTCOMES
     rows = count_copies(log.select("load_dt", *PAIR, "event", F.col("datetime").alias("event_dt")))
-    link_keys = link.select(F.col(LINK_KEY).alias("found_key"), *HUB_PAIR).distinct()
-    stored = history.select(*HISTORY_KEY, F.lit(True).alias("stored")).distinct()
-    # Unlinked rows would all meet under the null key; a stand-in key keeps them spread out.
-    lookup_key = F.coalesce("found_key", F.xxhash64(*PAIR))
-    progress = (
-        F.when(F.col("hk_group_id").isNull(), OUTCOMES.index("unknown_group"))
-        .when(F.col("hk_user_id").isNull(), OUTCOMES.index("unknown_user"))
-        .when(F.col("found_key").isNull(), OUTCOMES.index("no_link"))
-        .when(F.col("stored"), OUTCOMES.index("already_stored"))
-        .otherwise(OUTCOMES.index("new"))
+    # A pair with one key comes once per delivery and outcome, so it is counted without its ids.
+    ids = (F.when(~F.col("has_one_key"), F.col(name)).alias(name) for name in PAIR)
+    totals = (
+        _storage_of_events(rows, _keys_of_pairs(hubs, link), history)
+        .groupBy("load_dt", *ids, "stored")
+        .agg(F.sum("copies").alias("copies"), F.count_if("has_one_key").alias("unnamed_pairs"))
+    )
+    outcome = (
+        F.when(F.col("stored"), already_stored)
+        .when(~F.col("stored"), new)
+        .when(F.col("hk_group_id").isNull(), unknown_group)
+        .when(F.col("hk_user_id").isNull(), unknown_user)
+        .otherwise(no_link)
+    )
+    named_pairs = F.count_if(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
+    pair_count = named_pairs + F.sum("unnamed_pairs")
+    known = Hubs(_known_ids(hubs.users, "user_id"), _known_ids(hubs.groups, "group_id"))
+    return (
+        known.resolve(totals, "left")
+        .groupBy("load_dt", outcome.alias("outcome"))
+        .agg(F.sum("copies").alias("row_count"), pair_count.alias("pair_count"))
+    )
+
+
+def _keys_of_pairs(hubs: Hubs, link: DataFrame) -> DataFrame:
+    """Each distinct link key of a pair of business ids, with the pair's ``key_count``."""
+    pairs = hubs.trace(link.select(LINK_KEY, *HUB_PAIR))
+    keys = pairs.groupBy(PAIR).agg(F.collect_set(LINK_KEY).alias("keys"))
+    return splittable(keys, "user_id").select(
+        *PAIR, F.size("keys").alias("key_count"), F.explode("keys").alias(LINK_KEY)
     )
+
+
+def _storage_of_events(rows: DataFrame, keys: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``copies`` by delivery, pair and whether they are ``stored``; that is null if unlinked.
+
+    A pair with several keys has a row for each event, which is stored if it is under all of them.
+    """
+    stored = history.select(*HISTORY_KEY, F.lit(True).alias("found")).dropna().distinct()
+    is_linked, has_several = F.col("key_count") > 0, F.col("key_count") > 1
+    # Unlinked rows need no event. They would all meet under the null key without a stand-in.
+    lookup = {name: F.when(is_linked, F.col(name)) for name in ("event", "event_dt")}
+    lookup[LINK_KEY] = F.coalesce(LINK_KEY, F.hash(*PAIR))
+    is_stored = F.when(is_linked, F.col("found").isNotNull())
+    under_one = F.when(~has_several, is_stored).alias("under_one")
+    under_several = F.when(has_several, F.struct("event", "event_dt", "key_count"))
+    # The first join repeats a row for each key of its pair.
+    repeats = F.coalesce("under_several.key_count", F.lit(1))
     return (
-        hubs.resolve(rows, "left")
-        .join(link_keys, HUB_PAIR, "left")
-        .withColumn(LINK_KEY, lookup_key)
+        rows.join(keys, PAIR, "left")
+        .withColumns(lookup)
         .join(stored, HISTORY_KEY, "left")
-        # A pair may be linked under several keys; a row is new if it is new under any of them.
-        .groupBy(rows.columns)
-        .agg(F.lit(list(OUTCOMES))[F.max(progress)].alias("outcome"))
-        .groupBy("load_dt", "outcome")
-        .agg(F.sum("copies").alias("row_count"), F.count_distinct(*PAIR).alias("pair_count"))
+        .groupBy("load_dt", *PAIR, under_one, under_several.alias("under_several"))
+        .agg(F.bool_and(is_stored).alias("stored"), F.sum("copies").alias("copies"))
+        .withColumn("copies", F.call_function("div", F.col("copies"), repeats))
+        .withColumn("has_one_key", F.col("under_one").isNotNull())
+        .drop("under_one", "under_several")
     )
 
 
+def _known_ids(hub: DataFrame, business_id: str) -> DataFrame:
+    """A hub that has each id once, so that it repeats no row, and a flag in place of the key."""
+    key = f"hk_{business_id}"
+    ids = hub.dropna(subset=key).select(business_id).distinct()
+    return splittable(ids, business_id).withColumn(key, F.lit(True))
+
+
 def log_against_history(
     log: DataFrame, hubs: Hubs, link: DataFrame, history: DataFrame
 ) -> DataFrame:
