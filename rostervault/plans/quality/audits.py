late_arrival_profile: shuffle the log once

Symptom: Profiling a log of 0.03 GB shuffled 122 MB.
Evidence: Counting copies shuffled the whole log (60 MB) to merge one row in a hundred, and the window that finds first deliveries shuffled it again (61 MB).
Fix: Run the window first and count afterwards, when only delivery, date and a flag are left. A scan of the two id columns finds hot pairs, whose copies are still counted first so that they fill no task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 237 -> 200 s, shuffle 1.31 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 862 -> 493 s, shuffle 7.93 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.82 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 705 -> 269 MB; with hot keys, at 1 GB of input CPU 212 -> 221 s, shuffle 1.28 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.78 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -8,7 +8,7 @@ from rostervault.functions.keys import hash_key
 from rostervault.functions.numbers import sum_if
 from rostervault.model import HISTORY_KEY, HUB_PAIR, LINK_KEY, LOG_COLUMNS, PAIR
 from rostervault.operators.frames import stack
-from rostervault.operators.skew import count_copies, splittable
+from rostervault.operators.skew import count_copies, hot_keys, splittable
 from rostervault.plans.vault.increments import Hubs, staged_links
 from rostervault.sources.scratch import store
 
@@ -173,21 +173,30 @@ def log_against_history(
 
 def late_arrivals(log: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per delivery, the rows that came late or had come before, and the dates they touch."""
-    # Once copies are counted, a window holds at most one row for each delivery.
+    rows, hot = log.select(*LOG_COLUMNS, "load_dt"), hot_keys(log, PAIR)
+    counted = count_copies(_arrivals(rows if hot is None else rows.where(~hot)))
+    if hot is not None:
+        # Only a hot pair can have so many copies of a row that counting them first is worth a
+        # further shuffle. Its windows then hold at most one row for each delivery.
+        counted = stack([counted, _arrivals(count_copies(rows.where(hot)))])
+    lag = F.date_diff(F.to_date("load_dt"), "event_date")
+    return counted.groupBy("load_dt").agg(
+        F.sum("copies").alias("row_count"),
+        sum_if(F.col("event_date").isNull(), "copies").alias("undated_rows"),
+        sum_if(lag > late_after_days, "copies").alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_distinct("event_date").alias("event_dates"),
+        sum_if(F.col("resent"), "copies").alias("resent_rows"),
+    )
+
+
+def _arrivals(rows: DataFrame) -> DataFrame:
+    """Replace a row's log fields by its ``event_date`` and whether it was ``resent``."""
     first_delivery = F.min("load_dt").over(Window.partitionBy(*LOG_COLUMNS))
-    lag = F.date_diff(F.to_date("load_dt"), F.to_date("datetime"))
     return (
-        count_copies(log.select(*LOG_COLUMNS, "load_dt"))
-        .withColumn("resent", F.col("load_dt") > first_delivery)
-        .groupBy("load_dt")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            sum_if(F.col("datetime").isNull(), "copies").alias("undated_rows"),
-            sum_if(lag > late_after_days, "copies").alias("late_rows"),
-            F.max(lag).alias("max_lag_days"),
-            F.count_distinct(F.to_date("datetime")).alias("event_dates"),
-            sum_if(F.col("resent"), "copies").alias("resent_rows"),
-        )
+        rows.withColumn("resent", F.col("load_dt") > first_delivery)
+        .withColumn("event_date", F.to_date("datetime"))
+        .drop(*LOG_COLUMNS)
     )
 
 

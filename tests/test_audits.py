@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostervault.model import ACTIVITY_LINK, AUTH_HISTORY, GROUP_HUB, GROUP_LOG, LINK_KEY, USER_HUB
-from rostervault.plans.quality import audits, queries
+from rostervault.operators import skew
+from rostervault.plans.quality import audits, queries, sql
 from rostervault.plans.vault.increments import Hubs
 from tests.datasets import write_dataset
-from tests.support import bag, stages_of
+from tests.support import assert_matches_sql, bag, frame, stages_of
 
 NOON, NIGHT = datetime(2024, 1, 1, 12), datetime(2024, 1, 1, 23)
 FIRST, SECOND = datetime(2024, 1, 8), datetime(2024, 1, 15)
@@ -83,3 +84,43 @@ def test_staged_rows_count_once_despite_null_and_repeated_keys(spark, tmp_path):
 
 def test_an_empty_log_has_no_outcomes(spark, empty_data):
     assert queries.account_for_staged_rows(spark, empty_data).isEmpty()
+
+
+def shuffled_rows(spark, result):
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, result.collect))
+
+
+def test_late_arrivals_shuffle_the_log_once(spark):
+    profile = audits.late_arrivals(generated(spark, GROUP_LOG, 20_000))
+    assert 20_000 <= shuffled_rows(spark, profile) < 21_000
+
+
+def test_the_copies_of_a_hot_row_merge_before_they_are_shuffled(spark):
+    log = generated(spark, GROUP_LOG, 1_000)
+    copies = spark.range(100_000).crossJoin(generated(spark, GROUP_LOG, 1)).drop("id")
+    profile = audits.late_arrivals(log.union(copies))
+    assert 1_000 <= shuffled_rows(spark, profile) < 2_500
+    assert bag(profile, "row_count", "resent_rows") == bag([(101_000, 0)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_late_arrivals_of_hot_and_ordinary_pairs_add_up(spark, messy_data):
+    profile = queries.late_arrival_profile(spark, messy_data)
+    assert_matches_sql(profile, sql.LATE_ARRIVALS, messy_data)
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, skew.HOT_KEY_ROWS])
+def test_resent_rows_match_on_nulls_and_count_with_their_copies(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+    # These rows are made up, and some lack values that the log requires.
+    blank, added = (None,) * 5, (1, 2, None, "add", NOON)
+    rows = [(*row, load_dt) for row in (blank, added) for load_dt in (FIRST, FIRST, SECOND, SECOND)]
+    rows += [(*added, None), (1, 2, None, "ADD", NOON, SECOND), (1, 2, 3, "add", NOON, SECOND)]
+    rows += [(4, 5, None, "", SECOND, FIRST)]
+    assert bag(audits.late_arrivals(frame(spark, rows, GROUP_LOG.ddl))) == bag(
+        [(FIRST, 5, 2, 0, 7, 2, 0), (SECOND, 6, 2, 4, 14, 1, 4), (None, 1, 0, 0, None, 1, 0)]
+    )
+
+
+def test_an_empty_log_has_no_arrivals(spark, empty_data):
+    assert queries.late_arrival_profile(spark, empty_data).isEmpty()
